@@ -1,0 +1,48 @@
+"""The few file operations that Spark does not offer, on any file system that it can reach."""
+
+import os
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on the local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        raw = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._system = raw.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._system.makeQualified(raw)
+
+    @property
+    def uri(self) -> str:
+        """The absolute, normalised address."""
+        return self._path.toString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+
+    def touch(self) -> None:
+        """Create an empty file here."""
+        self._system.create(self._path, False).close()
+
+    def make_temporary_folder(self) -> None:
+        """Create a new folder here, which is removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def contains(self, other: "Location") -> bool:
+        """True if ``other`` is this location or lies below it."""
+        return f"{other._resolved()}/".startswith(f"{self._resolved().rstrip('/')}/")
+
+    def _resolved(self) -> str:
+        """The address with local symbolic links followed."""
+        address = self._path.toUri()
+        return os.path.realpath(address.getPath()) if address.getScheme() == "file" else self.uri

@@ -1,0 +1,36 @@
+"""Intermediate results, kept in the shared folder so that losing an executor loses nothing."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablecraft.sources.files import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach; only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tablecraft-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from the stored rows."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder; what is written there lasts as long as the session."""
+    folder = f"{shared_folder(spark).rstrip('/')}/tablecraft-{uuid.uuid4().hex}"
+    Location(spark, folder).make_temporary_folder()
+    return f"{folder}/{name}"
