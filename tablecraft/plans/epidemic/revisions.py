@@ -10,6 +10,11 @@ from tablecraft.sources.incremental import IncrementalTable
 from tablecraft.sources.inputs import DEATHS
 
 
+def as_panel_rows(raw_revisions: DataFrame) -> DataFrame:
+    """Revisions in the columns and types of the stored panel."""
+    return typed(raw_revisions).select(*DEATHS.schema.names, "revision_id")
+
+
 class RevisedPanel(IncrementalTable):
     """The typed panel plus ``revision_id``, which is null on rows that were never revised.
 
@@ -19,12 +24,11 @@ class RevisedPanel(IncrementalTable):
 
     def create(self, raw_deaths: DataFrame) -> None:
         """Start afresh from a raw panel."""
-        unrevised = F.lit(None).cast("bigint").alias("revision_id")
-        self.replace(typed(raw_deaths).select(*DEATHS.schema.names, unrevised))
+        self.replace(as_panel_rows(raw_deaths.withColumn("revision_id", F.lit(None).cast("bigint"))))
 
-    def revise(self, raw_revisions: DataFrame, batch_no: int | None = None) -> None:
+    def revise(self, raw_revisions: DataFrame) -> None:
         """Apply raw revisions, all at once or not at all."""
-        self.append(typed(raw_revisions).select(*DEATHS.schema.names, "revision_id"), batch_no)
+        self.append(as_panel_rows(raw_revisions))
 
     def merge(self, changes: DataFrame) -> DataFrame:
         revisions = changes.where(F.isnotnull("revision_id"))

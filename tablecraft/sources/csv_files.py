@@ -1,15 +1,19 @@
 """CSV files with one header layout, in a dialect that keeps any text intact."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.csv_fields import NULL_TOKENS
+from tablecraft.functions.numbers import narrowest_type
 
 # RFC 4180: inner quotes are doubled, and backslashes and outer spaces are ordinary text.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -30,6 +34,24 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataF
     Pass ``multiline=False`` if no field holds a line break: large files are then split.
     """
     text = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    numbered = text.toDF(*(f"_{number}" for number in range(len(text.columns))))
-    values = [F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)) for name in numbered.columns]
-    return numbered.select(values).toDF(*text.columns)
+    values = [F.when(~column.isin(*NULL_TOKENS), column) for column in map(_named, text.columns)]
+    return text.select(values).toDF(*text.columns)
+
+
+def infer_types(text: DataFrame, dates: Sequence[str] = ()) -> DataFrame:
+    """Type the text columns of a file without a declared schema, after a look at all values.
+
+    A column becomes a bigint or a double if all its values are; those in ``dates`` become dates.
+    """
+    kinds = text.agg(*(narrowest_type(_named(name)) for name in text.columns)).first()
+    return text.select(
+        [
+            _named(name).try_cast("date" if name in dates else kind).alias(name)
+            for name, kind in zip(text.columns, kinds, strict=True)
+        ]
+    )
+
+
+def _named(header: str) -> Column:
+    """The column with exactly this header, which may hold dots and backticks."""
+    return F.col("`" + header.replace("`", "``") + "`")

@@ -41,6 +41,9 @@ class IncrementalTable:
         """The number of the newest stored batch."""
         return self._folder.latest().number
 
+    def has_batch(self, batch_no: int) -> bool:
+        return any(commit.number >= batch_no for commit in self._folder.current())
+
     def replace(self, rows: DataFrame) -> None:
         """Start afresh from these rows."""
         with self._folder.commit() as commit:
@@ -48,9 +51,9 @@ class IncrementalTable:
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Store a batch, unless its number shows that it is stored already."""
-        commits = self._folder.current()
-        if commits and batch_no is not None and batch_no <= commits[-1].number:
+        if batch_no is not None and self.has_batch(batch_no):
             return
+        commits = self._folder.current()
         if sum(not commit.full for commit in commits) >= self._max_deltas:
             with self._folder.commit(number=commits[-1].number) as compacted:
                 compacted.write(_ROWS, self.merge(self.changes()))
@@ -88,12 +91,12 @@ class KeyedTable(IncrementalTable):
         stands = ~F.col(_DELETED)
         return keep_last(changes, self._keys, F.struct(BATCH_NO, stands)).where(stands)
 
-    def upsert(self, rows: DataFrame, batch_no: int | None = None, delete: DataFrame | None = None) -> None:
+    def append(self, rows: DataFrame, batch_no: int | None = None, delete: DataFrame | None = None) -> None:
         """In one step, remove the keys in ``delete`` and then insert or update ``rows``."""
         changes = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
             changes = stack([changes, delete.select(*self._keys, F.lit(True).alias(_DELETED))])
-        self.append(changes, batch_no)
+        super().append(changes, batch_no)
 
 
 class CounterTable(IncrementalTable):

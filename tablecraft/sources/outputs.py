@@ -86,19 +86,20 @@ class OutputFolder:
 
     def current(self) -> list[Commit]:
         """The commits in force, oldest first: the last full one and the deltas after it."""
-        named = filter(None, map(_COMMIT_NAME.fullmatch, Location(self.spark, self.path).names()))
-        attempts = [
-            Commit(self.spark, f"{self.path}/{name[0]}", int(name["number"]), name["kind"] == "full")
-            for name in named
-        ]
         in_force = []
-        for attempt in sorted(attempts, key=lambda each: (each.number, each.full), reverse=True):
+        for attempt in self._attempts():
             if Location(self.spark, attempt.location(_MARKER)).exists():
                 in_force.append(attempt)
                 if attempt.full:
                     break
         return in_force[::-1]
 
+    def obsolete(self) -> list[str]:
+        """The superseded and abandoned subfolders, which the folder's owner may clear away."""
+        in_force = self.current()
+        older = [each for each in self._attempts() if in_force and each.number < in_force[-1].number]
+        return [attempt.path for attempt in older if attempt not in in_force]
+
     def latest(self) -> Commit:
         """The newest complete commit."""
         return self._required()[-1]
@@ -117,6 +118,15 @@ class OutputFolder:
         yield commit
         Location(self.spark, commit.location(_MARKER)).touch()
 
+    def _attempts(self) -> list[Commit]:
+        """All commits that were begun, newest first."""
+        named = filter(None, map(_COMMIT_NAME.fullmatch, Location(self.spark, self.path).names()))
+        attempts = (
+            Commit(self.spark, f"{self.path}/{name[0]}", int(name["number"]), name["kind"] == "full")
+            for name in named
+        )
+        return sorted(attempts, key=lambda each: (each.number, each.full), reverse=True)
+
     def _required(self) -> list[Commit]:
         commits = self.current()
         if not commits:

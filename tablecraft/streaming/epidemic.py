@@ -8,31 +8,26 @@ from tablecraft.operators.joins import lookup
 from tablecraft.operators.panels import running_totals
 from tablecraft.plans.epidemic import mortality, vaccination
 from tablecraft.plans.epidemic.panels import PANEL_KEY, typed
-from tablecraft.plans.epidemic.revisions import RevisedPanel
+from tablecraft.plans.epidemic.revisions import RevisedPanel, as_panel_rows
 from tablecraft.sources.incremental import BATCH_NO, IncrementalTable, KeyedTable
+from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
 from tablecraft.streaming.live import LiveTable
 
 
 class LatestStatus(LiveTable):
     """Each location's newest figures: the highest revision of its latest date."""
 
+    sources = (REVISIONS,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._status = KeyedTable(spark, f"{path}/status", ["location"])
+        super().__init__(path, KeyedTable(spark, f"{path}/status", ["location"]))
 
     def changes(self, revisions: DataFrame) -> DataFrame:
         figures = typed(revisions).select(*PANEL_KEY, "revision_id", "total_cases", "total_deaths")
         newest = keep_last(figures, ["location"], F.struct("date", "revision_id"))
         return newest.select("*", mortality.fatality())
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._status.upsert(batch, batch_no)
-
-    def read(self) -> DataFrame:
-        return self._status.read()
-
 
 class WorldDaily(LiveTable):
     """New cases and deaths of all countries per day, while revisions replace counted figures.
@@ -41,26 +36,26 @@ class WorldDaily(LiveTable):
     figures instead would let floating-point residue pile up.
     """
 
+    sources = (REVISIONS,)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._panel = RevisedPanel(spark, f"{path}/panel")
+        super().__init__(path, RevisedPanel(spark, f"{path}/panel"))
         self._days = KeyedTable(spark, f"{path}/days", ["date"])
 
     def begin_with(self, raw_deaths: DataFrame) -> None:
         """Before starting, store the first panel and its totals, unless an earlier run did."""
-        if not self._panel.exists():
-            self._panel.create(raw_deaths)
+        if not self._received.exists():
+            self._received.create(raw_deaths)
         if not self._days.exists():
-            self._days.upsert(_new_figures(self._panel.newest()))
+            self._days.append(_new_figures(self._received.newest()))
 
     def changes(self, revisions: DataFrame) -> DataFrame:
-        return revisions
+        return as_panel_rows(revisions)
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._panel.revise(batch, batch_no)
-        touched = self._panel.newest().select("date").distinct()
+    def refresh(self, batch_no: int) -> None:
+        touched = self._received.newest().select("date").distinct()
         # A day whose last country row was revised away has no new figures and stays deleted.
-        self._days.upsert(_new_figures(self._panel.read(matching=touched)), batch_no, delete=touched)
+        self._days.append(_new_figures(self._received.read(matching=touched)), batch_no, delete=touched)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -79,23 +74,23 @@ class RunningVaccinations(LiveTable):
     day rewrites only the totals from that day on.
     """
 
+    sources = (DEATHS, VACCINATIONS)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._doses = IncrementalTable(spark, f"{path}/doses")
+        super().__init__(path, IncrementalTable(spark, f"{path}/doses"))
         self._totals = KeyedTable(spark, f"{path}/totals", PANEL_KEY)
 
     def changes(self, deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
         return vaccination.daily_doses(typed(deaths), typed(vaccinations)).drop("continent")
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._doses.append(batch, batch_no)
-        stale = self._doses.newest().groupBy("location").agg(F.min("date").alias("since"))
-        history = self._doses.read(matching=stale.select("location"))
+    def refresh(self, batch_no: int) -> None:
+        stale = self._received.newest().groupBy("location").agg(F.min("date").alias("since"))
+        history = self._received.read(matching=stale.select("location"))
         totals = running_totals(history, *PANEL_KEY, "new_vaccinations", "total_vaccinations")
         corrected = totals.join(stale, "location").where(F.col("date") >= F.col("since"))
-        self._totals.upsert(corrected.select(*PANEL_KEY, "total_vaccinations"), batch_no)
+        self._totals.append(corrected.select(*PANEL_KEY, "total_vaccinations"), batch_no)
 
     def read(self) -> DataFrame:
         # Doses are stored before their totals, so those of an unfinished batch are held back.
-        settled = self._doses.changes().where(F.col(BATCH_NO) <= self._totals.last_batch())
+        settled = self._received.changes().where(F.col(BATCH_NO) <= self._totals.last_batch())
         return lookup(settled.drop(BATCH_NO), self._totals.read(), PANEL_KEY)

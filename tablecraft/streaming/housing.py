@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablecraft.operators.joins import lookup
 from tablecraft.plans.housing import cleaning
 from tablecraft.sources.incremental import BATCH_NO, IncrementalTable, KeyedTable
+from tablecraft.sources.inputs import HOUSING_SALES
 from tablecraft.sources.scratch import checkpoint
 from tablecraft.streaming.live import LiveTable
 
@@ -21,23 +22,23 @@ class CleanSales(LiveTable):
     deals of its own rows and of its parcels' gaps again, and replaces their stored rows.
     """
 
+    sources = (HOUSING_SALES,)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._received = IncrementalTable(spark, f"{path}/received")
+        super().__init__(path, IncrementalTable(spark, f"{path}/received"))
         self._clean = KeyedTable(spark, f"{path}/clean", ["unique_id"])
 
     def changes(self, sales: DataFrame) -> DataFrame:
         return sales
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._received.append(batch, batch_no)
+    def refresh(self, batch_no: int) -> None:
         parcels = self._received.newest().select("parcel_id")
         related = checkpoint(self._received.changes(matching=parcels))
         unsettled = related.where((F.col(BATCH_NO) == batch_no) | F.isnull("property_address"))
         affected = checkpoint(
             lookup(related.drop(BATCH_NO), unsettled.select(_DEAL).distinct(), _DEAL, "left_semi")
         )
-        self._clean.upsert(cleaning.clean(affected, donors=related), batch_no, delete=affected)
+        self._clean.append(cleaning.clean(affected, donors=related), batch_no, delete=affected)
 
     def read(self) -> DataFrame:
         return self._clean.read()

@@ -2,35 +2,39 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablecraft.sources.incremental import IncrementalTable
+from tablecraft.sources.tables import Source
+
 
 class LiveTable(ABC):
-    """A stored table under ``path`` that follows one or more feeds.
+    """A stored table under ``path`` that follows one feed for each of its ``sources``.
 
-    The query's checkpoint lies in the same folder, so starting again resumes where it stopped.
-    Spark then hands over the unfinished batch once more under the same number, and the stored
-    tables ignore a number that they already have.
+    Every batch of ``changes`` is appended to the table ``received``, and ``refresh`` then updates
+    whatever is derived from it. The query's checkpoint lies under ``path`` too, so starting again
+    resumes where it stopped. Spark then hands over the unfinished batch once more under the same
+    number, and the stored tables ignore a number that they already have.
     """
 
+    sources: tuple[Source, ...]
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+    def __init__(self, path: str, received: IncrementalTable) -> None:
         self._path = path
+        self._received = received
 
     @abstractmethod
     def changes(self, *feeds: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
-    @abstractmethod
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        """Bring the stored table up to date with one batch of changes, numbered from 1."""
+    def refresh(self, batch_no: int) -> None:
+        """Bring any derived table up to date with the batch that was just received."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
+        return self._received.read()
 
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the feeds at an interval such as ``"1 minute"``, or else until they are used up."""
@@ -39,7 +43,7 @@ class LiveTable(ABC):
             self.changes(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._path}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
+            .foreachBatch(self._store)
             .trigger(**trigger)
             .start()
         )
@@ -48,3 +52,13 @@ class LiveTable(ABC):
         """Process all that has arrived, stop, and return the table."""
         self.start(*feeds).awaitTermination()
         return self.read()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        # Number 0 is left for the rows that a table starts with.
+        batch_no = batch_id + 1
+        if self._received.has_batch(batch_no):
+            # The query's own state advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._received.append(batch, batch_no)
+        self.refresh(batch_no)

@@ -10,6 +10,7 @@ from tablecraft.operators.baskets import Baskets
 from tablecraft.plans.sales.cleaning import parse_lines
 from tablecraft.plans.sales.reports import AMOUNTS
 from tablecraft.sources.incremental import BATCH_NO, CounterTable, IncrementalTable, KeyedTable
+from tablecraft.sources.inputs import ORDER_LINES
 from tablecraft.streaming.live import LiveTable
 
 _CITY_HOUR = ["city", "hour_start"]
@@ -18,11 +19,11 @@ _CITY_HOUR = ["city", "hour_start"]
 class HourlyRevenue(LiveTable):
     """Lines, units and revenue per city and clock hour; state grows with those, not with lines."""
 
+    sources = (ORDER_LINES,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._totals = KeyedTable(spark, f"{path}/totals", _CITY_HOUR)
+        super().__init__(path, KeyedTable(spark, f"{path}/totals", _CITY_HOUR))
 
     def changes(self, order_lines: DataFrame) -> DataFrame:
         lines = parse_lines(order_lines).withColumn("hour_start", start_of_hour("order_date"))
@@ -32,12 +33,6 @@ class HourlyRevenue(LiveTable):
             .agg(F.count("*").alias("n_lines"), *map(total, AMOUNTS))
         )
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._totals.upsert(batch, batch_no)
-
-    def read(self) -> DataFrame:
-        return self._totals.read()
-
 
 class PairCounts(LiveTable):
     """How often each product follows each other in an order, however far apart the lines arrive.
@@ -46,18 +41,18 @@ class PairCounts(LiveTable):
     overrun. Each batch adds the pairs that have at least one of its lines.
     """
 
+    sources = (ORDER_LINES,)
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._lines = IncrementalTable(spark, f"{path}/lines")
+        super().__init__(path, IncrementalTable(spark, f"{path}/lines"))
         self._counts = CounterTable(spark, f"{path}/counts")
 
     def changes(self, order_lines: DataFrame) -> DataFrame:
         lines = parse_lines(order_lines).where(all_present("order_id", "product"))
         return lines.select("order_id", "line_pos", "product")
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._lines.append(batch, batch_no)
-        touched = self._lines.changes(matching=self._lines.newest().select("order_id"))
+    def refresh(self, batch_no: int) -> None:
+        touched = self._received.changes(matching=self._received.newest().select("order_id"))
         item = F.struct("product", (F.col(BATCH_NO) == batch_no).alias("is_new"))
         added = (
             Baskets.from_lines(touched, "order_id", "line_pos", item)

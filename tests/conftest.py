@@ -7,6 +7,7 @@ import pytest
 
 from tablecraft.session import build_session
 from tablecraft.sources.scratch import SHARED_FOLDER_SETTING
+from tests.awkward_data import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,16 @@ def spark(tmp_path_factory):
 def sample_dir() -> str:
     """Sample tables of a few thousand rows each."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Tables of a few hundred rows, in which most values are odd in some way."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)

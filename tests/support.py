@@ -1,13 +1,19 @@
 """Helpers for comparing results and reading plans."""
 
+import itertools
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablecraft.sources.files import Location
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -22,6 +28,25 @@ _SPARK_TYPES = {
 }
 
 
+# Settings under which Spark treats small tables as it would treat huge ones.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
+
+class Stopped(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
+def cases(by_subject: Mapping[Callable, object]) -> list:
+    """Test parameters, named after the function or class that each is about."""
+    return [pytest.param(subject, value, id=subject.__name__) for subject, value in by_subject.items()]
+
+
 def run_sql(statement: str, data_dir: str) -> list[tuple]:
     """The rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -52,6 +77,14 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         assert len(row) == len(other) and all(map(_same_value, row, other)), f"{row} != {other}"
 
 
+def assert_ordered(df: DataFrame, order: list[str]) -> None:
+    """The rows arrive sorted, with null lowest; ``name DESC`` reverses the whole order."""
+    names = [term.removesuffix(" DESC") for term in order]
+    keys = [[(row[name] is not None, row[name]) for name in names] for row in df.collect()]
+    assert len(keys) > 1
+    assert keys == sorted(keys, reverse=names != order)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact columns first, so that noise in a double can hardly change the order."""
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
@@ -77,6 +110,26 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def stopping_before_commit(folder_name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to crash just before a commit in that folder would have taken effect."""
+    touch, commits = Location.touch, itertools.count()
+
+    def failing_touch(marker: Location) -> None:
+        if Path(marker.uri).parents[1].name == folder_name and next(commits) == after:
+            raise Stopped("stopped before the commit")
+        touch(marker)
+
+    with mock.patch.object(Location, "touch", failing_touch), pytest.raises(Exception, match="stopped before"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
