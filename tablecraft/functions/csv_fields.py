@@ -36,4 +36,4 @@ def unquote(field: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The text of a raw field, or null if it is a null token, quoted or not."""
     spellings = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
-    return F.when(~field.isin(spellings), unquote(field))
+    return F.when(~F.array_contains(F.lit(spellings), field), unquote(field))

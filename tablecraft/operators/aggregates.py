@@ -22,7 +22,9 @@ def total(column: str) -> Column:
     return F.zeroifnull(F.sum(column)).alias(column)
 
 
-def select_complete(df: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+def select_complete(
+    df: DataFrame, required: Sequence[str], optional: Sequence[str] = ()
+) -> DataFrame:
     """The listed columns of the rows that have every required one.
 
     Meant for columns parsed from text. Spark would move a plain filter below the parsing and so

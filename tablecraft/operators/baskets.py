@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnOrName
@@ -25,7 +25,7 @@ SHORT_BASKET_LINES = 256
 _CHEAP_COMBINATIONS_PER_LINE = 2
 
 # The most promising items, whose combinations set the count that the others must be able to reach.
-_TRIAL_ITEMS = 32
+_TRIAL_ITEMS = 16
 
 _POSITIONS_PER_TEXT_CHUNK = 1 << 16
 
@@ -70,7 +70,9 @@ class Baskets:
             F.min("position").alias("origin"),
             F.length(F.bin(F.max("position") - F.min("position"))).alias("depth"),
         )
-        by_length = dict(extents.groupBy(F.least("length", F.lit(short_lines + 1))).count().collect())
+        by_length = dict(
+            extents.groupBy(F.least("length", F.lit(short_lines + 1))).count().collect()
+        )
         if by_length.pop(short_lines + 1, 0) == 0:
             return cls(lines, None, by_length)
         long = broadcast_if_small(checkpoint(extents.where(F.col("length") > short_lines)))
@@ -78,14 +80,17 @@ class Baskets:
 
     def short_arrays(self, min_lines: int) -> DataFrame:
         """One row per short basket of at least that length, with ``items`` and ``positions``."""
-        # Shuffling first spares a partial aggregate that could not make the data any smaller.
-        gathered = (
-            self.short.repartition("basket")
-            .groupBy("basket")
-            .agg(_in_order("position", "item").alias("lines"))
+        # A window sorts once and is faster here than an aggregate whose arrays must then be sorted.
+        in_order = Window.partitionBy("basket").orderBy("position")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        gathered = self.short.select(
+            "basket",
+            F.collect_list("item").over(whole).alias("items"),
+            F.collect_list("position").over(whole).alias("positions"),
+            F.lag("position").over(in_order).alias("previous"),
         )
-        return gathered.where(F.size("lines") >= min_lines).select(
-            "basket", F.col("lines.item").alias("items"), F.col("lines.position").alias("positions")
+        return (
+            gathered.where(F.isnull("previous") & (F.size("items") >= min_lines)).drop("previous")
         )
 
     def listings(self, separator: str = ",") -> DataFrame:
@@ -125,14 +130,7 @@ class Baskets:
     def combination_counts(self, size: int) -> DataFrame:
         """Every combination of that size that occurs, as ``item_1``, ``item_2``, ... and ``n``."""
         items = item_columns(size)
-        found = self.short_arrays(size).select("items")
-        for name in items:
-            found = pick_next(found, name)
-        found = found.select(*items, F.lit(1).alias("n"))
-        if self.long is not None:
-            unpacked = [F.col("items")[index].alias(name) for index, name in enumerate(items)]
-            found = stack([found, _count_by_halving(self.long, size).select(*unpacked, "n")])
-        return found.groupBy(items).agg(F.sum("n").alias("n"))
+        return self._occurrences(size, size).groupBy(items).agg(F.sum("n").alias("n"))
 
     def frequent_combinations(self, size: int, min_count: float) -> DataFrame:
         """The combinations that occur at least ``min_count`` times, with their exact counts.
@@ -154,10 +152,17 @@ class Baskets:
         leaders = promising.combination_counts(size).orderBy(F.desc("n")).head(count)
         to_reach = leaders[-1]["n"] if len(leaders) == count else 1
         contenders = self._only(bounds.where(F.col("bound") >= to_reach))
+        if self.long is not None:
+            # Every item left in a long basket is costly, so tighter bounds are worth their passes.
+            for known in range(2, size):
+                bounds = contenders._count_bounds(size, known)
+                contenders = self._only(bounds.where(F.col("bound") >= to_reach))
         return top_rows(contenders.combination_counts(size), order, count)
 
     def _short_combinations(self, size: int) -> int:
-        return sum(math.comb(length, size) * n for length, n in self.short_baskets_by_length.items())
+        return sum(
+            math.comb(length, size) * n for length, n in self.short_baskets_by_length.items()
+        )
 
     def _only(self, items: DataFrame) -> "Baskets":
         """The same baskets without other items, which leaves the counts among these unchanged."""
@@ -165,27 +170,46 @@ class Baskets:
         long = None if self.long is None else self.long.join(kept, "item", "left_semi")
         return replace(self, short=self.short.join(kept, "item", "left_semi"), long=long)
 
-    def _count_bounds(self, size: int) -> DataFrame:
-        """Per ``item``, a ``bound`` on the count of any combination that holds it.
-
-        Given one line of the item, each other place in a combination can be filled in no more
-        ways than the basket's most repeated item has lines.
-        """
-        length = F.size("items")
+    def _occurrences(self, size: int, min_lines: int) -> DataFrame:
+        """Partial counts ``n`` of combinations by ``basket``, with a short basket's ``repeats``."""
+        items, length = item_columns(size), F.size("items")
         repeats = F.transform(
             F.array_distinct("items"), lambda item: length - F.size(F.array_remove("items", item))
         )
-        shares = (
-            self.short_arrays(size)
-            .withColumn("ways", F.least(F.array_max(repeats), length - 1))
-            .select(F.explode("items").alias("item"), F.lit(1).alias("count"), "ways")
+        found = self.short_arrays(min_lines).select(
+            "basket", "items", F.least(F.array_max(repeats), length - 1).alias("repeats")
         )
+        for name in items:
+            found = pick_next(found, name)
+        found = found.select("basket", *items, F.lit(1).alias("n"), "repeats")
+        if self.long is None:
+            return found
+        unpacked = [F.col("items")[index].alias(name) for index, name in enumerate(items)]
+        return stack([found, _count_by_halving(self.long, size).select("basket", *unpacked, "n")])
+
+    def _count_bounds(self, size: int, known: int = 1) -> DataFrame:
+        """Per ``item``, a ``bound`` on the count of any combination that holds it.
+
+        Given ``known`` lines of a combination, each further place can be filled in no more ways
+        than the basket's ``repeats``: the most lines of one item that there can be beside them.
+        """
+        found = self._occurrences(known, min_lines=size)
         if self.long is not None:
             stock = self.long.groupBy("basket", "length", "item").count()
-            most = stock.groupBy("basket").agg(F.max(F.least("count", F.col("length") - 1)).alias("ways"))
-            shares = stack([shares, lookup(stock, most, ["basket"]).select(shares.columns)])
-        bound = F.sum(F.col("count") * F.pow("ways", size - 1))
-        return checkpoint(shares.groupBy("item").agg(bound.alias("bound")))
+            most = stock.groupBy("basket").agg(
+                F.max(F.least("count", F.col("length") - 1)).alias("most")
+            )
+            found = found.join(broadcast_if_small(checkpoint(most)), "basket", "left").withColumn(
+                "repeats", F.coalesce("repeats", "most")
+            )
+        items, reach = item_columns(known), F.sum(F.col("n") * F.pow("repeats", size - known))
+        return checkpoint(
+            found.groupBy(items)
+            .agg(reach.alias("reach"))
+            .select(F.explode(F.array(*items)).alias("item"), "reach")
+            .groupBy("item")
+            .agg(F.max("reach").alias("bound"))
+        )
 
     def _long_listings(self, separator: str) -> DataFrame:
         """Chunks of a long basket are sorted and joined apart; one task only strings them up."""
@@ -216,7 +240,9 @@ def _count_by_halving(lines: DataFrame, size: int) -> DataFrame:
     inside = {}
     for length in range(2, size + 1):
         inside[length - 1] = checkpoint(_in_enclosing_spans(straddling))
-        straddling = stack(_across_halves(inside[head], inside[length - head]) for head in range(1, length))
+        straddling = stack(
+            _across_halves(inside[head], inside[length - head]) for head in range(1, length)
+        )
     return straddling
 
 
@@ -251,7 +277,7 @@ def _across_halves(heads: DataFrame, tails: DataFrame) -> DataFrame:
             F.col("n").alias(f"n_{name}"),
         )
 
-    return salted_join(half(heads, 0, "head"), half(tails, 1, "tail"), parent, "head").select(
+    return salted_join(half(heads, 0, "head"), half(tails, 1, "tail"), parent).select(
         *parent,
         F.concat("head", "tail").alias("items"),
         (F.col("n_head") * F.col("n_tail")).alias("n"),

@@ -121,7 +121,9 @@ def _block_share(runs: Column, replicates: int) -> Column:
             own, size = streams == stream, int(sizes[first])
             key = int(stream) % 2**64
             start, stop = int(starts[first]), int(starts[first] + copies[own].sum())
-            draws = draws_below(stop, size, key, replicates) - draws_below(start, size, key, replicates)
+            draws = draws_below(stop, size, key, replicates) - draws_below(
+                start, size, key, replicates
+            )
             generator = np.random.default_rng([key, start, stop, 1])
             means += _sum_draws(generator, rows[own], copies[own], draws) / size
         return means.ravel()
@@ -130,7 +132,9 @@ def _block_share(runs: Column, replicates: int) -> Column:
     def shares(*fields: pd.Series) -> pd.Series:
         return pd.Series(list(map(share, *fields)))
 
-    return shares(runs["stream"], runs["start"], runs["size"], runs["copies"], F.flatten(runs["row"]))
+    return shares(
+        runs["stream"], runs["start"], runs["size"], runs["copies"], F.flatten(runs["row"])
+    )
 
 
 def draws_below(edge: int, size: int, key: int, replicates: int) -> np.ndarray:
@@ -140,7 +144,9 @@ def draws_below(edge: int, size: int, key: int, replicates: int) -> np.ndarray:
     inside = np.full(replicates, size, dtype=np.int64)
     while low < edge < high:
         middle = (low + high) // 2
-        left = np.random.default_rng([key, low, high]).binomial(inside, (middle - low) / (high - low))
+        left = np.random.default_rng([key, low, high]).binomial(
+            inside, (middle - low) / (high - low)
+        )
         if edge < middle:
             high, inside = middle, left
         else:

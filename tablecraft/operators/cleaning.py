@@ -11,7 +11,9 @@ from tablecraft.operators.joins import lookup
 from tablecraft.operators.ordering import with_positions
 
 
-def fill_from_group(df: DataFrame, key: str, column: str, donors: DataFrame | None = None) -> DataFrame:
+def fill_from_group(
+    df: DataFrame, key: str, column: str, donors: DataFrame | None = None
+) -> DataFrame:
     """Replace each null in ``column`` by the smallest value among the rows of the same key.
 
     The values come from ``donors`` if given, else from ``df``. A null key gets nothing. Only the
@@ -28,16 +30,18 @@ def fill_from_group(df: DataFrame, key: str, column: str, donors: DataFrame | No
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Of the rows that are equal in ``keys`` (null equals null), the one with the lowest ``order``."""
+    """Of the rows equal in ``keys`` (null equals null), the one with the lowest ``order``."""
     return _one_per_key(df, keys, lambda row: F.min_by(row, order))
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """Of the rows that are equal in ``keys`` (null equals null), the one with the highest ``order``."""
+    """Of the rows equal in ``keys`` (null equals null), the one with the highest ``order``."""
     return _one_per_key(df, keys, lambda row: F.max_by(row, order))
 
 
-def _one_per_key(df: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
+def _one_per_key(
+    df: DataFrame, keys: Sequence[str], choose: Callable[[Column], Column]
+) -> DataFrame:
     """An aggregate rather than a window, so each task thins a hot group before the shuffle."""
     # Grouping turns -0.0 into 0.0, so floating-point keys are taken from the chosen row as well.
     carried = [name for name, kind in df.dtypes if name not in keys or kind in ("float", "double")]
@@ -46,7 +50,7 @@ def _one_per_key(df: DataFrame, keys: Sequence[str], choose: Callable[[Column],
 
 
 def surplus_copies(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """The rows that ``keep_first`` drops, with their group's ``kept_id`` and a ``copy_no`` from 2."""
+    """The rows that ``keep_first`` drops, with the ``kept_id`` and a ``copy_no`` from 2."""
     repeated = (
         df.groupBy(*keys)
         .agg(F.min(row_id).alias("kept_id"), F.count("*").alias("_rows"))

@@ -18,7 +18,9 @@ def correlation_pairs(df: DataFrame) -> DataFrame:
     listed. The column pair is a grouping key, so the plan is the same for any number of columns.
     """
     columns = numeric_columns(df)
-    values = df.select(F.array(*(finite(F.col(name).cast("double")) for name in columns)).alias("row"))
+    values = df.select(
+        F.array(*(finite(F.col(name).cast("double")) for name in columns)).alias("row")
+    )
     triangle = (
         _column_pairs(values)
         .where(F.col("a") <= F.col("b"))

@@ -26,7 +26,9 @@ class ItemSets:
     @classmethod
     def of(cls, baskets: Baskets, min_lines: int = 1) -> "ItemSets":
         """The sets of the baskets that have at least ``min_lines`` lines."""
-        short = baskets.short_arrays(min_lines).select(F.sort_array(F.array_distinct("items")).alias("items"))
+        short = baskets.short_arrays(min_lines).select(
+            F.sort_array(F.array_distinct("items")).alias("items")
+        )
         if baskets.long is None:
             return cls(checkpoint(short), None)
         return cls(checkpoint(short), checkpoint(baskets.long.select("basket", "item").distinct()))
@@ -59,7 +61,9 @@ class ItemSets:
             occurrences = pick_next(growing, items[-1])
             counts = occurrences.groupBy(items).agg(F.count("*").alias("n"))
             if n_probed:
-                counts = _add_probed(counts.where(F.col("n") >= min_count - n_probed), probes, items)
+                counts = _add_probed(
+                    counts.where(F.col("n") >= min_count - n_probed), probes, items
+                )
             level = checkpoint(counts.where(F.col("n") >= min_count))
             found.append(level.select(F.array(*items).alias("items"), "n"))
             # A larger frequent set would have size + 1 frequent subsets on this level.
@@ -79,7 +83,11 @@ class ItemSets:
         n_probed = min(min_count - 1, _MAX_PROBED_BASKETS)
         widest = top_rows(members.groupBy("basket").count(), [F.desc("count"), "basket"], n_probed)
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("rank") - 1)
-        probes = members.join(F.broadcast(widest), "basket").groupBy("item").agg(F.bit_or(bit).alias("holders"))
+        probes = (
+            members.join(F.broadcast(widest), "basket")
+            .groupBy("item")
+            .agg(F.bit_or(bit).alias("holders"))
+        )
 
         # These baskets are narrower than all those set aside, and hold frequent items only.
         others = (

@@ -10,8 +10,11 @@ from tablecraft.sources.scratch import checkpoint
 BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 64
 
-# Left rows of one key that a single task pairs with the key's right rows.
-ROWS_PER_SALT = 256
+# A key is cut into tiles of about this many rows from either side.
+TILE_ROWS = 512
+
+# Tiles are placed by hash, and this many per partition even out. More would only copy more rows.
+_TILES_PER_PARTITION = 8
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -34,7 +37,7 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     large one. A side beyond the limit is joined by shuffle.
     """
     size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -50,28 +53,37 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_id: str,
-    rows_per_salt: int = ROWS_PER_SALT,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """An inner many-to-many join whose output is spread over tasks.
+    """An inner many-to-many join whose output is spread over tasks; both sides are read twice.
 
     A key can be small in bytes, and so invisible to adaptive execution, yet produce most of the
-    output. Its left rows are dealt into salts by ``left_id``, and its right rows go to every salt.
+    output. Such a key is cut into a grid of tiles: each left row goes to one row of the grid and
+    each right row to one column, so any two meet in exactly one tile.
     """
-    needed = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    crowded = broadcast_if_small(checkpoint(needed.where(F.col("_salts") > 1)))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = lookup(left, crowded, keys).withColumn("_salt", F.pmod(F.xxhash64(left_id), salts))
-    copied = lookup(right, crowded, keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    width, salted_keys = shuffle_width(left.sparkSession), [*keys, "_salt"]
-    return (
-        dealt.drop("_salts")
-        .repartition(width, *salted_keys)
-        .join(copied.drop("_salts").repartition(width, *salted_keys).hint("merge"), salted_keys)
-        .drop("_salt")
+    width = shuffle_width(left.sparkSession)
+    sides = left.select(*keys, F.lit("_left").alias("_side")).union(
+        right.select(*keys, F.lit("_right"))
     )
+    most_tiles = F.lit(_TILES_PER_PARTITION * width)
+
+    def tiles_along(side: str) -> Column:
+        needed = F.ceil(F.count_if(F.col("_side") == side) / tile_rows)
+        return F.least(needed, most_tiles).alias(side)
+
+    grids = sides.groupBy(*keys).agg(tiles_along("_left"), tiles_along("_right"))
+    large_grids = broadcast_if_small(checkpoint(grids.where(F.greatest("_left", "_right") > 1)))
+    tile = [*keys, "_left", "_right"]
+
+    def in_tiles(df: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(df, large_grids, keys)
+            .fillna({own: 1, other: 1})
+            .where(F.col(other) > 0)
+            .withColumn(own, F.pmod(F.xxhash64(*df.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(width, *tile)
+        )
+
+    tiled_right = in_tiles(right, "_right", "_left").hint("merge")
+    return in_tiles(left, "_left", "_right").join(tiled_right, tile).drop("_left", "_right")

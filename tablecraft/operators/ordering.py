@@ -29,10 +29,17 @@ def with_positions(
     spans slices, however large, then adds the totals of its other slices.
     """
     # Range bounds come from a sample, so the slices are stored to be the same for both readers.
-    sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = checkpoint(
+        df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    )
     part = ["_slice", *by]
     amounts = {"rows": F.lit(1)} if weight is None else {"rows": F.lit(1), "weight": F.col(weight)}
 
+    n_slices = max(sliced.rdd.getNumPartitions(), 1)
+    within_slices = _accumulate(sliced.repartitionById(n_slices, "_slice"), part, order, amounts)
+    if n_slices == 1:
+        return within_slices.drop("_slice")
+
     part_totals = sliced.groupBy(part).agg(
         *(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items())
     )
@@ -41,7 +48,7 @@ def with_positions(
     ).where(F.col("_rows_total") > F.col("_rows"))
 
     # Only the first and the last group of a slice can span slices: two rows per slice at most.
-    numbered = lookup(_accumulate(sliced, part, order, amounts), F.broadcast(spanning), part)
+    numbered = lookup(within_slices, F.broadcast(spanning), part)
     positions = {}
     for name in amounts:
         before, total = f"{name}_before", f"{name}_total"

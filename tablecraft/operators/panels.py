@@ -11,21 +11,13 @@ def latest(df: DataFrame, date: str) -> Column:
     return df.select(F.max(date)).scalar()
 
 
-def running_totals(df: DataFrame, series: str, date: str, value: str, total: str) -> DataFrame:
-    """One row per series and date, with that day's sum of ``value`` and the ``total`` so far.
-
-    The total is null until the first value and then carries over nulls. Rows are summed per day
-    first, so the calendar bounds the window however many rows a series has.
-    """
-    daily = df.groupBy(series, date).agg(F.sum(value).alias(value))
-    return daily.withColumn(total, F.sum(value).over(Window.partitionBy(series).orderBy(date)))
-
-
 def with_running_total(df: DataFrame, series: str, date: str, value: str, total: str) -> DataFrame:
-    """Add the series' sum of ``value`` up to each row's date; equal dates share a total.
+    """Add the series' sum of ``value`` up to each row's date; equal dates share a ``total``.
 
-    Rows without a series or a date get no total.
+    The total is null until the first value and then carries over nulls; rows without a series or
+    a date get none. Rows are summed per day first, so the calendar bounds the window however
+    many rows a series has.
     """
-    keyed = df.where(all_present(series, date))
-    totals = running_totals(keyed, series, date, value, total).drop(value)
+    daily = df.where(all_present(series, date)).groupBy(series, date).agg(F.sum(value).alias(total))
+    totals = daily.withColumn(total, F.sum(total).over(Window.partitionBy(series).orderBy(date)))
     return df.join(totals, [series, date], "left").select(*df.columns, total)

@@ -3,98 +3,53 @@
 Items that the same buyers take end up likely in the same group. A buyer's history says which
 groups they probably belong to, and an item's score is its probability under that blend. Each
 pass is linear in the purchases, since no pairs of items are formed, and the model has a fixed
-size: it covers the most popular items, and the rest follow by popularity.
+size: it covers the most popular items, and all others follow by popularity.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.operators.joins import broadcast_if_small, shuffle_width
+from tablecraft.operators.joins import broadcast_if_small
 from tablecraft.operators.ordering import with_positions
 from tablecraft.operators.reshaping import explode_range
+from tablecraft.operators.tastes import TasteModel
 from tablecraft.sources.scratch import checkpoint
 
 MODELLED_ITEMS = 20_000
 TASTE_GROUPS = 12
-TRAINING_PASSES = 7
+TRAINING_PASSES = 6
 
 # Every group starts with this many purchases of average taste, so that no item is impossible.
-_PRIOR_PURCHASES = 20.0
+_PRIOR_PURCHASES = 200.0
 
-# Memberships and probabilities are multiples of these steps. Their sums and blends are then exact
-# in any order of addition, so the offers do not depend on how the buyers are partitioned.
-_MEMBERSHIP_STEP = 2.0**-12
-_PROBABILITY_STEP = 2.0**-40
 
-# A buyer's offers are first sought among this many favourites of each group.
-_FAVOURITES = 48
+@dataclass(frozen=True)
+class Offers:
+    """Per ``buyer``, lists of ``offers`` whose ranks begin at ``first_rank``."""
+
+    lists: DataFrame
+    catalogue: DataFrame
 
-_SCORES_PER_STEP = 1 << 20
+    def stored(self) -> "Offers":
+        return Offers(checkpoint(self.lists), self.catalogue)
 
+    def rows(self) -> DataFrame:
+        """One row per offer: ``buyer``, ``rank``, ``item`` and ``score``."""
+        single = self.lists.select("*", F.posexplode("offers").alias("place", "offer"))
+        rank = (F.col("first_rank") + F.col("place")).alias("rank")
+        numbered = single.select("buyer", rank, "offer.*")
+        return numbered.join(self.catalogue, "item_no").select("buyer", "rank", "item", "score")
 
-@dataclass(frozen=True)
-class TasteModel:
-    """The ``shares`` of the groups, and the ``tastes``: each item's probability in each group."""
-
-    shares: np.ndarray
-    tastes: np.ndarray
-
-    def memberships(self, histories: pa.ListArray) -> np.ndarray:
-        """Per buyer and group, the probability that the buyer belongs to it."""
-        buyers, items = _entries(histories)
-        evidence = np.log(self.shares) + _sum_rows(buyers, np.log(self.tastes)[items], len(histories))
-        odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        return np.rint(odds / odds.sum(axis=1, keepdims=True) / _MEMBERSHIP_STEP) * _MEMBERSHIP_STEP
-
-    def best_offers(self, histories: pa.ListArray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per buyer, the best items not yet bought and their scores; a score of 0 is no offer."""
-        depth = min(_FAVOURITES, len(self.tastes))
-        cutoffs = -np.partition(-self.tastes, depth - 1, axis=0)[depth - 1]
-        favourites = np.flatnonzero((self.tastes >= cutoffs).any(axis=1))
-        items, scores = self._best_among(favourites, histories, count)
-
-        # No other item can score above the blend of the cutoffs; failing that test, look at all.
-        unsure = np.flatnonzero(scores[:, -1] < self.memberships(histories) @ cutoffs)
-        if len(unsure):
-            everything = np.arange(len(self.tastes))
-            items[unsure], scores[unsure] = self._best_among(everything, histories.take(unsure), count)
-        return items, scores
-
-    def _best_among(
-        self, candidates: np.ndarray, histories: pa.ListArray, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        column_of = np.full(len(self.tastes), -1)
-        column_of[candidates] = np.arange(len(candidates))
-        best = np.zeros((len(histories), count), dtype=np.int64)
-        best_scores = np.zeros((len(histories), count))
-        step = max(1, _SCORES_PER_STEP // len(candidates))
-        for start in range(0, len(histories), step):
-            some = histories.slice(start, step)
-            scores = self.memberships(some) @ self.tastes[candidates].T
-            buyers, items = _entries(some)
-            listed = column_of[items] >= 0
-            scores[buyers[listed], column_of[items[listed]]] = 0
-            rows = np.arange(len(some))
-            for place in range(count):
-                columns = scores.argmax(axis=1)
-                best[start + rows, place] = candidates[columns]
-                best_scores[start + rows, place] = scores[rows, columns]
-                scores[rows, columns] = 0
-        return best, best_scores
-
-
-def _entries(histories: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row number and the item of every purchase."""
-    return histories.value_parent_indices().to_numpy(), histories.flatten().to_numpy()
-
-
-def _sum_rows(keys: np.ndarray, rows: np.ndarray, n_keys: int) -> np.ndarray:
-    return np.column_stack([np.bincount(keys, column, n_keys) for column in rows.T])
+    def hits(self, later: DataFrame) -> DataFrame:
+        """The rows of a table of ``buyer`` and ``item`` that were offered."""
+        candidates = later.join(self.catalogue, "item").join(self.lists.hint("merge"), "buyer")
+        was_offered = F.array_contains("offers.item_no", F.col("item_no"))
+        return candidates.where(was_offered).select(later.columns)
 
 
 @dataclass(frozen=True)
@@ -110,7 +65,8 @@ class Purchases:
     @classmethod
     def of(cls, pairs: DataFrame, modelled_items: int = MODELLED_ITEMS) -> "Purchases":
         """Prepare a stored table of distinct, non-null ``buyer`` and ``item``."""
-        ranked = checkpoint(with_positions(pairs.groupBy("item").count(), [F.desc("count"), "item"]))
+        buyers_per_item = pairs.groupBy("item").count()
+        ranked = checkpoint(with_positions(buyers_per_item, [F.desc("count"), "item"]))
         modelled = ranked.orderBy("rows_before").select("count", "rows_total").head(modelled_items)
         catalogue = broadcast_if_small(ranked.select("item", F.col("rows_before").alias("item_no")))
         bought = pairs.join(catalogue, "item").select("buyer", "item_no")
@@ -120,93 +76,86 @@ class Purchases:
         histories = bought.groupBy("buyer").agg(
             F.sort_array(F.collect_list(item_no)).alias("items"), F.count("*").alias("n_bought")
         )
-        buyers_per_item = np.array([row["count"] for row in modelled], dtype=float)
+        counts = np.array([row["count"] for row in modelled], dtype=float)
         return cls(
             catalogue,
             bought,
-            checkpoint(histories.repartition(shuffle_width(pairs.sparkSession), "buyer")),
-            buyers_per_item / max(buyers_per_item.sum(), 1),
-            modelled[0]["rows_total"] if modelled else 0,
+            checkpoint(histories),
+            popularity=counts / max(counts.sum(), 1),
+            n_items=modelled[0]["rows_total"] if modelled else 0,
         )
 
-    def of_buyers(self, buyers: DataFrame) -> "Purchases":
-        """The same catalogue, with only the buyers that occur in ``buyers``."""
-        wanted = buyers.select("buyer").distinct()
-        return replace(self, histories=self.histories.join(wanted, "buyer", "left_semi"))
-
     def most_popular(self) -> TasteModel:
         """The baseline with a single group: everyone is offered the items with the most buyers."""
         return TasteModel(np.ones(1), self.popularity[:, None])
 
-    def fit(self, seed: int, groups: int = TASTE_GROUPS, passes: int = TRAINING_PASSES) -> TasteModel:
+    def fit(
+        self, seed: int, groups: int = TASTE_GROUPS, passes: int = TRAINING_PASSES
+    ) -> TasteModel:
         """Learn the groups, starting from randomly tilted copies of the overall taste."""
         prior = _PRIOR_PURCHASES * self.popularity[:, None]
-        counts = prior * np.random.default_rng(seed).exponential(size=(len(prior), groups))
-        model = _normalised(counts)
+        tilts = np.random.default_rng(seed).exponential(size=(len(prior), groups))
+        model = TasteModel.from_purchases(prior * tilts)
         for _ in range(passes if self.n_items else 0):
-            model = _normalised(prior + self._expected_purchases(model))
+            model = TasteModel.from_purchases(prior + self._purchases_per_group(model))
         return model
 
-    def offers(self, model: TasteModel, count: int) -> DataFrame:
-        """``buyer``, ``rank``, ``item`` and ``score``: the best ``count`` items not yet bought."""
+    def offers(self, model: TasteModel, count: int) -> Offers:
+        """For every buyer, the best ``count`` items that they have not bought."""
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 items, scores = model.best_offers(batch["items"], count)
-                rows, places = np.nonzero(scores)
-                yield pa.record_batch(
-                    {
-                        "buyer": batch["buyer"].take(rows),
-                        "rank": (places + 1).astype(np.int32),
-                        "item_no": items[rows, places],
-                        "score": scores[rows, places],
-                    }
+                made = scores > 0
+                offers = pa.StructArray.from_arrays(
+                    [items[made], scores[made]], ["item_no", "score"]
                 )
+                ends = np.cumsum(np.r_[0, made.sum(axis=1)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, offers)
+                yield pa.record_batch({"buyer": batch["buyer"], "offers": lists})
 
-        buyer_type = self.histories.schema["buyer"].dataType.simpleString()
-        chosen = self.histories.mapInArrow(choose, f"buyer {buyer_type}, rank int, item_no bigint, score double")
+        buyer_type = dict(self.histories.dtypes)["buyer"]
+        schema = f"buyer {buyer_type}, offers array<struct<item_no: bigint, score: double>>"
+        lists = self.histories.mapInArrow(choose, schema).withColumn("first_rank", F.lit(1))
         if self.n_items > len(self.popularity):
-            chosen = chosen.unionByName(self._unmodelled_offers(count))
-        return chosen.join(self.catalogue, "item_no").select("buyer", "rank", "item", "score")
+            lists = lists.unionByName(self._unmodelled_offers(count))
+        return Offers(lists, self.catalogue)
 
-    def _expected_purchases(self, model: TasteModel) -> np.ndarray:
-        """Per item and group, how many of the item's buyers belong to the group."""
+    def _purchases_per_group(self, model: TasteModel) -> np.ndarray:
+        """One training pass: tasks tally their buyers, and Spark adds the tallies up."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(model.tastes.shape)
             for batch in batches:
-                buyers, items = _entries(batch["items"])
-                counts += _sum_rows(items, model.memberships(batch["items"])[buyers], len(counts))
+                counts += model.purchases(batch["items"])
             cells = np.flatnonzero(counts)
             yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
-        partial = self.histories.select("items").mapInArrow(tally, "cell bigint, n double")
-        summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        tallies = self.histories.select("items").mapInArrow(tally, "cell bigint, n double")
+        summed = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros(model.tastes.shape)
         counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
         return counts
 
     def _unmodelled_offers(self, count: int) -> DataFrame:
-        """Fill up the offers of buyers who have nearly all modelled items, by popularity."""
-        first = len(self.popularity)
-        offered = F.lit(first) - F.size("items")
-        lacking = self.histories.where(offered < count).select("buyer", "n_bought", offered.alias("offered"))
-        # Among the first n_bought + count items, count at least are new to the buyer.
+        """Fill up, by popularity, the offers of buyers who have nearly all modelled items."""
+        n_modelled = F.lit(len(self.popularity))
+        lacking = self.histories.select(
+            "buyer", "n_bought", (n_modelled - F.size("items")).alias("n_offered")
+        ).where(F.col("n_offered") < count)
+        # Among the first n_bought + count items, at least count are new to the buyer.
         last = F.least(F.col("n_bought") + count, F.lit(self.n_items)) - 1
-        untried = explode_range(lacking, F.lit(first), last, "item_no").join(
+        untried = explode_range(lacking, n_modelled, last, "item_no").join(
             self.bought, ["buyer", "item_no"], "left_anti"
         )
         place = F.row_number().over(Window.partitionBy("buyer").orderBy("item_no"))
         return (
             untried.withColumn("place", place)
             .where(F.col("place") <= count)
-            .select("buyer", (F.col("offered") + F.col("place")).alias("rank"), "item_no", F.lit(0.0).alias("score"))
-            .where(F.col("rank") <= count)
+            .select(
+                "buyer",
+                F.array(F.struct("item_no", F.lit(0.0).alias("score"))).alias("offers"),
+                (F.col("n_offered") + F.col("place")).alias("first_rank"),
+            )
+            .where(F.col("first_rank") <= count)
         )
-
-
-def _normalised(counts: np.ndarray) -> TasteModel:
-    """The model for these purchases per item and group."""
-    sizes = counts.sum(axis=0)
-    tastes = np.ceil(counts / sizes / _PROBABILITY_STEP) * _PROBABILITY_STEP
-    return TasteModel(sizes / max(sizes.sum(), 1), tastes)

@@ -21,7 +21,9 @@ _NOISE = 1e-12
 def least_squares(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: the ``n`` complete points, and the ``slope`` and ``intercept`` of their line."""
     return df.agg(
-        F.regr_count(y, x).alias("n"), slope(x, y).alias("slope"), intercept(x, y).alias("intercept")
+        F.regr_count(y, x).alias("n"),
+        slope(x, y).alias("slope"),
+        intercept(x, y).alias("intercept"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.nulls import all_present
 from tablecraft.functions.numbers import whole_quotient
-from tablecraft.operators.joins import lookup, salted_join
+from tablecraft.operators.joins import lookup, salted_join, shuffle_width
 from tablecraft.sources.scratch import checkpoint
 
 # Up to this many rows, comparing a block's rows directly is cheaper than signing them.
@@ -40,20 +40,26 @@ def similar_pairs(
     rows = checkpoint(df.where(all_present(*block, text)).select(*block, row_id, text))
     sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
     accompanied = checkpoint(lookup(rows, sizes, block, "inner"))
-    is_small = F.col("_rows") <= small_block_rows
-    unsigned = accompanied.where(is_small).withColumn("_signature", F.lit(0).cast("bigint"))
+    as_other = {row_id: "other_id", text: "_other_text"}
 
-    def signed(max_shift: int) -> DataFrame:
-        signatures = _signatures(F.col(text), max_distance, max_shift)
-        large = accompanied.where(~is_small).withColumn("_signature", F.explode(signatures))
-        return unsigned.unionByName(large).drop("_rows")
+    is_small = F.col("_rows") <= small_block_rows
+    small, large = (accompanied.where(side).drop("_rows") for side in (is_small, ~is_small))
+    candidates = small.join(small.withColumnsRenamed(as_other), list(block))
+    if not large.isEmpty():
+        spread = large.repartition(shuffle_width(df.sparkSession), row_id)
+        filed, seeking = (
+            checkpoint(spread.withColumn("_signature", F.explode(signatures)))
+            for signatures in (
+                _signatures(F.col(text), max_distance, max_shift=0),
+                _signatures(F.col(text), max_distance, max_shift=max_distance),
+            )
+        )
+        meetings = salted_join(filed, seeking.withColumnsRenamed(as_other), [*block, "_signature"])
+        candidates = candidates.unionByName(meetings.drop("_signature"))
 
-    filed = signed(max_shift=0)
-    seeking = signed(max_distance).withColumnsRenamed({row_id: "other_id", text: "_other_text"})
     distance = F.levenshtein(text, "_other_text", max_distance)
     return (
-        salted_join(filed, seeking, [*block, "_signature"], row_id)
-        .where((F.col(row_id) != F.col("other_id")) & (distance >= 0))
+        candidates.where((F.col(row_id) != F.col("other_id")) & (distance >= 0))
         .select(
             *block,
             F.least(row_id, "other_id").alias(row_id),

@@ -1,0 +1,91 @@
+"""The taste model, as the tasks of ``recommendation`` apply it to a batch of buyers.
+
+A batch of histories is an Arrow list array with the item numbers of one buyer per row.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+# Memberships and probabilities are multiples of these steps. Their sums and blends are then exact
+# in any order of addition, so the offers do not depend on how the buyers are partitioned.
+_MEMBERSHIP_STEP = 2.0**-12
+_PROBABILITY_STEP = 2.0**-40
+
+# A buyer's offers are first sought among this many favourites of each group.
+_FAVOURITES = 48
+
+_SCORES_PER_STEP = 1 << 17
+
+
+@dataclass(frozen=True)
+class TasteModel:
+    """The ``shares`` of the groups, and the ``tastes``: each item's probability in each group."""
+
+    shares: np.ndarray
+    tastes: np.ndarray
+
+    @classmethod
+    def from_purchases(cls, counts: np.ndarray) -> "TasteModel":
+        """The model for these numbers of purchases per item and group."""
+        sizes = counts.sum(axis=0)
+        tastes = np.ceil(counts / sizes / _PROBABILITY_STEP) * _PROBABILITY_STEP
+        return cls(sizes / max(sizes.sum(), 1), tastes)
+
+    def memberships(self, histories: pa.ListArray) -> np.ndarray:
+        """Per buyer and group, the probability that the buyer belongs to it."""
+        buyers, items = _entries(histories)
+        evidence = _sum_rows(buyers, np.log(self.tastes[items]), len(histories))
+        odds = self.shares * np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        return np.rint(odds / odds.sum(axis=1, keepdims=True) / _MEMBERSHIP_STEP) * _MEMBERSHIP_STEP
+
+    def purchases(self, histories: pa.ListArray) -> np.ndarray:
+        """Per item and group, how many of the item's buyers belong to the group."""
+        buyers, items = _entries(histories)
+        return _sum_rows(items, self.memberships(histories)[buyers], len(self.tastes))
+
+    def best_offers(self, histories: pa.ListArray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per buyer, the best items not yet bought and their scores; a score of 0 is no offer."""
+        depth = min(_FAVOURITES, len(self.tastes))
+        cutoffs = np.partition(self.tastes, -depth, axis=0)[-depth]
+        favourites = np.flatnonzero((self.tastes >= cutoffs).any(axis=1))
+        blends = self.memberships(histories)
+        items, scores = self._best_among(favourites, histories, blends, count)
+
+        # No other item can score above the blend of the cutoffs; failing that test, look at all.
+        unsure = np.flatnonzero(scores[:, -1] < blends @ cutoffs)
+        items[unsure], scores[unsure] = self._best_among(
+            np.arange(len(self.tastes)), histories.take(unsure), blends[unsure], count
+        )
+        return items, scores
+
+    def _best_among(
+        self, candidates: np.ndarray, histories: pa.ListArray, blends: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        tastes, column_of = self.tastes[candidates].T, np.full(len(self.tastes), -1)
+        column_of[candidates] = np.arange(len(candidates))
+        best = np.zeros((len(histories), count), dtype=np.int64)
+        best_scores = np.zeros((len(histories), count))
+        step = max(1, _SCORES_PER_STEP // len(candidates))
+        for start in range(0, len(histories), step):
+            scores = blends[start : start + step] @ tastes
+            buyers, items = _entries(histories.slice(start, step))
+            listed = column_of[items] >= 0
+            scores[buyers[listed], column_of[items[listed]]] = 0
+            rows = np.arange(len(scores))
+            for place in range(count):
+                columns = scores.argmax(axis=1)
+                best[start + rows, place] = candidates[columns]
+                best_scores[start + rows, place] = scores[rows, columns]
+                scores[rows, columns] = 0
+        return best, best_scores
+
+
+def _entries(histories: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and the item of every purchase."""
+    return histories.value_parent_indices().to_numpy(), histories.flatten().to_numpy()
+
+
+def _sum_rows(keys: np.ndarray, rows: np.ndarray, n_keys: int) -> np.ndarray:
+    return np.column_stack([np.bincount(keys, column, n_keys) for column in rows.T])

@@ -47,8 +47,10 @@ def resampled_months(months: DataFrame, seed: int = SEED) -> DataFrame:
     return resample(months, ["period"], seed)
 
 
-def pooled_replicates(months: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
-    """One row per bootstrap replicate of the difference over all clinics; null if a side is empty."""
+def pooled_replicates(
+    months: DataFrame, replicates: int = REPLICATES, seed: int = SEED
+) -> DataFrame:
+    """The bootstrap replicates of the difference over all clinics; null if a side is empty."""
     numbers = months.sparkSession.range(replicates, numPartitions=1).select(
         F.col("id").cast("int").alias("replicate")
     )
@@ -60,14 +62,17 @@ def pooled_replicates(months: DataFrame, replicates: int = REPLICATES, seed: int
 
 def pooled_interval(months: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
     """``mean_difference`` over all clinics, with its 95% bootstrap interval."""
-    interval = with_percentile_interval(_differences(months, (), replicates, seed), "difference", CONFIDENCE)
-    summary = mean_difference(months)
-    return summary.withColumn("interval", interval.select(F.struct("ci_low", "ci_high")).scalar()).select(
-        *summary.columns, "interval.*"
+    interval = with_percentile_interval(
+        _differences(months, (), replicates, seed), "difference", CONFIDENCE
     )
+    summary = mean_difference(months)
+    bounds = interval.select(F.struct("ci_low", "ci_high")).scalar()
+    return summary.withColumn("bounds", bounds).select(*summary.columns, "bounds.*")
 
 
-def interval_per_clinic(months: DataFrame, replicates: int = REPLICATES, seed: int = SEED) -> DataFrame:
+def interval_per_clinic(
+    months: DataFrame, replicates: int = REPLICATES, seed: int = SEED
+) -> DataFrame:
     """The difference and its 95% bootstrap interval, for each clinic with months on both sides."""
     named = months.where(F.isnotnull("clinic"))
     differences = _differences(named, ["clinic"], replicates, seed)
@@ -102,10 +107,15 @@ def change_points(months: DataFrame, min_months: int = MIN_MONTHS_PER_SIDE) -> D
     candidates = (
         dates.withColumns({f"{name}_before": F.sum(name).over(earlier) for name in ("n", "sum")})
         .withColumns(
-            {f"{name}_after": F.sum(name).over(whole) - F.col(f"{name}_before") for name in ("n", "sum")}
+            {
+                f"{name}_after": F.sum(name).over(whole) - F.col(f"{name}_before")
+                for name in ("n", "sum")
+            }
         )
         .where((n_before >= min_months) & (n_after >= min_months))
-        .withColumns({f"mean_{side}": ratio(f"sum_{side}", f"n_{side}") for side in (BEFORE, AFTER)})
+        .withColumns(
+            {f"mean_{side}": ratio(f"sum_{side}", f"n_{side}") for side in (BEFORE, AFTER)}
+        )
         .withColumn("explained", gap * gap * n_before / (n_before + n_after) * n_after)
     )
     best = candidates.withColumn("most", F.max("explained").over(whole)).where(

@@ -57,7 +57,9 @@ def _informative_clinics(months: DataFrame, cutoff: dt.date) -> DataFrame:
     is_after = side_of_cutoff("date", cutoff) == AFTER
     return (
         months.where(all_present("date", "clinic") & plausible)
-        .withColumns({f"{name}_after": F.when(is_after, F.col(name)) for name in ("births", "deaths")})
+        .withColumns(
+            {f"{name}_after": F.when(is_after, F.col(name)) for name in ("births", "deaths")}
+        )
         .groupBy("clinic")
         .agg(*map(total, ("births", "deaths", "births_after", "deaths_after")))
         .where(F.col("births_after").between(1, F.col("births") - 1))
@@ -82,7 +84,9 @@ def _maximise_likelihood(clinics: DataFrame, estimate: float) -> float:
 def _score(clinics: DataFrame, odds_ratio: float) -> tuple[float, float]:
     """Observed minus expected deaths after the rule, and how fast that falls with the log ratio."""
     counts = clinics.select([F.col(name).cast("double") for name in clinics.columns])
-    deaths, after, before = F.col("deaths"), F.col("births_after"), F.col("births") - F.col("births_after")
+    deaths, after, before = F.col("deaths"), F.col("births_after"), F.col("births") - F.col(
+        "births_after"
+    )
 
     # The expected deaths e keep the clinic's totals and have this odds ratio:
     # e * (before - deaths + e) = odds_ratio * (after - e) * (deaths - e)

@@ -7,7 +7,8 @@ YEARLY_RATES = f"SELECT *, {_PROPORTION} FROM clinic_yearly"
 MONTHLY_RATES = f"SELECT *, {_PROPORTION} FROM clinic_monthly"
 
 BEFORE_AND_AFTER = f"""
-SELECT *, CASE date < DATE '1847-06-01' WHEN true THEN 'before' WHEN false THEN 'after' END AS period
+SELECT *,
+    CASE date < DATE '1847-06-01' WHEN true THEN 'before' WHEN false THEN 'after' END AS period
 FROM ({MONTHLY_RATES})
 """
 

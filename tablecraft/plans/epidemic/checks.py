@@ -34,7 +34,9 @@ def panel_checks(raw_deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
         )
     )
 
-    earlier = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    )
     reported = dated & (F.col("n_rows") > 0)
     report_date = F.when(reported, F.col("date"))
     span = F.datediff(F.max(report_date), F.min(report_date)) + 1

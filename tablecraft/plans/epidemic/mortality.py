@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.numbers import percentage
 from tablecraft.operators.ordering import ranking
-from tablecraft.plans.epidemic.panels import PANEL_KEY, is_country, is_populated_country, on_latest_day
+from tablecraft.plans.epidemic.panels import (
+    PANEL_KEY,
+    is_country,
+    is_populated_country,
+    on_latest_day,
+)
 
 HOME_LOCATION = "United States"
 MIN_CASES_FOR_RANKING = 100

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.cleaning import keep_last
-from tablecraft.operators.joins import lookup
+from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.plans.epidemic.panels import PANEL_KEY, typed
 from tablecraft.sources.incremental import IncrementalTable
 from tablecraft.sources.inputs import DEATHS
+from tablecraft.sources.scratch import checkpoint
 
 
 def as_panel_rows(raw_revisions: DataFrame) -> DataFrame:
@@ -24,14 +25,17 @@ class RevisedPanel(IncrementalTable):
 
     def create(self, raw_deaths: DataFrame) -> None:
         """Start afresh from a raw panel."""
-        self.replace(as_panel_rows(raw_deaths.withColumn("revision_id", F.lit(None).cast("bigint"))))
+        self.replace(
+            as_panel_rows(raw_deaths.withColumn("revision_id", F.lit(None).cast("bigint")))
+        )
 
     def revise(self, raw_revisions: DataFrame) -> None:
         """Apply raw revisions, all at once or not at all."""
         self.append(as_panel_rows(raw_revisions))
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        revisions = changes.where(F.isnotnull("revision_id"))
-        revised_keys = revisions.select(PANEL_KEY).distinct()
-        untouched = lookup(changes.where(F.isnull("revision_id")), revised_keys, PANEL_KEY, "left_anti")
-        return untouched.unionByName(keep_last(revisions, PANEL_KEY, "revision_id"))
+        is_revision = F.isnotnull("revision_id")
+        winners = checkpoint(keep_last(changes.where(is_revision), PANEL_KEY, "revision_id"))
+        revised_keys = broadcast_if_small(winners.select(PANEL_KEY))
+        untouched = lookup(changes.where(~is_revision), revised_keys, PANEL_KEY, "left_anti")
+        return untouched.unionByName(winners)

@@ -9,7 +9,13 @@ from tablecraft.functions.statistics import intercept, pearson, slope
 from tablecraft.operators.ordering import ranking
 from tablecraft.operators.panels import latest, with_running_total
 from tablecraft.plans.epidemic.mortality import HOME_LOCATION, SHARE_DEAD, fatality, share_dead
-from tablecraft.plans.epidemic.panels import DOSE_COUNTS, PANEL_KEY, is_country, joined, on_latest_day
+from tablecraft.plans.epidemic.panels import (
+    DOSE_COUNTS,
+    PANEL_KEY,
+    is_country,
+    joined,
+    on_latest_day,
+)
 from tablecraft.sources.inputs import TEXT, TIMESTAMP
 from tablecraft.sources.relations import replace_temp_table
 from tablecraft.sources.tables import declare

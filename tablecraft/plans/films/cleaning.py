@@ -34,7 +34,9 @@ def year_audit(raw: DataFrame) -> DataFrame:
     ``n_misread`` counts those whose year the split into parts does not find.
     """
     written = empty_to_null(F.regexp_extract("released", _FOUR_DIGITS, 0))
-    rows = raw.select("year", written.alias("written"), release_parts()["released_year"].alias("split"))
+    rows = raw.select(
+        "year", written.alias("written"), release_parts()["released_year"].alias("split")
+    )
     misread = F.isnotnull("written") & ~F.col("written").eqNullSafe(F.col("split"))
     return rows.groupBy((F.col("written").cast("bigint") - F.col("year")).alias("year_gap")).agg(
         F.count("*").alias("n_rows"), F.count_if(misread).alias("n_misread")

@@ -15,7 +15,9 @@ from tablecraft.sources.outputs import OutputFolder
 logger = logging.getLogger(__name__)
 
 
-def export_csv(spark: SparkSession, films: str, output: str, source_format: str = "parquet") -> DataFrame:
+def export_csv(
+    spark: SparkSession, films: str, output: str, source_format: str = "parquet"
+) -> DataFrame:
     """Write the raw films as the CSV data set ``films``, and return what loading it gives."""
     raw = FILMS.read(spark, films, source_format)
     with OutputFolder(spark, output).commit() as run:
@@ -23,7 +25,9 @@ def export_csv(spark: SparkSession, films: str, output: str, source_format: str
     return FILMS.read(spark, run.location("films"), "csv")
 
 
-def run_cleaning(spark: SparkSession, films: str, output: str, source_format: str = "parquet") -> DataFrame:
+def run_cleaning(
+    spark: SparkSession, films: str, output: str, source_format: str = "parquet"
+) -> DataFrame:
     """Store the cleaned ``films``, and the ``row_counts`` before and after removing repeats."""
     raw = FILMS.read(spark, films, source_format)
     with OutputFolder(spark, output).commit() as run:
@@ -53,7 +57,9 @@ def run_study(
                 "row_counts": partial(_row_counts, raw, cleaned),
             }
         )
-        return run.write("strong_pairs", study.strong_pairs(stored["encoded_correlation"], threshold))
+        return run.write(
+            "strong_pairs", study.strong_pairs(stored["encoded_correlation"], threshold)
+        )
 
 
 def _row_counts(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -62,10 +68,14 @@ def _row_counts(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     return single_row(raw.sparkSession, "n_before bigint, n_after bigint", before, after)
 
 
-def run_gross_model(spark: SparkSession, films: str, output: str, source_format: str = "parquet") -> DataFrame:
+def run_gross_model(
+    spark: SparkSession, films: str, output: str, source_format: str = "parquet"
+) -> DataFrame:
     """Store the model's ``predictions`` for later films, and its and the baseline's ``errors``."""
     forecast = model.forecast_gross(cleaning.clean(FILMS.read(spark, films, source_format)))
     with OutputFolder(spark, output).commit() as run:
-        stored = run.write_all({"predictions": lambda: forecast.predictions, "errors": lambda: forecast.errors})
+        stored = run.write_all(
+            {"predictions": lambda: forecast.predictions, "errors": lambda: forecast.errors}
+        )
     logger.info("test error of log gross: %s", stored["errors"].first().asDict())
     return stored["predictions"]

@@ -51,14 +51,18 @@ def forecast_gross(films: DataFrame, first_test_year: int = FIRST_TEST_YEAR) ->
     ).first()
 
     if n_training > 1:
-        ridge = LinearRegression(labelCol="log_gross", solver="normal", regParam=_PRIOR_FILMS / n_training)
+        ridge = LinearRegression(
+            labelCol="log_gross", solver="normal", regParam=_PRIOR_FILMS / n_training
+        )
         scored = ridge.fit(_with_features(training)).transform(_with_features(test))
     else:
         scored = test.withColumn("prediction", F.lit(mean).cast("double"))
     baseline = F.coalesce(F.lit(height) + F.lit(gradient) * F.col("log_budget"), F.lit(mean))
 
     return GrossForecast(
-        scored.select("name", "released", "budget", "gross", F.col("prediction").alias("predicted_log_gross")),
+        scored.select(
+            "name", "released", "budget", "gross", F.col("prediction").alias("predicted_log_gross")
+        ),
         scored.agg(
             F.lit(n_training).cast("bigint").alias("n_training"),
             F.count("*").alias("n_test"),
@@ -80,7 +84,9 @@ def _with_features(films: DataFrame) -> DataFrame:
     terms["budget_alone"] = terms["budget_term"] * terms["no_votes"]
     terms["neither"] = terms["no_budget"] * terms["no_votes"]
 
-    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=_CATEGORY_SLOTS)
+    hasher = FeatureHasher(
+        inputCols=_CATEGORIES, outputCol="categories", numFeatures=_CATEGORY_SLOTS
+    )
     assembler = VectorAssembler(inputCols=[*terms, "categories"], outputCol="features")
     return assembler.transform(hasher.transform(films.withColumns(terms)))
 

@@ -123,7 +123,9 @@ FROM (SELECT {_bin("budget")}, {_bin("gross")} FROM ({BUDGET_POINTS})) GROUP BY
 
 NUMERIC_CORRELATION = _correlations(CLEAN_FILMS, _NUMERIC)
 
-_MATRIX_COLUMNS = ", ".join(f"max(corr) FILTER (feature_b = '{name}') AS {name}" for name in _NUMERIC)
+_MATRIX_COLUMNS = ", ".join(
+    f"max(corr) FILTER (feature_b = '{name}') AS {name}" for name in _NUMERIC
+)
 
 CORRELATION_MATRIX = f"""
 SELECT feature_a AS feature, {_MATRIX_COLUMNS} FROM ({NUMERIC_CORRELATION}) GROUP BY feature_a

@@ -30,16 +30,24 @@ _AXES = ("budget", "gross")
 
 def top_grossing(films: DataFrame, count: int = TOP_FILMS) -> DataFrame:
     """The films with the highest gross; ties go by name and then by the other columns."""
+    # Spark applies this bound before it removes repeated films, so only the contenders shuffle.
+    highest = films.select("gross").dropna().distinct().orderBy(F.desc("gross")).head(count)
+    if len(highest) == count:
+        films = films.where(F.col("gross") >= highest[-1]["gross"])
     ties = [F.asc_nulls_last(name) for name in films.columns if name != "gross"]
     return top_rows(films, [F.desc_nulls_last("gross"), *ties], count)
 
 
 def budget_vs_gross(films: DataFrame) -> DataFrame:
     """Each film with both figures, beside the least-squares line and its value on that line."""
-    points = films.where(all_present(*_AXES)).select("name", *(F.col(axis).cast("double") for axis in _AXES))
+    points = films.where(all_present(*_AXES)).select(
+        "name", *(F.col(axis).cast("double") for axis in _AXES)
+    )
     line = least_squares(points, *_AXES).select(F.struct("slope", "intercept")).scalar()
     fitted = F.col("line.intercept") + F.col("line.slope") * F.col("budget")
-    return points.withColumn("line", line).select(*points.columns, fitted.alias("fitted_gross"), "line.*")
+    return points.withColumn("line", line).select(
+        *points.columns, fitted.alias("fitted_gross"), "line.*"
+    )
 
 
 def fit_band(films: DataFrame, replicates: int = BAND_REPLICATES, seed: int = SEED) -> DataFrame:
@@ -85,5 +93,7 @@ def strong_pairs(correlations: DataFrame, threshold: float = STRONG_CORRELATION)
 
 def gross_factors(films: DataFrame) -> DataFrame:
     """How much of the variation in gross each factor explains on its own."""
-    rows = checkpoint(films.where(F.isnotnull("gross")).select("gross", *NUMERIC_FACTORS, *TEXT_FACTORS))
+    rows = checkpoint(
+        films.where(F.isnotnull("gross")).select("gross", *NUMERIC_FACTORS, *TEXT_FACTORS)
+    )
     return variance_explained(rows, "gross", NUMERIC_FACTORS, TEXT_FACTORS)

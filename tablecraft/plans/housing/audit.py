@@ -36,15 +36,17 @@ def address_donors(sales: DataFrame) -> DataFrame:
 
     The result is a list of pairs by definition. The repair itself forms none.
     """
-    known = sales.where(F.isnotnull("parcel_id"))
-    takers = without_address(known).select("parcel_id", "unique_id")
-    donors = known.select(
+    involved = checkpoint(
+        incomplete_parcels(sales.select("parcel_id", "unique_id", "property_address"))
+    )
+    takers = without_address(involved).select("parcel_id", "unique_id")
+    donors = involved.select(
         "parcel_id",
         F.col("unique_id").alias("donor_id"),
         F.col("property_address").alias("property_address_fixed"),
     )
     return (
-        salted_join(takers, donors, ["parcel_id"], "unique_id")
+        salted_join(takers, donors, ["parcel_id"])
         .where(F.col("unique_id") != F.col("donor_id"))
         .select("unique_id", "donor_id", "parcel_id", "property_address_fixed")
     )
@@ -58,7 +60,9 @@ def fill_report(sales: DataFrame) -> DataFrame:
         .otherwise("missing")
     )
     filled = cleaning.fill_addresses(sales.withColumn("given", F.isnotnull("property_address")))
-    return filled.select("unique_id", "parcel_id", "property_address", status.alias("address_status"))
+    return filled.select(
+        "unique_id", "parcel_id", "property_address", status.alias("address_status")
+    )
 
 
 def flag_as_yes_no() -> Column:

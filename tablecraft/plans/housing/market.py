@@ -13,7 +13,7 @@ QUANTILE_ACCURACY = 2000
 
 
 def city_market(clean_sales: DataFrame) -> DataFrame:
-    """Per city and year: the number of sales, their total and median price, and the vacant share."""
+    """Per city and year: the sales, their total and median price, and the vacant share."""
     market = ["city", "sale_year"]
     prices = checkpoint(
         clean_sales.where(all_present("city", "sale_date_converted"))
@@ -39,7 +39,7 @@ def city_market(clean_sales: DataFrame) -> DataFrame:
 
 
 def estimated_price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per year, sketched quantiles of the raw prices: one pass, to spot outliers before cleaning."""
+    """Per year, sketched quantiles of the raw prices, to spot outliers before cleaning."""
     prices = sales.select(
         F.year("sale_date").alias("sale_year"), nan_to_null("sale_price").alias("price")
     )

@@ -70,6 +70,13 @@ def clean(raw: DataFrame) -> DataFrame:
     return parse_lines(raw.where(~is_blank()))
 
 
+def clean_and_flag(raw: DataFrame) -> DataFrame:
+    """``clean``, with ``unparsed`` marking the lines in which a malformed value became null."""
+    missing = count_missing(*PARSERS)
+    lines = clean(raw.withColumn("_missing_before", missing))
+    return lines.withColumn("unparsed", missing > F.col("_missing_before")).drop("_missing_before")
+
+
 def incomplete_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that lack an order field, with the number they lack."""
     counted = raw.withColumn("n_missing", count_missing(*ORDER_FIELDS))

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions.nulls import count_missing
 from tablecraft.operators.aggregates import total
 from tablecraft.operators.baskets import item_columns
+from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.reshaping import stack
 from tablecraft.plans.sales import cleaning, offers, reports, together
 from tablecraft.sources.csv_files import read_csv, write_csv
@@ -32,20 +32,26 @@ def read_order_files(spark: SparkSession, source: str, source_format: str = "csv
     return CsvFiles.from_lines(ORDER_CSV_LINES.read(spark, source, source_format))
 
 
-def merge_files(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> DataFrame:
+def merge_files(
+    spark: SparkSession, source: str, output: str, source_format: str = "csv"
+) -> DataFrame:
     """Merge order files into the CSV data set ``merged``, with bad lines in ``quarantine``."""
     with _output_outside(spark, source, output).commit() as run:
         return _merge(run, read_order_files(spark, source, source_format))
 
 
-def run_cleaning(spark: SparkSession, lines: str, output: str, source_format: str = "parquet") -> DataFrame:
+def run_cleaning(
+    spark: SparkSession, lines: str, output: str, source_format: str = "parquet"
+) -> DataFrame:
     """Clean merged order lines and store them as ``lines``."""
     raw = ORDER_LINES.read(spark, lines, source_format)
     with OutputFolder(spark, output).commit() as run:
         return run.write("lines", cleaning.clean(raw).drop("source_file"))
 
 
-def run_reports(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> DataFrame:
+def run_reports(
+    spark: SparkSession, source: str, output: str, source_format: str = "csv"
+) -> DataFrame:
     """Merge and clean order files and store every sales report.
 
     Returns the breakdowns and the top combinations as one table, in long form.
@@ -97,11 +103,16 @@ def _merge(run: Commit, files: CsvFiles) -> DataFrame:
 
 
 def _long_form(name: str, report: DataFrame, labels: list[str]) -> DataFrame:
-    texts = [F.col(label).cast("string").alias(f"label_{number}") for number, label in enumerate(labels, 1)]
+    texts = [
+        F.col(label).cast("string").alias(f"label_{number}")
+        for number, label in enumerate(labels, 1)
+    ]
     return report.select(F.lit(name).alias("report"), *texts, *report.drop("rank", *labels).columns)
 
 
-def append_files(spark: SparkSession, lines: str, output: str, source_format: str = "parquet") -> DataFrame:
+def append_files(
+    spark: SparkSession, lines: str, output: str, source_format: str = "parquet"
+) -> DataFrame:
     """Add the files of a delivery that are new to the stored sales table, and return its ledger."""
     return load_delivery(ORDER_LINES.read(spark, lines, source_format), OutputFolder(spark, output))
 
@@ -113,29 +124,37 @@ def load_delivery(delivery: DataFrame, store: OutputFolder) -> DataFrame:
     can neither lose a file nor load it twice. Returns the whole ledger.
     """
     if store.current():
-        delivery = delivery.join(store.read("ledger"), "source_file", "left_anti")
+        known = broadcast_if_small(store.read("ledger").select("source_file"))
+        delivery = lookup(delivery, known, ["source_file"], "left_anti")
 
-    parsed = [parse(name) for name, parse in cleaning.PARSERS.items()]
-    unparsed = ~cleaning.is_header() & (count_missing(*parsed) > count_missing(*cleaning.PARSERS))
     received = delivery.groupBy("source_file").agg(
         F.count("*").alias("n_raw"),
         F.count_if(cleaning.is_blank()).alias("n_blank"),
         F.count_if(cleaning.is_header()).alias("n_header"),
-        F.count_if(unparsed).alias("n_unparsed"),
     )
     with store.commit(full=False) as load:
         loaded = (
-            load.write("lines", cleaning.clean(delivery))
+            load.write("lines", cleaning.clean_and_flag(delivery))
             .groupBy("source_file")
-            .agg(F.count("*").alias("n_loaded"), total("revenue"))
+            .agg(
+                F.count("*").alias("n_loaded"),
+                F.count_if("unparsed").alias("n_unparsed"),
+                total("revenue"),
+            )
         )
         figures = ["n_raw", "n_blank", "n_header", "n_loaded", "n_unparsed", "revenue"]
-        load.write("ledger", stack([received, loaded]).groupBy("source_file").agg(*map(total, figures)))
+        load.write(
+            "ledger", stack([received, loaded]).groupBy("source_file").agg(*map(total, figures))
+        )
     return store.read("ledger")
 
 
 def run_recommendations(
-    spark: SparkSession, lines: str, output: str, source_format: str = "parquet", seed: int = offers.SEED
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    source_format: str = "parquet",
+    seed: int = offers.SEED,
 ) -> DataFrame:
     """Store each buyer's next ``offers``, and the ``hits`` of the model and of the baseline."""
     typed = cleaning.parse_lines(ORDER_LINES.read(spark, lines, source_format))

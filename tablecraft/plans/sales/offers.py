@@ -25,7 +25,10 @@ class Recommendations(NamedTuple):
 
 
 def recommend(
-    lines: DataFrame, cutoff: dt.date = TRAINING_ENDS, count: int = OFFERS_PER_BUYER, seed: int = SEED
+    lines: DataFrame,
+    cutoff: dt.date = TRAINING_ENDS,
+    count: int = OFFERS_PER_BUYER,
+    seed: int = SEED,
 ) -> Recommendations:
     """Offer every buyer of the time before the cutoff the likeliest products that are new to them.
 
@@ -40,12 +43,13 @@ def recommend(
     is_training = F.col("period") == BEFORE
     purchases, later = Purchases.of(history.where(is_training)), history.where(~is_training)
 
-    offers = checkpoint(purchases.offers(purchases.fit(seed), count))
-    baseline = purchases.of_buyers(later).offers(purchases.most_popular(), count)
+    methods = {
+        "model": purchases.offers(purchases.fit(seed), count).stored(),
+        "baseline": purchases.offers(purchases.most_popular(), count),
+    }
     hits = stack(
-        made.join(later, ["buyer", "item"], "left_semi").agg(
-            F.lit(name).alias("method"), F.count("*").alias("hits")
-        )
-        for name, made in {"model": offers, "baseline": baseline}.items()
+        offers.hits(later).agg(F.lit(name).alias("method"), F.count("*").alias("hits"))
+        for name, offers in methods.items()
     )
-    return Recommendations(offers.toDF("purchase_address", "rank", "product", "score"), hits)
+    rows = methods["model"].rows().toDF("purchase_address", "rank", "product", "score")
+    return Recommendations(rows, hits)

@@ -48,7 +48,9 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files into a new sales table, in two deliveries, and return its ledger."""
-    raw, store = ORDER_LINES.load(spark, data_dir), OutputFolder(spark, scratch_path(spark, "sales"))
+    raw, store = ORDER_LINES.load(spark, data_dir), OutputFolder(
+        spark, scratch_path(spark, "sales")
+    )
     comes_first = F.xxhash64("source_file") < 0
     job.load_delivery(raw.where(comes_first), store)
     return job.load_delivery(raw.where(~comes_first), store)

@@ -53,19 +53,20 @@ def price_vs_quantity(lines: DataFrame) -> DataFrame:
 
 def product_ranking(lines: DataFrame) -> DataFrame:
     """Products ranked by units and by revenue, which is compared in whole cents."""
-    products = checkpoint(amounts_by(lines, "product"))
-    ranked = with_ranks(
-        products, {"quantity_rank": F.col("quantity_ordered"), "revenue_rank": F.round("revenue", 2)}
-    )
-    return ranked.orderBy("quantity_rank")
+    products = lines.where(F.isnotnull("product")).groupBy("product").agg(*map(total, AMOUNTS))
+    measures = {"quantity_rank": F.col("quantity_ordered"), "revenue_rank": F.round("revenue", 2)}
+    return with_ranks(products, measures).orderBy("quantity_rank")
 
 
 def order_value_quantiles(lines: DataFrame) -> DataFrame:
     """Per month, the number of orders and the exact quantiles of their values."""
-    orders = (
+    # A sum that is recomputed after losing an executor can differ in its last bit and would then be
+    # shuffled elsewhere, so the values are stored before they become sort keys.
+    orders = checkpoint(
         select_complete(lines, ["month", "order_id", "revenue"])
         .groupBy("month", "order_id")
         .agg(F.sum("revenue").alias("value"))
+        .drop("order_id")
     )
     quantiles = exact_quantiles(orders, "value", SUMMARY_QUANTILES, by=["month"])
     return quantiles.withColumnRenamed("n", "n_orders")

@@ -37,7 +37,9 @@ def _combinations(lines: str, size: int) -> str:
     places = range(1, size + 1)
     items = ", ".join(f"line_{place}.product AS item_{place}" for place in places)
     joins = " ".join(f"JOIN usable AS line_{place} USING (order_id)" for place in places[1:])
-    rising = " AND ".join(f"line_{place - 1}.line_pos < line_{place}.line_pos" for place in places[1:])
+    rising = " AND ".join(
+        f"line_{place - 1}.line_pos < line_{place}.line_pos" for place in places[1:]
+    )
     return f"""
     WITH usable AS (SELECT order_id, line_pos, product FROM {lines} WHERE product IS NOT NULL)
     SELECT {items}, count(*) AS n FROM usable AS line_1 {joins} WHERE {rising} GROUP BY ALL

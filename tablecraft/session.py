@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Whole jobs and iterative fits generate far more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,7 +25,9 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session; without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(
+        map={**DEFAULT_SETTINGS, **(settings or {})}
+    )
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()

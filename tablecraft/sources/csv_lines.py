@@ -21,7 +21,7 @@ from tablecraft.sources.scratch import checkpoint
 BROKEN_QUOTING = "broken quoting"
 TOO_MANY_FIELDS = "too many fields"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     # Row ids follow the scan's order, so they are stored before anything is derived from them.
     lines = checkpoint(
         spark.read.text(folder).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
+            F.url_decode(
+                F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+            ).alias("source_file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),
@@ -98,7 +100,9 @@ class CsvFiles:
                 F.count_if(F.isnull("value")).alias("n_missing"),
             )
         )
-        declared = self.headers.select("source_file", F.posexplode("names").alias("place", "column_name"))
+        declared = self.headers.select(
+            "source_file", F.posexplode("names").alias("place", "column_name")
+        )
         return (
             declared.join(observed, ["source_file", "place"], "left")
             .fillna({"inferred_type": "string", "n_rows": 0, "n_missing": 0})
@@ -107,8 +111,10 @@ class CsvFiles:
         )
 
     def _records(self, *layout: Column) -> DataFrame:
-        """The lines below the headers as raw ``fields``, with ``problem`` and their file's layout."""
-        layouts = self.headers.select("source_file", "header_pos", F.size("names").alias("width"), *layout)
+        """The lines below the headers as raw ``fields``, with ``problem`` and file layout."""
+        layouts = self.headers.select(
+            "source_file", "header_pos", F.size("names").alias("width"), *layout
+        )
         problem = F.when(~covers_line("fields", "line"), BROKEN_QUOTING).when(
             F.size("fields") > F.col("width"), TOO_MANY_FIELDS
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablecraft.operators.cleaning import keep_last
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.reshaping import stack
-from tablecraft.sources.outputs import OutputFolder
+from tablecraft.sources.outputs import Commit, OutputFolder
 from tablecraft.sources.scratch import checkpoint
 
 BATCH_NO = "_batch_no"
@@ -29,6 +29,7 @@ class IncrementalTable:
     def __init__(self, spark: SparkSession, path: str, max_deltas: int = MAX_DELTAS) -> None:
         self._folder = OutputFolder(spark, path)
         self._max_deltas = max_deltas
+        self._reader = spark.read
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """The rows that stand, with the same columns as ``changes``."""
@@ -47,7 +48,7 @@ class IncrementalTable:
     def replace(self, rows: DataFrame) -> None:
         """Start afresh from these rows."""
         with self._folder.commit() as commit:
-            commit.write(_ROWS, _stamped(rows, commit.number))
+            self._write(commit, rows)
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Store a batch, unless its number shows that it is stored already."""
@@ -58,18 +59,18 @@ class IncrementalTable:
             with self._folder.commit(number=commits[-1].number) as compacted:
                 compacted.write(_ROWS, self.merge(self.changes()))
         with self._folder.commit(full=False, number=batch_no) as commit:
-            commit.write(_ROWS, _stamped(rows, commit.number))
+            self._write(commit, rows)
 
     def newest(self) -> DataFrame:
         """The rows of the newest batch."""
-        return self._folder.latest().read(_ROWS).drop(BATCH_NO)
+        return self._reader.parquet(self._folder.latest().location(_ROWS)).drop(BATCH_NO)
 
     def changes(self, matching: DataFrame | None = None) -> DataFrame:
         """The stored rows with their batch number, before merging.
 
         With ``matching``, only those that agree with one of its rows in all its columns.
         """
-        rows = self._folder.read(_ROWS)
+        rows = self._reader.parquet(*self._folder.locations(_ROWS))
         if matching is None:
             return rows
         wanted = broadcast_if_small(checkpoint(matching.distinct()))
@@ -79,11 +80,18 @@ class IncrementalTable:
         """The current rows; ``matching`` may restrict them by columns that no change alters."""
         return self.merge(self.changes(matching)).drop(BATCH_NO, _DELETED)
 
+    def _write(self, commit: Commit, rows: DataFrame) -> None:
+        stored = commit.write(_ROWS, rows.withColumn(BATCH_NO, F.lit(commit.number).cast("bigint")))
+        # Knowing the schema spares every later read a job to find it out.
+        self._reader = self._reader.schema(stored.schema)
+
 
 class KeyedTable(IncrementalTable):
     """One row per key: the one from the newest batch."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = MAX_DELTAS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = MAX_DELTAS
+    ) -> None:
         super().__init__(spark, path, max_deltas)
         self._keys = keys
 
@@ -91,7 +99,9 @@ class KeyedTable(IncrementalTable):
         stands = ~F.col(_DELETED)
         return keep_last(changes, self._keys, F.struct(BATCH_NO, stands)).where(stands)
 
-    def append(self, rows: DataFrame, batch_no: int | None = None, delete: DataFrame | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch_no: int | None = None, delete: DataFrame | None = None
+    ) -> None:
         """In one step, remove the keys in ``delete`` and then insert or update ``rows``."""
         changes = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
@@ -105,7 +115,3 @@ class CounterTable(IncrementalTable):
     def merge(self, changes: DataFrame) -> DataFrame:
         keys = changes.drop("n", BATCH_NO).columns
         return changes.groupBy(keys).agg(F.sum("n").alias("n"), F.max(BATCH_NO).alias(BATCH_NO))
-
-
-def _stamped(rows: DataFrame, batch_no: int) -> DataFrame:
-    return rows.withColumn(BATCH_NO, F.lit(batch_no).cast("bigint"))

@@ -97,16 +97,22 @@ class OutputFolder:
     def obsolete(self) -> list[str]:
         """The superseded and abandoned subfolders, which the folder's owner may clear away."""
         in_force = self.current()
-        older = [each for each in self._attempts() if in_force and each.number < in_force[-1].number]
+        older = [
+            each for each in self._attempts() if in_force and each.number < in_force[-1].number
+        ]
         return [attempt.path for attempt in older if attempt not in in_force]
 
     def latest(self) -> Commit:
         """The newest complete commit."""
         return self._required()[-1]
 
+    def locations(self, name: str) -> list[str]:
+        """Where the named output lies in each commit in force."""
+        return [commit.location(name) for commit in self._required()]
+
     def read(self, name: str) -> DataFrame:
-        """The named table, over all commits in force."""
-        return self.spark.read.parquet(*(commit.location(name) for commit in self._required()))
+        """The named Parquet table, over all commits in force."""
+        return self.spark.read.parquet(*self.locations(name))
 
     @contextmanager
     def commit(self, *, full: bool = True, number: int | None = None) -> Iterator[Commit]:
@@ -122,7 +128,9 @@ class OutputFolder:
         """All commits that were begun, newest first."""
         named = filter(None, map(_COMMIT_NAME.fullmatch, Location(self.spark, self.path).names()))
         attempts = (
-            Commit(self.spark, f"{self.path}/{name[0]}", int(name["number"]), name["kind"] == "full")
+            Commit(
+                self.spark, f"{self.path}/{name[0]}", int(name["number"]), name["kind"] == "full"
+            )
             for name in named
         )
         return sorted(attempts, key=lambda each: (each.number, each.full), reverse=True)

@@ -6,7 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tablecraft.functions.numbers import parse_whole
 from tablecraft.sources.csv_files import read_csv

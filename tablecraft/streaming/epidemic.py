@@ -1,16 +1,18 @@
 """Live epidemic figures from the daily feeds and the feed of revisions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecraft.functions.nulls import all_present
 from tablecraft.operators.cleaning import keep_last
-from tablecraft.operators.joins import lookup
-from tablecraft.operators.panels import running_totals
-from tablecraft.plans.epidemic import mortality, vaccination
-from tablecraft.plans.epidemic.panels import PANEL_KEY, typed
+from tablecraft.operators.joins import broadcast_if_small
+from tablecraft.operators.reshaping import stack
+from tablecraft.plans.epidemic import mortality
+from tablecraft.plans.epidemic.panels import PANEL_KEY, is_populated_country, joined, typed
 from tablecraft.plans.epidemic.revisions import RevisedPanel, as_panel_rows
 from tablecraft.sources.incremental import BATCH_NO, IncrementalTable, KeyedTable
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
+from tablecraft.sources.scratch import checkpoint
 from tablecraft.streaming.live import LiveTable
 
 
@@ -55,7 +57,9 @@ class WorldDaily(LiveTable):
     def refresh(self, batch_no: int) -> None:
         touched = self._received.newest().select("date").distinct()
         # A day whose last country row was revised away has no new figures and stays deleted.
-        self._days.append(_new_figures(self._received.read(matching=touched)), batch_no, delete=touched)
+        self._days.append(
+            _new_figures(self._received.read(matching=touched)), batch_no, delete=touched
+        )
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -70,27 +74,53 @@ def _new_figures(deaths: DataFrame) -> DataFrame:
 class RunningVaccinations(LiveTable):
     """Each country's running dose totals, from two feeds whose rows may arrive in any order.
 
-    A stream-stream join matches the rows. The totals are stored per location and day, so a late
-    day rewrites only the totals from that day on.
+    A partner may come at any time, so a stream-stream join would keep every row in state for
+    ever. The rows are stored instead, and the totals per location and day. A batch rewrites a
+    location's totals only from the earliest day that it brings, starting from the day before.
     """
 
     sources = (DEATHS, VACCINATIONS)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(path, IncrementalTable(spark, f"{path}/doses"))
+        super().__init__(path, IncrementalTable(spark, f"{path}/rows"))
         self._totals = KeyedTable(spark, f"{path}/totals", PANEL_KEY)
 
     def changes(self, deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-        return vaccination.daily_doses(typed(deaths), typed(vaccinations)).drop("continent")
+        """Both feeds as one, in which only the rows of the deaths panel have a population."""
+        reports = typed(deaths).where(is_populated_country()).select(*PANEL_KEY, "population")
+        doses = typed(vaccinations).select(*PANEL_KEY, "new_vaccinations")
+        return stack([reports, doses]).where(all_present(*PANEL_KEY))
 
     def refresh(self, batch_no: int) -> None:
-        stale = self._received.newest().groupBy("location").agg(F.min("date").alias("since"))
-        history = self._received.read(matching=stale.select("location"))
-        totals = running_totals(history, *PANEL_KEY, "new_vaccinations", "total_vaccinations")
-        corrected = totals.join(stale, "location").where(F.col("date") >= F.col("since"))
-        self._totals.append(corrected.select(*PANEL_KEY, "total_vaccinations"), batch_no)
+        earliest = self._received.newest().groupBy("location").agg(F.min("date").alias("since"))
+        stale = broadcast_if_small(checkpoint(earliest))
+        is_stale = F.col("date") >= F.col("since")
+
+        # Each report of a day pairs with each of its dose rows, so the doses count once per report.
+        n_reports = F.count("population")
+        days = (
+            self._received.read()
+            .join(stale, "location")
+            .where(is_stale)
+            .groupBy(PANEL_KEY)
+            .agg(
+                (n_reports * F.sum("new_vaccinations")).alias("doses"),
+                n_reports.between(1, F.count("*") - 1).alias("paired"),
+            )
+            .where("paired")
+        )
+        if self._totals.exists():
+            standing = self._totals.changes().join(stale, "location").where(~is_stale)
+            last_total = F.max_by("total_vaccinations", F.struct("date", BATCH_NO))
+            # Having no date, the total carried over sorts before all days.
+            days = stack([days, standing.groupBy("location").agg(last_total.alias("doses"))])
+        so_far = F.sum("doses").over(Window.partitionBy("location").orderBy("date"))
+        totals = days.select(*PANEL_KEY, so_far.alias("total_vaccinations"))
+        self._totals.append(totals.where(F.isnotnull("date")), batch_no)
 
     def read(self) -> DataFrame:
-        # Doses are stored before their totals, so those of an unfinished batch are held back.
-        settled = self._received.changes().where(F.col(BATCH_NO) <= self._totals.last_batch())
-        return lookup(settled.drop(BATCH_NO), self._totals.read(), PANEL_KEY)
+        # Rows are stored before their totals, so those of an unfinished batch are held back.
+        rows = self._received.changes().where(F.col(BATCH_NO) <= self._totals.last_batch())
+        doses = rows.where(F.isnull("population")).select(*PANEL_KEY, "new_vaccinations")
+        pairs = joined(rows.select(*PANEL_KEY, "population"), doses)
+        return pairs.join(self._totals.read().hint("merge"), PANEL_KEY)

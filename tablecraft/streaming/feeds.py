@@ -1,7 +1,10 @@
 """Folders of arriving files, read as streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.sources.files import Location
 from tablecraft.sources.scratch import scratch_path
 from tablecraft.sources.tables import Source
 
@@ -19,8 +22,9 @@ def read_feed(
 
 
 def replay(table: DataFrame, source: Source, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table, unchanged, as a feed of several batches, to backfill a live table."""
-    spark = table.sparkSession
-    folder, files_per_batch = scratch_path(spark, source.name), max(table.rdd.getNumPartitions(), 1)
-    table.repartition(batches * files_per_batch).write.parquet(folder)
-    return read_feed(spark, source, folder, files_per_batch)
+    """All rows of a stored table, unchanged, as a feed of several batches; used for backfills."""
+    spark, folder = table.sparkSession, scratch_path(table.sparkSession, source.name)
+    rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    n_files = sum(name.endswith(".parquet") for name in Location(spark, folder).names())
+    return read_feed(spark, source, folder, files_per_batch=math.ceil(n_files / batches))

@@ -37,7 +37,7 @@ class LiveTable(ABC):
         return self._received.read()
 
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow the feeds at an interval such as ``"1 minute"``, or else until they are used up."""
+        """Follow the feeds at an interval such as ``"1 minute"``, or else until caught up."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
             self.changes(*feeds)

@@ -16,29 +16,100 @@ from tablecraft.sources import inputs
 from tablecraft.sources.tables import Source
 
 NAN = float("nan")
-COUNTS = [None, "", "n/a", "1,012", "12.", ".5", "1e3", "7\n", "9" * 20, " 12 ", "12.75", "-3.9", "+4", "0", "99"]
+COUNTS = [
+    None,
+    "",
+    "n/a",
+    "1,012",
+    "12.",
+    ".5",
+    "1e3",
+    "7\n",
+    "9" * 20,
+    " 12 ",
+    "12.75",
+    "-3.9",
+    "+4",
+    "0",
+    "99",
+]
 MEASURES = [None, NAN, 0.0, -2.0, 0.5, 100.0, 250.0, 1000.5]
-LOCATIONS = [None, "Asia", "Europe", "High income", "United States", "united states", "Free States ", "Ö", "🌍", "ｚ"]
+LOCATIONS = [
+    None,
+    "Asia",
+    "Europe",
+    "High income",
+    "United States",
+    "united states",
+    "Free States ",
+    "Ö",
+    "🌍",
+    "ｚ",
+]
 DAYS = [dt.date(2021, 3, day) for day in (1, 2, 3, 5, 8, 14, 15)]
-PRODUCTS = [None, "", "Cable", "cable", "Cable ", "Kettle, Steel", '23" Display', "Café", "Lamp", "Plug"]
+PRODUCTS = [
+    None, "", "Cable", "cable", "Cable ", "Kettle, Steel", '23" Display', "Café", "Lamp", "Plug"
+]
 PRICES = [None, "", "$9.99", "1,299.00", "NaN", "0", "2.5", " 4.25 ", "-1", "700"]
 ORDER_DATES = [
-    *[None, "Order Date", "or", "02/30/19 10:00", "01/13/19 24:00", "1/3/19 10:00", "03/07/19 18:05 "],
-    *["03/10/19 02:30", "11/03/19 01:30", "01/01/20 00:10", "01/31/19 23:59", "02/29/20 12:00", "07/04/99 09:15"],
+    *[
+        None,
+        "Order Date",
+        "or",
+        "02/30/19 10:00",
+        "01/13/19 24:00",
+        "1/3/19 10:00",
+        "03/07/19 18:05 ",
+    ],
+    *[
+        "03/10/19 02:30",
+        "11/03/19 01:30",
+        "01/01/20 00:10",
+        "01/31/19 23:59",
+        "02/29/20 12:00",
+        "07/04/99 09:15",
+    ],
 ]
 BUYERS = [
-    *[None, "", "no commas", "1 Oak Rd, Avon", "1 Oak Rd, , OH 1", "1 Oak Rd, Avon,  ", "2 Elm St,Avon,OH"],
+    *[
+        None,
+        "",
+        "no commas",
+        "1 Oak Rd, Avon",
+        "1 Oak Rd, , OH 1",
+        "1 Oak Rd, Avon,  ",
+        "2 Elm St,Avon,OH",
+    ],
     *["3 Elm St, Avon, ME 04101", "4 Elm St,  Port Ö ,  OH  44011, rear door, " + "x" * 2000],
 ]
 ADDRESSES = [
-    *[None, None, "", " ", "7 OAK RD, AVON", "7  oak rd ,avon", "7 OAK RD, AVO", "9 ÉLM ST., BÉA", "9 ELM ST., BEA"],
+    *[
+        None,
+        None,
+        "",
+        " ",
+        "7 OAK RD, AVON",
+        "7  oak rd ,avon",
+        "7 OAK RD, AVO",
+        "9 ÉLM ST., BÉA",
+        "9 ELM ST., BEA",
+    ],
     *["NO COMMA", "C/O X, 1 FIR LN, AVON, OH", "1 FIR LN,", "2 ASH CT, ZED"],
 ]
 FILM_TEXTS = [None, "", "NA", "A", "a", " a ", "10", "9", 'say "hi", \\n', "two\r\nlines", "🎬", "ｚ"]
-RELEASES = [None, "", "TBA", "1999 (Peru)", "May 1999 (X)", "May  4, 1999 (X)", "May 4, 2015 (New X)", "12345 2001"]
+RELEASES = [
+    None,
+    "",
+    "TBA",
+    "1999 (Peru)",
+    "May 1999 (X)",
+    "May  4, 1999 (X)",
+    "May 4, 2015 (New X)",
+    "12345 2001",
+]
 CSV_HEADERS = [
     "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address",
-    '﻿"Order ID","Product","Quantity Ordered","Price Each","Order Date"',
+    '\ufeff"Order ID","Product","Quantity Ordered","Price Each","Order Date"',
     "Product,Order ID,Price Each,NA,Order Date,Purchase Address,Product",
 ]
 
@@ -74,7 +145,10 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         return order, pick(PRODUCTS), pick(COUNTS), pick(PRICES), pick(ORDER_DATES), pick(BUYERS)
 
     def csv_line():
-        texts = [pick(["", "NA", "NULL"]) if field is None else field.strip("\n") for field in order_fields()]
+        texts = [
+            pick(["", "NA", "NULL"]) if field is None else field.strip("\n")
+            for field in order_fields()
+        ]
         quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
         line = ",".join(quoted if generator.random() < 0.7 else texts)
         return pick([line] * 8 + ["", ",,", line[:-1], f"{line},x,y", line.split(",")[0]])
@@ -84,13 +158,25 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         money = [None, NAN, float("inf"), 1e19, 0.0, 7.9, *(1e6 * step for step in range(1, 20))]
         numbers = pick(MEASURES), pick(money), pick(money), pick(money)
         year = pick([None, 1999, 2001])
-        return *texts[:3], year, pick(RELEASES), *numbers[:2], *texts[3:7], *numbers[2:], texts[7], 90.1
+        return *texts[:3], year, pick(RELEASES), *numbers[:2], *texts[3:7], *numbers[2:], texts[
+            7
+        ], 90.1
 
     def sale():
-        moment = pick([None, *(dt.datetime(2015, 3, 8, hour, 30) for hour in (0, 2)), dt.datetime(2016, 12, 31, 23)])
+        moment = pick(
+            [
+                None,
+                *(dt.datetime(2015, 3, 8, hour, 30) for hour in (0, 2)),
+                dt.datetime(2016, 12, 31, 23),
+            ]
+        )
         parcel = hot("P0", [None, "", *(f"P{number}" for number in range(1, 150))])
-        address = pick(ADDRESSES) if parcel in ("P0", "P1", None) else pick([None, f"{pick(range(200))} WAY, AVON"])
-        price, flag = pick([None, NAN, 0.0, -0.0, 1500.0]), pick([None, "Y", "N", "Yes", "No", "y", "Unknown"])
+        address = pick(ADDRESSES) if parcel in ("P0", "P1", None) else pick(
+            [None, f"{pick(range(200))} WAY, AVON"]
+        )
+        price, flag = pick([None, NAN, 0.0, -0.0, 1500.0]), pick(
+            [None, "Y", "N", "Yes", "No", "y", "Unknown"]
+        )
         return parcel, address, moment, price, pick([None, "D1", "D1"]), flag, pick(ADDRESSES)
 
     def register(when):
@@ -98,7 +184,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
         return when, pick([None, 0, 20, 50, 80, 100, 200]), pick([None, 0, 1, 2, 5, 9, 30]), clinic
 
     issued = dt.datetime(2021, 4, 1)
-    revisions = [(number, issued, *report(hot("Hotland", LOCATIONS[1:]), pick(DAYS))) for number in range(40)]
+    revisions = [
+        (number, issued, *report(hot("Hotland", LOCATIONS[1:]), pick(DAYS))) for number in range(40)
+    ]
     films = [film() for _ in range(150)]
     months = [None, *(dt.date(1847, month, 1) for month in range(1, 13))]
     files = [f"shop {number}.csv" for number in range(len(CSV_HEADERS))]
@@ -108,10 +196,13 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     tables = {
         inputs.DEATHS: [report(*key()) for _ in range(250)],
         inputs.VACCINATIONS: [
-            (*key(), *(pick(COUNTS) for _ in range(4)), *(pick(MEASURES) for _ in range(3))) for _ in range(250)
+            (*key(), *(pick(COUNTS) for _ in range(4)), *(pick(MEASURES) for _ in range(3)))
+            for _ in range(250)
         ],
         inputs.REVISIONS: generator.choices(revisions, k=60),
-        inputs.ORDER_LINES: [(3 * number - 500, pick(files), *order_fields()) for number in range(1100)],
+        inputs.ORDER_LINES: [
+            (3 * number - 500, pick(files), *order_fields()) for number in range(1100)
+        ],
         inputs.ORDER_CSV_LINES: [(number, *line) for number, line in enumerate(csv_lines)],
         inputs.HOUSING_SALES: [(number - 5, *sale()) for number in range(600)],
         inputs.FILMS: [hot(films[0], films) for _ in range(300)],

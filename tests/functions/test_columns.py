@@ -30,18 +30,24 @@ def test_whole_numbers_drop_their_fraction_toward_zero(check):
 
 def test_whole_numbers_use_all_64_bits_and_no_more(check):
     top = 2**63 - 1
-    cases = [(f"{top}.9", top), (str(top + 1), None), (str(-top - 1), -top - 1), ("0" * 50 + "1", 1)]
+    cases = [
+        (f"{top}.9", top), (str(top + 1), None), (str(-top - 1), -top - 1), ("0" * 50 + "1", 1)
+    ]
     check(numbers.parse_whole("value"), cases)
 
 
 @pytest.mark.parametrize("parse", [numbers.parse_whole, numbers.parse_decimal])
 def test_only_plain_decimals_are_numbers(check, parse):
-    texts = [None, "", "n/a", "1,012", "$9", "1e3", "NaN", "2d", "12.", ".5", "7\n", "\t7", "١٢", "- 1"]
+    texts = [
+        None, "", "n/a", "1,012", "$9", "1e3", "NaN", "2d", "12.", ".5", "7\n", "\t7", "١٢", "- 1"
+    ]
     check(parse("value"), [(value, None) for value in texts])
 
 
 def test_truncation_gives_null_for_what_no_bigint_holds(check):
-    cases = [(7.9, 7), (-7.9, -7), (NAN, None), (INF, None), (2.0**63, None), (-(2.0**63), -(2**63))]
+    cases = [
+        (7.9, 7), (-7.9, -7), (NAN, None), (INF, None), (2.0**63, None), (-(2.0**63), -(2**63))
+    ]
     check(numbers.truncate("value"), cases, "double")
 
 
@@ -61,7 +67,9 @@ def test_array_quantiles_interpolate(check):
 
 
 def test_cutting_at_the_first_separator(check):
-    check(text.before_first("value", ","), [("a,b,c", "a"), ("abc", "abc"), (",", ""), (None, None)])
+    check(
+        text.before_first("value", ","), [("a,b,c", "a"), ("abc", "abc"), (",", ""), (None, None)]
+    )
     check(text.after_first("value", ","), [("a,b,c", "b,c"), ("abc", None), ("a,", ""), ("", None)])
 
 
@@ -75,13 +83,20 @@ def test_pieces_count_from_the_right(check):
 
 
 def test_recoding_leaves_other_values_alone(check):
-    check(text.recode("value", {"Y": "Yes"}), [("Y", "Yes"), ("y", "y"), ("Y ", "Y "), (None, None)])
+    check(
+        text.recode("value", {"Y": "Yes"}), [("Y", "Yes"), ("y", "y"), ("Y ", "Y "), (None, None)]
+    )
 
 
 def test_short_timestamps_are_strict_and_ignore_the_session_zone(check):
     skipped_in_new_york = dt.datetime(2019, 3, 10, 2, 30)
-    invalid = ["02/29/19 10:00", "01/01/19 24:00", "1/1/19 10:00", "01/01/19 10:00 ", "01/01/2019 10:00"]
-    cases = [("03/10/19 02:30", skipped_in_new_york), ("12/31/99 23:59", dt.datetime(2099, 12, 31, 23, 59))]
+    invalid = [
+        "02/29/19 10:00", "01/01/19 24:00", "1/1/19 10:00", "01/01/19 10:00 ", "01/01/2019 10:00"
+    ]
+    cases = [
+        ("03/10/19 02:30", skipped_in_new_york),
+        ("12/31/99 23:59", dt.datetime(2099, 12, 31, 23, 59)),
+    ]
     check(dates.parse_short_timestamp("value"), cases + [(value, None) for value in invalid])
     hours = [(skipped_in_new_york, dt.datetime(2019, 3, 10, 2))]
     check(dates.start_of_hour("value"), hours, "timestamp_ntz")

@@ -1,4 +1,4 @@
-"""Combinations and item sets against brute force, with baskets on both sides of the length limit."""
+"""Combinations and item sets against brute force, with both short and long baskets."""
 
 import itertools
 import math
@@ -30,19 +30,27 @@ def baskets(spark, contents) -> Baskets:
     rows = [
         (basket, position, item)
         for basket, items in enumerate(contents)
-        for position, item in zip(sorted(generator.sample(range(-10**5, 10**5), len(items))), items, strict=True)
+        for position, item in zip(
+            sorted(generator.sample(range(-10**5, 10**5), len(items))), items, strict=True
+        )
     ]
-    df = spark.createDataFrame(generator.sample(rows, len(rows)), "basket int, position bigint, item string")
+    df = spark.createDataFrame(
+        generator.sample(rows, len(rows)), "basket int, position bigint, item string"
+    )
     return Baskets.from_lines(df, "basket", "position", "item", SHORT_LINES)
 
 
 def combinations_in(contents, size: int) -> Counter:
-    return Counter(itertools.chain.from_iterable(itertools.combinations(items, size) for items in contents))
+    return Counter(
+        itertools.chain.from_iterable(itertools.combinations(items, size) for items in contents)
+    )
 
 
 def test_listings_keep_line_order_and_repeats(baskets, contents):
     several = {basket: items for basket, items in enumerate(contents) if len(items) > 1}
-    assert_same_rows(baskets.listings(), [(key, ",".join(items), len(items)) for key, items in several.items()])
+    assert_same_rows(
+        baskets.listings(), [(key, ",".join(items), len(items)) for key, items in several.items()]
+    )
     assert_same_rows(
         baskets.lines_with_listing().drop("position"),
         [(key, item, ",".join(items)) for key, items in several.items() for item in items],
@@ -69,17 +77,25 @@ def test_frequent_combinations_miss_none(baskets, contents):
 
 
 def test_a_basket_with_trillions_of_triples_is_counted(spark):
-    lines = spark.range(30_000).select(F.lit(1).alias("basket"), "id", (F.col("id") >= 20_000).alias("late"))
+    lines = spark.range(30_000).select(
+        F.lit(1).alias("basket"), "id", (F.col("id") >= 20_000).alias("late")
+    )
     counts = Baskets.from_lines(lines, "basket", "id", "late").combination_counts(3)
     expected = [
-        (*[False] * (3 - late), *[True] * late, math.comb(20_000, 3 - late) * math.comb(10_000, late))
+        (
+            *[False] * (3 - late),
+            *[True] * late,
+            math.comb(20_000, 3 - late) * math.comb(10_000, late),
+        )
         for late in range(4)
     ]
     assert_same_rows(counts, expected)
 
 
 @pytest.mark.parametrize(("min_count", "max_size"), [(1, 2), (4, None), (9, None)])
-def test_frequent_sets_are_exact_however_many_baskets_are_set_aside(baskets, contents, min_count, max_size):
+def test_frequent_sets_are_exact_however_many_baskets_are_set_aside(
+    baskets, contents, min_count, max_size
+):
     sets = [set(items) for items in contents]
     catalogue = sorted(set().union(*sets))
     expected, level = [], [[item] for item in catalogue]

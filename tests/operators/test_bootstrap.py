@@ -13,7 +13,10 @@ from tests.support import assert_same_rows, rows_of
 REPLICATES = 4000
 
 
-@given(strategies.lists(strategies.integers(1, 10**12), min_size=1, max_size=5), strategies.integers(0, 2**64 - 1))
+@given(
+    strategies.lists(strategies.integers(1, 10**12), min_size=1, max_size=5),
+    strategies.integers(0, 2**64 - 1),
+)
 def test_blocks_share_out_exactly_all_draws(block_sizes, key):
     edges = np.cumsum([0, *block_sizes]).tolist()
     shares = np.diff([draws_below(edge, edges[-1], key, 5) for edge in edges], axis=0)
@@ -36,7 +39,9 @@ def test_replicates_have_the_right_mean_and_spread(spark, block_rows):
         for value in values
     ]
     df = spark.createDataFrame(rows, "group string, stratum int, x double, one double")
-    found = rows_of(bootstrap_means(df, ["x", "one"], REPLICATES, 1, ["group"], ["stratum"], block_rows))
+    found = rows_of(
+        bootstrap_means(df, ["x", "one"], REPLICATES, 1, ["group"], ["stratum"], block_rows)
+    )
 
     assert len(found) == len(groups)
     for group, n_strata, means, ones in found:
@@ -61,7 +66,9 @@ def test_draws_depend_on_the_seed_and_not_on_the_layout(spark):
 
 
 def test_a_resample_draws_each_stratum_to_its_own_size(spark):
-    df = spark.range(9000).select((F.col("id") < 3000).alias("side"), F.least("id", F.lit(6000)).alias("x"))
+    df = spark.range(9000).select(
+        (F.col("id") < 3000).alias("side"), F.least("id", F.lit(6000)).alias("x")
+    )
     sample = resample(df, ["side"], seed=1)
     assert_same_rows(sample.drop("times_drawn"), df)
     assert_same_rows(resample(df.repartition(3), ["side"], seed=1), sample)

@@ -10,8 +10,19 @@ from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 def test_gaps_take_the_smallest_value_of_their_key(spark):
-    rows = [("a", "Z"), ("a", "B"), ("a", None), ("b", None), (None, "X"), (None, None), ("c", ""), ("c", None)]
-    filled = fill_from_group(spark.createDataFrame(rows, "key string, value string"), "key", "value")
+    rows = [
+        ("a", "Z"),
+        ("a", "B"),
+        ("a", None),
+        ("b", None),
+        (None, "X"),
+        (None, None),
+        ("c", ""),
+        ("c", None),
+    ]
+    filled = fill_from_group(
+        spark.createDataFrame(rows, "key string, value string"), "key", "value"
+    )
     expected = [*rows[:2], ("a", "B"), *rows[3:7], ("c", "")]
     assert_same_rows(filled, expected)
     assert_same_rows(fill_from_group(filled, "key", "value"), expected)
@@ -33,7 +44,9 @@ def test_a_huge_group_of_copies_is_numbered_without_gaps(spark):
 def test_running_totals_share_dates_and_carry_over_nulls(spark):
     days = [dt.date(2021, 1, day) for day in (1, 2, 2, 3, 4)]
     values, totals = [None, 5, 2**40, None, -1], [None, 5 + 2**40, 5 + 2**40, 5 + 2**40, 4 + 2**40]
-    expected = [("a", *row) for row in zip(days, values, totals, strict=True)] + [("b", days[1], 1, 1)]
+    expected = [("a", *row) for row in zip(days, values, totals, strict=True)] + [
+        ("b", days[1], 1, 1)
+    ]
     df = spark.createDataFrame([row[:3] for row in expected], "series string, day date, n bigint")
     assert_same_rows(with_running_total(df, "series", "day", "n", "total"), expected)
 
@@ -53,5 +66,7 @@ def test_complete_rows_are_parsed_once(spark):
 
 def test_the_profile_counts_nan_but_not_empty_text_as_missing(spark):
     df = spark.createDataFrame([("", float("nan")), (None, None)], "text string, x double")
-    assert rows_of(null_profile(df)) == [("text", 1, "string", 2, 1, 0.5), ("x", 2, "double", 2, 2, 1.0)]
+    assert rows_of(null_profile(df)) == [
+        ("text", 1, "string", 2, 1, 0.5), ("x", 2, "double", 2, 2, 1.0)
+    ]
     assert rows_of(null_profile(df.limit(0)))[0] == ("text", 1, "string", 0, 0, None)

@@ -16,8 +16,13 @@ def test_correlations_skip_missing_values_pair_by_pair(spark):
         row = [x, 1e5 - 3 * x + generator.gauss(0, 1), generator.random()]
         rows.append([generator.choice([value] * 4 + [None, float("nan")]) for value in row])
     frame = pd.DataFrame(rows, columns=["x", "y", "z"])
-    expected = [(a, b, len(frame[[a, b]].dropna()), float(r)) for (a, b), r in frame.corr().unstack().items()]
-    assert_same_rows(correlation_pairs(spark.createDataFrame(rows, "x double, y double, z double")), expected)
+    expected = [
+        (a, b, len(frame[[a, b]].dropna()), float(r))
+        for (a, b), r in frame.corr().unstack().items()
+    ]
+    assert_same_rows(
+        correlation_pairs(spark.createDataFrame(rows, "x double, y double, z double")), expected
+    )
 
 
 def test_undefined_correlations_are_null(spark):
@@ -29,7 +34,13 @@ def test_undefined_correlations_are_null(spark):
 
 
 def test_explained_variance_discounts_a_value_per_row(spark):
-    rows = [(1, 2, "a", "p"), (3, 6, "a", "q"), (5, 10, "b", "r"), (7, 14, "b", "s"), (None, 0, "c", "t")]
+    rows = [
+        (1, 2, "a", "p"),
+        (3, 6, "a", "q"),
+        (5, 10, "b", "r"),
+        (7, 14, "b", "s"),
+        (None, 0, "c", "t"),
+    ]
     df = spark.createDataFrame(rows, "target int, twice int, half string, own string")
     assert_same_rows(
         variance_explained(df, "target", ["twice"], ["half", "own"]),
@@ -39,7 +50,9 @@ def test_explained_variance_discounts_a_value_per_row(spark):
 
 @pytest.mark.parametrize(("budget", "broadcasts"), [(0, False), (1 << 20, True)])
 def test_codes_follow_code_points_with_any_broadcast_budget(spark, budget, broadcasts):
-    values = sorted(["", " a", "10", "9", "B", "a", "é", "ｚ", "🎬", *(f"v{number}" for number in range(300))])
+    values = sorted(
+        ["", " a", "10", "9", "B", "a", "é", "ｚ", "🎬", *(f"v{number}" for number in range(300))]
+    )
     rows = [(value, "same", code) for code, value in enumerate(values)] + [(None, None, -1)]
     df = spark.createDataFrame(rows[::-1] * 2, "name string, kind string, expected int")
     with settings(spark, AS_IF_HUGE):

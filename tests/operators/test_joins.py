@@ -2,7 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.operators.joins import broadcast_if_small, lookup, salted_join
-from tests.support import AS_IF_HUGE, assert_same_rows, executed_plan, largest_partition_share, settings
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    executed_plan,
+    largest_partition_share,
+    settings,
+)
 
 
 def test_a_side_is_broadcast_only_within_the_limit(spark):
@@ -21,14 +27,21 @@ def test_lookup_matches_null_keys(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, how):
     key = F.when(F.col("id") % 3 > 0, F.col("id"))
-    rows = spark.range(60_000).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    rows = spark.range(60_000).select(
+        key.alias("key"), F.md5(F.col("id").cast("string")).alias("text")
+    )
     with settings(spark, AS_IF_HUGE):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"], how))
 
 
-def test_a_salted_join_returns_every_pair_once_from_many_tasks(spark):
-    left = spark.range(220).select("id", F.greatest(F.col("id") - 200, F.lit(0)).alias("key"))
-    right = spark.range(120).select(F.col("id").alias("other"), (F.col("id") % 3).alias("key"))
-    pairs = salted_join(left, right, ["key"], "id", rows_per_salt=4)
+@pytest.mark.parametrize(("hot_left", "hot_right"), [(200, 40), (1, 400), (400, 1)])
+def test_a_salted_join_returns_every_pair_once_from_many_tasks(spark, hot_left, hot_right):
+    left, right = (
+        spark.range(1 - hot, 5).select(
+            F.col("id").alias(name), F.greatest("id", F.lit(0)).alias("key")
+        )
+        for name, hot in {"left": hot_left, "right": hot_right}.items()
+    )
+    pairs = salted_join(left, right, ["key"], tile_rows=4)
     assert_same_rows(pairs, left.join(right, "key"))
     assert largest_partition_share(pairs) < 0.35

@@ -16,7 +16,9 @@ def edit_distance(a: str, b: str) -> int:
     for row, left in enumerate(a, start=1):
         current = [row]
         for column, right in enumerate(b):
-            current.append(min(previous[column] + (left != right), previous[column + 1] + 1, current[-1] + 1))
+            current.append(
+                min(previous[column] + (left != right), previous[column + 1] + 1, current[-1] + 1)
+            )
         previous = current
     return previous[-1]
 
@@ -25,16 +27,24 @@ def misspell(generator: random.Random, text: str) -> str:
     """Made-up typing errors: up to three insertions, deletions or replacements."""
     for _ in range(generator.randint(0, 3)):
         place = generator.randint(0, len(text))
-        text = text[:place] + generator.choice(["", "A", "É", "🏠"]) + text[place + generator.randint(0, 1) :]
+        text = text[:place] + generator.choice(["", "A", "É", "🏠"]) + text[
+            place + generator.randint(0, 1) :
+        ]
     return text
 
 
-@pytest.mark.parametrize(("max_distance", "small_block_rows"), [(0, 1), (1, 1), (2, 1), (3, 1), (2, 1000)])
+@pytest.mark.parametrize(
+    ("max_distance", "small_block_rows"), [(0, 1), (1, 1), (2, 1), (3, 1), (2, 1000)]
+)
 def test_similar_pairs_are_all_found(spark, max_distance, small_block_rows):
     generator = random.Random(5)
     originals = ["", "AB", "1OAK", "AAAAAAAA", "1760LISUYETHRD,WITERV", "XY" * 40]
     rows = [
-        (generator.choice(["p", "q", None]), number, misspell(generator, generator.choice(originals)))
+        (
+            generator.choice(["p", "q", None]),
+            number,
+            misspell(generator, generator.choice(originals)),
+        )
         for number in range(240)
     ]
     pairs = [
@@ -53,5 +63,7 @@ def test_components_join_long_chains_and_big_stars(spark, final_links):
     links = [*itertools.pairwise(chain), *((100, leaf) for leaf in range(101, 200))]
     links += [(200, 201), (201, 200), (201, 202), (202, 200), (300, 300)]
     labels = connected_components(spark.createDataFrame(links, "a int, b int"), final_links)
-    members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
+    members = (
+        labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
+    )
     assert_same_rows(members, [(list(range(100)),), (list(range(100, 200)),), ([200, 201, 202],)])

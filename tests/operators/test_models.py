@@ -13,7 +13,9 @@ from tests.support import rows_of
 
 
 def clustered(spark, vectors, **options):
-    df = spark.createDataFrame([(vector,) for vector in np.asarray(vectors).tolist()], "v array<double>")
+    df = spark.createDataFrame(
+        [(vector,) for vector in np.asarray(vectors).tolist()], "v array<double>"
+    )
     return map(np.array, zip(*rows_of(with_clusters(df, "v", 3, seed=1, **options)), strict=True))
 
 
@@ -24,11 +26,15 @@ def test_clusters_cost_as_little_as_the_best_partition(spark):
         groups = (vectors[np.equal(labels, label)] for label in set(labels))
         return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
-    assert (distances**2).sum() == pytest.approx(min(map(cost, itertools.product(range(3), repeat=8))))
+    assert (distances**2).sum() == pytest.approx(
+        min(map(cost, itertools.product(range(3), repeat=8)))
+    )
 
 
 def test_every_point_ends_nearest_to_its_own_mean_even_from_few_seeding_points(spark):
-    cloud = np.random.default_rng(11).normal(size=(90, 2)) + np.tile([[0, 0], [4, 0], [0, 4]], (30, 1))
+    cloud = np.random.default_rng(11).normal(size=(90, 2)) + np.tile(
+        [[0, 0], [4, 0], [0, 4]], (30, 1)
+    )
     vectors, labels, distances = clustered(spark, cloud, seeding_points=4)
     means = np.array([vectors[labels == label].mean(axis=0) for label in range(3)])
     to_means = np.linalg.norm(vectors[:, None] - means, axis=2)
@@ -53,7 +59,9 @@ def histories() -> dict[str, set[str]]:
         for number in range(150)
     }
     everything = set().union(*bought.values())
-    return bought | {"all": everything, "most": set(generator.sample(sorted(everything), len(everything) - 7))}
+    return bought | {
+        "all": everything, "most": set(generator.sample(sorted(everything), len(everything) - 7))
+    }
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +72,7 @@ def pairs(spark, histories):
 
 def by_buyer(offers) -> dict[str, list[tuple]]:
     grouped = defaultdict(list)
-    for buyer, *offer in sorted(rows_of(offers)):
+    for buyer, *offer in sorted(rows_of(offers.rows())):
         grouped[buyer].append(offer)
     return grouped
 
@@ -73,10 +81,14 @@ def by_buyer(offers) -> dict[str, list[tuple]]:
 def test_the_baseline_offers_the_most_popular_new_items(pairs, histories, modelled_items):
     purchases = Purchases.of(pairs, modelled_items)
     offers = by_buyer(purchases.offers(purchases.most_popular(), 10))
-    popular = sorted(histories["all"], key=lambda item: (-sum(item in own for own in histories.values()), item))
+    popular = sorted(
+        histories["all"], key=lambda item: (-sum(item in own for own in histories.values()), item)
+    )
     for buyer, own in histories.items():
         expected = [item for item in popular if item not in own][:10]
-        assert [(rank, item) for rank, item, _ in offers[buyer]] == list(enumerate(expected, start=1))
+        assert [(rank, item) for rank, item, _ in offers[buyer]] == list(
+            enumerate(expected, start=1)
+        )
 
 
 def test_offers_are_new_ranked_repeatable_and_to_the_buyers_taste(pairs, histories):

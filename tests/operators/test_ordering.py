@@ -31,7 +31,9 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark):
 
 
 def test_ties_share_a_rank_and_null_ranks_last(spark):
-    df = spark.createDataFrame([(value,) for value in (3.0, None, 0.0, 7.0, -0.0, 7.0, None)], "x double")
+    df = spark.createDataFrame(
+        [(value,) for value in (3.0, None, 0.0, 7.0, -0.0, 7.0, None)], "x double"
+    )
     expected = [(7.0, 1), (7.0, 1), (3.0, 3), (0.0, 4), (0.0, 4), (None, 6), (None, 6)]
     assert rows_of(ranking(df, "x")) == expected
 
@@ -43,8 +45,13 @@ def test_top_rows_are_numbered_in_order(spark):
 @pytest.mark.parametrize("copies", [None, "copies"])
 def test_exact_quantiles_equal_numpys(spark, copies):
     generator = random.Random(2)
-    rows = [("hot", generator.choice([0.0, generator.gauss(0, 9)]), generator.randint(1, 4)) for _ in range(500)]
-    rows += [("single", 5.0, 1), ("pair", 1.0, 1), ("pair", 2.0, 3), ("pair", None, 1), ("none", None, 1)]
+    rows = [
+        ("hot", generator.choice([0.0, generator.gauss(0, 9)]), generator.randint(1, 4))
+        for _ in range(500)
+    ]
+    rows += [
+        ("single", 5.0, 1), ("pair", 1.0, 1), ("pair", 2.0, 3), ("pair", None, 1), ("none", None, 1)
+    ]
     df = spark.createDataFrame(rows, "group string, x double, copies int")
     probabilities = {"least": 0, "low": 0.025, "median": 0.5, "most": 1}
 
@@ -52,7 +59,9 @@ def test_exact_quantiles_equal_numpys(spark, copies):
     for group in ("hot", "single", "pair"):
         own = [(x, n if copies else 1) for name, x, n in rows if name == group and x is not None]
         values = np.repeat(*zip(*own, strict=True))
-        expected.append((group, len(values), *np.quantile(values, list(probabilities.values())).tolist()))
+        expected.append(
+            (group, len(values), *np.quantile(values, list(probabilities.values())).tolist())
+        )
     assert_same_rows(exact_quantiles(df, "x", probabilities, ["group"], copies), expected)
 
 

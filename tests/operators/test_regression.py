@@ -43,7 +43,9 @@ def test_the_huber_line_is_where_the_loss_is_flat(spark, n, seed):
     fit = huber_fit(points(spark, x, y), "x", "y").first()
 
     assert fit["n"] == n
-    assert fit["delta"] == pytest.approx(2 * np.median(np.abs(y - np.polyval(np.polyfit(x, y, 1), x))))
+    assert fit["delta"] == pytest.approx(
+        2 * np.median(np.abs(y - np.polyval(np.polyfit(x, y, 1), x)))
+    )
     pull = np.clip((y - fit["intercept"] - fit["slope"] * x) / fit["delta"], -1, 1)
     assert [pull.mean(), (pull * x).mean() / x.mean()] == pytest.approx([0, 0], abs=1e-9)
 

@@ -30,16 +30,23 @@ def test_queries_match_their_sql(spark, data_dir, query, statement):
 
 @pytest.fixture
 def usable(data_dir) -> pd.DataFrame:
-    return pd.DataFrame(run_sql(sql.USABLE_MONTHS, data_dir), columns=["clinic", "date", "proportion", "period"])
+    return pd.DataFrame(
+        run_sql(sql.USABLE_MONTHS, data_dir), columns=["clinic", "date", "proportion", "period"]
+    )
 
 
 def sides(months: pd.DataFrame) -> list[np.ndarray]:
-    return [months["proportion"][months["period"] == period].to_numpy() for period in ("before", "after")]
+    return [
+        months["proportion"][months["period"] == period].to_numpy()
+        for period in ("before", "after")
+    ]
 
 
 def assert_like_a_plain_bootstrap(row, months: pd.DataFrame) -> None:
     generator = np.random.default_rng(13)
-    before, after = (generator.choice(side, (10_000, len(side))).mean(axis=1) for side in sides(months))
+    before, after = (
+        generator.choice(side, (10_000, len(side))).mean(axis=1) for side in sides(months)
+    )
     limits = np.quantile(after - before, [0.01, 0.045, 0.955, 0.99])
     assert row["mean_diff"] == pytest.approx(np.diff([side.mean() for side in sides(months)])[0])
     assert limits[0] - 1e-12 <= row["ci_low"] <= limits[1] + 1e-12
@@ -53,7 +60,9 @@ def test_the_pooled_interval_is_that_of_a_plain_bootstrap(spark, data_dir, usabl
 
 
 def test_each_clinics_interval_is_that_of_a_plain_bootstrap(spark, data_dir, usable):
-    clinics = {name: months for name, months in usable.groupby("clinic") if months["period"].nunique() == 2}
+    clinics = {
+        name: months for name, months in usable.groupby("clinic") if months["period"].nunique() == 2
+    }
     rows = queries.interval_per_clinic(spark, data_dir).collect()
     assert sorted(row["clinic"] for row in rows) == sorted(clinics)
     for row in rows:
@@ -61,7 +70,9 @@ def test_each_clinics_interval_is_that_of_a_plain_bootstrap(spark, data_dir, usa
 
 
 def test_replicates_centre_on_the_observed_difference(spark, data_dir, usable):
-    numbers, differences = zip(*sorted(rows_of(queries.pooled_replicates(spark, data_dir))), strict=True)
+    numbers, differences = zip(
+        *sorted(rows_of(queries.pooled_replicates(spark, data_dir))), strict=True
+    )
     before, after = sides(usable)
     spread = math.sqrt(before.var() / len(before) + after.var() / len(after))
     assert numbers == tuple(range(3000))
@@ -72,18 +83,24 @@ def test_replicates_centre_on_the_observed_difference(spark, data_dir, usable):
 def test_a_resample_lists_every_usable_month_once(spark, data_dir, usable):
     sample = queries.resampled_months(spark, data_dir)
     assert_matches_sql(sample.drop("times_drawn"), sql.USABLE_MONTHS, data_dir)
-    assert dict(sample.groupBy("period").sum("times_drawn").collect()) == usable["period"].value_counts().to_dict()
+    assert dict(
+        sample.groupBy("period").sum("times_drawn").collect()
+    ) == usable["period"].value_counts().to_dict()
 
 
 def test_one_empty_side_gives_no_difference(spark):
-    months = rates.usable_months(spark.createDataFrame([(MAY, 10, 1, "a"), (JUNE, 0, 0, "a")], CLINIC_MONTHS.schema))
+    months = rates.usable_months(
+        spark.createDataFrame([(MAY, 10, 1, "a"), (JUNE, 0, 0, "a")], CLINIC_MONTHS.schema)
+    )
     assert rows_of(effect.pooled_interval(months, 20)) == [(1, 0, 0.1, None, None, None, None)]
     assert_same_rows(effect.pooled_replicates(months, 2), [(0, None), (1, None)])
     assert effect.interval_per_clinic(months, 20).isEmpty()
 
 
 def test_the_study_reads_csv_files_and_takes_another_cutoff(spark, tmp_path):
-    (tmp_path / "months.csv").write_text("date,births,deaths\n1841-01-01,100,10\n1841-02-01,50,5\n1841-03-01,50,1\n")
+    (tmp_path / "months.csv").write_text(
+        "date,births,deaths\n1841-01-01,100,10\n1841-02-01,50,5\n1841-03-01,50,1\n"
+    )
     (tmp_path / "years.csv").write_text("year,births,deaths,clinic\n1841,200,16,clinic 1\n")
     locations = [str(tmp_path / name) for name in ("months.csv", "years.csv", "study")]
     job.run_study(spark, *locations, "csv", replicates=50)
@@ -92,11 +109,18 @@ def test_the_study_reads_csv_files_and_takes_another_cutoff(spark, tmp_path):
     output = OutputFolder(spark, locations[-1])
     assert_same_rows(output.read("effect"), [(2, 1, 0.1, 0.02, -0.08, -0.08, -0.08)])
     assert_same_rows(output.read("yearly_rates"), [(1841, 200, 16, "clinic 1", 0.08)])
-    assert (dt.date(1841, 3, 1), 50, 1, None, 0.02, "after") in rows_of(output.read("monthly_rates"))
+    assert (dt.date(1841, 3, 1), 50, 1, None, 0.02, "after") in rows_of(
+        output.read("monthly_rates")
+    )
 
 
 def test_the_odds_ratio_equals_a_logistic_regression_with_a_constant_per_clinic(spark, data_dir):
-    months = CLINIC_MONTHS.load(spark, data_dir).dropna().where("births > 0 AND deaths <= births").toPandas()
+    months = (
+        CLINIC_MONTHS.load(spark, data_dir)
+        .dropna()
+        .where("births > 0 AND deaths <= births")
+        .toPandas()
+    )
     months["after"] = months["date"] >= JUNE
     months = months.groupby("clinic").filter(
         lambda own: own["after"].nunique() == 2 and 0 < own["deaths"].sum() < own["births"].sum()
@@ -110,11 +134,17 @@ def test_the_odds_ratio_equals_a_logistic_regression_with_a_constant_per_clinic(
         weights += np.linalg.solve(curvature, design.T @ (deaths - births * risk))
 
     expected = months["clinic"].nunique(), births.sum(), weights[0], math.exp(weights[0])
-    assert tuple(queries.adjusted_effect(spark, data_dir).first()) == pytest.approx(expected, rel=1e-10)
+    assert tuple(queries.adjusted_effect(spark, data_dir).first()) == pytest.approx(
+        expected, rel=1e-10
+    )
 
 
 def odds_of_one_large_clinic(spark, deaths_before: int, deaths_after: int):
-    rows = [(MAY, 10**6, deaths_before, "a"), (JUNE, 10**6, deaths_after, "a"), (JUNE, 9, 1, "after only")]
+    rows = [
+        (MAY, 10**6, deaths_before, "a"),
+        (JUNE, 10**6, deaths_after, "a"),
+        (JUNE, 9, 1, "after only"),
+    ]
     return odds.adjusted_effect(spark.createDataFrame(rows, CLINIC_MONTHS.schema)).first()
 
 

@@ -7,7 +7,14 @@ from tablecraft.plans.epidemic.revisions import RevisedPanel
 from tablecraft.sources.csv_files import read_csv
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
 from tablecraft.sources.outputs import OutputFolder
-from tests.support import assert_matches_sql, assert_ordered, assert_same_rows, cases, rows_of, stopping_before_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_ordered,
+    assert_same_rows,
+    cases,
+    rows_of,
+    stopping_before_commit,
+)
 
 DEFINITIONS = {
     queries.revised_panel: sql.REVISED_PANEL,
@@ -70,14 +77,20 @@ def test_each_ranking_takes_the_latest_day_of_its_own_table(spark):
     reports += [("Stops", first, "Asia", 9.0, 1.0, 100.0, "1", "99"), ("World", third, *[None] * 6)]
     deaths = panels.typed(spark.createDataFrame(reports, DEATHS.schema))
     doses = [("Stays", day, "3", *[None] * 6) for day in (first, second)]
-    running = vaccination.running_doses(deaths, panels.typed(spark.createDataFrame(doses, VACCINATIONS.schema)))
+    running = vaccination.running_doses(
+        deaths, panels.typed(spark.createDataFrame(doses, VACCINATIONS.schema))
+    )
 
     assert mortality.death_count_ranking(deaths).isEmpty()
-    assert rows_of(vaccination.dose_ranking(vaccination.stage_doses(running))) == [("Stays", 3, 6, 2.0, 1)]
+    assert rows_of(vaccination.dose_ranking(vaccination.stage_doses(running))) == [
+        ("Stays", 3, 6, 2.0, 1)
+    ]
 
 
 def test_a_restarted_run_leaves_the_outputs_of_one_run(spark, awkward_dir, tmp_path):
-    locations = DEATHS.path_in(awkward_dir), VACCINATIONS.path_in(awkward_dir), f"{tmp_path}/reports"
+    locations = (
+        DEATHS.path_in(awkward_dir), VACCINATIONS.path_in(awkward_dir), f"{tmp_path}/reports"
+    )
     with stopping_before_commit("reports"):
         job.run_reports(spark, *locations)
     manifest = job.run_reports(spark, *locations)

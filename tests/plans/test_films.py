@@ -35,7 +35,9 @@ def test_queries_match_their_sql(spark, data_dir, query, statement):
 
 
 def test_short_release_texts_shift_their_parts(spark):
-    texts = spark.createDataFrame([("May 4, 1999 (New X)",), ("1999 (Peru)",), ("May  4,",)], "released string")
+    texts = spark.createDataFrame(
+        [("May 4, 1999 (New X)",), ("1999 (Peru)",), ("May  4,",)], "released string"
+    )
     parts = texts.withColumns(cleaning.release_parts()).drop("released")
     assert rows_of(parts) == [("1999", "May", "4,"), (None, "1999", "(Peru)"), ("4,", "May", "")]
 
@@ -43,18 +45,24 @@ def test_short_release_texts_shift_their_parts(spark):
 def test_correlations_are_sorted_with_undefined_ones_last(spark):
     films = spark.createDataFrame([(1, 3, 5), (2, 2, 5), (3, 1, 5)], "up int, down int, flat int")
     correlations = study.numeric_correlation(films)
-    assert [row["corr"] for row in correlations.collect()] == pytest.approx([-1, -1, 1, 1] + [None] * 5)
+    assert [row["corr"] for row in correlations.collect()] == pytest.approx(
+        [-1, -1, 1, 1] + [None] * 5
+    )
     assert_same_rows(study.strong_pairs(correlations), [("up", "up", 1.0), ("down", "down", 1.0)])
 
 
 def test_bins_are_exact_at_their_edges_over_the_whole_range_of_a_bigint(spark):
     low, high = -(2**63), 2**63 - 2
-    films = spark.createDataFrame([(budget, 5) for budget in (low, -2, -1, high)], "budget bigint, gross bigint")
+    films = spark.createDataFrame(
+        [(budget, 5) for budget in (low, -2, -1, high)], "budget bigint, gross bigint"
+    )
     assert_same_rows(study.scatter_density(films), [(0, 0, 1), (24, 0, 1), (25, 0, 1), (49, 0, 1)])
 
 
 def test_the_study_reads_csv_and_stores_every_result(spark, awkward_dir, tmp_path):
-    export, output = OutputFolder(spark, f"{tmp_path}/export"), OutputFolder(spark, f"{tmp_path}/study")
+    export, output = OutputFolder(spark, f"{tmp_path}/export"), OutputFolder(
+        spark, f"{tmp_path}/study"
+    )
     loaded = job.export_csv(spark, FILMS.path_in(awkward_dir), export.path)
     job.run_study(spark, export.latest().location("films"), output.path, source_format="csv")
 
@@ -62,7 +70,12 @@ def test_the_study_reads_csv_and_stores_every_result(spark, awkward_dir, tmp_pat
     assert_same_rows(output.read("films"), cleaned)
     assert_same_rows(output.read("budget_vs_gross"), study.budget_vs_gross(cleaned))
     assert rows_of(output.read("row_counts")) == [(loaded.count(), cleaned.count())]
-    sizes = {"null_profile": 15, "top_grossing": 25, "numeric_correlation": 25, "encoded_correlation": 289}
+    sizes = {
+        "null_profile": 15,
+        "top_grossing": 25,
+        "numeric_correlation": 25,
+        "encoded_correlation": 289,
+    }
     assert {name: output.read(name).count() for name in sizes} == sizes
 
 
@@ -70,7 +83,9 @@ def test_the_band_surrounds_the_line_over_the_range_of_the_budgets(spark, data_d
     _, budget, gross = zip(*run_sql(sql.BUDGET_POINTS, data_dir), strict=True)
     band = queries.fit_band(spark, data_dir).orderBy("grid_no").toPandas()
     assert band["budget"].tolist() == pytest.approx(np.linspace(min(budget), max(budget), 100))
-    assert band["fitted_gross"].tolist() == pytest.approx(np.polyval(np.polyfit(budget, gross, 1), band["budget"]))
+    assert band["fitted_gross"].tolist() == pytest.approx(
+        np.polyval(np.polyfit(budget, gross, 1), band["budget"])
+    )
     assert band["fitted_gross"].between(band["band_low"], band["band_high"]).all()
 
 
@@ -80,21 +95,29 @@ def test_the_robust_line_equals_reweighted_least_squares(spark, data_dir):
     delta = 2 * np.median(np.abs(y - np.polyval(line, x)))
     for _ in range(500):
         line = np.polyfit(x, y, 1, w=np.maximum(np.abs(y - np.polyval(line, x)), delta) ** -0.5)
-    assert tuple(queries.robust_line(spark, data_dir).first()) == pytest.approx((len(x), delta, *line), rel=1e-8)
+    assert tuple(queries.robust_line(spark, data_dir).first()) == pytest.approx(
+        (len(x), delta, *line), rel=1e-8
+    )
 
 
-def test_the_gross_model_beats_the_baseline_without_seeing_test_grosses(spark, sample_dir, tmp_path):
+def test_the_gross_model_beats_the_baseline_without_seeing_test_grosses(
+    spark, sample_dir, tmp_path
+):
     predictions = job.run_gross_model(spark, FILMS.path_in(sample_dir), str(tmp_path))
     errors = OutputFolder(spark, str(tmp_path)).read("errors").first()
     misses = [row["predicted_log_gross"] - math.log(row["gross"]) for row in predictions.collect()]
-    assert (len(misses), np.sqrt(np.mean(np.square(misses)))) == pytest.approx((errors["n_test"], errors["model_rmse"]))
+    assert (len(misses), np.sqrt(np.mean(np.square(misses)))) == pytest.approx(
+        (errors["n_test"], errors["model_rmse"])
+    )
     assert errors["model_rmse"] <= 0.7 * errors["baseline_rmse"]
 
     is_test = F.col("released_year").rlike("^20(1[2-9]|[2-9][0-9])$")
     hidden = cleaning.clean(FILMS.load(spark, sample_dir)).withColumn(
         "gross", F.when(is_test & (F.col("gross") > 0), 1).otherwise(F.col("gross"))
     )
-    assert_same_rows(model.forecast_gross(hidden).predictions.drop("gross"), predictions.drop("gross"))
+    assert_same_rows(
+        model.forecast_gross(hidden).predictions.drop("gross"), predictions.drop("gross")
+    )
 
 
 @pytest.mark.parametrize("n_training", [0, 1, 2, 50])
@@ -102,6 +125,8 @@ def test_predictions_are_finite_as_soon_as_one_film_trains(spark, awkward_dir, n
     films = cleaning.clean(FILMS.load(spark, awkward_dir)).where("gross > 0")
     is_test = F.col("released_year").eqNullSafe("2015")
     chosen = films.where(is_test).unionByName(films.where(~is_test).limit(n_training))
-    estimates = [row["predicted_log_gross"] for row in model.forecast_gross(chosen).predictions.collect()]
+    estimates = [
+        row["predicted_log_gross"] for row in model.forecast_gross(chosen).predictions.collect()
+    ]
     assert estimates
     assert all(math.isfinite(value) if n_training else value is None for value in estimates)

@@ -67,7 +67,9 @@ def test_copies_are_found_after_the_fill_and_by_the_full_timestamp(sales):
 
 def test_the_checks_see_every_kind_of_defect(sales):
     copied = sales.unionByName(sales.where("unique_id = 2"))
-    assert audit.remaining_defects(copied) == {"fillable_address": 2, "short_flag": 3, "surplus_copies": 1}
+    assert audit.remaining_defects(copied) == {
+        "fillable_address": 2, "short_flag": 3, "surplus_copies": 1
+    }
     assert audit.remaining_defects(cleaning.repair(copied)) == {}
 
 
@@ -87,7 +89,9 @@ def test_estimated_quantiles_are_within_half_a_percent_of_their_rank(spark, data
         prices[year].append(price)
 
     estimates = queries.estimated_price_quantiles(spark, data_dir).collect()
-    assert {row["sale_year"]: row["n"] for row in estimates} == {year: len(own) for year, own in prices.items()}
+    assert {row["sale_year"]: row["n"] for row in estimates} == {
+        year: len(own) for year, own in prices.items()
+    }
     for row in estimates:
         own = np.array(prices[row["sale_year"]])
         for name, probability in SUMMARY_QUANTILES.items():

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 from tablecraft.plans.sales import advertising, cleaning, job, offers, queries, sql, together
 from tablecraft.sources.inputs import ORDER_LINES
 from tablecraft.sources.outputs import OutputFolder
-from tests.support import assert_matches_sql, assert_ordered, assert_same_rows, cases, rows_of, run_sql, stopping_before_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_ordered,
+    assert_same_rows,
+    cases,
+    rows_of,
+    run_sql,
+    stopping_before_commit,
+)
 
 DEFINITIONS = {
     queries.report_run: sql.REPORTS_IN_LONG_FORM,
@@ -61,7 +69,13 @@ def shop_files(tmp_path) -> str:
     folder = tmp_path / "shops"
     folder.mkdir()
     header = "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address"
-    january = [f"﻿{header}", '1,Phone,1,600,01/31/19 23:59,"7 Oak Rd, Avon, OH 44011"', ",,,,,", header, '2,"Lam']
+    january = [
+        f"\ufeff{header}",
+        '1,Phone,1,600,01/31/19 23:59,"7 Oak Rd, Avon, OH 44011"',
+        ",,,,,",
+        header,
+        '2,"Lam',
+    ]
     february = ["Product,Order ID,Price Each,Quantity Ordered", '"Cable, long",1,2.5,2.0']
     (folder / "2019-01.csv").write_text("\r\n".join(january), encoding="utf-8")
     (folder / "2019-02.csv").write_text("\n".join(february), encoding="utf-8")
@@ -84,7 +98,9 @@ def test_a_folder_of_files_becomes_reports_and_a_rerun_doubles_nothing(spark, sh
     )
     assert rows_of(output.read("quarantine")) == [(5, "2019-01.csv", "broken quoting", '2,"Lam')]
     assert rows_of(output.read("baskets")) == [("1", "Phone,Cable, long", 2)]
-    assert [output.read(name).count() for name in ("lines", "incomplete_rows", "price_list")] == [2, 2, 2]
+    assert [
+        output.read(name).count() for name in ("lines", "incomplete_rows", "price_list")
+    ] == [2, 2, 2]
 
 
 def test_an_output_inside_the_source_is_refused(spark, shop_files):
@@ -102,13 +118,27 @@ def test_files_load_once_despite_redelivery_and_stops(spark, awkward_dir, tmp_pa
     for _ in range(2):
         ledger = job.append_files(spark, ORDER_LINES.path_in(awkward_dir), store.path)
     assert_matches_sql(ledger, sql.LOAD_LEDGER, awkward_dir)
-    assert_matches_sql(store.read("lines").drop("source_file"), sql.CLEAN_LINES, awkward_dir)
+    assert_matches_sql(
+        store.read("lines").drop("source_file", "unparsed"), sql.CLEAN_LINES, awkward_dir
+    )
 
 
 def test_pairs_follow_line_order_and_count_repeats(spark):
-    rows = [("1", 1, "A"), ("1", 2, "A"), ("1", 9, "B"), ("2", 3, "B"), ("2", 4, "A"), (None, 5, "A"), (None, 6, "A")]
-    baskets = together.order_baskets(spark.createDataFrame(rows, "order_id string, line_pos int, product string"))
-    assert rows_of(baskets.top_combinations(2, 10)) == [("A", "B", 2, 1), ("A", "A", 1, 2), ("B", "A", 1, 3)]
+    rows = [
+        ("1", 1, "A"),
+        ("1", 2, "A"),
+        ("1", 9, "B"),
+        ("2", 3, "B"),
+        ("2", 4, "A"),
+        (None, 5, "A"),
+        (None, 6, "A"),
+    ]
+    baskets = together.order_baskets(
+        spark.createDataFrame(rows, "order_id string, line_pos int, product string")
+    )
+    assert rows_of(baskets.top_combinations(2, 10)) == [
+        ("A", "B", 2, 1), ("A", "A", 1, 2), ("B", "A", 1, 3)
+    ]
 
 
 def test_estimated_buyers_are_close_to_the_exact_counts(spark, data_dir):
@@ -140,9 +170,13 @@ def test_offers_beat_the_baseline_without_seeing_later_lines(spark, sample_dir,
     made = job.run_recommendations(spark, ORDER_LINES.path_in(sample_dir), str(tmp_path))
     hits = dict(OutputFolder(spark, str(tmp_path)).read("hits").collect())
 
-    lines = cleaning.parse_lines(ORDER_LINES.load(spark, sample_dir)).dropna(subset=["purchase_address", "product"])
+    lines = cleaning.parse_lines(ORDER_LINES.load(spark, sample_dir)).dropna(
+        subset=["purchase_address", "product"]
+    )
     is_later = F.col("order_date").cast("date") >= offers.TRAINING_ENDS
-    assert made.join(lines.where(is_later), ["purchase_address", "product"], "left_semi").count() == hits["model"]
+    assert made.join(
+        lines.where(is_later), ["purchase_address", "product"], "left_semi"
+    ).count() == hits["model"]
     assert hits["model"] >= 1.25 * hits["baseline"]
     assert made.count() == 10 * lines.where(~is_later).select("purchase_address").distinct().count()
     assert_same_rows(offers.recommend(lines.where(~is_later)).offers, made)

@@ -82,6 +82,11 @@ def test_containment_sees_through_dots_and_links(spark, tmp_path):
     (tmp_path / "data").mkdir()
     (tmp_path / "link").symlink_to(tmp_path / "data")
     data = Location(spark, f"{tmp_path}/data/")
-    inside = [f"{tmp_path}/data", f"file://{tmp_path}/data/out", f"{tmp_path}/x/../data/y", f"{tmp_path}/link/out"]
+    inside = [
+        f"{tmp_path}/data",
+        f"file://{tmp_path}/data/out",
+        f"{tmp_path}/x/../data/y",
+        f"{tmp_path}/link/out",
+    ]
     assert all(data.contains(Location(spark, path)) for path in inside)
     assert not data.contains(Location(spark, f"{tmp_path}/data2"))

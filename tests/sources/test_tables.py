@@ -33,7 +33,9 @@ def test_columns_are_converted_and_extra_ones_pass_through(spark):
 
 
 def test_a_single_clinics_csv_file_is_read_with_its_dates(spark, tmp_path):
-    (tmp_path / "months.csv").write_text("date,births,deaths\r\n1841-01-01,200,30\r\nunknown,NA,1\r\n")
+    (tmp_path / "months.csv").write_text(
+        "date,births,deaths\r\n1841-01-01,200,30\r\nunknown,NA,1\r\n"
+    )
     months = CLINIC_MONTHS.read(spark, str(tmp_path / "months.csv"), "csv")
     assert rows_of(months) == [(dt.date(1841, 1, 1), 200, 30, None), (None, None, 1, None)]
 
@@ -54,8 +56,12 @@ def test_catalog_tables_are_sources_and_temp_tables_are_replaced(spark):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    characters = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "﻿", " ", "\x00", "🎬", "a"]
-    texts = ["".join(run) for length in (1, 2, 3) for run in itertools.product(characters, repeat=length)]
+    characters = [
+        '"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "\ufeff", "\u2028", "\x00", "🎬", "a"
+    ]
+    texts = [
+        "".join(run) for length in (1, 2, 3) for run in itertools.product(characters, repeat=length)
+    ]
     rows = [*zip(texts, reversed(texts), strict=True), (None, None), ("x" * 100_000, None)]
     write_csv(spark.createDataFrame(rows, "first string, second string"), f"{tmp_path}/texts")
     assert_same_rows(read_csv(spark, f"{tmp_path}/texts"), rows)
@@ -72,14 +78,19 @@ def test_lines_are_numbered_in_file_order_when_files_are_split(spark, tmp_path):
 
 
 def test_columns_align_by_name_and_bad_lines_are_set_aside(spark):
-    texts = ["﻿B,A,B", "1,2,3", "", "only", '"open,x', "1,2,3,4", "B,A,B"]
-    rows = [(number, "f", line) for number, line in enumerate(texts)] + [(7, "g", "A"), (8, "g", "NA")]
-    files = CsvFiles.from_lines(spark.createDataFrame(rows, "line_pos bigint, source_file string, line string"))
+    texts = ["\ufeffB,A,B", "1,2,3", "", "only", '"open,x', "1,2,3,4", "B,A,B"]
+    rows = [(number, "f", line) for number, line in enumerate(texts)] + [
+        (7, "g", "A"), (8, "g", "NA")
+    ]
+    files = CsvFiles.from_lines(
+        spark.createDataFrame(rows, "line_pos bigint, source_file string, line string")
+    )
     aligned = files.align({"A": "a", "B": "b"})
     assert_same_rows(
         aligned.where("problem IS NULL").select("line_pos", "a", "b"),
         [(1, "2", "1"), (3, None, "only"), (6, "A", "B"), (8, None, None)],
     )
     assert_same_rows(
-        aligned.select("problem", "line").dropna(), [(BROKEN_QUOTING, '"open,x'), (TOO_MANY_FIELDS, "1,2,3,4")]
+        aligned.select("problem", "line").dropna(),
+        [(BROKEN_QUOTING, '"open,x'), (TOO_MANY_FIELDS, "1,2,3,4")],
     )

@@ -13,7 +13,13 @@ from tablecraft.streaming.epidemic import LatestStatus, RunningVaccinations, Wor
 from tablecraft.streaming.feeds import read_feed, replay
 from tablecraft.streaming.housing import CleanSales
 from tablecraft.streaming.sales import HourlyRevenue, PairCounts
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, cases, stopping_before_commit
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    cases,
+    stopping_before_commit,
+)
 
 DEFINITIONS = {
     queries.hourly_revenue: sql.HOURLY_REVENUE,
@@ -55,7 +61,9 @@ def test_replays_match_their_sql(spark, sample_dir, query, statement):
 
 
 @pytest.mark.parametrize(("kind", "setup"), cases(TABLES))
-def test_stops_before_and_after_storing_a_batch_change_nothing(spark, awkward_dir, tmp_path, kind, setup):
+def test_stops_before_and_after_storing_a_batch_change_nothing(
+    spark, awkward_dir, tmp_path, kind, setup
+):
     committed_last, statement = setup
     feeds = [replay(source.load(spark, awkward_dir), source) for source in kind.sources]
 
@@ -79,7 +87,10 @@ def test_stops_before_and_after_storing_a_batch_change_nothing(spark, awkward_di
 
 def test_a_later_address_joins_and_then_separates_copies(spark, tmp_path, deliver):
     def after_receiving(*sales):
-        rows = [(number, "P1", address, None, price, "D1", "N", None) for number, address, price in sales]
+        rows = [
+            (number, "P1", address, None, price, "D1", "N", None)
+            for number, address, price in sales
+        ]
         table = CleanSales(spark, f"{tmp_path}/table").catch_up(deliver(HOUSING_SALES, rows))
         return table.select("unique_id", "address")
 
@@ -91,8 +102,14 @@ def test_a_later_address_joins_and_then_separates_copies(spark, tmp_path, delive
 def test_a_late_day_corrects_the_later_totals(spark, tmp_path, deliver):
     def after_receiving(report_days, doses):
         reports = [("X", day, "Asia", 10.0, *[None] * 4) for day in report_days]
-        feeds = deliver(DEATHS, reports), deliver(VACCINATIONS, [("X", *dose, *[None] * 6) for dose in doses])
-        return RunningVaccinations(spark, f"{tmp_path}/table").catch_up(*feeds).select("date", "total_vaccinations")
+        feeds = deliver(DEATHS, reports), deliver(
+            VACCINATIONS, [("X", *dose, *[None] * 6) for dose in doses]
+        )
+        return (
+            RunningVaccinations(spark, f"{tmp_path}/table")
+            .catch_up(*feeds)
+            .select("date", "total_vaccinations")
+        )
 
     assert_same_rows(after_receiving([SECOND], [(FIRST, "3"), (SECOND, "4")]), [(SECOND, 4)])
     assert_same_rows(after_receiving([FIRST], []), [(FIRST, 3), (SECOND, 7)])

@@ -44,7 +44,9 @@ class Stopped(Exception):
 
 def cases(by_subject: Mapping[Callable, object]) -> list:
     """Test parameters, named after the function or class that each is about."""
-    return [pytest.param(subject, value, id=subject.__name__) for subject, value in by_subject.items()]
+    return [
+        pytest.param(subject, value, id=subject.__name__) for subject, value in by_subject.items()
+    ]
 
 
 def run_sql(statement: str, data_dir: str) -> list[tuple]:
@@ -66,7 +68,9 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
     assert_same_rows(df, run_sql(statement, data_dir))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]
+) -> None:
     """The same rows in any order, with doubles equal but for floating-point noise."""
     found, wanted = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)
@@ -126,7 +130,9 @@ def stopping_before_commit(folder_name: str, after: int = 0) -> Iterator[None]:
             raise Stopped("stopped before the commit")
         touch(marker)
 
-    with mock.patch.object(Location, "touch", failing_touch), pytest.raises(Exception, match="stopped before"):
+    with mock.patch.object(Location, "touch", failing_touch), pytest.raises(
+        Exception, match="stopped before"
+    ):
         yield
 
 

@@ -10,7 +10,9 @@ from tablecraft.streaming.sql import LATEST_STATUS
 from tests.support import assert_matches_sql
 
 
-@pytest.mark.parametrize("command", [[], ["query"], ["follow"], *([name] for name in cli.JOBS)], ids=str)
+@pytest.mark.parametrize(
+    "command", [[], ["query"], ["follow"], *([name] for name in cli.JOBS)], ids=str
+)
 def test_every_command_explains_itself(capsys, command):
     with pytest.raises(SystemExit, match="0"):
         cli.main([*command, "--help"])
@@ -26,11 +28,15 @@ def test_a_job_takes_its_parameters_as_options(spark, awkward_dir, tmp_path, cap
 
 def test_a_query_can_store_its_result(spark, awkward_dir, tmp_path):
     cli.main(["query", "housing.flag_spellings", awkward_dir, "--output", str(tmp_path)])
-    assert_matches_sql(OutputFolder(spark, str(tmp_path)).read("result"), FLAG_SPELLINGS, awkward_dir)
+    assert_matches_sql(
+        OutputFolder(spark, str(tmp_path)).read("result"), FLAG_SPELLINGS, awkward_dir
+    )
 
 
 def test_a_live_table_catches_up_with_a_folder(spark, awkward_dir, tmp_path):
     (tmp_path / "feed").mkdir()
     shutil.copy(REVISIONS.path_in(awkward_dir), tmp_path / "feed")
     cli.main(["follow", "latest-status", f"{tmp_path}/feed", f"{tmp_path}/status"])
-    assert_matches_sql(cli.LatestStatus(spark, f"{tmp_path}/status").read(), LATEST_STATUS, awkward_dir)
+    assert_matches_sql(
+        cli.LatestStatus(spark, f"{tmp_path}/status").read(), LATEST_STATUS, awkward_dir
+    )
