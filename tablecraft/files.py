@@ -1,8 +1,15 @@
-"""The few file operations that Spark does not offer, on any file system that it can reach."""
+"""Small file helpers that work on any file system that Spark can reach."""
 
+import copy
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class Location:
@@ -18,6 +25,11 @@ class Location:
         """The absolute, normalised address."""
         return self._path.toString()
 
+    def __truediv__(self, name: str) -> "Location":
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

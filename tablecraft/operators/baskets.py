@@ -17,7 +17,7 @@ from tablecraft.functions.numbers import whole_quotient
 from tablecraft.operators.joins import broadcast_if_small, lookup, salted_join
 from tablecraft.operators.ordering import top_rows
 from tablecraft.operators.reshaping import stack
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 SHORT_BASKET_LINES = 256
 
@@ -53,6 +53,7 @@ class Baskets:
     short: DataFrame
     long: DataFrame | None
     short_baskets_by_length: Mapping[int, int]
+    n_long_baskets: int
 
     @classmethod
     def from_lines(
@@ -73,10 +74,12 @@ class Baskets:
         by_length = dict(
             extents.groupBy(F.least("length", F.lit(short_lines + 1))).count().collect()
         )
-        if by_length.pop(short_lines + 1, 0) == 0:
-            return cls(lines, None, by_length)
+        n_long = by_length.pop(short_lines + 1, 0)
+        if n_long == 0:
+            return cls(lines, None, by_length, n_long)
         long = broadcast_if_small(checkpoint(extents.where(F.col("length") > short_lines)))
-        return cls(lines.join(long, "basket", "left_anti"), lines.join(long, "basket"), by_length)
+        short = lookup(lines, long, ["basket"], "left_anti")
+        return cls(short, lines.join(long, "basket"), by_length, n_long)
 
     def short_arrays(self, min_lines: int) -> DataFrame:
         """One row per short basket of at least that length, with ``items`` and ``positions``."""
@@ -89,9 +92,8 @@ class Baskets:
             F.collect_list("position").over(whole).alias("positions"),
             F.lag("position").over(in_order).alias("previous"),
         )
-        return (
-            gathered.where(F.isnull("previous") & (F.size("items") >= min_lines)).drop("previous")
-        )
+        first_lines = gathered.where(F.isnull("previous")).drop("previous")
+        return first_lines.where(F.size("items") >= min_lines)
 
     def listings(self, separator: str = ",") -> DataFrame:
         """``basket``, its items joined as ``listing``, and ``length``, from two lines up."""
@@ -199,9 +201,8 @@ class Baskets:
             most = stock.groupBy("basket").agg(
                 F.max(F.least("count", F.col("length") - 1)).alias("most")
             )
-            found = found.join(broadcast_if_small(checkpoint(most)), "basket", "left").withColumn(
-                "repeats", F.coalesce("repeats", "most")
-            )
+            found = found.join(broadcast_if_small(checkpoint(most)), "basket", "left")
+            found = found.withColumn("repeats", F.coalesce("repeats", "most"))
         items, reach = item_columns(known), F.sum(F.col("n") * F.pow("repeats", size - known))
         return checkpoint(
             found.groupBy(items)

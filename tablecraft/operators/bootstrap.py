@@ -6,7 +6,8 @@ range itself. Every block thus works out its own share without hearing from the
 shares still add up. Draws depend on the seed and the values, never on row order or partitioning.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,9 @@ from tablecraft.operators.reshaping import explode_range
 
 DISTINCT_ROWS_PER_BLOCK = 1024
 
-# Draws held in memory at a time.
+# How many draws, and the replicates of how many blocks, a task holds in memory at a time.
 _DRAWS_PER_STEP = 1 << 17
+_BLOCKS_PER_BATCH = 128
 
 # One binomial variate costs about as much as this many single draws.
 _COPIES_WORTH_A_BINOMIAL = 16
@@ -121,20 +123,20 @@ def _block_share(runs: Column, replicates: int) -> Column:
             own, size = streams == stream, int(sizes[first])
             key = int(stream) % 2**64
             start, stop = int(starts[first]), int(starts[first] + copies[own].sum())
-            draws = draws_below(stop, size, key, replicates) - draws_below(
-                start, size, key, replicates
-            )
+            earlier, so_far = (draws_below(edge, size, key, replicates) for edge in (start, stop))
             generator = np.random.default_rng([key, start, stop, 1])
-            means += _sum_draws(generator, rows[own], copies[own], draws) / size
+            means += _sum_draws(generator, rows[own], copies[own], so_far - earlier) / size
         return means.ravel()
 
     @F.pandas_udf("array<double>")
-    def shares(*fields: pd.Series) -> pd.Series:
-        return pd.Series(list(map(share, *fields)))
+    def shares(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for fields in batches:
+            pending = map(share, *fields)
+            while some := list(itertools.islice(pending, _BLOCKS_PER_BATCH)):
+                yield pd.Series(some)
 
-    return shares(
-        runs["stream"], runs["start"], runs["size"], runs["copies"], F.flatten(runs["row"])
-    )
+    fields = (runs[name] for name in ("stream", "start", "size", "copies"))
+    return shares(*fields, F.flatten(runs["row"]))
 
 
 def draws_below(edge: int, size: int, key: int, replicates: int) -> np.ndarray:
@@ -144,9 +146,8 @@ def draws_below(edge: int, size: int, key: int, replicates: int) -> np.ndarray:
     inside = np.full(replicates, size, dtype=np.int64)
     while low < edge < high:
         middle = (low + high) // 2
-        left = np.random.default_rng([key, low, high]).binomial(
-            inside, (middle - low) / (high - low)
-        )
+        generator = np.random.default_rng([key, low, high])
+        left = generator.binomial(inside, (middle - low) / (high - low))
         if edge < middle:
             high, inside = middle, left
         else:

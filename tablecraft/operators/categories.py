@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.aggregates import text_columns
-from tablecraft.operators.joins import BROADCAST_BYTES, row_bytes
+from tablecraft.operators.joins import row_bytes, with_join_hint
 from tablecraft.operators.ordering import with_positions
-from tablecraft.sources.outputs import write_table
-from tablecraft.sources.scratch import scratch_path
+from tablecraft.scratch import scratch_table
 
 NULL_CODE = -1
 _LARGEST_INT = 2**31 - 1
@@ -23,20 +22,19 @@ def category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def encode_categories(df: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def encode_categories(df: DataFrame) -> DataFrame:
     """Replace every text column by its codes in code point order, and null by -1.
 
-    Dictionaries are broadcast, smallest first, until ``broadcast_bytes`` is used up, so the rows
+    Each column's dictionary is measured. The small ones are broadcast and come first, so the rows
     are as narrow as they can be before the large ones are joined by shuffle. Codes are ints
     unless a column has too many values for that. ``df`` is read twice.
     """
     columns = text_columns(df)
     if not columns:
         return df
-    dictionary = write_table(
-        category_dictionary(df, columns), scratch_path(df.sparkSession, "categories")
-    )
-    measured = dictionary.groupBy("column_name").agg(F.sum(row_bytes(dictionary)), F.max("code"))
+    dictionary = scratch_table(category_dictionary(df, columns), "categories")
+    entry_bytes = row_bytes(dictionary.drop("column_name"))
+    measured = dictionary.groupBy("column_name").agg(F.sum(entry_bytes), F.max("code"))
     sizes = dict.fromkeys(columns, (0, 0)) | {row[0]: row[1:] for row in measured.collect()}
 
     encoded = df
@@ -46,9 +44,8 @@ def encode_categories(df: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
             F.col("value").alias(column),
             F.col("code").cast("int" if last_code <= _LARGEST_INT else "bigint").alias("_code"),
         )
-        broadcast_bytes -= size
         encoded = (
-            encoded.join(F.broadcast(codes) if broadcast_bytes >= 0 else codes, column, "left")
+            encoded.join(with_join_hint(codes, size), column, "left")
             .withColumn(column, F.coalesce("_code", F.lit(NULL_CODE)))
             .select(df.columns)
         )

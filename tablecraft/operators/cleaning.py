@@ -49,6 +49,12 @@ def _one_per_key(
     return chosen.select([f"_row.{name}" if name in carried else name for name in df.columns])
 
 
+def rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the keys that occur more than once, with that number as ``n_with_key``."""
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("n_with_key"))
+    return lookup(df, sizes.where(F.col("n_with_key") > 1), keys, "inner")
+
+
 def surplus_copies(df: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """The rows that ``keep_first`` drops, with the ``kept_id`` and a ``copy_no`` from 2."""
     repeated = (

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 SEEDING_POINTS = 2048
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.joins import lookup
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 # Once this few links remain, one task finishes sooner than further passes would.
 FINAL_LINKS = 200_000

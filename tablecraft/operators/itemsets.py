@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.baskets import Baskets, item_columns, pick_next
-from tablecraft.operators.joins import broadcast_if_small, lookup, shuffle_width
+from tablecraft.operators.joins import broadcast_if_small, lookup, salted_join
 from tablecraft.operators.ordering import top_rows
 from tablecraft.operators.reshaping import stack
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 # The most baskets that are looked up instead of expanded; each takes one bit of a bigint.
 _MAX_PROBED_BASKETS = 63
@@ -22,16 +22,16 @@ class ItemSets:
 
     short: DataFrame
     long: DataFrame | None
+    n_long_baskets: int
 
     @classmethod
     def of(cls, baskets: Baskets, min_lines: int = 1) -> "ItemSets":
         """The sets of the baskets that have at least ``min_lines`` lines."""
-        short = baskets.short_arrays(min_lines).select(
-            F.sort_array(F.array_distinct("items")).alias("items")
-        )
-        if baskets.long is None:
-            return cls(checkpoint(short), None)
-        return cls(checkpoint(short), checkpoint(baskets.long.select("basket", "item").distinct()))
+        as_set = F.sort_array(F.array_distinct("items")).alias("items")
+        short, long = checkpoint(baskets.short_arrays(min_lines).select(as_set)), None
+        if baskets.long is not None:
+            long = checkpoint(baskets.long.select("basket", "item").distinct())
+        return cls(short, long, baskets.n_long_baskets)
 
     def count(self, min_items: int = 1) -> int:
         """How many baskets hold at least that many distinct items."""
@@ -54,51 +54,60 @@ class ItemSets:
         are not expanded at all. Fewer than ``min_count`` of them are set aside, so every frequent
         set still turns up in another basket, and their share of its count is then looked up.
         """
-        growing, probes, n_probed = self._first_items(min_count)
+        n_probed = min(self.n_long_baskets, min_count - 1, _MAX_PROBED_BASKETS)
+        probes, members = self._set_aside(n_probed, min_count)
+        in_short = pick_next(self.short, "item_1")
+        in_long = None if members is None else members.withColumnRenamed("item", "item_1")
+
         found = []
         for size in itertools.count(2):
             items = item_columns(size)
-            occurrences = pick_next(growing, items[-1])
+            occurrences = in_short = pick_next(in_short, items[-1])
+            if members is not None:
+                in_long = _join_next(in_long, members, items)
+                occurrences = stack([in_short, in_long])
+
             counts = occurrences.groupBy(items).agg(F.count("*").alias("n"))
             if n_probed:
-                counts = _add_probed(
-                    counts.where(F.col("n") >= min_count - n_probed), probes, items
-                )
+                within_reach = counts.where(F.col("n") >= min_count - n_probed)
+                counts = _add_probed(within_reach, probes, items)
             level = checkpoint(counts.where(F.col("n") >= min_count))
             found.append(level.select(F.array(*items).alias("items"), "n"))
+
             # A larger frequent set would have size + 1 frequent subsets on this level.
             if size == max_size or level.count() <= size:
                 return stack(found)
-            extensible = occurrences.where(F.size("items") > 0)
-            growing = checkpoint(extensible.join(broadcast_if_small(level), items, "left_semi"))
+            kept = broadcast_if_small(level)
+            in_short = checkpoint(
+                in_short.where(F.size("items") > 0).join(kept, items, "left_semi")
+            )
+            if members is not None:
+                in_long = checkpoint(in_long.join(kept, items, "left_semi"))
 
-    def _first_items(self, min_count: int) -> tuple[DataFrame, DataFrame | None, int]:
-        """The sets of one item to grow from, and the items and number of the baskets set aside."""
-        growing = pick_next(self.short, "item_1")
-        if self.long is None:
-            return growing, None, 0
+    def _set_aside(self, count: int, min_count: int) -> tuple[DataFrame | None, DataFrame | None]:
+        """Divide the frequent items of the long baskets between the ``count`` widest and the rest.
 
+        Returns each ``item`` of the former with its ``holders`` as bits, and the latter's lines.
+        """
+        if self.long is None:
+            return None, None
         frequent_items = self.item_counts().where(F.col("n") >= min_count)
         members = checkpoint(lookup(self.long, frequent_items, ["item"], "left_semi"))
-        n_probed = min(min_count - 1, _MAX_PROBED_BASKETS)
-        widest = top_rows(members.groupBy("basket").count(), [F.desc("count"), "basket"], n_probed)
+        widths = members.groupBy("basket").count()
+        widest = F.broadcast(top_rows(widths, [F.desc("count"), "basket"], count))
+
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("rank") - 1)
-        probes = (
-            members.join(F.broadcast(widest), "basket")
-            .groupBy("item")
-            .agg(F.bit_or(bit).alias("holders"))
-        )
+        holders = members.join(widest, "basket").groupBy("item").agg(F.bit_or(bit).alias("holders"))
+        probes = broadcast_if_small(checkpoint(holders))
+        if count == self.n_long_baskets:
+            return probes, None
+        return probes, checkpoint(members.join(widest, "basket", "left_anti"))
 
-        # These baskets are narrower than all those set aside, and hold frequent items only.
-        others = (
-            members.join(F.broadcast(widest), "basket", "left_anti")
-            .groupBy("basket")
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        )
-        spread = pick_next(others.drop("basket"), "item_1").repartition(
-            shuffle_width(members.sparkSession), "item_1"
-        )
-        return stack([growing, spread]), broadcast_if_small(checkpoint(probes)), n_probed
+
+def _join_next(sets: DataFrame, members: DataFrame, items: list[str]) -> DataFrame:
+    """Extend the sets found in long baskets by each later item of the same basket."""
+    extended = salted_join(sets, members.withColumnRenamed("item", items[-1]), ["basket"])
+    return extended.where(F.col(items[-1]) > F.col(items[-2]))
 
 
 def _add_probed(counts: DataFrame, probes: DataFrame, items: list[str]) -> DataFrame:

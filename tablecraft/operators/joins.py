@@ -1,14 +1,16 @@
 """Joins that stay balanced when one key is hot."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
-BROADCAST_BYTES = 64 << 20
-_ROW_OVERHEAD_BYTES = 64
+# What a field takes in a broadcast hash table, apart from any text or array that it holds.
+_FIELD_BYTES = 16
 
 # A key is cut into tiles of about this many rows from either side.
 TILE_ROWS = 512
@@ -26,18 +28,31 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """A generous estimate of the memory that each row takes in a broadcast table."""
-    return F.octet_length(F.struct(*df.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    """About how much memory each row takes in a broadcast table."""
+    unbounded = (StringType, BinaryType, ArrayType, MapType, StructType)
+    contents = (
+        F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+        for field in df.schema
+        if isinstance(field.dataType, unbounded)
+    )
+    return sum(contents, start=F.lit(_FIELD_BYTES * len(df.columns)))
+
+
+def with_join_hint(df: DataFrame, measured_bytes: int) -> DataFrame:
+    """Broadcast within the session's ``autoBroadcastJoinThreshold``, and shuffle beyond it."""
+    limit = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
+    fits = measured_bytes <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return F.broadcast(df) if fits else df.hint("merge")
 
 
-def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored join side, and mark it for broadcast if it is small enough.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored join side, and broadcast it only if it is within the session's limit.
 
     Left alone, Spark finds out that a computed side is small only after it has shuffled the
-    large one. A side beyond the limit is joined by shuffle.
+    large one, and it may take a side that has grown by exploding for a small one.
     """
-    size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
+    return with_join_hint(stored, stored.agg(F.sum(row_bytes(stored))).first()[0] or 0)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import ColumnOrName
 from tablecraft.functions.numbers import interpolate
 from tablecraft.operators.joins import lookup
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 # The median, the quartiles and the ends of the central 95%, by column name.
 SUMMARY_QUANTILES = {"q025": 0.025, "q250": 0.25, "q500": 0.5, "q750": 0.75, "q975": 0.975}

@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions.nulls import all_present
+from tablecraft.operators.joins import broadcast_if_small, lookup
+from tablecraft.scratch import checkpoint
+
+# The most rows of one series that a single task sorts.
+SHORT_SERIES_ROWS = 10_000
 
 
 def latest(df: DataFrame, date: str) -> Column:
@@ -11,13 +15,32 @@ def latest(df: DataFrame, date: str) -> Column:
     return df.select(F.max(date)).scalar()
 
 
-def with_running_total(df: DataFrame, series: str, date: str, value: str, total: str) -> DataFrame:
+def with_running_total(
+    df: DataFrame,
+    series: str,
+    date: str,
+    value: str,
+    total: str,
+    sized_by: DataFrame | None = None,
+    short_rows: int = SHORT_SERIES_ROWS,
+) -> DataFrame:
     """Add the series' sum of ``value`` up to each row's date; equal dates share a ``total``.
 
-    The total is null until the first value and then carries over nulls; rows without a series or
-    a date get none. Rows are summed per day first, so the calendar bounds the window however
-    many rows a series has.
+    The total is null until the first value and then carries over nulls.
+
+    Only series that are counted and found short go through a window. A longer one is summed per
+    day first, so the calendar bounds its window, and its rows then look their totals up. If
+    ``df`` is a costly join, pass its input rows as ``sized_by`` to count those instead.
     """
-    daily = df.where(all_present(series, date)).groupBy(series, date).agg(F.sum(value).alias(total))
-    totals = daily.withColumn(total, F.sum(total).over(Window.partitionBy(series).orderBy(date)))
-    return df.join(totals, [series, date], "left").select(*df.columns, total)
+    lengths = (df if sized_by is None else sized_by).groupBy(series).count()
+    long_series = lengths.where(F.col("count") > short_rows).select(series)
+    so_far = F.sum(value).over(Window.partitionBy(series).orderBy(date)).alias(total)
+    if long_series.isEmpty():
+        return df.select("*", so_far)
+
+    long_series = broadcast_if_small(checkpoint(long_series))
+    short, long = (lookup(df, long_series, [series], how) for how in ("left_anti", "left_semi"))
+    # Grouping by a struct needs a shuffle of its own, which leaves a join below free to be split.
+    days = long.groupBy(F.struct(series, date).alias("day")).agg(F.sum(value).alias(value))
+    totals = checkpoint(days.select("day.*", value).select(series, date, so_far))
+    return short.select("*", so_far).union(lookup(long, broadcast_if_small(totals), [series, date]))

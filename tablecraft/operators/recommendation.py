@@ -18,7 +18,7 @@ from tablecraft.operators.joins import broadcast_if_small
 from tablecraft.operators.ordering import with_positions
 from tablecraft.operators.reshaping import explode_range
 from tablecraft.operators.tastes import TasteModel
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 MODELLED_ITEMS = 20_000
 TASTE_GROUPS = 12

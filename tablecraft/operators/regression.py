@@ -10,7 +10,7 @@ from tablecraft.functions.statistics import intercept, slope
 from tablecraft.operators.bootstrap import bootstrap_means
 from tablecraft.operators.ordering import exact_quantiles
 from tablecraft.operators.reshaping import single_row
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 _MAX_PASSES = 200
 

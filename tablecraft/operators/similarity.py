@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.nulls import all_present
 from tablecraft.functions.numbers import whole_quotient
-from tablecraft.operators.joins import lookup, salted_join, shuffle_width
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.operators.cleaning import rows_with_repeated_key
+from tablecraft.operators.joins import salted_join, shuffle_width
+from tablecraft.scratch import checkpoint
 
 # Up to this many rows, comparing a block's rows directly is cheaper than signing them.
 SMALL_BLOCK_ROWS = 16
@@ -38,12 +39,11 @@ def similar_pairs(
     Rows pair up only if they have a text and agree in the block columns, none of which is null.
     """
     rows = checkpoint(df.where(all_present(*block, text)).select(*block, row_id, text))
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    accompanied = checkpoint(lookup(rows, sizes, block, "inner"))
-    as_other = {row_id: "other_id", text: "_other_text"}
+    accompanied = checkpoint(rows_with_repeated_key(rows, block))
+    is_small = F.col("n_with_key") <= small_block_rows
+    small, large = (accompanied.where(side).select(rows.columns) for side in (is_small, ~is_small))
 
-    is_small = F.col("_rows") <= small_block_rows
-    small, large = (accompanied.where(side).drop("_rows") for side in (is_small, ~is_small))
+    as_other = {row_id: "other_id", text: "_other_text"}
     candidates = small.join(small.withColumnsRenamed(as_other), list(block))
     if not large.isEmpty():
         spread = large.repartition(shuffle_width(df.sparkSession), row_id)

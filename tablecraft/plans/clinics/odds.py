@@ -17,7 +17,7 @@ from tablecraft.functions.numbers import ratio
 from tablecraft.operators.aggregates import total
 from tablecraft.operators.reshaping import single_row
 from tablecraft.plans.clinics.rates import RULE_START
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 _MAX_STEPS = 100
 _LONGEST_STEP = 2.0
@@ -83,21 +83,29 @@ def _maximise_likelihood(clinics: DataFrame, estimate: float) -> float:
 
 def _score(clinics: DataFrame, odds_ratio: float) -> tuple[float, float]:
     """Observed minus expected deaths after the rule, and how fast that falls with the log ratio."""
-    counts = clinics.select([F.col(name).cast("double") for name in clinics.columns])
-    deaths, after, before = F.col("deaths"), F.col("births_after"), F.col("births") - F.col(
-        "births_after"
+    births, deaths, after = (
+        F.col(name).cast("double") for name in ("births", "deaths", "births_after")
     )
+    before = births - after
 
     # The expected deaths e keep the clinic's totals and have this odds ratio:
-    # e * (before - deaths + e) = odds_ratio * (after - e) * (deaths - e)
+    #     e * (before - deaths + e) = odds_ratio * (after - e) * (deaths - e)
+    # The quadratic is solved in a form that subtracts no two nearly equal numbers.
     linear = before - deaths + odds_ratio * (after + deaths)
-    constant = odds_ratio * after * deaths
-    root = F.sqrt(F.abs(linear * linear + 4 * (1 - odds_ratio) * constant))
+    root = F.sqrt(
+        (before - deaths) ** 2
+        + (odds_ratio * (after - deaths)) ** 2
+        + 2 * odds_ratio * (before * after + deaths * (births - deaths))
+    )
+    solution = F.when(linear > 0, 2 * odds_ratio * after * deaths / (linear + root)).otherwise(
+        ratio(root - linear, F.lit(2 - 2 * odds_ratio))
+    )
+
     expected = F.col("expected")
     variance_after = expected * (after - expected) / after
     variance_before = (deaths - expected) * (before - deaths + expected) / before
     return (
-        counts.withColumn("expected", 2 * constant / (linear + root))
+        clinics.withColumn("expected", solution)
         .agg(
             F.sum(F.col("deaths_after") - expected),
             F.sum(ratio(variance_after * variance_before, variance_after + variance_before)),

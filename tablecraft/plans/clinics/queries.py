@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.plans.clinics import effect, job, odds, rates
+from tablecraft.scratch import scratch_path
 from tablecraft.sources.inputs import CLINIC_MONTHS, CLINIC_YEARS
-from tablecraft.sources.scratch import scratch_path
 
 
 def _usable_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,11 @@ def publish_view(name: str, deaths: DataFrame, vaccinations: DataFrame) -> DataF
     return replace_view(name, VIEWS[name](deaths, vaccinations))
 
 
+def publish_views(deaths: DataFrame, vaccinations: DataFrame) -> dict[str, DataFrame]:
+    """Create or replace all views; a session that serves dashboards calls this when it starts."""
+    return {name: publish_view(name, deaths, vaccinations) for name in VIEWS}
+
+
 def run_reports(
     spark: SparkSession, deaths: str, vaccinations: str, output: str, source_format: str = "parquet"
 ) -> DataFrame:
@@ -82,7 +87,7 @@ def run_reports(
         }
         finished = run_together(spark, {"ranking": rank_doses, **exports})
         reports["epi_vaccination_ranking"] = finished["ranking"]
-        reports |= {name: publish_view(name, cases, doses) for name in VIEWS}
+        reports |= publish_views(cases, doses)
         return run.write("manifest", _manifest(reports))
 
 

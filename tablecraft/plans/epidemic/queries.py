@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.plans.epidemic import checks, job, mortality, panels, vaccination
+from tablecraft.scratch import scratch_path
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
-from tablecraft.sources.scratch import scratch_path
 
 
 def _deaths(spark: SparkSession, data_dir: str) -> DataFrame:

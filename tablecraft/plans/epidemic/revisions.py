@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tablecraft.operators.cleaning import keep_last
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.plans.epidemic.panels import PANEL_KEY, typed
+from tablecraft.scratch import checkpoint
 from tablecraft.sources.incremental import IncrementalTable
 from tablecraft.sources.inputs import DEATHS
-from tablecraft.sources.scratch import checkpoint
 
 
 def as_panel_rows(raw_revisions: DataFrame) -> DataFrame:

@@ -38,16 +38,17 @@ def location_history(vaccinations: DataFrame, location: str = HOME_LOCATION) ->
     return vaccinations.where(F.col("location") == location)
 
 
-def daily_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """The doses of each country and day beside its population; works on streams as well."""
-    pairs = joined(deaths.where(is_country()), vaccinations)
-    return pairs.select("continent", *PANEL_KEY, "population", "new_vaccinations")
-
-
 def running_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """``daily_doses`` with each country's running total; days missing from a panel never count."""
-    doses = daily_doses(deaths, vaccinations)
-    return with_running_total(doses, "location", "date", "new_vaccinations", "total_vaccinations")
+    """Each country's daily doses and their running total; days missing from a panel never count."""
+    pairs = joined(deaths.where(is_country()), vaccinations)
+    return with_running_total(
+        pairs.select("continent", *PANEL_KEY, "population", "new_vaccinations"),
+        series="location",
+        date="date",
+        value="new_vaccinations",
+        total="total_vaccinations",
+        sized_by=deaths.select("location").union(vaccinations.select("location")).dropna(),
+    )
 
 
 def doses_per_person(running: DataFrame) -> DataFrame:

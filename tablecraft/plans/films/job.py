@@ -57,9 +57,9 @@ def run_study(
                 "row_counts": partial(_row_counts, raw, cleaned),
             }
         )
-        return run.write(
-            "strong_pairs", study.strong_pairs(stored["encoded_correlation"], threshold)
-        )
+        strong = study.strong_pairs(stored["encoded_correlation"], threshold)
+        run.write("strong_pairs", strong)
+    return strong
 
 
 def _row_counts(raw: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.statistics import intercept, slope
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 FIRST_TEST_YEAR = 2012
 

@@ -6,8 +6,8 @@ from tablecraft.operators import correlation, profiling, regression
 from tablecraft.operators.aggregates import numeric_columns, sum_numeric_by
 from tablecraft.operators.categories import encode_categories
 from tablecraft.plans.films import cleaning, job, study
+from tablecraft.scratch import checkpoint, scratch_path
 from tablecraft.sources.inputs import FILMS
-from tablecraft.sources.scratch import checkpoint, scratch_path
 
 
 def _films(spark: SparkSession, data_dir: str) -> DataFrame:

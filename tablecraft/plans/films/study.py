@@ -11,7 +11,7 @@ from tablecraft.operators.categories import encode_categories
 from tablecraft.operators.correlation import correlation_pairs, variance_explained
 from tablecraft.operators.ordering import top_rows
 from tablecraft.operators.regression import confidence_band, least_squares
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 TOP_FILMS = 25
 STRONG_CORRELATION = 0.5

@@ -10,7 +10,7 @@ from tablecraft.operators.joins import broadcast_if_small, lookup, salted_join
 from tablecraft.operators.reshaping import stack
 from tablecraft.plans.housing import cleaning
 from tablecraft.plans.housing.cleaning import FLAG_SPELLINGS, SALE_KEY
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 PREVIEW_ROWS = 100
 

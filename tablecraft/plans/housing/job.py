@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.plans.housing import audit, cleaning
+from tablecraft.scratch import checkpoint
 from tablecraft.sources.inputs import HOUSING_SALES
 from tablecraft.sources.outputs import OutputFolder, run_together
-from tablecraft.sources.scratch import checkpoint
 
 
 class CleaningError(RuntimeError):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.nulls import all_present
 from tablecraft.functions.numbers import nan_to_null, ratio
 from tablecraft.operators.ordering import SUMMARY_QUANTILES, exact_quantiles
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 # An estimated quantile's rank is off by at most the reciprocal of this, as a share of the rows.
 QUANTILE_ACCURACY = 2000

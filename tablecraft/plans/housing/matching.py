@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.functions.nulls import all_present
 from tablecraft.functions.text import empty_to_null, match_key
+from tablecraft.operators.cleaning import rows_with_repeated_key
 from tablecraft.operators.components import connected_components
 from tablecraft.operators.joins import lookup
 from tablecraft.operators.similarity import similar_pairs
 from tablecraft.plans.housing import cleaning
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 MAX_TYPING_ERRORS = 2
 
@@ -18,12 +20,12 @@ def near_duplicates(sales: DataFrame, max_distance: int = MAX_TYPING_ERRORS) ->
 
     Case and spaces in the address do not count as errors.
     """
-    survivors = cleaning.repair(sales.select("unique_id", "sold_as_vacant", *cleaning.SALE_KEY))
-    rows = survivors.withColumns(
-        {"day": F.col("sale_date").cast("date"), "address": match_key("property_address")}
-    )
-    same_deal = ["parcel_id", "sale_price", "legal_reference", "day"]
-    pairs = similar_pairs(rows, same_deal, "unique_id", "address", max_distance)
+    deal = ["parcel_id", "sale_price", "legal_reference", "day"]
+    dated = sales.withColumn("day", F.col("sale_date").cast("date")).where(all_present(*deal))
+    # Exact copies share their deal too, so the few deals with several rows can be cleaned alone.
+    shared = checkpoint(rows_with_repeated_key(dated.drop("owner_address"), deal))
+    rows = cleaning.repair(shared, donors=sales).withColumn("text", match_key("property_address"))
+    pairs = similar_pairs(rows, deal, "unique_id", "text", max_distance)
     return pairs.select("unique_id", "other_id", "parcel_id", "distance")
 
 

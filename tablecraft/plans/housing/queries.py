@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.operators.cleaning import with_copy_number
 from tablecraft.plans.housing import audit, cleaning, job, market, matching
+from tablecraft.scratch import scratch_path
 from tablecraft.sources.inputs import HOUSING_SALES
-from tablecraft.sources.scratch import scratch_path
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:

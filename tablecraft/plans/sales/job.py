@@ -6,17 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.files import Location
 from tablecraft.operators.aggregates import total
 from tablecraft.operators.baskets import item_columns
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.reshaping import stack
 from tablecraft.plans.sales import cleaning, offers, reports, together
+from tablecraft.scratch import checkpoint
 from tablecraft.sources.csv_files import read_csv, write_csv
 from tablecraft.sources.csv_lines import CsvFiles, read_lines
-from tablecraft.sources.files import Location
 from tablecraft.sources.inputs import ORDER_CSV_LINES, ORDER_LINES
 from tablecraft.sources.outputs import Commit, OutputFolder, run_together
-from tablecraft.sources.scratch import checkpoint
 from tablecraft.sources.tables import conform
 
 logger = logging.getLogger(__name__)

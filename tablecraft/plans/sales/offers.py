@@ -10,7 +10,7 @@ from tablecraft.functions.dates import BEFORE, side_of_cutoff
 from tablecraft.operators.aggregates import select_complete
 from tablecraft.operators.recommendation import Purchases
 from tablecraft.operators.reshaping import stack
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 TRAINING_ENDS = dt.date(2019, 11, 1)
 OFFERS_PER_BUYER = 10

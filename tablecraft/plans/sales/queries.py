@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.baskets import Baskets
 from tablecraft.plans.sales import advertising, cleaning, job, reports, together
+from tablecraft.scratch import scratch_path
 from tablecraft.sources.inputs import ORDER_CSV_LINES, ORDER_LINES
 from tablecraft.sources.outputs import OutputFolder
-from tablecraft.sources.scratch import scratch_path
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.aggregates import select_complete, total
 from tablecraft.operators.ordering import SUMMARY_QUANTILES, exact_quantiles, with_ranks
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 AMOUNTS = ["quantity_ordered", "revenue"]
 
@@ -83,6 +83,11 @@ def estimated_buyers(lines: DataFrame, precision: int = SKETCH_PRECISION) -> Dat
         # Sketches skip empty text, so they are given hashes.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), precision)
 
+    def estimate(name: str) -> Column:
+        # Only a merged sketch gives an estimate that does not depend on the order of the rows.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
+
     monthly = (
         select_complete(lines, ["city", "month"], list(counted.values()))
         .groupBy("city", "month")
@@ -91,7 +96,5 @@ def estimated_buyers(lines: DataFrame, precision: int = SKETCH_PRECISION) -> Dat
             *(sketch(column).alias(name) for name, column in counted.items()),
         )
     )
-    return monthly.groupingSets([["city", "month"], ["city"]], "city", "month").agg(
-        total("n_lines"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-    )
+    by_month_and_overall = monthly.groupingSets([["city", "month"], ["city"]], "city", "month")
+    return by_month_and_overall.agg(total("n_lines"), *map(estimate, counted))

@@ -10,7 +10,7 @@ from tablecraft.functions.numbers import ratio
 from tablecraft.operators.baskets import Baskets
 from tablecraft.operators.itemsets import ItemSets
 from tablecraft.operators.joins import broadcast_if_small
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 TOP_COMBINATIONS = 10
 

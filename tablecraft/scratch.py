@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.sources.files import Location
+from tablecraft.files import Location, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,3 +34,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     folder = f"{shared_folder(spark).rstrip('/')}/tablecraft-{uuid.uuid4().hex}"
     Location(spark, folder).make_temporary_folder()
     return f"{folder}/{name}"
+
+
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for rows of which each reader wants only a part."""
+    return write_table(df, scratch_path(df.sparkSession, name))

@@ -16,7 +16,7 @@ from tablecraft.functions.numbers import narrowest_type
 from tablecraft.operators.aggregates import select_complete
 from tablecraft.operators.joins import broadcast_if_small
 from tablecraft.operators.ordering import with_positions
-from tablecraft.sources.scratch import checkpoint
+from tablecraft.scratch import checkpoint
 
 BROKEN_QUOTING = "broken quoting"
 TOO_MANY_FIELDS = "too many fields"
@@ -30,12 +30,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in splits. Lines are numbered within their split, and only the splits'
     sizes are shuffled to find where each begins.
     """
+    # Spark reports file names percent-encoded.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     # Row ids follow the scan's order, so they are stored before anything is derived from them.
     lines = checkpoint(
         spark.read.text(folder).select(
-            F.url_decode(
-                F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-            ).alias("source_file"),
+            name.alias("source_file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tablecraft.operators.cleaning import keep_last
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.reshaping import stack
+from tablecraft.scratch import checkpoint
 from tablecraft.sources.outputs import Commit, OutputFolder
-from tablecraft.sources.scratch import checkpoint
 
 BATCH_NO = "_batch_no"
 MAX_DELTAS = 16

@@ -18,21 +18,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.sources.files import Location
+from tablecraft.files import Location, write_table
 
 _MARKER = "_COMMITTED"
-_COMMIT_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|delta)-[0-9a-f]+")
+_COMMIT_NAME = re.compile(r"(\d{8,})-(full|delta)-([0-9a-f]+)")
 _CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and read it back."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def run_together(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
@@ -53,9 +47,18 @@ class Commit:
     """
 
     spark: SparkSession
-    path: str
+    folder: str
     number: int
     full: bool
+    token: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}-{'full' if self.full else 'delta'}-{self.token}"
+
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/{self.name}"
 
     def location(self, name: str) -> str:
         """Where the output of that name lies."""
@@ -86,9 +89,9 @@ class OutputFolder:
 
     def current(self) -> list[Commit]:
         """The commits in force, oldest first: the last full one and the deltas after it."""
-        in_force = []
+        folder, in_force = Location(self.spark, self.path), []
         for attempt in self._attempts():
-            if Location(self.spark, attempt.location(_MARKER)).exists():
+            if (folder / attempt.name / _MARKER).exists():
                 in_force.append(attempt)
                 if attempt.full:
                     break
@@ -97,9 +100,8 @@ class OutputFolder:
     def obsolete(self) -> list[str]:
         """The superseded and abandoned subfolders, which the folder's owner may clear away."""
         in_force = self.current()
-        older = [
-            each for each in self._attempts() if in_force and each.number < in_force[-1].number
-        ]
+        newest = in_force[-1].number if in_force else 0
+        older = (attempt for attempt in self._attempts() if attempt.number < newest)
         return [attempt.path for attempt in older if attempt not in in_force]
 
     def latest(self) -> Commit:
@@ -119,19 +121,17 @@ class OutputFolder:
         """Open the next commit; it takes effect if the block ends without an error."""
         if number is None:
             number = max((commit.number + 1 for commit in self.current()), default=0)
-        name = f"{number:08d}-{'full' if full else 'delta'}-{uuid.uuid4().hex[:12]}"
-        commit = Commit(self.spark, f"{self.path}/{name}", number, full)
+        commit = Commit(self.spark, self.path, number, full, token=uuid.uuid4().hex[:12])
         yield commit
         Location(self.spark, commit.location(_MARKER)).touch()
 
     def _attempts(self) -> list[Commit]:
         """All commits that were begun, newest first."""
-        named = filter(None, map(_COMMIT_NAME.fullmatch, Location(self.spark, self.path).names()))
+        names = Location(self.spark, self.path).names()
+        parts = (match.groups() for match in map(_COMMIT_NAME.fullmatch, names) if match)
         attempts = (
-            Commit(
-                self.spark, f"{self.path}/{name[0]}", int(name["number"]), name["kind"] == "full"
-            )
-            for name in named
+            Commit(self.spark, self.path, int(number), kind == "full", token)
+            for number, kind, token in parts
         )
         return sorted(attempts, key=lambda each: (each.number, each.full), reverse=True)
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablecraft.sources.outputs import write_table
-from tablecraft.sources.scratch import scratch_path
+from tablecraft.scratch import scratch_table
 
 
 def replace_view(name: str, definition: DataFrame) -> DataFrame:
@@ -22,4 +21,4 @@ def replace_temp_table(name: str, schema: StructType, rows: DataFrame) -> DataFr
     typed = rows.toDF(*schema.names).withColumns(
         {field.name: F.col(field.name).try_cast(field.dataType) for field in schema}
     )
-    return replace_view(name, write_table(typed, scratch_path(rows.sparkSession, name)))
+    return replace_view(name, scratch_table(typed, name))

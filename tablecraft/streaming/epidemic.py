@@ -10,9 +10,9 @@ from tablecraft.operators.reshaping import stack
 from tablecraft.plans.epidemic import mortality
 from tablecraft.plans.epidemic.panels import PANEL_KEY, is_populated_country, joined, typed
 from tablecraft.plans.epidemic.revisions import RevisedPanel, as_panel_rows
+from tablecraft.scratch import checkpoint
 from tablecraft.sources.incremental import BATCH_NO, IncrementalTable, KeyedTable
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
-from tablecraft.sources.scratch import checkpoint
 from tablecraft.streaming.live import LiveTable
 
 

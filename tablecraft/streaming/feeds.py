@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.sources.files import Location
-from tablecraft.sources.scratch import scratch_path
+from tablecraft.files import Location
+from tablecraft.scratch import scratch_path
 from tablecraft.sources.tables import Source
 
 REPLAY_BATCHES = 3

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.joins import lookup
 from tablecraft.plans.housing import cleaning
+from tablecraft.scratch import checkpoint
 from tablecraft.sources.incremental import BATCH_NO, IncrementalTable, KeyedTable
 from tablecraft.sources.inputs import HOUSING_SALES
-from tablecraft.sources.scratch import checkpoint
 from tablecraft.streaming.live import LiveTable
 
 # Only rows that agree in these columns can be copies, whatever address they are filled with.
@@ -34,11 +34,12 @@ class CleanSales(LiveTable):
     def refresh(self, batch_no: int) -> None:
         parcels = self._received.newest().select("parcel_id")
         related = checkpoint(self._received.changes(matching=parcels))
-        unsettled = related.where((F.col(BATCH_NO) == batch_no) | F.isnull("property_address"))
-        affected = checkpoint(
-            lookup(related.drop(BATCH_NO), unsettled.select(_DEAL).distinct(), _DEAL, "left_semi")
-        )
-        self._clean.append(cleaning.clean(affected, donors=related), batch_no, delete=affected)
+        is_new = F.col(BATCH_NO) == batch_no
+        unsettled = related.where(is_new | F.isnull("property_address"))
+        deals = unsettled.select(_DEAL).distinct()
+        affected = checkpoint(lookup(related, deals, _DEAL, "left_semi"))
+        cleaned = cleaning.clean(affected.drop(BATCH_NO), donors=related)
+        self._clean.append(cleaned, batch_no, delete=affected.where(~is_new))
 
     def read(self) -> DataFrame:
         return self._clean.read()

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.scratch import scratch_path
 from tablecraft.sources.inputs import DEATHS, HOUSING_SALES, ORDER_LINES, REVISIONS, VACCINATIONS
-from tablecraft.sources.scratch import scratch_path
 from tablecraft.sources.tables import Source
 from tablecraft.streaming.epidemic import LatestStatus, RunningVaccinations, WorldDaily
 from tablecraft.streaming.feeds import replay

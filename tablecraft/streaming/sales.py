@@ -9,6 +9,7 @@ from tablecraft.operators.aggregates import select_complete, total
 from tablecraft.operators.baskets import Baskets
 from tablecraft.plans.sales.cleaning import parse_lines
 from tablecraft.plans.sales.reports import AMOUNTS
+from tablecraft.scratch import checkpoint
 from tablecraft.sources.incremental import BATCH_NO, CounterTable, IncrementalTable, KeyedTable
 from tablecraft.sources.inputs import ORDER_LINES
 from tablecraft.streaming.live import LiveTable
@@ -52,7 +53,8 @@ class PairCounts(LiveTable):
         return lines.select("order_id", "line_pos", "product")
 
     def refresh(self, batch_no: int) -> None:
-        touched = self._received.changes(matching=self._received.newest().select("order_id"))
+        orders = self._received.newest().select("order_id")
+        touched = checkpoint(self._received.changes(matching=orders))
         item = F.struct("product", (F.col(BATCH_NO) == batch_no).alias("is_new"))
         added = (
             Baskets.from_lines(touched, "order_id", "line_pos", item)

@@ -1,13 +1,15 @@
 """One Spark session and the sample data folders, shared by all tests."""
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 
+from tablecraft.scratch import SHARED_FOLDER_SETTING
 from tablecraft.session import build_session
-from tablecraft.sources.scratch import SHARED_FOLDER_SETTING
 from tests.awkward_data import write_awkward_tables
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -47,5 +49,8 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+def data_dir(request, spark) -> Iterator[str]:
+    """The samples under the plans for small data, the awkward tables under those for huge data."""
+    as_usual = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with settings(spark, as_usual if request.param == "sample_dir" else AS_IF_HUGE):
+        yield request.getfixturevalue(request.param)

@@ -5,7 +5,7 @@ import pytest
 
 from tablecraft.operators.categories import encode_categories
 from tablecraft.operators.correlation import correlation_pairs, variance_explained
-from tests.support import AS_IF_HUGE, assert_same_rows, executed_plan, settings
+from tests.support import BROADCAST_LIMIT, assert_same_rows, executed_plan, settings
 
 
 def test_correlations_skip_missing_values_pair_by_pair(spark):
@@ -48,14 +48,14 @@ def test_explained_variance_discounts_a_value_per_row(spark):
     )
 
 
-@pytest.mark.parametrize(("budget", "broadcasts"), [(0, False), (1 << 20, True)])
-def test_codes_follow_code_points_with_any_broadcast_budget(spark, budget, broadcasts):
+@pytest.mark.parametrize(("limit", "broadcasts"), [("-1", False), ("1m", True)])
+def test_codes_follow_code_points_with_any_broadcast_limit(spark, limit, broadcasts):
     values = sorted(
         ["", " a", "10", "9", "B", "a", "é", "ｚ", "🎬", *(f"v{number}" for number in range(300))]
     )
     rows = [(value, "same", code) for code, value in enumerate(values)] + [(None, None, -1)]
     df = spark.createDataFrame(rows[::-1] * 2, "name string, kind string, expected int")
-    with settings(spark, AS_IF_HUGE):
-        encoded = encode_categories(df, budget)
+    with settings(spark, {BROADCAST_LIMIT: limit}):
+        encoded = encode_categories(df)
         assert ("Broadcast" in executed_plan(encoded)) == broadcasts
     assert_same_rows(encoded, [(code, min(code, 0), code) for *_, code in rows] * 2)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tablecraft.operators.joins import broadcast_if_small, lookup, salted_join
 from tests.support import (
     AS_IF_HUGE,
+    BROADCAST_LIMIT,
     assert_same_rows,
     executed_plan,
     largest_partition_share,
@@ -11,11 +12,14 @@ from tests.support import (
 )
 
 
-def test_a_side_is_broadcast_only_within_the_limit(spark):
-    rows, table = spark.range(100), spark.range(50).withColumn("text", F.repeat(F.lit("x"), 1000))
-    with settings(spark, AS_IF_HUGE):
-        assert "BroadcastHashJoin" in executed_plan(rows.join(broadcast_if_small(table), "id"))
-        assert "Broadcast" not in executed_plan(rows.join(broadcast_if_small(table, 40_000), "id"))
+@pytest.mark.parametrize(
+    ("limit", "broadcasts"), [("1MB", True), ("60000b", True), ("40k", False), ("-1", False)]
+)
+def test_a_side_is_broadcast_only_within_the_sessions_limit(spark, limit, broadcasts):
+    table = spark.range(50).withColumn("text", F.repeat(F.lit("x"), 1000))
+    with settings(spark, {BROADCAST_LIMIT: limit}):
+        plan = executed_plan(spark.range(100).join(broadcast_if_small(table), "id"))
+    assert ("Broadcast" in plan) == broadcasts
 
 
 def test_lookup_matches_null_keys(spark):
@@ -27,7 +31,7 @@ def test_lookup_matches_null_keys(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, how):
     key = F.when(F.col("id") % 3 > 0, F.col("id"))
-    rows = spark.range(60_000).select(
+    rows = spark.range(60_000, numPartitions=8).select(
         key.alias("key"), F.md5(F.col("id").cast("string")).alias("text")
     )
     with settings(spark, AS_IF_HUGE):

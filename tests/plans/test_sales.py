@@ -2,7 +2,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.plans.sales import advertising, cleaning, job, offers, queries, sql, together
+from tablecraft.plans.sales import (
+    advertising,
+    cleaning,
+    job,
+    offers,
+    queries,
+    reports,
+    sql,
+    together,
+)
 from tablecraft.sources.inputs import ORDER_LINES
 from tablecraft.sources.outputs import OutputFolder
 from tests.support import (
@@ -150,6 +159,16 @@ def test_estimated_buyers_are_close_to_the_exact_counts(spark, data_dir):
         assert list(estimated[key][1:]) == pytest.approx(distinct, rel=0.05, abs=1)
 
 
+def test_large_estimates_do_not_change_with_order_or_repeats(spark):
+    lines = spark.range(60_000, numPartitions=1).selectExpr(
+        "'Avon OH' AS city", "1 AS month", "string(id) AS order_id", "'' AS purchase_address"
+    )
+    once = reports.estimated_buyers(lines).drop("n_lines")
+    repeated = lines.union(lines).repartition(3).sortWithinPartitions("order_id")
+    assert_same_rows(reports.estimated_buyers(repeated).drop("n_lines"), once)
+    assert once.first()[2:] == pytest.approx((60_000, 1), rel=0.04)
+
+
 def test_cities_join_their_nearest_cluster_numbered_by_first_city(spark, sample_dir):
     lines = cleaning.parse_lines(ORDER_LINES.load(spark, sample_dir))
     hourly = lines.groupBy("city", "hour").count().dropna().toPandas()

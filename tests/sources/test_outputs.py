@@ -4,10 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from tablecraft.sources.files import Location
+from tablecraft.files import Location
+from tablecraft.scratch import scratch_path, shared_folder
 from tablecraft.sources.incremental import CounterTable, IncrementalTable, KeyedTable
 from tablecraft.sources.outputs import OutputFolder
-from tablecraft.sources.scratch import scratch_path, shared_folder
 from tests.support import Stopped, assert_same_rows
 
 

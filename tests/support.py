@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.sources.files import Location
+from tablecraft.files import Location
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -28,9 +28,11 @@ _SPARK_TYPES = {
 }
 
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 # Settings under which Spark treats small tables as it would treat huge ones.
 AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT: "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
