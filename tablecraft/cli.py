@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.operators.profiling import null_profile
 from tablecraft.plans.clinics import job as clinics_job
 from tablecraft.plans.clinics import queries as clinics_queries
 from tablecraft.plans.epidemic import job as epidemic_job
@@ -19,9 +20,10 @@ from tablecraft.plans.housing import queries as housing_queries
 from tablecraft.plans.sales import job as sales_job
 from tablecraft.plans.sales import queries as sales_queries
 from tablecraft.session import build_session
+from tablecraft.sources.csv_files import infer_types, read_csv
 from tablecraft.sources.inputs import DEATHS
 from tablecraft.sources.outputs import OutputFolder
-from tablecraft.sources.tables import FORMATS
+from tablecraft.sources.tables import FORMATS, snake_case
 from tablecraft.streaming import queries as streaming_queries
 from tablecraft.streaming.epidemic import LatestStatus, RunningVaccinations, WorldDaily
 from tablecraft.streaming.feeds import read_feed
@@ -87,6 +89,12 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None)
         return run.write("result", result)
 
 
+def profile(spark: SparkSession, files: str) -> DataFrame:
+    """Show the inferred column types and the missing values of any CSV file or folder."""
+    table = infer_types(read_csv(spark, files))
+    return null_profile(table.toDF(*map(snake_case, table.columns)))
+
+
 def follow(
     spark: SparkSession,
     name: str,
@@ -136,6 +144,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--output")
 
+    add_command("profile", profile).add_argument("files")
+
     live = add_command("follow", follow)
     live.add_argument("name", choices=LIVE_TABLES)
     live.add_argument("feeds", nargs="+")

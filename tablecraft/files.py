@@ -25,6 +25,11 @@ class Location:
         """The absolute, normalised address."""
         return self._path.toString()
 
+    @property
+    def path(self) -> str:
+        """The address without its scheme and host."""
+        return self._path.toUri().getPath()
+
     def __truediv__(self, name: str) -> "Location":
         child = copy.copy(self)
         child._path = self._path.suffix(f"/{name}")
@@ -56,5 +61,4 @@ class Location:
 
     def _resolved(self) -> str:
         """The address with local symbolic links followed."""
-        address = self._path.toUri()
-        return os.path.realpath(address.getPath()) if address.getScheme() == "file" else self.uri
+        return os.path.realpath(self.path) if self.uri.startswith("file:") else self.uri

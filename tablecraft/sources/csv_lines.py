@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.files import Location
 from tablecraft.functions.csv_fields import covers_line, field_value, raw_fields, unquote
 from tablecraft.functions.numbers import narrowest_type
+from tablecraft.functions.text import after_first
 from tablecraft.operators.aggregates import select_complete
 from tablecraft.operators.joins import broadcast_if_small
 from tablecraft.operators.ordering import with_positions
@@ -25,26 +27,28 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's text files, numbered from 1 in the order of file names and lines.
+    """The lines of all files below a folder, numbered from 1 in the order of paths and lines.
 
     Large files are read in splits. Lines are numbered within their split, and only the splits'
     sizes are shuffled to find where each begins.
     """
-    # Spark reports file names percent-encoded.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     # Row ids follow the scan's order, so they are stored before anything is derived from them.
     lines = checkpoint(
-        spark.read.text(folder).select(
-            name.alias("source_file"),
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),
         )
     )
-    split = ["source_file", "split"]
+    split = ["file", "split"]
     sizes = lines.groupBy(split).agg(F.count("*").alias("n"), F.min("row_id").alias("first_id"))
+    decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    below_folder = after_first(decoded, f"{Location(spark, folder).path}/")
     shifts = with_positions(sizes, split, weight="n").select(
-        *split, (F.col("weight_before") + 1 - F.col("first_id")).alias("shift")
+        *split,
+        F.coalesce(below_folder, decoded).alias("source_file"),
+        (F.col("weight_before") + 1 - F.col("first_id")).alias("shift"),
     )
     return lines.join(broadcast_if_small(checkpoint(shifts)), split).select(
         (F.col("row_id") + F.col("shift")).alias("line_pos"), "source_file", "line"

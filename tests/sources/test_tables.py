@@ -68,7 +68,8 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 
 def test_lines_are_numbered_in_file_order_when_files_are_split(spark, tmp_path):
-    files = {"a 100%+.csv": 900, "b.csv": 1, "ç.csv": 400}
+    files = {"a 100%+.csv": 900, "b.csv": 1, "more/b.csv": 30, "zé.csv": 400}
+    (tmp_path / "more").mkdir()
     lines = [(name, f"line {number}") for name, length in files.items() for number in range(length)]
     for name in files:
         (tmp_path / name).write_text("".join(f"{line}\n" for owner, line in lines if owner == name))

@@ -33,6 +33,12 @@ def test_a_query_can_store_its_result(spark, awkward_dir, tmp_path):
     )
 
 
+def test_any_csv_file_can_be_profiled(spark, tmp_path, capsys):
+    (tmp_path / "stock.csv").write_text("Item,No. Left\nlamp,3\nplug,NA\n")
+    cli.main(["profile", str(tmp_path)])
+    assert "|no_left|2|bigint|2|1|0.5|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_live_table_catches_up_with_a_folder(spark, awkward_dir, tmp_path):
     (tmp_path / "feed").mkdir()
     shutil.copy(REVISIONS.path_in(awkward_dir), tmp_path / "feed")
