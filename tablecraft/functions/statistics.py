@@ -27,5 +27,5 @@ def intercept(x: str, y: str) -> Column:
 
 def pearson(x: str, y: str) -> Column:
     """Pearson's r. Spark's ``corr`` raises on a constant column."""
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
     return F.when(varies(x, y) & varies(y, x), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))

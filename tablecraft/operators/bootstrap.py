@@ -38,7 +38,7 @@ def resample(df: DataFrame, strata: Sequence[str], seed: int) -> DataFrame:
     # Every row makes one draw, so a stratum makes exactly as many draws as it has rows.
     target = F.pmod(F.xxhash64(F.lit(seed), *strata, "position"), F.col("weight_total"))
     draws = rows.groupBy(*strata, target.alias("position")).agg(F.count("*").alias("times_drawn"))
-    return lookup(rows, draws, [*strata, "position"]).select(
+    return lookup(rows, draws.hint("merge"), [*strata, "position"]).select(
         *df.columns, F.zeroifnull("times_drawn").alias("times_drawn")
     )
 

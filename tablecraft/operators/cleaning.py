@@ -25,7 +25,7 @@ def fill_from_group(
         .groupBy(key)
         .agg(F.min(column).alias(column))
     )
-    filled = lookup(df.where(F.isnull(column)).drop(column), smallest, [key])
+    filled = lookup(df.where(F.isnull(column)).drop(column), smallest.hint("merge"), [key])
     return df.where(F.isnotnull(column)).unionByName(filled)
 
 

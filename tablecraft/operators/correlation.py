@@ -28,6 +28,7 @@ def correlation_pairs(df: DataFrame) -> DataFrame:
         .groupBy(F.col("a").alias("low"), F.col("b").alias("high"))
         .agg(F.count("*").alias("n"), pearson("x", "y").alias("corr"))
     )
+    # The triangle has one row per column pair at most; a pair without rows is listed too.
     names = _column_pairs(single_row(df.sparkSession, "row array<string>", columns))
     cells = names.withColumns({"low": F.least("a", "b"), "high": F.greatest("a", "b")})
     return cells.join(F.broadcast(triangle), ["low", "high"], "left").select(
@@ -66,13 +67,13 @@ def variance_explained(
     def observed(features: Sequence[str]) -> DataFrame:
         return rows.unpivot("y", list(features), "feature", "x").dropna()
 
-    lines = observed(numeric).groupBy("feature").agg(
-        F.count("*").alias("n"), (pearson("x", "y") ** 2).alias("explained")
-    )
+    n_rows = F.count("*").alias("n")
+    r_squared = (pearson("x", "y") ** 2).alias("explained")
+    lines = observed(numeric).groupBy("feature").agg(n_rows, r_squared)
+
     squares = F.var_pop("y") * F.count("*")
-    overall = observed(categorical).groupBy("feature").agg(
-        F.count("*").alias("n"), F.when(varies("y", "x"), squares).alias("total")
-    )
+    total_squares = F.when(varies("y", "x"), squares).alias("total")
+    overall = observed(categorical).groupBy("feature").agg(n_rows, total_squares)
     groups = (
         observed(categorical)
         .groupBy("feature", "x")
@@ -83,6 +84,7 @@ def variance_explained(
         .select("feature", "n", "k", F.abs(1 - ratio("within", "total")).alias("explained"))
     )
 
+    # Every table from here on has one row per feature; a feature without rows is listed too.
     names = single_row(df.sparkSession, "names array<string>", [*numeric, *categorical])
     features = names.select(F.explode("names").alias("feature"))
     n = F.zeroifnull("n")

@@ -77,9 +77,8 @@ def salted_join(
     each right row to one column, so any two meet in exactly one tile.
     """
     width = shuffle_width(left.sparkSession)
-    sides = left.select(*keys, F.lit("_left").alias("_side")).union(
-        right.select(*keys, F.lit("_right"))
-    )
+    left_keys = left.select(*keys, F.lit("_left").alias("_side"))
+    sides = left_keys.union(right.select(*keys, F.lit("_right")))
     most_tiles = F.lit(_TILES_PER_PARTITION * width)
 
     def tiles_along(side: str) -> Column:

@@ -146,9 +146,8 @@ def _least_huber_loss(residuals: DataFrame, delta: float) -> tuple[float, float]
     best, damping = _HuberState.at(residuals, delta, np.zeros(2)), 0.1
     for _ in range(_MAX_PASSES):
         step = np.linalg.lstsq(best.inner + damping * best.outer, best.downhill, rcond=None)[0]
-        if np.abs(best.downhill).max() <= _NOISE * delta or (
-            np.abs(step).max() <= _NOISE * np.abs(best.line).max()
-        ):
+        is_flat = np.abs(best.downhill).max() <= _NOISE * delta
+        if is_flat or np.abs(step).max() <= _NOISE * np.abs(best.line).max():
             return float(best.line[0]), float(best.line[1])
         trial = _HuberState.at(residuals, delta, best.line + step)
         if damping == 1 or trial.loss <= best.loss * (1 + _NOISE):

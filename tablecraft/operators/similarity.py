@@ -6,7 +6,6 @@ filed under its pieces less every choice of ``d``, and looks for partners under
 rows that meet under such a signature are compared, and no true pair is missed.
 """
 
-import bisect
 import itertools
 import json
 from collections.abc import Iterator, Sequence
@@ -21,9 +20,12 @@ from tablecraft.operators.joins import salted_join, shuffle_width
 from tablecraft.scratch import checkpoint
 
 # Up to this many rows, comparing a block's rows directly is cheaper than signing them.
-SMALL_BLOCK_ROWS = 16
+SMALL_BLOCK_ROWS = 32
 
-_INTACT_PIECES = 4
+# Texts are cut ever finer while each would meet more rows than this. Finer pieces tell texts with
+# a long common part apart, but need more signatures.
+_PIECES_PER_EDIT = (3, 6, 12)
+_MEETINGS_PER_ROW = 2000
 
 
 def similar_pairs(
@@ -47,13 +49,7 @@ def similar_pairs(
     candidates = small.join(small.withColumnsRenamed(as_other), list(block))
     if not large.isEmpty():
         spread = large.repartition(shuffle_width(df.sparkSession), row_id)
-        filed, seeking = (
-            checkpoint(spread.withColumn("_signature", F.explode(signatures)))
-            for signatures in (
-                _signatures(F.col(text), max_distance, max_shift=0),
-                _signatures(F.col(text), max_distance, max_shift=max_distance),
-            )
-        )
+        filed, seeking = _sign(spread, block, text, max_distance)
         meetings = salted_join(filed, seeking.withColumnsRenamed(as_other), [*block, "_signature"])
         candidates = candidates.unionByName(meetings.drop("_signature"))
 
@@ -70,44 +66,59 @@ def similar_pairs(
     )
 
 
-def _alignments(max_distance: int, max_shift: int) -> Iterator[dict]:
-    """Every way to spoil ``max_distance`` pieces that leaves the text at least as long.
+def _sign(
+    rows: DataFrame, block: Sequence[str], text: str, edits: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows under the signatures that they are filed under, and under those that they seek."""
+
+    def signed(n_pieces: int, max_shift: int) -> DataFrame:
+        signatures = _signatures(F.col(text), n_pieces, _alignments(n_pieces, edits, max_shift))
+        return checkpoint(rows.withColumn("_signature", F.explode(signatures)))
+
+    affordable = _MEETINGS_PER_ROW * rows.count()
+    for n_pieces in (per_edit * max(edits, 1) for per_edit in _PIECES_PER_EDIT):
+        filed = signed(n_pieces, max_shift=0)
+        crowds = filed.groupBy(*block, "_signature").count()
+        if crowds.agg(F.sum(F.col("count") ** 2)).first()[0] <= affordable:
+            break
+    return filed, signed(n_pieces, max_shift=edits)
+
+
+def _alignments(n_pieces: int, edits: int, max_shift: int) -> Iterator[dict]:
+    """Every way to spoil ``edits`` pieces that leaves the text at least as long.
 
     The spoilt pieces change their lengths by ``max_shift`` in all, at most. ``growth`` is the net
-    change, and ``pieces`` lists the intact ones with how far each has moved.
+    change, and ``runs`` lists the stretches of intact pieces with how far each has moved.
     """
-    numbers = range(_INTACT_PIECES + max_distance)
     changes = [
         change
-        for change in itertools.product(range(-max_shift, max_shift + 1), repeat=max_distance)
+        for change in itertools.product(range(-max_shift, max_shift + 1), repeat=edits)
         if sum(map(abs, change)) <= max_shift and sum(change) >= 0
     ]
-    for spoilt, change in itertools.product(itertools.combinations(numbers, max_distance), changes):
-        pieces = [
-            {"number": number, "shift": sum(change[: bisect.bisect(spoilt, number)])}
-            for number in numbers
-            if number not in spoilt
-        ]
-        yield {"growth": sum(change), "pieces": pieces}
+    for spoilt in itertools.combinations(range(n_pieces), edits):
+        gaps = list(itertools.pairwise([-1, *spoilt, n_pieces]))
+        for change in changes:
+            runs = [
+                {"first": left + 1, "end": right, "shift": sum(change[:number])}
+                for number, (left, right) in enumerate(gaps)
+            ]
+            yield {"growth": sum(change), "runs": runs}
 
 
-def _signatures(text: Column, max_distance: int, max_shift: int) -> Column:
-    """Hashes of the intact pieces of every shorter or equally long text that this one may match."""
-    n_pieces = _INTACT_PIECES + max_distance
+def _signatures(text: Column, n_pieces: int, alignments: Iterator[dict]) -> Column:
+    """Hashes of the intact runs of every shorter or equally long text that this one may match."""
 
     def signature(alignment: Column) -> Column:
-        length = F.length(text) - alignment["growth"]
+        length, runs = F.length(text) - alignment["growth"], alignment["runs"]
 
-        def content(piece: Column) -> Column:
-            start = whole_quotient(length * piece["number"], n_pieces)
-            stop = whole_quotient(length * (piece["number"] + 1), n_pieces)
-            return text.substr(start + piece["shift"] + 1, stop - start)
+        def content(run: Column) -> Column:
+            start, stop = (whole_quotient(length * run[end], n_pieces) for end in ("first", "end"))
+            return text.substr(start + run["shift"] + 1, stop - start)
 
-        pieces = alignment["pieces"]
-        return F.xxhash64(length, pieces["number"], F.transform(pieces, content))
+        return F.xxhash64(length, runs["end"], F.transform(runs, content))
 
-    alignments = F.from_json(
-        F.lit(json.dumps(list(_alignments(max_distance, max_shift)))),
-        "array<struct<growth: int, pieces: array<struct<number: int, shift: int>>>>",
+    table = F.from_json(
+        F.lit(json.dumps(list(alignments))),
+        "array<struct<growth: int, runs: array<struct<first: int, end: int, shift: int>>>>",
     )
-    return F.array_distinct(F.transform(alignments, signature))
+    return F.array_distinct(F.transform(table, signature))

@@ -77,7 +77,8 @@ def interval_per_clinic(
     named = months.where(F.isnotnull("clinic"))
     differences = _differences(named, ["clinic"], replicates, seed)
     intervals = with_percentile_interval(differences, "difference", CONFIDENCE)
-    return effect_per_clinic(named).select("clinic", "mean_diff").join(intervals, "clinic")
+    observed = mean_difference(named, ["clinic"]).select("clinic", "mean_diff")
+    return observed.join(intervals.hint("merge"), "clinic")
 
 
 def _differences(months: DataFrame, by: Sequence[str], replicates: int, seed: int) -> DataFrame:
@@ -102,24 +103,19 @@ def change_points(months: DataFrame, min_months: int = MIN_MONTHS_PER_SIDE) -> D
     by_date = Window.partitionBy("clinic").orderBy("date")
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_before, n_after = F.col("n_before"), F.col("n_after")
-    gap = F.col("mean_after") - F.col("mean_before")
-    candidates = (
-        dates.withColumns({f"{name}_before": F.sum(name).over(earlier) for name in ("n", "sum")})
-        .withColumns(
-            {
-                f"{name}_after": F.sum(name).over(whole) - F.col(f"{name}_before")
-                for name in ("n", "sum")
-            }
-        )
-        .where((n_before >= min_months) & (n_after >= min_months))
-        .withColumns(
-            {f"mean_{side}": ratio(f"sum_{side}", f"n_{side}") for side in (BEFORE, AFTER)}
-        )
-        .withColumn("explained", gap * gap * n_before / (n_before + n_after) * n_after)
-    )
-    best = candidates.withColumn("most", F.max("explained").over(whole)).where(
-        F.col("explained") >= F.col("most") - _COST_TOLERANCE
-    )
+    n_before, sum_before = F.sum("n").over(earlier), F.sum("sum").over(earlier)
+    n_after, sum_after = F.sum("n").over(whole) - n_before, F.sum("sum").over(whole) - sum_before
+    candidates = dates.select(
+        "clinic",
+        "date",
+        ratio(sum_before, n_before).alias("mean_before"),
+        ratio(sum_after, n_after).alias("mean_after"),
+        (ratio(n_before, n_before + n_after) * n_after).alias("weight"),
+        F.when(n_before >= min_months, n_after >= min_months).alias("eligible"),
+    ).where("eligible")
+
+    explained = F.col("weight") * (F.col("mean_after") - F.col("mean_before")) ** 2
+    is_best = explained >= F.max(explained).over(whole) - _COST_TOLERANCE
+    best = candidates.withColumn("is_best", is_best).where("is_best")
     chosen = best.select("clinic", F.col("date").alias("change_date"), "mean_before", "mean_after")
     return keep_first(chosen, ["clinic"], "change_date")

@@ -143,7 +143,7 @@ CATEGORY_CODES = f"SELECT * REPLACE ({_CODES}) FROM ({CLEAN_FILMS})"
 
 ENCODED_CORRELATION = _correlations(CATEGORY_CODES, _COLUMNS)
 
-STRONG_PAIRS = f"SELECT * EXCLUDE (n) FROM ({ENCODED_CORRELATION}) WHERE corr > 0.5"
+STRONG_PAIRS = f"SELECT * EXCLUDE (n) FROM ({ENCODED_CORRELATION}) WHERE round(corr, 13) > 0.5"
 
 _FACTOR_FITS = [
     *(

@@ -88,7 +88,8 @@ def encoded_correlation(films: DataFrame) -> DataFrame:
 
 def strong_pairs(correlations: DataFrame, threshold: float = STRONG_CORRELATION) -> DataFrame:
     """The pairs whose correlation is positive and strictly above the threshold, weakest first."""
-    return correlations.where(F.col("corr") > threshold).drop("n").orderBy("corr")
+    # Floating-point noise must not lift a correlation that equals the threshold above it.
+    return correlations.where(F.round("corr", 13) > threshold).drop("n").orderBy("corr")
 
 
 def gross_factors(films: DataFrame) -> DataFrame:

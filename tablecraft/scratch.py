@@ -26,7 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from the stored rows."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Without fresh aliases, Spark can fail to join the stored rows to the table they came from.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

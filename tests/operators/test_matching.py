@@ -57,6 +57,16 @@ def test_similar_pairs_are_all_found(spark, max_distance, small_block_rows):
     assert_same_rows(found, [pair for pair in pairs if pair[3] <= max_distance])
 
 
+def test_texts_that_differ_only_in_a_short_stretch_are_cut_finer(spark):
+    codes = [f"{code:06x}" for code in random.Random(14).sample(range(16**6), 2100)]
+    rows = [(1, number, f"{code}LONGSTREET,BIGCITY") for number, code in enumerate(codes)]
+    df = spark.createDataFrame(rows, "block int, id int, text string")
+    every_pair = df.join(df.toDF("block", "other_id", "other_text"), "block").where("id < other_id")
+    compared = every_pair.withColumn("distance", F.levenshtein("text", "other_text"))
+    expected = compared.where("distance <= 2").drop("text", "other_text")
+    assert_same_rows(similar_pairs(df, ["block"], "id", "text", 2), expected)
+
+
 @pytest.mark.parametrize("final_links", [0, 40, 10_000])
 def test_components_join_long_chains_and_big_stars(spark, final_links):
     chain = random.Random(6).sample(range(100), 100)

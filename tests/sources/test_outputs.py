@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from tablecraft.files import Location
-from tablecraft.scratch import scratch_path, shared_folder
+from tablecraft.scratch import checkpoint, scratch_path, shared_folder
 from tablecraft.sources.incremental import CounterTable, IncrementalTable, KeyedTable
 from tablecraft.sources.outputs import OutputFolder
-from tests.support import Stopped, assert_same_rows
+from tests.support import Stopped, assert_same_rows, settings
 
 
 def test_a_stop_leaves_the_previous_output_and_a_rerun_replaces_it(spark, tmp_path):
@@ -68,6 +68,12 @@ def test_counters_add_up_across_compactions(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 222)])
 
 
+def test_stored_rows_join_their_origin_without_adaptive_execution(spark):
+    rows = spark.range(3).toDF("key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert rows.join(checkpoint(rows.groupBy("key").count()), "key").count() == 3
+
+
 def test_scratch_paths_lie_in_the_shared_folder(spark):
     assert Location(spark, shared_folder(spark)).contains(Location(spark, scratch_path(spark, "x")))
 
