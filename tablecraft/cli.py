@@ -69,6 +69,8 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_OPTION_PARSERS = {int: int, float: float, dt.date: dt.date.fromisoformat}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
@@ -165,7 +167,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             continue
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=dt.date.fromisoformat if parameter.annotation is dt.date else parameter.annotation,
+            type=_OPTION_PARSERS.get(parameter.annotation, str),
             choices=FORMATS if parameter.name == "source_format" else None,
             default=parameter.default,
             help="default: %(default)s",

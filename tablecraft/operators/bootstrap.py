@@ -84,8 +84,12 @@ def bootstrap_means(
         .select(*by, "n_strata", F.posexplode(share).alias("cell", "mean"))
         .groupBy(*by, "cell")
         .agg(F.sum("n_strata").alias("n_strata"), F.sum("mean").alias("mean"))
-        .groupBy(*by, "n_strata")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "mean")))["mean"].alias("means"))
+        .groupBy(*by)
+        .agg(
+            F.max("n_strata").alias("n_strata"),
+            F.sort_array(F.collect_list(F.struct("cell", "mean")))["mean"].alias("means"),
+        )
+        .where(F.size("means") > 0)
     )
     return whole.unionByName(summed).select(
         *by,

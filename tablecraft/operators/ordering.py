@@ -14,6 +14,11 @@ from tablecraft.scratch import checkpoint
 SUMMARY_QUANTILES = {"q025": 0.025, "q250": 0.25, "q500": 0.5, "q750": 0.75, "q975": 0.975}
 
 
+def sort_rows(df: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """A total sort in which ties, such as a large share of nulls, are spread over tasks."""
+    return df.orderBy(*order, F.spark_partition_id())
+
+
 def with_positions(
     df: DataFrame,
     order: Sequence[ColumnOrName],
@@ -88,7 +93,7 @@ def with_ranks(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
 
 def ranking(df: DataFrame, measure: str) -> DataFrame:
     """The rows with their ``rank`` by a column, largest first."""
-    return with_ranks(df, {"rank": F.col(measure)}).orderBy("rank")
+    return sort_rows(with_ranks(df, {"rank": F.col(measure)}), "rank")
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tablecraft.plans.epidemic.revisions import RevisedPanel
 from tablecraft.sources.csv_files import write_csv
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
 from tablecraft.sources.outputs import OutputFolder, run_together
-from tablecraft.sources.relations import replace_view
+from tablecraft.sources.relations import replace_catalog_view, replace_view
 
 DEATH_REPORTS = {
     "epi_panel": mortality.sorted_panel,
@@ -56,11 +56,17 @@ def publish_views(deaths: DataFrame, vaccinations: DataFrame) -> dict[str, DataF
 
 
 def run_reports(
-    spark: SparkSession, deaths: str, vaccinations: str, output: str, source_format: str = "parquet"
+    spark: SparkSession,
+    deaths: str,
+    vaccinations: str,
+    output: str,
+    source_format: str = "parquet",
+    database: str | None = None,
 ) -> DataFrame:
     """Store every epidemic report, export the dashboard extracts and define the views.
 
-    Returns the run's manifest: ``report``, ``n_rows`` and ``extract_no``.
+    The views belong to the session. With ``database``, their rows are also stored and published
+    as lasting views in it. Returns the run's manifest: ``report``, ``n_rows`` and ``extract_no``.
     """
     cases = panels.typed(DEATHS.read(spark, deaths, source_format))
     doses = panels.typed(VACCINATIONS.read(spark, vaccinations, source_format))
@@ -88,7 +94,13 @@ def run_reports(
         finished = run_together(spark, {"ranking": rank_doses, **exports})
         reports["epi_vaccination_ranking"] = finished["ranking"]
         reports |= publish_views(cases, doses)
-        return run.write("manifest", _manifest(reports))
+        lasting = [] if database is None else list(VIEWS)
+        reports |= run.write_all({name: partial(spark.table, name) for name in lasting})
+        manifest = run.write("manifest", _manifest(reports))
+
+    for name in lasting:
+        replace_catalog_view(spark, f"{database}.{name}", run.location(name))
+    return manifest
 
 
 def _manifest(reports: dict[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.numbers import percentage
-from tablecraft.operators.ordering import ranking
+from tablecraft.operators.ordering import ranking, sort_rows
 from tablecraft.plans.epidemic.panels import (
     PANEL_KEY,
     is_country,
@@ -42,7 +42,7 @@ def share_dead() -> Column:
 
 def sorted_panel(deaths: DataFrame) -> DataFrame:
     """Every row, by location and date."""
-    return deaths.orderBy(PANEL_KEY)
+    return sort_rows(deaths, *PANEL_KEY)
 
 
 def global_totals(deaths: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def world_daily(deaths: DataFrame) -> DataFrame:
 def country_daily(deaths: DataFrame) -> DataFrame:
     """The daily counts of every country with a population."""
     counts = ["new_cases", "total_cases", "new_deaths", "total_deaths"]
-    return deaths.where(is_populated_country()).select(*PANEL_KEY, *counts).orderBy(PANEL_KEY)
+    return sorted_panel(deaths.where(is_populated_country()).select(*PANEL_KEY, *counts))
 
 
 def fatality_daily(deaths: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def fatality_daily(deaths: DataFrame) -> DataFrame:
 def fatality_of_location(deaths: DataFrame, location: str = HOME_LOCATION) -> DataFrame:
     """Deaths per hundred cases over time for one location, which need not be a country."""
     rows = deaths.where((F.col("location") == location) & F.isnotnull("population"))
-    return rows.select(*PANEL_KEY, "total_cases", "total_deaths", fatality()).orderBy("date")
+    return sort_rows(rows.select(*PANEL_KEY, "total_cases", "total_deaths", fatality()), "date")
 
 
 def fatality_ranking(deaths: DataFrame, min_cases: int = MIN_CASES_FOR_RANKING) -> DataFrame:
@@ -110,7 +110,7 @@ def population_impact(deaths: DataFrame) -> DataFrame:
         .where(is_country() & F.isnotnull("total_cases"))
         .select("location", "population", "total_cases", "total_deaths")
         .select("*", share_infected(), share_dead())
-        .orderBy("location")
+        .transform(sort_rows, "location")
     )
 
 
@@ -120,7 +120,7 @@ def infected_daily(deaths: DataFrame) -> DataFrame:
     return (
         deaths.where(is_populated_country())
         .select(*PANEL_KEY, "population", "total_cases", share_infected(share))
-        .orderBy(F.desc(share))
+        .transform(sort_rows, F.desc(share))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.operators.ordering import sort_rows
 from tablecraft.plans.epidemic import checks, job, mortality, panels, vaccination
 from tablecraft.scratch import scratch_path
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
@@ -150,7 +151,7 @@ def vaccinated_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_mortality_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of mortality and age structure, and read it highest share first."""
     view = job.publish_view("epi_view_age_mortality", *_both(spark, data_dir))
-    return view.orderBy(F.desc(mortality.SHARE_DEAD))
+    return sort_rows(view, F.desc(mortality.SHARE_DEAD))
 
 
 def matching_coverage_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.aggregates import select_complete, total
-from tablecraft.operators.ordering import SUMMARY_QUANTILES, exact_quantiles, with_ranks
+from tablecraft.operators.ordering import SUMMARY_QUANTILES, exact_quantiles, sort_rows, with_ranks
 from tablecraft.scratch import checkpoint
 
 AMOUNTS = ["quantity_ordered", "revenue"]
@@ -55,7 +55,7 @@ def product_ranking(lines: DataFrame) -> DataFrame:
     """Products ranked by units and by revenue, which is compared in whole cents."""
     products = lines.where(F.isnotnull("product")).groupBy("product").agg(*map(total, AMOUNTS))
     measures = {"quantity_rank": F.col("quantity_ordered"), "revenue_rank": F.round("revenue", 2)}
-    return with_ranks(products, measures).orderBy("quantity_rank")
+    return sort_rows(with_ranks(products, measures), "quantity_rank")
 
 
 def order_value_quantiles(lines: DataFrame) -> DataFrame:

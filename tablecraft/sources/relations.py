@@ -1,9 +1,10 @@
-"""Named views and temporary tables, for dashboards and ad-hoc SQL in the same session."""
+"""Named views and temporary tables, for dashboards and ad-hoc SQL."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablecraft.files import Location
 from tablecraft.scratch import scratch_table
 
 
@@ -13,6 +14,12 @@ def replace_view(name: str, definition: DataFrame) -> DataFrame:
     return definition.sparkSession.table(name)
 
 
+def replace_catalog_view(spark: SparkSession, name: str, path: str) -> None:
+    """Point a lasting view at a stored table, so that other sessions find it by a stable name."""
+    quoted = Location(spark, path).uri.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
+
+
 def replace_temp_table(name: str, schema: StructType, rows: DataFrame) -> DataFrame:
     """Store rows as a typed table that lasts for the session, in place of any of that name.
 

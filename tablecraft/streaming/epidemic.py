@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.nulls import all_present
 from tablecraft.operators.cleaning import keep_last
-from tablecraft.operators.joins import broadcast_if_small
+from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.reshaping import stack
 from tablecraft.plans.epidemic import mortality
 from tablecraft.plans.epidemic.panels import PANEL_KEY, is_populated_country, joined, typed
@@ -123,4 +123,4 @@ class RunningVaccinations(LiveTable):
         rows = self._received.changes().where(F.col(BATCH_NO) <= self._totals.last_batch())
         doses = rows.where(F.isnull("population")).select(*PANEL_KEY, "new_vaccinations")
         pairs = joined(rows.select(*PANEL_KEY, "population"), doses)
-        return pairs.join(self._totals.read().hint("merge"), PANEL_KEY)
+        return lookup(pairs, self._totals.read().hint("merge"), PANEL_KEY)

@@ -4,11 +4,24 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.operators.ordering import exact_quantiles, ranking, top_rows, with_positions
+from tablecraft.operators.ordering import (
+    exact_quantiles,
+    ranking,
+    sort_rows,
+    top_rows,
+    with_positions,
+)
 from tablecraft.operators.reshaping import explode_range
 from tests.support import assert_same_rows, largest_partition_share, rows_of
 
 
+def test_a_sort_spreads_its_ties(spark):
+    mostly_null = F.when(F.col("id") % 10 == 0, F.col("id")).alias("x")
+    ordered = sort_rows(spark.range(8000, numPartitions=8).select(mostly_null), F.desc("x"))
+    assert [row["x"] for row in ordered.collect()] == [*range(7990, -1, -10)] + [None] * 7200
+    assert largest_partition_share(ordered) < 0.3
+
+
 def test_positions_run_across_slices_and_restart_per_group(spark):
     generator = random.Random(1)
     groups = ["hot"] * 6 + [None, None, "a", "z"]

@@ -93,12 +93,14 @@ def test_a_restarted_run_leaves_the_outputs_of_one_run(spark, awkward_dir, tmp_p
     )
     with stopping_before_commit("reports"):
         job.run_reports(spark, *locations)
-    manifest = job.run_reports(spark, *locations)
+    manifest = job.run_reports(spark, *locations, database="default")
 
     run = OutputFolder(spark, locations[-1]).latest()
     for report, n_rows, extract_no in manifest.collect():
         stored = spark.table(report) if report in job.VIEWS else run.read(report)
         assert stored.count() == n_rows
+        if report in job.VIEWS:
+            assert spark.newSession().table(f"default.{report}").count() == n_rows
         if extract_no is not None:
             extract = read_csv(spark, run.location(f"extract_{extract_no}"))
             assert (extract.columns, extract.count()) == (stored.columns, n_rows)
