@@ -36,6 +36,7 @@ class Location:
         return child
 
     def exists(self) -> bool:
+        """True if there is a file or folder here."""
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:

@@ -10,10 +10,12 @@ from tablecraft.functions.nulls import all_present
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of the columns that hold numbers of any type."""
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """The names of the string columns."""
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 

@@ -36,6 +36,7 @@ class Offers:
     catalogue: DataFrame
 
     def stored(self) -> "Offers":
+        """The same offers, computed once for several uses."""
         return Offers(checkpoint(self.lists), self.catalogue)
 
     def rows(self) -> DataFrame:

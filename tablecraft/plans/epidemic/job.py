@@ -1,5 +1,6 @@
 """Entry points: publish all epidemic reports, and apply revisions to the stored panel."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,27 +9,32 @@ from pyspark.sql import functions as F
 from tablecraft.operators.reshaping import stack
 from tablecraft.plans.epidemic import mortality, panels, vaccination
 from tablecraft.plans.epidemic.revisions import RevisedPanel
+from tablecraft.scratch import checkpoint, scratch_table
 from tablecraft.sources.csv_files import write_csv
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
 from tablecraft.sources.outputs import OutputFolder, run_together
 from tablecraft.sources.relations import replace_catalog_view, replace_view
 
-DEATH_REPORTS = {
+PANEL_REPORTS = {
     "epi_panel": mortality.sorted_panel,
-    "epi_fatality_ranking": mortality.fatality_ranking,
-    "epi_infected_ranking": mortality.infected_ranking,
-    "epi_mortality_ranking": mortality.mortality_ranking,
-    "epi_death_count_ranking": mortality.death_count_ranking,
     "epi_global_totals": mortality.global_totals,
     "epi_world_daily": mortality.world_daily,
     "epi_fatality_daily": mortality.fatality_daily,
     "epi_fatality_location": mortality.fatality_of_location,
-    "epi_population_impact": mortality.population_impact,
     "epi_infected_daily": mortality.infected_daily,
     "epi_continent_totals": mortality.continent_totals,
     "epi_income_totals": mortality.income_totals,
 }
 
+# These look at the latest day only, which the job cuts out once for all of them.
+LATEST_DAY_REPORTS = {
+    "epi_fatality_ranking": mortality.fatality_ranking,
+    "epi_infected_ranking": mortality.infected_ranking,
+    "epi_mortality_ranking": mortality.mortality_ranking,
+    "epi_death_count_ranking": mortality.death_count_ranking,
+    "epi_population_impact": mortality.population_impact,
+}
+
 VIEWS = {
     "epi_view_vaccinated": vaccination.running_doses,
     "epi_view_age_mortality": vaccination.age_mortality,
@@ -70,29 +76,26 @@ def run_reports(
     """
     cases = panels.typed(DEATHS.read(spark, deaths, source_format))
     doses = panels.typed(VACCINATIONS.read(spark, vaccinations, source_format))
+    if source_format == "csv":
+        # Each report wants a few columns, which only a columnar copy can give it cheaply.
+        cases, doses = scratch_table(cases, "deaths"), scratch_table(doses, "vaccinations")
+    builders = _report_builders(cases, doses)
 
     with OutputFolder(spark, output).commit() as run:
-        reports = run.write_all(
-            {
-                "epi_vaccinations_per_person": lambda: vaccination.doses_per_person(
-                    vaccination.running_doses(cases, doses)
-                ),
-                "epi_joined_panel": partial(panels.joined, cases, doses),
-                "epi_location_vaccinations": partial(vaccination.location_history, doses),
-                **{name: partial(report, cases) for name, report in DEATH_REPORTS.items()},
-            }
-        )
+        reports = run.write_all(builders)
 
         def rank_doses() -> DataFrame:
             staged = vaccination.stage_doses(reports["epi_vaccinations_per_person"])
             return run.write("epi_vaccination_ranking", vaccination.dose_ranking(staged))
 
-        exports = {
-            name: partial(write_csv, reports[name], run.location(f"extract_{number}"))
-            for name, number in EXTRACTS.items()
-        }
+        def export(name: str) -> None:
+            # Reading a stored report back would not keep its order.
+            write_csv(builders[name](), run.location(f"extract_{EXTRACTS[name]}"))
+
+        exports = {name: partial(export, name) for name in EXTRACTS}
         finished = run_together(spark, {"ranking": rank_doses, **exports})
         reports["epi_vaccination_ranking"] = finished["ranking"]
+
         reports |= publish_views(cases, doses)
         lasting = [] if database is None else list(VIEWS)
         reports |= run.write_all({name: partial(spark.table, name) for name in lasting})
@@ -103,6 +106,22 @@ def run_reports(
     return manifest
 
 
+def _report_builders(cases: DataFrame, doses: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The reports that need nothing but the typed panels, the slowest first."""
+    last_day = checkpoint(panels.on_latest_day(cases))
+
+    def doses_per_person() -> DataFrame:
+        return vaccination.doses_per_person(vaccination.running_doses(cases, doses))
+
+    return {
+        "epi_vaccinations_per_person": doses_per_person,
+        "epi_joined_panel": partial(panels.joined, cases, doses),
+        **{name: partial(report, last_day) for name, report in LATEST_DAY_REPORTS.items()},
+        **{name: partial(report, cases) for name, report in PANEL_REPORTS.items()},
+        "epi_location_vaccinations": partial(vaccination.location_history, doses),
+    }
+
+
 def _manifest(reports: dict[str, DataFrame]) -> DataFrame:
     entries = stack(
         rows.agg(

@@ -34,6 +34,7 @@ class RevisedPanel(IncrementalTable):
         self.append(as_panel_rows(raw_revisions))
 
     def merge(self, changes: DataFrame) -> DataFrame:
+        """The winning revisions, and the original rows of all keys that have none."""
         is_revision = F.isnotnull("revision_id")
         winners = checkpoint(keep_last(changes.where(is_revision), PANEL_KEY, "revision_id"))
         revised_keys = broadcast_if_small(winners.select(PANEL_KEY))

@@ -22,6 +22,7 @@ def peak_hours(lines: DataFrame, count: int = PEAK_HOURS) -> DataFrame:
         .groupBy("city", "hour")
         .agg(F.count("*").alias("n_lines"))
     )
+    # A city has 24 rows at most by now.
     day = Window.partitionBy("city")
     return hourly.select(
         "city",

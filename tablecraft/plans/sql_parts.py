@@ -15,6 +15,7 @@ def whole_number(text: str) -> str:
 
 
 def without_nan(number: str) -> str:
+    """A double with NaN as null."""
     return f"CASE WHEN NOT isnan({number}) THEN {number} END"
 
 
@@ -24,4 +25,5 @@ def pearson(x: str, y: str) -> str:
 
 
 def union_all(statements: Iterable[str]) -> str:
+    """The rows of all the statements."""
     return "\nUNION ALL\n".join(f"({statement})" for statement in statements)

@@ -64,6 +64,7 @@ class CsvFiles:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
+        """Find each file's header; only one line per file and task is shuffled for that."""
         first = lines.groupBy("source_file").agg(F.min(F.struct("line_pos", "line")).alias("first"))
         text = F.regexp_replace("first.line", f"^{_BYTE_ORDER_MARK}", "")
         headers = first.select(

@@ -36,6 +36,7 @@ class IncrementalTable:
         return changes
 
     def exists(self) -> bool:
+        """True once anything has been stored."""
         return bool(self._folder.current())
 
     def last_batch(self) -> int:
@@ -43,6 +44,7 @@ class IncrementalTable:
         return self._folder.latest().number
 
     def has_batch(self, batch_no: int) -> bool:
+        """True if this batch or a later one has been stored."""
         return any(commit.number >= batch_no for commit in self._folder.current())
 
     def replace(self, rows: DataFrame) -> None:

@@ -54,6 +54,7 @@ class Commit:
 
     @property
     def name(self) -> str:
+        """The name of the commit's subfolder; the token keeps abandoned attempts apart."""
         return f"{self.number:08d}-{'full' if self.full else 'delta'}-{self.token}"
 
     @property
@@ -65,6 +66,7 @@ class Commit:
         return f"{self.path}/{name}"
 
     def read(self, name: str) -> DataFrame:
+        """The Parquet table of that name."""
         return self.spark.read.parquet(self.location(name))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:

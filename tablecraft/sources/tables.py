@@ -36,18 +36,22 @@ def snake_case(name: str) -> str:
     return "_".join(re.findall(r"[^\W_]+", words)).lower()
 
 
+def require_columns(df: DataFrame, schema: StructType) -> None:
+    """Raise unless every declared column is there; Spark's readers would fill in nulls instead."""
+    missing = [name for name in schema.names if name not in df.columns]
+    if missing:
+        raise MissingColumnError(f"missing columns {missing}; found {df.columns}")
+
+
 def conform(df: DataFrame, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
     """The declared columns with their declared types, followed by any others.
 
-    A missing column raises at once unless it is ``optional``; Spark's readers would fill it with
-    nulls instead. A value that does not fit its declared type becomes null.
+    Only an ``optional`` column may be missing. A value that does not fit its type becomes null.
     """
     df = df.toDF(*map(snake_case, df.columns))
     df = df.withColumns({name: F.lit(None) for name in optional if name not in df.columns})
     stored = {field.name: field.dataType for field in df.schema}
-    missing = [name for name in schema.names if name not in stored]
-    if missing:
-        raise MissingColumnError(f"missing columns {missing}; found {list(stored)}")
+    require_columns(df, schema)
     converted = {
         field.name: _convert(field.name, stored[field.name], field.dataType)
         for field in schema

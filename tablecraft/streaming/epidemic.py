@@ -56,10 +56,9 @@ class WorldDaily(LiveTable):
 
     def refresh(self, batch_no: int) -> None:
         touched = self._received.newest().select("date").distinct()
+        figures = _new_figures(self._received.read(matching=touched))
         # A day whose last country row was revised away has no new figures and stays deleted.
-        self._days.append(
-            _new_figures(self._received.read(matching=touched)), batch_no, delete=touched
-        )
+        self._days.append(figures, batch_no, delete=touched)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -114,6 +113,7 @@ class RunningVaccinations(LiveTable):
             last_total = F.max_by("total_vaccinations", F.struct("date", BATCH_NO))
             # Having no date, the total carried over sorts before all days.
             days = stack([days, standing.groupBy("location").agg(last_total.alias("doses"))])
+        # There is one row per day by now, so the calendar bounds the window.
         so_far = F.sum("doses").over(Window.partitionBy("location").orderBy("date"))
         totals = days.select(*PANEL_KEY, so_far.alias("total_vaccinations"))
         self._totals.append(totals.where(F.isnotnull("date")), batch_no)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.files import Location
 from tablecraft.scratch import scratch_path
-from tablecraft.sources.tables import Source
+from tablecraft.sources.tables import Source, require_columns
 
 REPLAY_BATCHES = 3
 
@@ -15,6 +15,8 @@ def read_feed(
     spark: SparkSession, source: Source, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with the source's declared schema."""
+    if _count_files(spark, folder):
+        require_columns(spark.read.parquet(folder), source.schema)
     reader = spark.readStream.schema(source.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -26,5 +28,8 @@ def replay(table: DataFrame, source: Source, batches: int = REPLAY_BATCHES) -> D
     spark, folder = table.sparkSession, scratch_path(table.sparkSession, source.name)
     rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = sum(name.endswith(".parquet") for name in Location(spark, folder).names())
-    return read_feed(spark, source, folder, files_per_batch=math.ceil(n_files / batches))
+    return read_feed(spark, source, folder, math.ceil(_count_files(spark, folder) / batches))
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in Location(spark, folder).names())

@@ -1,5 +1,7 @@
 import datetime as dt
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tablecraft.plans.epidemic import job, mortality, panels, queries, sql, vaccination
@@ -105,6 +107,11 @@ def test_a_restarted_run_leaves_the_outputs_of_one_run(spark, awkward_dir, tmp_p
             extract = read_csv(spark, run.location(f"extract_{extract_no}"))
             assert (extract.columns, extract.count()) == (stored.columns, n_rows)
 
+    parts = sorted(Path(run.location("extract_4")).glob("*.csv"))
+    shares = pd.concat(map(pd.read_csv, parts))["percent_of_population_infected"]
+    assert len(parts) > 1
+    assert shares.dropna().is_monotonic_decreasing
+
 
 def test_revisions_may_come_newest_first_twice_or_after_a_stop(spark, awkward_dir, tmp_path):
     revisions = REVISIONS.load(spark, awkward_dir)

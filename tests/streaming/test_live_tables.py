@@ -8,6 +8,7 @@ from tablecraft.plans.epidemic import sql as epidemic_sql
 from tablecraft.plans.housing import sql as housing_sql
 from tablecraft.plans.sales import sql as sales_sql
 from tablecraft.sources.inputs import DEATHS, HOUSING_SALES, REVISIONS, VACCINATIONS
+from tablecraft.sources.tables import MissingColumnError
 from tablecraft.streaming import queries, sql
 from tablecraft.streaming.epidemic import LatestStatus, RunningVaccinations, WorldDaily
 from tablecraft.streaming.feeds import read_feed, replay
@@ -85,6 +86,12 @@ def test_stops_before_and_after_storing_a_batch_change_nothing(
     assert_matches_sql(restarted(kind), statement, awkward_dir)
 
 
+def test_a_feed_with_other_columns_is_refused(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/feed")
+    with pytest.raises(MissingColumnError, match="revision_id"):
+        read_feed(spark, REVISIONS, f"{tmp_path}/feed")
+
+
 def test_a_later_address_joins_and_then_separates_copies(spark, tmp_path, deliver):
     def after_receiving(*sales):
         rows = [
