@@ -2,11 +2,11 @@
 
 A combination keeps the order of its lines, so (A, B) and (B, A) differ and (A, A) can occur.
 Short baskets become arrays of bounded length. Long ones are never gathered or enumerated: their
-combinations are counted exactly by multiplying item counts.
+combinations are counted exactly by ``halving``.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnOrName
 from tablecraft.functions.numbers import whole_quotient
-from tablecraft.operators.joins import broadcast_if_small, lookup, salted_join
+from tablecraft.operators import halving
+from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.ordering import top_rows
 from tablecraft.operators.reshaping import stack
 from tablecraft.scratch import checkpoint
@@ -42,6 +43,12 @@ def pick_next(df: DataFrame, name: str) -> DataFrame:
     return picked.withColumn("items", later).drop("_index")
 
 
+def _unpacked(counts: DataFrame, size: int) -> DataFrame:
+    """Counts from ``halving``, with a column per item in place of the array."""
+    items = [F.get("items", index).alias(name) for index, name in enumerate(item_columns(size))]
+    return counts.select("basket", *items, "n")
+
+
 def _in_order(position: str, value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, value)))
 
@@ -134,6 +141,16 @@ class Baskets:
         items = item_columns(size)
         return self._occurrences(size, size).groupBy(items).agg(F.sum("n").alias("n"))
 
+    def pair_counts_involving(self, is_marked: Callable[[Column], Column]) -> DataFrame:
+        """The counts of the pairs in which at least one item passes a test."""
+        first, second = items = item_columns(2)
+        found = replace(self, long=None)._occurrences(2, 2)
+        found = found.where(is_marked(F.col(first)) | is_marked(F.col(second)))
+        if self.long is not None:
+            in_long = halving.count_pairs_involving(self.long, is_marked(F.col("item")))
+            found = stack([found, _unpacked(in_long, 2)])
+        return found.groupBy(items).agg(F.sum("n").alias("n"))
+
     def frequent_combinations(self, size: int, min_count: float) -> DataFrame:
         """The combinations that occur at least ``min_count`` times, with their exact counts.
 
@@ -186,8 +203,7 @@ class Baskets:
         found = found.select("basket", *items, F.lit(1).alias("n"), "repeats")
         if self.long is None:
             return found
-        unpacked = [F.col("items")[index].alias(name) for index, name in enumerate(items)]
-        return stack([found, _count_by_halving(self.long, size).select("basket", *unpacked, "n")])
+        return stack([found, _unpacked(halving.count_combinations(self.long, size), size)])
 
     def _count_bounds(self, size: int, known: int = 1) -> DataFrame:
         """Per ``item``, a ``bound`` on the count of any combination that holds it.
@@ -220,66 +236,3 @@ class Baskets:
         return chunks.groupBy("basket", "length").agg(
             F.array_join(_in_order("chunk", "text")["text"], separator).alias("listing")
         )
-
-
-def _count_by_halving(lines: DataFrame, size: int) -> DataFrame:
-    """Partial counts ``n`` of the combinations ``items`` in long baskets.
-
-    Halving a basket's positions again and again gives spans of 2 ** ``level`` positions. Every
-    combination straddles the middle of exactly one span, and its count there is the count of its
-    head in the first half times that of its tail in the second. The work therefore grows with the
-    lines times the distinct items, not with the number of ways to choose lines.
-    """
-    straddling = lines.select(
-        "basket",
-        "depth",
-        F.lit(0).alias("level"),
-        (F.col("position") - F.col("origin")).alias("span"),
-        F.array("item").alias("items"),
-        F.lit(1).alias("n"),
-    )
-    inside = {}
-    for length in range(2, size + 1):
-        inside[length - 1] = checkpoint(_in_enclosing_spans(straddling))
-        straddling = stack(
-            _across_halves(inside[head], inside[length - head]) for head in range(1, length)
-        )
-    return straddling
-
-
-def _in_enclosing_spans(straddling: DataFrame) -> DataFrame:
-    """Count each combination in its own span and in all larger ones short of the whole basket."""
-    steps_up = F.explode(F.sequence(F.lit(0), F.col("depth") - F.col("level") - 1))
-    return (
-        straddling.where(F.col("level") < F.col("depth"))
-        .withColumn("steps", steps_up)
-        .groupBy(
-            "basket",
-            "depth",
-            (F.col("level") + F.col("steps")).alias("level"),
-            F.call_function("shiftright", F.col("span"), F.col("steps")).alias("span"),
-            "items",
-        )
-        .agg(F.sum("n").alias("n"))
-    )
-
-
-def _across_halves(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Extend the combinations in the first half of each span by those in its second half."""
-    parent = ["basket", "depth", "level", "span"]
-
-    def half(counts: DataFrame, side: int, name: str) -> DataFrame:
-        return counts.where(F.col("span").bitwiseAND(1) == side).select(
-            "basket",
-            "depth",
-            (F.col("level") + 1).alias("level"),
-            F.shiftright("span", 1).alias("span"),
-            F.col("items").alias(name),
-            F.col("n").alias(f"n_{name}"),
-        )
-
-    return salted_join(half(heads, 0, "head"), half(tails, 1, "tail"), parent).select(
-        *parent,
-        F.concat("head", "tail").alias("items"),
-        (F.col("n_head") * F.col("n_tail")).alias("n"),
-    )

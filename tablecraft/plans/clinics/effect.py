@@ -13,8 +13,10 @@ from tablecraft.functions.numbers import ratio
 from tablecraft.operators.bootstrap import bootstrap_means, resample, with_percentile_interval
 from tablecraft.operators.cleaning import keep_first
 
+# The default size of the bootstrap, and the coverage of its interval.
 REPLICATES = 3000
 CONFIDENCE = 0.95
+
 SEED = 42
 
 # A change point needs this many months on either side.

@@ -14,7 +14,10 @@ from tablecraft.plans.epidemic.panels import (
     on_latest_day,
 )
 
+# The location that the single-location reports show unless told otherwise.
 HOME_LOCATION = "United States"
+
+# A country with fewer cases is left out of the fatality ranking.
 MIN_CASES_FOR_RANKING = 100
 
 # The summary locations that the two breakdowns cover.

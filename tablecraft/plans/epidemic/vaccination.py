@@ -20,7 +20,9 @@ from tablecraft.sources.inputs import TEXT, TIMESTAMP
 from tablecraft.sources.relations import replace_temp_table
 from tablecraft.sources.tables import declare
 
+# The location names that the matching view shows unless told otherwise.
 LOCATION_PATTERN = "%States%"
+
 AGE_MEASURES = ("median_age", "aged_65_older", "aged_70_older")
 
 STAGING_TABLE = "epi_staged_doses"

@@ -13,8 +13,10 @@ from tablecraft.operators.ordering import top_rows
 from tablecraft.operators.regression import confidence_band, least_squares
 from tablecraft.scratch import checkpoint
 
+# The length of the top list, and the r above which two features count as strongly correlated.
 TOP_FILMS = 25
 STRONG_CORRELATION = 0.5
+
 SCATTER_BINS = 50
 
 BAND_GRID_POINTS = 100

@@ -70,16 +70,20 @@ class IncrementalTable:
     def changes(self, matching: DataFrame | None = None) -> DataFrame:
         """The stored rows with their batch number, before merging.
 
-        With ``matching``, only those that agree with one of its rows in all its columns.
+        With ``matching``, a table of one column, only those that have one of its values.
         """
         rows = self._reader.parquet(*self._folder.locations(_ROWS))
         if matching is None:
             return rows
-        wanted = broadcast_if_small(checkpoint(matching.distinct()))
-        return lookup(rows, wanted, matching.columns, "left_semi")
+        (key,), wanted = matching.columns, checkpoint(matching.distinct())
+        # Keys that grow with time let the reader skip the older files by their statistics.
+        extremes = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+        lowest, highest = (F.lit(text).cast(rows.schema[key].dataType) for text in extremes)
+        in_range = rows.where(F.col(key).between(lowest, highest) | F.isnull(key))
+        return lookup(in_range, broadcast_if_small(wanted), [key], "left_semi")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; ``matching`` may restrict them by columns that no change alters."""
+        """The current rows; ``matching`` may restrict them by a column that no change alters."""
         return self.merge(self.changes(matching)).drop(BATCH_NO, _DELETED)
 
     def _write(self, commit: Commit, rows: DataFrame) -> None:

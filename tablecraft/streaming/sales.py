@@ -58,8 +58,7 @@ class PairCounts(LiveTable):
         item = F.struct("product", (F.col(BATCH_NO) == batch_no).alias("is_new"))
         added = (
             Baskets.from_lines(touched, "order_id", "line_pos", item)
-            .combination_counts(2)
-            .where(F.col("item_1.is_new") | F.col("item_2.is_new"))
+            .pair_counts_involving(lambda line: line["is_new"])
             .withColumns({name: F.col(f"{name}.product") for name in ("item_1", "item_2")})
         )
         self._counts.append(added, batch_no)

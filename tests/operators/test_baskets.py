@@ -71,6 +71,13 @@ def test_ruling_items_out_never_changes_the_top(baskets, contents, size):
     assert rows_of(baskets.top_combinations(size, 10)) == expected
 
 
+def test_pairs_with_a_marked_item_are_counted_once(baskets, contents):
+    marked = {"", "item 3"}
+    pairs = combinations_in(contents, 2)
+    expected = [(*items, n) for items, n in pairs.items() if marked.intersection(items)]
+    assert_same_rows(baskets.pair_counts_involving(lambda item: item.isin(marked)), expected)
+
+
 def test_frequent_combinations_miss_none(baskets, contents):
     expected = [(*items, n) for items, n in combinations_in(contents, 2).items() if n >= 25]
     assert_same_rows(baskets.frequent_combinations(2, 25), expected)
