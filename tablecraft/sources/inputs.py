@@ -92,6 +92,7 @@ FILMS = Source(
         company=TEXT,
         runtime=DOUBLE,
     ),
+    multiline=True,
 )
 
 # The register of a single clinic need not name it.

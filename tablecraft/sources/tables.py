@@ -73,18 +73,22 @@ def _convert(name: str, stored: DataType, declared: DataType) -> Column:
 
 @dataclass(frozen=True)
 class Source:
-    """An input table: its usual name in a data folder, its columns, and those it may lack."""
+    """An input table: its usual name in a data folder, its columns, and those it may lack.
+
+    ``multiline`` says that its text may hold line breaks, so that its CSV files cannot be split.
+    """
 
     name: str
     schema: StructType
     optional: tuple[str, ...] = ()
+    multiline: bool = False
 
     def read(self, spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
         """Read Parquet or CSV files at a path, or the catalog table of that name."""
         if source_format == "parquet":
             stored = spark.read.parquet(location)
         elif source_format == "csv":
-            stored = read_csv(spark, location)
+            stored = read_csv(spark, location, multiline=self.multiline)
         elif source_format == "table":
             stored = spark.table(location)
         else:
