@@ -86,7 +86,7 @@ class Baskets:
             return cls(lines, None, by_length, n_long)
         long = broadcast_if_small(checkpoint(extents.where(F.col("length") > short_lines)))
         short = lookup(lines, long, ["basket"], "left_anti")
-        return cls(short, lines.join(long, "basket"), by_length, n_long)
+        return cls(short, lookup(lines, long, ["basket"], "inner"), by_length, n_long)
 
     def short_arrays(self, min_lines: int) -> DataFrame:
         """One row per short basket of at least that length, with ``items`` and ``positions``."""
@@ -186,8 +186,8 @@ class Baskets:
     def _only(self, items: DataFrame) -> "Baskets":
         """The same baskets without other items, which leaves the counts among these unchanged."""
         kept = broadcast_if_small(items.select("item"))
-        long = None if self.long is None else self.long.join(kept, "item", "left_semi")
-        return replace(self, short=self.short.join(kept, "item", "left_semi"), long=long)
+        long = None if self.long is None else lookup(self.long, kept, ["item"], "left_semi")
+        return replace(self, short=lookup(self.short, kept, ["item"], "left_semi"), long=long)
 
     def _occurrences(self, size: int, min_lines: int) -> DataFrame:
         """Partial counts ``n`` of combinations by ``basket``, with a short basket's ``repeats``."""

@@ -59,8 +59,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join rows to a table with one row per key, where a null key matches a null key.
 
     Adaptive execution splits a hot key over several tasks only if both sides come straight from
-    a shuffle, which an aggregate on the same keys does not. Null-safe keys are partitioned
-    differently from grouping keys, so this join can be split whatever produced ``table``.
+    a shuffle and the next step does not build on the join's partitioning. Null-safe keys are
+    partitioned differently from grouping keys, so this join can be split even if ``table`` is an
+    aggregate on the same keys, or one follows.
     """
     aliases = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

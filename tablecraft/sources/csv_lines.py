@@ -16,7 +16,7 @@ from tablecraft.functions.csv_fields import covers_line, field_value, raw_fields
 from tablecraft.functions.numbers import narrowest_type
 from tablecraft.functions.text import after_first
 from tablecraft.operators.aggregates import select_complete
-from tablecraft.operators.joins import broadcast_if_small
+from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.ordering import with_positions
 from tablecraft.scratch import checkpoint
 
@@ -124,7 +124,7 @@ class CsvFiles:
             F.size("fields") > F.col("width"), TOO_MANY_FIELDS
         )
         return (
-            self.lines.join(broadcast_if_small(layouts), "source_file")
+            lookup(self.lines, broadcast_if_small(layouts), ["source_file"], "inner")
             .where((F.col("line_pos") > F.col("header_pos")) & (F.col("line") != ""))
             .withColumn("fields", raw_fields("line"))
             .withColumn("problem", problem)

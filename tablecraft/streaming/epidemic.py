@@ -98,8 +98,7 @@ class RunningVaccinations(LiveTable):
         # Each report of a day pairs with each of its dose rows, so the doses count once per report.
         n_reports = F.count("population")
         days = (
-            self._received.read()
-            .join(stale, "location")
+            lookup(self._received.read(), stale, ["location"], "inner")
             .where(is_stale)
             .groupBy(PANEL_KEY)
             .agg(
@@ -109,7 +108,7 @@ class RunningVaccinations(LiveTable):
             .where("paired")
         )
         if self._totals.exists():
-            standing = self._totals.changes().join(stale, "location").where(~is_stale)
+            standing = lookup(self._totals.changes(), stale, ["location"], "inner").where(~is_stale)
             last_total = F.max_by("total_vaccinations", F.struct("date", BATCH_NO))
             # Having no date, the total carried over sorts before all days.
             days = stack([days, standing.groupBy("location").agg(last_total.alias("doses"))])

@@ -28,16 +28,25 @@ def test_lookup_matches_null_keys(spark):
     assert_same_rows(lookup(rows, table, ["key"]), [(None, 1), ("", None), ("a", 2)])
 
 
+@pytest.fixture
+def rows(spark):
+    """A third of these rows have a null key, and the others a key of their own."""
+    key, text = F.when(F.col("id") % 3 > 0, F.col("id")), F.md5(F.col("id").cast("string"))
+    return spark.range(60_000, numPartitions=8).select(key.alias("key"), text.alias("text"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, how):
-    key = F.when(F.col("id") % 3 > 0, F.col("id"))
-    rows = spark.range(60_000, numPartitions=8).select(
-        key.alias("key"), F.md5(F.col("id").cast("string")).alias("text")
-    )
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, rows, how):
     with settings(spark, AS_IF_HUGE):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"], how))
 
 
+def test_a_hot_key_is_split_when_an_aggregate_on_it_follows(spark, rows):
+    joined = lookup(rows, rows.select("key").distinct(), ["key"], "inner")
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("text")))
+
+
 @pytest.mark.parametrize(("hot_left", "hot_right"), [(200, 40), (1, 400), (400, 1)])
 def test_a_salted_join_returns_every_pair_once_from_many_tasks(spark, hot_left, hot_right):
     left, right = (
