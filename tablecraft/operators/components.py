@@ -5,36 +5,30 @@ It needs a logarithmic number of passes even for long chains, and a node with ve
 only ever a key of a partial aggregate or of a join that can be split.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.operators.joins import lookup
+from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.scratch import checkpoint
 
-# Once this few links remain, one task finishes sooner than further passes would.
-FINAL_LINKS = 200_000
-
 
-def connected_components(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, an arbitrary member, for a table of links in two columns.
 
     A node that is linked only to itself is left out.
     """
     links = _simplify(links.toDF("a", "b"))
     contractions = []
-    while links.count() > final_links:
+    while not links.isEmpty():
         merged = _merge_into_neighbours(links, seed=len(contractions))
         contractions.append(merged)
-        links = _simplify(_rename(_rename(links, "a", merged), "b", merged))
+        names = broadcast_if_small(merged)
+        links = _simplify(_rename(_rename(links, "a", names), "b", names))
 
-    schema = links.toDF("node", "component").schema
-    labels = checkpoint(links.repartition(1).mapInPandas(_union_find, schema))
+    labels = contractions.pop() if contractions else links.toDF("node", "component")
     for merged in reversed(contractions):
-        labels = checkpoint(_rename(merged, "component", labels))
-    return labels
+        labels = _rename(merged, "component", labels)
+    return checkpoint(labels) if contractions else labels
 
 
 def _simplify(links: DataFrame) -> DataFrame:
@@ -45,10 +39,15 @@ def _simplify(links: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Name each node after whichever of itself and its neighbours has the lowest hash."""
+    """Name each node after whichever of itself and its neighbours has the lowest hash.
+
+    The first pass takes the lowest node instead. Links often come as stars around the lowest
+    member of a group, and these then shrink to a point at once.
+    """
     ends = F.explode(F.array("a", "b"))
     choices = links.withColumn("node", ends).withColumn("neighbour", ends)
-    lowest = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
+    by_hash = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
+    lowest = by_hash if seed else F.min("neighbour")
     return checkpoint(choices.groupBy("node").agg(lowest.alias("component")))
 
 
@@ -56,20 +55,3 @@ def _rename(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components, where ``labels`` lists them."""
     renamed = lookup(df, labels.toDF(column, "_label"), [column])
     return renamed.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"], batch["b"], strict=True):
-            parent[root(a)] = root(b)
-    if parent:
-        nodes = list(parent)
-        yield pd.DataFrame({"node": nodes, "component": list(map(root, nodes))})

@@ -67,12 +67,11 @@ def test_texts_that_differ_only_in_a_short_stretch_are_cut_finer(spark):
     assert_same_rows(similar_pairs(df, ["block"], "id", "text", 2), expected)
 
 
-@pytest.mark.parametrize("final_links", [0, 40, 10_000])
-def test_components_join_long_chains_and_big_stars(spark, final_links):
+def test_components_join_long_chains_and_big_stars(spark):
     chain = random.Random(6).sample(range(100), 100)
     links = [*itertools.pairwise(chain), *((100, leaf) for leaf in range(101, 200))]
     links += [(200, 201), (201, 200), (201, 202), (202, 200), (300, 300)]
-    labels = connected_components(spark.createDataFrame(links, "a int, b int"), final_links)
+    labels = connected_components(spark.createDataFrame(links, "a int, b int"))
     members = (
         labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     )
