@@ -1,5 +1,7 @@
 """What the text operators agree on: words, and when two rows are the same document."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,17 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the table's."""
+    taken = {name.lower() for name in df.columns}
+    return next(name for number in count() if (name := f"_{stem}_{number}") not in taken)
+
+
 def where_listed(rows: DataFrame, key: Column, stored: DataFrame, listed: bool = True) -> DataFrame:
     """The rows whose ``key`` is, or is not, in a stored table of one column; null matches null."""
-    unused = "_" + max(rows.columns, key=len)
+    unused = unused_name(rows, "key")
     keys = broadcast_if_small(stored).toDF(unused)
-    return rows.join(keys, key.eqNullSafe(named(unused)), "left_semi" if listed else "left_anti")
+    return rows.join(keys, key.eqNullSafe(F.col(unused)), "left_semi" if listed else "left_anti")
 
 
 def single_copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

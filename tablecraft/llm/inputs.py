@@ -1,14 +1,16 @@
 """The tables that the corpus queries read."""
 
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tablecraft.sources.tables import Source, declare
 
 DOCUMENTS = Source("documents", declare(doc_id=LongType(), text=StringType()))
 LABELS = Source("labels", declare(doc_id=LongType(), toxic=IntegerType()))
 PAGES = Source("pages", declare(page_id=LongType(), url=StringType(), html=StringType()))
-EMBEDDINGS = Source("embeddings", declare(vec_id=LongType(), embedding=ArrayType(DoubleType())))
 CONVERSATIONS = Source(
     "conversations",
     declare(conv_id=LongType(), turn=LongType(), role=StringType(), text=StringType()),
 )
+
+# Its column ``embedding`` is left as stored: an array of floats or of doubles.
+EMBEDDINGS = Source("embeddings", declare(vec_id=LongType()))

@@ -1,12 +1,23 @@
 """Each corpus operator, applied to its whole table in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.llm.bpe import BytePairCodec
 from tablecraft.llm.documents import single_spaced
-from tablecraft.llm.inputs import DOCUMENTS
+from tablecraft.llm.html_text import main_text
+from tablecraft.llm.inputs import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from tablecraft.llm.neighbours import CurveSearch
+from tablecraft.llm.packing import cut_documents, pack
 from tablecraft.llm.passages import remove_repeated_passages
 from tablecraft.llm.simhash import SimHash
+from tablecraft.llm.tokens import tokenizer_path
+from tablecraft.llm.top_k import exact_top_k, quantised
+from tablecraft.llm.toxicity import THRESHOLD, ToxicityModel, ToxicityTrainer
+
+# The tokenizer files: one that restores any text, and a lower-casing one with word ends.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,11 +26,69 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    pages = PAGES.load(spark, data_dir).select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, exactly the ten others that score highest, in steps of 1/1024."""
+    vectors = EMBEDDINGS.load(spark, data_dir).withColumn("embedding", quantised("embedding", 1024))
+    return exact_top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty nearest others that the Hilbert curves find."""
+    vectors = EMBEDDINGS.load(spark, data_dir)
+    return CurveSearch().nearest(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20).found
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; the model never saw the fifth that is ``held_out``."""
+    docs = DOCUMENTS.load(spark, data_dir)
+    score = train_on_labels(docs, LABELS.load(spark, data_dir)).score("text")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
-    return remove_repeated_passages(DOCUMENTS.load(spark, data_dir).select("doc_id", "text")).select(
+    docs = DOCUMENTS.load(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
         "doc_id",
         "passages.n_words",
         "passages.n_removed",
         F.sha2(single_spaced("text"), 256).alias("kept_sha256"),
     )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens, and digests of its ids and of the text they decode to."""
+    codec = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER))
+    encoded = DOCUMENTS.load(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    codec = BytePairCodec(spark, tokenizer_path(WORD_TOKENIZER))
+    pieces = cut_documents(DOCUMENTS.load(spark, data_dir), codec)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth that is kept for evaluation; one without an id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit outside the held-out fifth; the clean labels serve only to estimate the class prior."""
+    known = labels.where(~is_held_out() & F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    return ToxicityTrainer().fit(docs.where(~is_held_out()), known.where(F.col("toxic") == 1), prior)

@@ -1,16 +1,14 @@
 """Repeated passages against a dictionary of all windows."""
 
-import hashlib
 import random
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tablecraft.llm import passages, queries
-from tablecraft.llm.inputs import DOCUMENTS
+from tablecraft.llm import passages, queries, sql
 from tablecraft.llm.passages import remove_repeated_passages
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan
 
 
 def plain_kept_words(docs, width):
@@ -25,12 +23,8 @@ def plain_kept_words(docs, width):
 
 
 def test_the_samples_lose_exactly_the_repeated_words(spark, sample_dir):
-    docs = rows_of(DOCUMENTS.load(spark, sample_dir).select("doc_id", "text"))
-    expected = [
-        (doc_id, n_words, n_words - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest())
-        for doc_id, (n_words, kept) in plain_kept_words(docs, 13).items()
-    ]
-    assert_same_rows(queries.repeated_passages(spark, sample_dir), expected)
+    found = queries.repeated_passages(spark, sample_dir)
+    assert_matches_sql(found, sql.REPEATED_PASSAGES, sample_dir)
 
 
 def test_many_small_blocks_give_the_same_result_from_one_shuffle_of_the_texts(spark):
