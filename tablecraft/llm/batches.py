@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnOrName
@@ -12,7 +12,18 @@ from tablecraft.functions.columns import ColumnOrName
 Kernel = Callable[[pa.Array], pa.Array]
 
 # A kernel's working memory is a small multiple of the bytes that it gets at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send batches of about two slices, unless the session has chosen a size.
+
+    Every Python step of a task buffers a few batches outside the heap, by default of 64 MB each.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(7 * SLICE_BYTES // 4))
 
 
 def in_slices(
@@ -29,6 +40,8 @@ def in_slices(
         for batch in batches:
             kernel = kernel or make_kernel()
             yield from map(kernel, slices(batch, slice_bytes))
+            # Workers outlive their tasks, and would each keep their highest use of memory.
+            pa.default_memory_pool().release_unused()
 
     return mapped(column)
 

@@ -23,6 +23,7 @@ from tablecraft.llm.batches import (
     from_byte_buffer,
     in_slices,
     nest,
+    prefer_small_batches,
     slices,
     unnest,
 )
@@ -60,6 +61,7 @@ class BytePairCodec:
         if model["type"] != "BPE" or "ByteLevel" not in str(parts["pre_tokenizer"]) or any(extras):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self._definition = spark.sparkContext.broadcast(definition)
+        prefer_small_batches(spark)
 
     def encoder(self) -> "Encoder":
         """The kernel behind ``encode``, for a task that needs ids on the way to something else."""

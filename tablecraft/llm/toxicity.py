@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnOrName
-from tablecraft.llm.batches import in_slices, nest, offsets_of, slices, unnest
+from tablecraft.llm.batches import SLICE_BYTES, in_slices, nest, offsets_of, slices, unnest
 from tablecraft.llm.simhash import BITS, SimHash
 from tablecraft.scratch import checkpoint
 
@@ -32,8 +32,6 @@ _DENSITY_WORDS, _ADDED_WORDS = 200, 100
 # A term is a candidate if it is this many times as common in toxic text, at p < 0.001 by a G-test.
 _LEAST_LIFT, _LEAST_G = 2.5, 10.83
 
-_SLICE_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -44,7 +42,7 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """From 0 to 1, over the whole text. Null, empty and termless texts share the lowest score."""
-        return in_slices(text, lambda: self._scores, "double", _SLICE_BYTES)
+        return in_slices(text, lambda: self._scores, "double")
 
     def drop_toxic(
         self, docs: DataFrame, text_column: str = "text", threshold: float = THRESHOLD
@@ -98,7 +96,6 @@ class ToxicityTrainer:
             "text",
             lambda: lambda texts: _as_lists(len(texts), *_densities(texts, terms)),
             "struct<terms: array<short>, values: array<float>>",
-            _SLICE_BYTES,
         )
         examples = sample.withColumn("features", features).select("id", "positive", "features.*")
         in_order = examples.toArrow().sort_by([("positive", "ascending"), ("id", "ascending")])
@@ -218,7 +215,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for positive in (True, False):
             side = batch["text"].filter(pc.equal(batch["positive"], positive))
-            for texts in slices(side, _SLICE_BYTES):
+            for texts in slices(side, SLICE_BYTES):
                 vocabulary, _, _, numbers, _ = _term_counts(texts)
                 terms = pa.concat_arrays([vocabulary, pa.array([""])])
                 counts = np.append(np.bincount(numbers), len(texts))
