@@ -5,37 +5,46 @@ It needs a logarithmic number of passes even for long chains, and a node with ve
 only ever a key of a partial aggregate or of a join that can be split.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.scratch import checkpoint
 
+# The graph shrinks with every pass, and the number of tasks with it, down to one per core.
+_LINKS_PER_TASK = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, an arbitrary member, for a table of links in two columns.
 
     A node that is linked only to itself is left out.
     """
-    links = _simplify(links.toDF("a", "b"))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    links = checkpoint(_simplify(links.toDF("a", "b")))
     contractions = []
-    while not links.isEmpty():
-        merged = _merge_into_neighbours(links, seed=len(contractions))
+    while n_links := links.count():
+        n_tasks = max(math.ceil(n_links / _LINKS_PER_TASK), cores)
+        links = links.coalesce(n_tasks)
+        merged = checkpoint(_merge_into_neighbours(links, seed=len(contractions)).coalesce(n_tasks))
         contractions.append(merged)
         names = broadcast_if_small(merged)
-        links = _simplify(_rename(_rename(links, "a", names), "b", names))
+        renamed = _rename(_rename(links, "a", names), "b", names)
+        links = checkpoint(_simplify(renamed).coalesce(n_tasks))
 
     labels = contractions.pop() if contractions else links.toDF("node", "component")
     for merged in reversed(contractions):
-        labels = _rename(merged, "component", labels)
-    return checkpoint(labels) if contractions else labels
+        labels = checkpoint(_rename(merged, "component", broadcast_if_small(labels)))
+    return labels
 
 
 def _simplify(links: DataFrame) -> DataFrame:
     """The links without loops, mirror images and repeats."""
     proper = links.where(F.col("a") != F.col("b"))
     ends = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ends.distinct())
+    return ends.distinct()
 
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -48,7 +57,7 @@ def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
     choices = links.withColumn("node", ends).withColumn("neighbour", ends)
     by_hash = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
     lowest = by_hash if seed else F.min("neighbour")
-    return checkpoint(choices.groupBy("node").agg(lowest.alias("component")))
+    return choices.groupBy("node").agg(lowest.alias("component"))
 
 
 def _rename(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
