@@ -1,44 +1,56 @@
 """K-means that is repeatable for a seed whatever the row order, and runs until nothing moves.
 
-Spark's own k-means draws its start per partition and tries only one. Here many starts are tried
-on a bounded set of points chosen by hash, and Lloyd's passes over all points finish the best one.
+Spark's own k-means draws its start per partition and tries only one. Here many k-means++ starts
+run side by side over all points, with one aggregate per pass. Only centres leave the executors.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.scratch import checkpoint
 
-SEEDING_POINTS = 2048
+STARTS = 32
 
-_STARTS = 32
 _MAX_PASSES = 300
 _TOLERANCE = 1e-9
 
+# A start that is not the best is given up once a pass lowers its cost by less than this share.
+_PROMISING_GAIN = 0.005
+
 
-def with_clusters(
-    df: DataFrame, vector: str, k: int, seed: int, seeding_points: int = SEEDING_POINTS
-) -> DataFrame:
+def with_clusters(df: DataFrame, vector: str, k: int, seed: int, starts: int = STARTS) -> DataFrame:
     """Add ``cluster`` and the Euclidean ``distance`` from an array column to its cluster's mean.
 
     There are ``k`` clusters, none of them empty, unless there are fewer distinct vectors.
     """
-    points = checkpoint(df)
-    distinct = points.groupBy(vector).count()
-    seeds = distinct.orderBy(F.xxhash64(F.lit(seed), vector)).head(max(seeding_points, k))
-    if not seeds:
-        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    vectors, weights = map(np.array, zip(*seeds, strict=True))
-    centres = _best_start(vectors, weights, min(k, len(vectors)), np.random.default_rng(seed))
-
-    for _ in range(_MAX_PASSES):
-        nearest = points.withColumn("_nearest", _nearest(vector, centres))
-        assigned = nearest.select(*points.columns, "_nearest.cluster", "_nearest.distance")
-        means = _cluster_means(assigned, vector, centres.shape)
-        if np.abs(means - centres).max() <= _TOLERANCE:
-            return assigned
-        centres = means
+    rows = checkpoint(df)
+    points = checkpoint(
+        rows.groupBy(F.col(vector).alias("vector"))
+        .agg(F.count("*").alias("weight"))
+        .withColumn("ticket", F.xxhash64(F.lit(seed), "vector"))
+    )
+    example = points.select("vector").first()
+    if example is None:
+        return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+
+    # A centre is NaN until it is drawn, and again if it loses all its points.
+    centres = np.full((starts, points.limit(k).count(), len(example.vector)), np.nan)
+    costs = np.full(starts, np.inf)
+    for number in range(_MAX_PASSES):
+        if np.isnan(centres).any():
+            centres = _draw_centres(points, centres, number)
+            continue
+        (means, new_costs), old_costs = _move_centres(points, centres), costs
+        best = new_costs.argmin()
+        going = (new_costs < (1 - _PROMISING_GAIN) * old_costs) | (np.arange(len(means)) == best)
+        if going.sum() == 1 and np.abs(means[best] - centres[best]).max() <= _TOLERANCE:
+            nearest = rows.withColumn("_nearest", _nearest(vector, means[best]))
+            return nearest.select(*rows.columns, "_nearest.cluster", "_nearest.distance")
+        centres, costs = means[going], new_costs[going]
     raise RuntimeError(f"k-means did not converge in {_MAX_PASSES} passes")
 
 
@@ -51,40 +63,46 @@ def _nearest(vector: str, centres: np.ndarray) -> Column:
     return F.array_min(F.transform(F.array(*map(F.lit, centres)), candidate))
 
 
-def _cluster_means(assigned: DataFrame, vector: str, shape: tuple[int, int]) -> np.ndarray:
-    """The mean of each cluster; a cluster that lost all its points restarts at the farthest one."""
-    cells = assigned.select("cluster", F.posexplode(vector).alias("axis", "value"))
-    means = np.full(shape, np.nan)
-    for cluster, axis, mean in cells.groupBy("cluster", "axis").avg("value").collect():
-        means[cluster, axis] = mean
-    empty = np.isnan(means[:, 0])
-    if empty.any():
-        means[empty] = assigned.agg(F.max(F.struct("distance", vector))[vector]).first()[0]
-    return means
-
-
-def _best_start(
-    vectors: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
-) -> np.ndarray:
-    """The cheapest outcome of several k-means++ starts on distinct, weighted vectors."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def settle() -> np.ndarray:
-        chosen, chance = [], weights
-        for _ in range(k):
-            chosen.append(generator.choice(len(vectors), p=chance / chance.sum()))
-            chance = weights * squared_distances(vectors[chosen]).min(axis=1)
-        centres, members = vectors[chosen], None
-        for _ in range(_MAX_PASSES):
-            previous, members = members, squared_distances(centres).argmin(axis=1)
-            if np.array_equal(previous, members):
-                break
-            for cluster in np.unique(members):
-                own = members == cluster
-                centres[cluster] = np.average(vectors[own], axis=0, weights=weights[own])
-        return centres
-
-    outcomes = (settle() for _ in range(_STARTS))
-    return min(outcomes, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each point once per ``start``, with its nearest ``cluster`` there and the ``square`` distance."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), 1, -1)
+            for start, own in enumerate(centres):
+                squares = np.nan_to_num(((vectors - own) ** 2).sum(axis=2), nan=np.inf)
+                added = [np.full(len(batch), start), squares.argmin(axis=1), squares.min(axis=1)]
+                names = [*batch.column_names, "start", "cluster", "square"]
+                yield pa.record_batch([*batch.columns, *added], names)
+
+    schema = "vector array<double>, weight long, ticket long, start long, cluster long, square double"
+    return points.withColumn("vector", F.col("vector").cast("array<double>")).mapInArrow(assign, schema)
+
+
+def _draw_centres(points: DataFrame, centres: np.ndarray, number: int) -> np.ndarray:
+    """Fill one missing centre of each start with a point drawn by its squared distance.
+
+    The point whose exponential waiting time is shortest is a weighted draw, in any row order.
+    """
+    uniform = (F.pmod(F.xxhash64("ticket", "start", F.lit(number)), 2**30) + 0.5) / 2**30
+    chance = F.col("weight") * F.when(F.col("square") < np.inf, F.col("square")).otherwise(1)
+    candidates = _assigned(points, centres).where(F.col("square") > 0)
+    drawn = candidates.groupBy("start").agg(F.min_by("vector", -F.log(uniform) / chance)).collect()
+    filled = centres.copy()
+    for start, point in drawn:
+        filled[start, np.flatnonzero(np.isnan(centres[start, :, 0]))[:1]] = point
+    return filled
+
+
+def _move_centres(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of every cluster of every start, and each start's cost before this move."""
+    weight, axes = F.col("weight"), range(centres.shape[2])
+    totals = _assigned(points, centres).groupBy("start", "cluster").agg(
+        F.sum(weight * F.col("square")),
+        F.expr(f"array({', '.join(f'sum(weight * vector[{axis}]) / sum(weight)' for axis in axes)})"),
+    )
+    means, costs = np.full_like(centres, np.nan), np.zeros(len(centres))
+    for start, cluster, cost, mean in sorted(totals.collect()):
+        means[start, cluster] = mean
+        costs[start] += cost
+    return means, costs

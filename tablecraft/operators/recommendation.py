@@ -1,162 +1,153 @@
 """Recommendations from taste groups: a mixture of multinomials, fitted by expectation maximisation.
 
-Items that the same buyers take end up likely in the same group. A buyer's history says which
-groups they probably belong to, and an item's score is its probability under that blend. Each
-pass is linear in the purchases, since no pairs of items are formed, and the model has a fixed
-size: it covers the most popular items, and all others follow by popularity.
+Items that the same buyers take end up likely in the same group, and a buyer is offered the
+favourites of the group that their history points to. The model is a table with one row per item,
+so every purchase trains. Each pass is linear in the purchases, since no pairs of items are formed,
+and only one total per group leaves the executors.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.operators.joins import broadcast_if_small
+from tablecraft.functions.numbers import whole_quotient
+from tablecraft.operators.joins import broadcast_if_small, lookup, with_join_hint
 from tablecraft.operators.ordering import with_positions
-from tablecraft.operators.reshaping import explode_range
-from tablecraft.operators.tastes import TasteModel
+from tablecraft.operators.reshaping import stack
 from tablecraft.scratch import checkpoint
 
-MODELLED_ITEMS = 20_000
 TASTE_GROUPS = 12
 TRAINING_PASSES = 6
 
 # Every group starts with this many purchases of average taste, so that no item is impossible.
 _PRIOR_PURCHASES = 200.0
 
+# All that is summed is a multiple of this step. The sums are then exact in any order of addition,
+# so the offers do not depend on how the purchases are partitioned.
+_STEP = 2.0**-12
 
-@dataclass(frozen=True)
-class Offers:
-    """Per ``buyer``, lists of ``offers`` whose ranks begin at ``first_rank``."""
+# A buyer's purchases are gathered per this many places of a ranking, never all at once.
+_PLACES_PER_BLOCK = 1024
 
-    lists: DataFrame
-    catalogue: DataFrame
+_FIELD_BYTES = 16
 
-    def stored(self) -> "Offers":
-        """The same offers, computed once for several uses."""
-        return Offers(checkpoint(self.lists), self.catalogue)
 
-    def rows(self) -> DataFrame:
-        """One row per offer: ``buyer``, ``rank``, ``item`` and ``score``."""
-        single = self.lists.select("*", F.posexplode("offers").alias("place", "offer"))
-        rank = (F.col("first_rank") + F.col("place")).alias("rank")
-        numbered = single.select("buyer", rank, "offer.*")
-        return numbered.join(self.catalogue, "item_no").select("buyer", "rank", "item", "score")
+@dataclass(frozen=True)
+class TasteModel:
+    """Per ``item_no``, its purchases in a column for each group; and the groups' total ``sizes``."""
 
-    def hits(self, later: DataFrame) -> DataFrame:
-        """The rows of a table of ``buyer`` and ``item`` that were offered."""
-        candidates = later.join(self.catalogue, "item").join(self.lists.hint("merge"), "buyer")
-        was_offered = F.array_contains("offers.item_no", F.col("item_no"))
-        return candidates.where(was_offered).select(later.columns)
+    purchases: DataFrame
+    sizes: dict[str, float]
+    n_items: int
+
+    @classmethod
+    def of(cls, purchases: DataFrame) -> "TasteModel":
+        """Store a table of ``item_no`` and one column per group, and total it."""
+        stored, groups = checkpoint(purchases), purchases.drop("item_no").columns
+        n_items, *sizes = stored.agg(F.count("*"), *map(F.sum, groups)).first()
+        return cls(stored, {g: size or 1.0 for g, size in zip(groups, sizes, strict=True)}, n_items)
+
+    def evidence(self, bought: DataFrame) -> DataFrame:
+        """Per ``buyer``: ``n_bought``, and for each group the log odds that they belong to it."""
+        logs = [_in_steps(F.log(F.col(g) / size)).alias(g) for g, size in self.sizes.items()]
+        table = self.purchases.select("item_no", *logs)
+        table = with_join_hint(table, self.n_items * len(table.columns) * _FIELD_BYTES)
+        odds = [(F.sum(g) + math.log(size)).alias(g) for g, size in self.sizes.items()]
+        return bought.join(table, "item_no").groupBy("buyer").agg(F.count("*").alias("n_bought"), *odds)
+
+    def rankings(self) -> DataFrame:
+        """Per ``group`` and ``item_no``: its probability as ``score``, and its ``place`` from 0."""
+        scores = F.array(*(F.col(g) / size for g, size in self.sizes.items()))
+        rows = self.purchases.select("item_no", F.posexplode(scores).alias("group", "score"))
+        placed = with_positions(rows, [F.desc("score"), "item_no"], by=["group"])
+        return placed.select(*rows.columns, F.col("rows_before").alias("place"))
 
 
 @dataclass(frozen=True)
 class Purchases:
-    """Who bought what, with the items numbered from 0 by falling popularity."""
+    """Who ``bought`` what, with the items of the ``catalogue`` numbered by falling popularity."""
 
     catalogue: DataFrame
     bought: DataFrame
-    histories: DataFrame
-    popularity: np.ndarray
-    n_items: int
 
     @classmethod
-    def of(cls, pairs: DataFrame, modelled_items: int = MODELLED_ITEMS) -> "Purchases":
+    def of(cls, pairs: DataFrame) -> "Purchases":
         """Prepare a stored table of distinct, non-null ``buyer`` and ``item``."""
         buyers_per_item = pairs.groupBy("item").count()
-        ranked = checkpoint(with_positions(buyers_per_item, [F.desc("count"), "item"]))
-        modelled = ranked.orderBy("rows_before").select("count", "rows_total").head(modelled_items)
-        catalogue = broadcast_if_small(ranked.select("item", F.col("rows_before").alias("item_no")))
-        bought = pairs.join(catalogue, "item").select("buyer", "item_no")
-
-        # A history lists distinct, modelled items only, so the busiest buyer's is bounded too.
-        item_no = F.when(F.col("item_no") < modelled_items, F.col("item_no"))
-        histories = bought.groupBy("buyer").agg(
-            F.sort_array(F.collect_list(item_no)).alias("items"), F.count("*").alias("n_bought")
-        )
-        counts = np.array([row["count"] for row in modelled], dtype=float)
-        return cls(
-            catalogue,
-            bought,
-            checkpoint(histories),
-            popularity=counts / max(counts.sum(), 1),
-            n_items=modelled[0]["rows_total"] if modelled else 0,
+        catalogue = checkpoint(
+            with_positions(buyers_per_item, [F.desc("count"), "item"], weight="count").select(
+                "item",
+                F.col("rows_before").alias("item_no"),
+                (F.col("count") / F.col("weight_total")).alias("share"),
+            )
         )
+        catalogue = broadcast_if_small(catalogue)
+        return cls(catalogue, checkpoint(pairs.join(catalogue, "item").select("buyer", "item_no")))
 
     def most_popular(self) -> TasteModel:
         """The baseline with a single group: everyone is offered the items with the most buyers."""
-        return TasteModel(np.ones(1), self.popularity[:, None])
+        return TasteModel.of(self.catalogue.select("item_no", "share"))
 
     def fit(
         self, seed: int, groups: int = TASTE_GROUPS, passes: int = TRAINING_PASSES
     ) -> TasteModel:
         """Learn the groups, starting from randomly tilted copies of the overall taste."""
-        prior = _PRIOR_PURCHASES * self.popularity[:, None]
-        tilts = np.random.default_rng(seed).exponential(size=(len(prior), groups))
-        model = TasteModel.from_purchases(prior * tilts)
-        for _ in range(passes if self.n_items else 0):
-            model = TasteModel.from_purchases(prior + self._purchases_per_group(model))
+        names, prior = [f"group_{number}" for number in range(groups)], _PRIOR_PURCHASES * F.col("share")
+
+        def tilted(group: str) -> Column:
+            uniform = (F.pmod(F.xxhash64(F.lit(f"{seed} {group}"), "item"), 2**30) + 0.5) / 2**30
+            return _in_steps(-prior * F.log(uniform)).alias(group)
+
+        odds = {g: F.exp(F.col(g) - F.greatest(*names)) for g in names}
+        all_odds = sum(map(F.col, names))
+        memberships = [_in_steps(F.col(g) / all_odds).alias(g) for g in names]
+        smoothed = [_in_steps(F.col(g) + prior).alias(g) for g in names]
+
+        model = TasteModel.of(self.catalogue.select("item_no", *map(tilted, names)))
+        for _ in range(passes if model.n_items else 0):
+            buyers = model.evidence(self.bought).withColumns(odds).select("buyer", *memberships)
+            tallies = (
+                lookup(self.bought, buyers, ["buyer"], "inner")
+                .groupBy("item_no")
+                .agg(*(F.sum(g).alias(g) for g in names))
+            )
+            model = TasteModel.of(tallies.join(self.catalogue, "item_no").select("item_no", *smoothed))
         return model
 
-    def offers(self, model: TasteModel, count: int) -> Offers:
-        """For every buyer, the best ``count`` items that they have not bought."""
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                items, scores = model.best_offers(batch["items"], count)
-                made = scores > 0
-                offers = pa.StructArray.from_arrays(
-                    [items[made], scores[made]], ["item_no", "score"]
-                )
-                ends = np.cumsum(np.r_[0, made.sum(axis=1)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(ends, offers)
-                yield pa.record_batch({"buyer": batch["buyer"], "offers": lists})
-
-        buyer_type = dict(self.histories.dtypes)["buyer"]
-        schema = f"buyer {buyer_type}, offers array<struct<item_no: bigint, score: double>>"
-        lists = self.histories.mapInArrow(choose, schema).withColumn("first_rank", F.lit(1))
-        if self.n_items > len(self.popularity):
-            lists = lists.unionByName(self._unmodelled_offers(count))
-        return Offers(lists, self.catalogue)
-
-    def _purchases_per_group(self, model: TasteModel) -> np.ndarray:
-        """One training pass: tasks tally their buyers, and Spark adds the tallies up."""
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(model.tastes.shape)
-            for batch in batches:
-                counts += model.purchases(batch["items"])
-            cells = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
-
-        tallies = self.histories.select("items").mapInArrow(tally, "cell bigint, n double")
-        summed = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(model.tastes.shape)
-        counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-        return counts
-
-    def _unmodelled_offers(self, count: int) -> DataFrame:
-        """Fill up, by popularity, the offers of buyers who have nearly all modelled items."""
-        n_modelled = F.lit(len(self.popularity))
-        lacking = self.histories.select(
-            "buyer", "n_bought", (n_modelled - F.size("items")).alias("n_offered")
-        ).where(F.col("n_offered") < count)
-        # Among the first n_bought + count items, at least count are new to the buyer.
-        last = F.least(F.col("n_bought") + count, F.lit(self.n_items)) - 1
-        untried = explode_range(lacking, n_modelled, last, "item_no").join(
-            self.bought, ["buyer", "item_no"], "left_anti"
+    def offers(self, model: TasteModel, count: int) -> DataFrame:
+        """``buyer``, ``rank``, ``item`` and ``score`` of the best ``count`` items new to each buyer."""
+        odds = F.array(*model.sizes)
+        group = (F.array_position(odds, F.array_max(odds)) - 1).cast("int").alias("group")
+        buyers = checkpoint(model.evidence(self.bought).select("buyer", group, "n_bought"))
+        rankings = broadcast_if_small(checkpoint(model.rankings()))
+
+        # Among the first n_bought + count places, at least count are new to the buyer.
+        last_block = whole_quotient(F.least(F.col("n_bought") + count, F.lit(model.n_items)) - 1, _PLACES_PER_BLOCK)
+        needed = buyers.select("buyer", "group", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
+        taken = (
+            lookup(self.bought, buyers, ["buyer"], "inner")
+            .join(rankings, ["group", "item_no"])
+            .withColumn("block", whole_quotient("place", _PLACES_PER_BLOCK))
+            .where(F.col("block") <= last_block)
         )
-        place = F.row_number().over(Window.partitionBy("buyer").orderBy("item_no"))
+        blocks = stack([needed, taken]).groupBy(needed.columns).agg(F.collect_list("place").alias("taken"))
+
+        first = F.col("block") * _PLACES_PER_BLOCK
+        depth = F.least(F.size("taken") + count, F.lit(_PLACES_PER_BLOCK), model.n_items - first)
+        earlier = Window.partitionBy("buyer").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         return (
-            untried.withColumn("place", place)
-            .where(F.col("place") <= count)
-            .select(
-                "buyer",
-                F.array(F.struct("item_no", F.lit(0.0).alias("score"))).alias("offers"),
-                (F.col("n_offered") + F.col("place")).alias("first_rank"),
-            )
-            .where(F.col("first_rank") <= count)
+            blocks.withColumn("free", F.array_except(F.sequence(first, first + depth - 1), "taken"))
+            .withColumn("offered", F.zeroifnull(F.sum(F.size("free")).over(earlier)))
+            .select("buyer", "group", "offered", F.posexplode("free").alias("number", "place"))
+            .withColumn("rank", F.col("offered") + F.col("number") + 1)
+            .where(F.col("rank") <= count)
+            .join(rankings, ["group", "place"])
+            .join(self.catalogue, "item_no")
+            .select("buyer", F.col("rank").cast("int"), "item", "score")
         )
+
+
+def _in_steps(number: Column) -> Column:
+    return F.ceil(number / _STEP) * _STEP

@@ -44,12 +44,14 @@ def recommend(
     purchases, later = Purchases.of(history.where(is_training)), history.where(~is_training)
 
     methods = {
-        "model": purchases.offers(purchases.fit(seed), count).stored(),
+        "model": checkpoint(purchases.offers(purchases.fit(seed), count)),
         "baseline": purchases.offers(purchases.most_popular(), count),
     }
     hits = stack(
-        offers.hits(later).agg(F.lit(name).alias("method"), F.count("*").alias("hits"))
+        offers.join(later, ["buyer", "item"]).agg(
+            F.lit(name).alias("method"), F.count("*").alias("hits")
+        )
         for name, offers in methods.items()
     )
-    rows = methods["model"].rows().toDF("purchase_address", "rank", "product", "score")
+    rows = methods["model"].toDF("purchase_address", "rank", "product", "score")
     return Recommendations(rows, hits)

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.operators.clustering import with_clusters
 from tablecraft.operators.recommendation import Purchases
@@ -31,17 +32,23 @@ def test_clusters_cost_as_little_as_the_best_partition(spark):
     )
 
 
-def test_every_point_ends_nearest_to_its_own_mean_even_from_few_seeding_points(spark):
+def test_every_point_ends_nearest_to_its_own_mean_even_from_a_single_start(spark):
     cloud = np.random.default_rng(11).normal(size=(90, 2)) + np.tile(
         [[0, 0], [4, 0], [0, 4]], (30, 1)
     )
-    vectors, labels, distances = clustered(spark, cloud, seeding_points=4)
+    vectors, labels, distances = clustered(spark, cloud, starts=1)
     means = np.array([vectors[labels == label].mean(axis=0) for label in range(3)])
     to_means = np.linalg.norm(vectors[:, None] - means, axis=2)
     assert (to_means.argmin(axis=1) == labels).all()
     assert distances == pytest.approx(to_means.min(axis=1))
 
 
+def test_two_lone_points_far_from_thousands_get_clusters_of_their_own(spark):
+    crowd = np.random.default_rng(13).normal(size=(6000, 2))
+    *_, distances = clustered(spark, [*crowd, [500, 0], [0, 500]])
+    assert (distances**2).sum() == pytest.approx(((crowd - crowd.mean(axis=0)) ** 2).sum())
+
+
 def test_there_are_no_more_clusters_than_distinct_points(spark):
     _, labels, distances = clustered(spark, [[0.0], [0.0], [1.0], [1.0]])
     assert len(set(labels)) == 2
@@ -72,14 +79,13 @@ def pairs(spark, histories):
 
 def by_buyer(offers) -> dict[str, list[tuple]]:
     grouped = defaultdict(list)
-    for buyer, *offer in sorted(rows_of(offers.rows())):
+    for buyer, *offer in sorted(rows_of(offers)):
         grouped[buyer].append(offer)
     return grouped
 
 
-@pytest.mark.parametrize("modelled_items", [8, 1000])
-def test_the_baseline_offers_the_most_popular_new_items(pairs, histories, modelled_items):
-    purchases = Purchases.of(pairs, modelled_items)
+def test_the_baseline_offers_the_most_popular_new_items(pairs, histories):
+    purchases = Purchases.of(pairs)
     offers = by_buyer(purchases.offers(purchases.most_popular(), 10))
     popular = sorted(
         histories["all"], key=lambda item: (-sum(item in own for own in histories.values()), item)
@@ -106,3 +112,17 @@ def test_offers_are_new_ranked_repeatable_and_to_the_buyers_taste(pairs, histori
         assert len(new) == min(10, len(histories["all"] - own))
         assert [rank for rank, *_ in offers[buyer]] == list(range(1, len(new) + 1))
         assert scores == sorted(scores, reverse=True)
+
+
+def test_every_purchase_trains_however_many_items_there_are(spark):
+    n_items = 30_000
+    others = spark.range(2 * n_items).select(F.floor(F.col("id") / 4), F.col("id") % n_items)
+    collector = spark.range(n_items).where("id % 4000 > 0").select(F.lit(-1), "id")
+    pairs = others.union(collector).toDF("buyer", "item")
+    purchases = Purchases.of(pairs)
+    model = purchases.fit(seed=1, groups=2, passes=1)
+    assert model.n_items == n_items
+    assert sum(model.sizes.values()) == pytest.approx(pairs.count(), rel=0.01)
+    offers = purchases.offers(model, 10).where("buyer = -1").collect()
+    assert sorted(row.item for row in offers if row.score > 0) == list(range(0, n_items, 4000))
+    assert sorted(row["rank"] for row in offers) == list(range(1, 9))
