@@ -1,8 +1,10 @@
 """How strongly columns go together: correlations, and the variance that each one explains."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.numbers import finite, ratio
@@ -10,23 +12,36 @@ from tablecraft.functions.statistics import pearson, varies
 from tablecraft.operators.aggregates import numeric_columns
 from tablecraft.operators.reshaping import single_row, stack
 
+_MOMENTS = ["n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "min_y", "max_x", "max_y"]
+
 
 def correlation_pairs(df: DataFrame) -> DataFrame:
     """``feature_a``, ``feature_b``, ``n`` and ``corr`` for every two numeric columns, in one pass.
 
     Each pair uses the ``n`` rows where both are present. Both orientations and the diagonal are
-    listed. The column pair is a grouping key, so the plan is the same for any number of columns.
+    listed. Each task reduces its rows to centred moments per pair, and Spark combines those.
     """
     columns = numeric_columns(df)
     values = df.select(
         F.array(*(finite(F.col(name).cast("double")) for name in columns)).alias("row")
     )
+    schema = ", ".join(["low long", "high long", *(f"{name} double" for name in _MOMENTS)])
+    pair, n = Window.partitionBy("low", "high"), F.col("n")
+
+    def off_centre(mean: str) -> Column:
+        return F.col(mean) - F.sum(n * F.col(mean)).over(pair) / F.sum(n).over(pair)
+
+    def products(a: str, b: str) -> Column:
+        return F.sum(F.col(a + b) + n * F.col(a) * F.col(b))
+
+    r = F.try_divide(products("x", "y"), F.sqrt(products("x", "x") * products("y", "y")))
+    both_vary = (F.max("max_x") > F.min("min_x")) & (F.max("max_y") > F.min("min_y"))
+    corr = F.when(both_vary, F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
     triangle = (
-        _column_pairs(values)
-        .where(F.col("a") <= F.col("b"))
-        .dropna(subset=["x", "y"])
-        .groupBy(F.col("a").alias("low"), F.col("b").alias("high"))
-        .agg(F.count("*").alias("n"), pearson("x", "y").alias("corr"))
+        values.mapInArrow(_pair_moments, schema)
+        .withColumns({"x": off_centre("mean_x"), "y": off_centre("mean_y")})
+        .groupBy("low", "high")
+        .agg(F.sum(n).cast("bigint").alias("n"), corr.alias("corr"))
     )
     # The triangle has one row per column pair at most; a pair without rows is listed too.
     names = _column_pairs(single_row(df.sparkSession, "row array<string>", columns))
@@ -39,6 +54,35 @@ def correlation_pairs(df: DataFrame) -> DataFrame:
     )
 
 
+def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's ``_MOMENTS`` of every two columns that share a row."""
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    for batch in batches:
+        columns = batch["row"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T.copy()
+        present = ~np.isnan(columns)
+        for pair in zip(*np.triu_indices(len(columns)), strict=True):
+            both = columns[list(pair)].compress(present[pair[0]] & present[pair[1]], axis=1)
+            if both.size:
+                totals[pair] = _add_rows(totals.get(pair), both)
+    if totals:
+        columns = [*np.array(list(totals)).T, *np.array(list(totals.values())).T]
+        yield pa.record_batch(columns, ["low", "high", *_MOMENTS])
+
+
+def _add_rows(moments: np.ndarray | None, values: np.ndarray) -> np.ndarray:
+    """The moments with more values of x and y, by the update of Chan, Golub and LeVeque (1979)."""
+    n, means, lows, highs = values.shape[1], values.mean(1), values.min(1), values.max(1)
+    x, y = values - means[:, None]
+    products = np.array([x @ x, y @ y, x @ y])
+    if moments is not None:
+        (earlier,), old_means, old_products, old_lows, old_highs = np.split(moments, [1, 3, 6, 8])
+        dx, dy = shift = old_means - means
+        products += old_products + np.array([dx * dx, dy * dy, dx * dy]) * earlier * n / (earlier + n)
+        means, n = means + shift * earlier / (earlier + n), earlier + n
+        lows, highs = np.minimum(lows, old_lows), np.maximum(highs, old_highs)
+    return np.concatenate([[n], means, products, lows, highs])
+
+
 def _column_pairs(df: DataFrame) -> DataFrame:
     """Entries ``x`` and ``y`` of the array ``row``, at every two column numbers ``a`` and ``b``."""
     return df.select("row", F.posexplode("row").alias("a", "x")).select(
@@ -52,6 +96,12 @@ def as_matrix(pairs: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.pivot("feature_b", list(features)).agg(F.max("corr"))
 
 
+def as_pairs(matrix: DataFrame) -> DataFrame:
+    """The inverse of ``as_matrix``: one row for every cell, an undefined one included."""
+    labelled = matrix.withColumnRenamed("feature", "feature_a")
+    return labelled.unpivot("feature_a", None, "feature_b", "corr")
+
+
 def variance_explained(
     df: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:

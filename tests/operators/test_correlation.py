@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tablecraft.operators.categories import encode_categories
-from tablecraft.operators.correlation import correlation_pairs, variance_explained
+from tablecraft.operators.correlation import as_pairs, correlation_pairs, variance_explained
 from tests.support import BROADCAST_LIMIT, assert_same_rows, executed_plan, settings
 
 
@@ -59,3 +60,16 @@ def test_codes_follow_code_points_with_any_broadcast_limit(spark, limit, broadca
         encoded = encode_categories(df)
         assert ("Broadcast" in executed_plan(encoded)) == broadcasts
     assert_same_rows(encoded, [(code, min(code, 0), code) for *_, code in rows] * 2)
+
+
+def test_a_matrix_unstacks_into_all_its_cells(spark):
+    matrix = spark.createDataFrame([("a", 1.0, None), ("b", 0.5, 1.0)], ["feature", "a", "b"])
+    expected = [("a", "a", 1.0), ("a", "b", None), ("b", "a", 0.5), ("b", "b", 1.0)]
+    assert [tuple(row) for row in as_pairs(matrix).collect()] == expected
+
+
+def test_batches_and_tasks_combine_precisely_far_from_the_origin(spark):
+    rows = spark.range(0, 90_000, numPartitions=3).selectExpr("id + 1e12 AS x", "id % 40000 AS y")
+    found = correlation_pairs(rows).where("feature_a < feature_b").first()
+    ids = np.arange(90_000)
+    assert (found.n, found["corr"]) == (90_000, pytest.approx(np.corrcoef(ids, ids % 40_000)[0, 1]))

@@ -130,3 +130,13 @@ def test_predictions_are_finite_as_soon_as_one_film_trains(spark, awkward_dir, n
     ]
     assert estimates
     assert all(math.isfinite(value) if n_training else value is None for value in estimates)
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    cases({queries.study_run: "corr", queries.encoded_correlation: "corr", queries.totals_by_company: "company"}),
+)
+def test_reports_are_in_ascending_order_with_nulls_last(spark, awkward_dir, query, column):
+    values = [row[column] for row in query(spark, awkward_dir).collect()]
+    assert len(set(values)) > 1
+    assert values == sorted(values, key=lambda value: (value is None, value))
