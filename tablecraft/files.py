@@ -6,9 +6,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a new Parquet table and read it back."""
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -45,6 +45,19 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def find(self, pattern: str) -> list[str]:
+        """The non-empty files at any depth below this folder whose names match a glob pattern."""
+        found, depth = [], "/"
+        while len(self._system.globStatus(self._path.suffix(f"{depth}*")) or []):
+            matches = self._system.globStatus(self._path.suffix(depth + pattern))
+            found += [each.getPath().toString() for each in matches if each.isFile() and each.getLen()]
+            depth += "*/"
+        return found
+
     def touch(self) -> None:
         """Create an empty file here."""
         self._system.create(self._path, False).close()

@@ -13,8 +13,9 @@ from tablecraft.functions.columns import ColumnOrName, as_column
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL")
 
 # One comma and one field, quoted or bare, right where the last match ended. The possessive
-# quantifiers keep the match linear and off the stack, however long the field is.
-_NEXT_FIELD = r'\G,("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# quantifiers keep the match linear and off the stack, however long the field is. A quote inside a
+# bare field, such as an inch mark, is text.
+_NEXT_FIELD = r'\G,("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
 def raw_fields(line: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from tablecraft.functions.columns import ColumnOrName, as_column
 BEFORE = "before"
 AFTER = "after"
 
+SHORT_FORMAT = "MM/dd/yy HH:mm"
 _SHORT_TIMESTAMP = r"^\d\d/\d\d/\d\d \d\d:\d\d\z"
 
 
@@ -25,6 +26,21 @@ def parse_short_timestamp(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_SHORT_TIMESTAMP), iso.try_cast("timestamp_ntz"))
 
 
+def parse_timestamp(text: ColumnOrName, time_format: str = SHORT_FORMAT) -> Column:
+    """A real wall-clock time in a Spark datetime pattern, such as ``d.M.yyyy H:mm``; else null."""
+    if time_format == SHORT_FORMAT:
+        return parse_short_timestamp(text)
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
+def parse_date(text: ColumnOrName, date_format: str | None = None) -> Column:
+    """A real date in a Spark datetime pattern, by default in ISO form; otherwise null."""
+    moment = as_column(text) if date_format is None else parse_timestamp(text, date_format)
+    return moment.try_cast("date")
+
+
 def start_of_hour(moment: ColumnOrName) -> Column:
     """A zone-less timestamp cut to the full hour; ``date_trunc`` would apply the session's zone."""
     midnight = as_column(moment).cast("date").cast("timestamp_ntz")

@@ -24,6 +24,11 @@ def total(column: str) -> Column:
     return F.zeroifnull(F.sum(column)).alias(column)
 
 
+def whole_total(column: str) -> Column:
+    """``total`` for a bigint column, whose partial sums may pass 64 bits; null if the sum does."""
+    return F.zeroifnull(F.sum(F.col(column).cast("decimal(20,0)"))).try_cast("bigint").alias(column)
+
+
 def select_complete(
     df: DataFrame, required: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.dates import parse_short_timestamp
+from tablecraft.functions.dates import SHORT_FORMAT, parse_timestamp
 from tablecraft.functions.nulls import all_present, count_missing
 from tablecraft.functions.numbers import parse_decimal, parse_whole
 from tablecraft.functions.text import empty_to_null, first_word, pieces
@@ -19,11 +19,7 @@ ORDER_HEADERS = {
 }
 ORDER_FIELDS = list(ORDER_HEADERS.values())
 
-PARSERS = {
-    "quantity_ordered": parse_whole,
-    "price_each": parse_decimal,
-    "order_date": parse_short_timestamp,
-}
+_TYPED_FIELDS = ["quantity_ordered", "price_each", "order_date"]
 
 # How the date field of a header line begins.
 _HEADER_START = "Or"
@@ -39,7 +35,7 @@ def is_header() -> Column:
     return F.col("order_date").startswith(_HEADER_START).eqNullSafe(True)
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
+def parse_lines(raw: DataFrame, date_format: str = SHORT_FORMAT) -> DataFrame:
     """Type the fields, a malformed one becoming null, and derive the reporting columns.
 
     Header lines are dropped. Blank rows are not: no report counts a row of nulls, and looking for
@@ -49,7 +45,13 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     state = empty_to_null(first_word(F.get("_address_pieces", 2)))
     return (
         raw.where(~is_header())
-        .withColumns({name: parse(name) for name, parse in PARSERS.items()})
+        .withColumns(
+            {
+                "quantity_ordered": parse_whole("quantity_ordered"),
+                "price_each": parse_decimal("price_each"),
+                "order_date": parse_timestamp("order_date", date_format),
+            }
+        )
         .withColumn("_address_pieces", pieces("purchase_address", ",", max_cuts=3))
         .withColumns(
             {
@@ -65,18 +67,28 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, date_format: str = SHORT_FORMAT) -> DataFrame:
     """The typed lines without blank and header rows; incomplete and repeated lines stay."""
-    return parse_lines(raw.where(~is_blank()))
+    return parse_lines(raw.where(~is_blank()), date_format)
 
 
-def clean_and_flag(raw: DataFrame) -> DataFrame:
+def clean_and_flag(raw: DataFrame, date_format: str = SHORT_FORMAT) -> DataFrame:
     """``clean``, with ``unparsed`` marking the lines in which a malformed value became null."""
-    missing = count_missing(*PARSERS)
-    lines = clean(raw.withColumn("_missing_before", missing))
+    missing = count_missing(*_TYPED_FIELDS)
+    lines = clean(raw.withColumn("_missing_before", missing), date_format)
     return lines.withColumn("unparsed", missing > F.col("_missing_before")).drop("_missing_before")
 
 
+def unparsed_values(raw: DataFrame, date_format: str = SHORT_FORMAT) -> DataFrame:
+    """One row per text that ``clean`` cannot read, an address without a city included."""
+    results = {name: name for name in _TYPED_FIELDS} | {"purchase_address": "city"}
+    lines = clean(raw.withColumn("_raw", F.struct(*results)), date_format)
+    unread = [F.when(F.isnull(result), F.col("_raw")[name]).alias(name) for name, result in results.items()]
+    line = ["line_pos", "source_file"]
+    values = lines.select(*line, *unread).unpivot(line, list(results), "column_name", "raw_value")
+    return values.where(F.isnotnull("raw_value"))
+
+
 def incomplete_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that lack an order field, with the number they lack."""
     counted = raw.withColumn("n_missing", count_missing(*ORDER_FIELDS))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.files import Location
+from tablecraft.functions.dates import SHORT_FORMAT
 from tablecraft.operators.aggregates import total
 from tablecraft.operators.baskets import item_columns
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.reshaping import stack
 from tablecraft.plans.sales import cleaning, offers, reports, together
-from tablecraft.scratch import checkpoint
 from tablecraft.sources.csv_files import read_csv, write_csv
 from tablecraft.sources.csv_lines import CsvFiles, read_lines
 from tablecraft.sources.inputs import ORDER_CSV_LINES, ORDER_LINES
@@ -41,16 +41,37 @@ def merge_files(
 
 
 def run_cleaning(
-    spark: SparkSession, lines: str, output: str, source_format: str = "parquet"
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    source_format: str = "parquet",
+    date_format: str = SHORT_FORMAT,
 ) -> DataFrame:
     """Clean merged order lines and store them as ``lines``."""
     raw = ORDER_LINES.read(spark, lines, source_format)
     with OutputFolder(spark, output).commit() as run:
-        return run.write("lines", cleaning.clean(raw).drop("source_file"))
+        return run.write("lines", cleaning.clean(raw, date_format).drop("source_file"))
+
+
+def list_unparsed(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    source_format: str = "parquet",
+    date_format: str = SHORT_FORMAT,
+) -> DataFrame:
+    """Store as ``unparsed`` the values that cleaning with this date format turns into null."""
+    raw = ORDER_LINES.read(spark, lines, source_format)
+    with OutputFolder(spark, output).commit() as run:
+        return run.write("unparsed", cleaning.unparsed_values(raw, date_format))
 
 
 def run_reports(
-    spark: SparkSession, source: str, output: str, source_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    source_format: str = "csv",
+    date_format: str = SHORT_FORMAT,
 ) -> DataFrame:
     """Merge and clean order files and store every sales report.
 
@@ -60,7 +81,7 @@ def run_reports(
         merged = _merge(run, read_order_files(spark, source, source_format))
         lines = run.write_all(
             {
-                "lines": partial(cleaning.clean, merged),
+                "lines": partial(cleaning.clean, merged, date_format),
                 "incomplete_rows": partial(cleaning.incomplete_rows, merged),
             }
         )["lines"]
@@ -89,17 +110,15 @@ def _output_outside(spark: SparkSession, source: str, output: str) -> OutputFold
 
 
 def _merge(run: Commit, files: CsvFiles) -> DataFrame:
-    records = checkpoint(files.align(cleaning.ORDER_HEADERS))
-    sound = records.where(F.isnull("problem")).select(ORDER_LINES.schema.names)
-    set_aside = records.where(F.isnotnull("problem")).drop(*cleaning.ORDER_FIELDS)
+    sound = files.align(cleaning.ORDER_HEADERS)
     run_together(
         run.spark,
         {
             "merged": partial(write_csv, sound, run.location("merged")),
-            "quarantine": partial(run.write, "quarantine", set_aside),
+            "quarantine": partial(run.write, "quarantine", files.set_aside()),
         },
     )
-    return conform(read_csv(run.spark, run.location("merged")), ORDER_LINES.schema)
+    return conform(read_csv(run.spark, run.location("merged"), multiline=False), ORDER_LINES.schema)
 
 
 def _long_form(name: str, report: DataFrame, labels: list[str]) -> DataFrame:
@@ -111,13 +130,20 @@ def _long_form(name: str, report: DataFrame, labels: list[str]) -> DataFrame:
 
 
 def append_files(
-    spark: SparkSession, lines: str, output: str, source_format: str = "parquet"
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    source_format: str = "parquet",
+    date_format: str = SHORT_FORMAT,
 ) -> DataFrame:
     """Add the files of a delivery that are new to the stored sales table, and return its ledger."""
-    return load_delivery(ORDER_LINES.read(spark, lines, source_format), OutputFolder(spark, output))
+    delivery = ORDER_LINES.read(spark, lines, source_format)
+    return load_delivery(delivery, OutputFolder(spark, output), date_format)
 
 
-def load_delivery(delivery: DataFrame, store: OutputFolder) -> DataFrame:
+def load_delivery(
+    delivery: DataFrame, store: OutputFolder, date_format: str = SHORT_FORMAT
+) -> DataFrame:
     """Clean whole files of raw lines into the store's ``lines`` and record them in its ``ledger``.
 
     A file that the ledger lists is skipped. Lines and ledger entries are one commit, so a stop
@@ -134,7 +160,7 @@ def load_delivery(delivery: DataFrame, store: OutputFolder) -> DataFrame:
     )
     with store.commit(full=False) as load:
         loaded = (
-            load.write("lines", cleaning.clean_and_flag(delivery))
+            load.write("lines", cleaning.clean_and_flag(delivery, date_format))
             .groupBy("source_file")
             .agg(
                 F.count("*").alias("n_loaded"),

@@ -30,6 +30,16 @@ def merged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.merge_files(spark, source, scratch_path(spark, "merge"), "parquet")
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the shops' files that the merge sets aside, and why."""
+    return job.read_order_files(spark, ORDER_CSV_LINES.path_in(data_dir), "parquet").set_aside()
+
+
+def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quantities, prices, dates and addresses that cleaning cannot read."""
+    return cleaning.unparsed_values(ORDER_LINES.load(spark, data_dir))
+
+
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column of every file, which shows drift and spoilt numbers."""
     source = ORDER_CSV_LINES.path_in(data_dir)
@@ -93,6 +103,11 @@ def price_vs_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_vs_quantity(_lines(spark, data_dir))
 
 
+def price_quantity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether dearer products sell fewer units, as one coefficient."""
+    return reports.price_quantity_correlation(_lines(spark, data_dir))
+
+
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's mean price."""
     return price_vs_quantity(spark, data_dir).drop("quantity_ordered")

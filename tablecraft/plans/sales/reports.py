@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.operators.aggregates import select_complete, total
+from tablecraft.functions.statistics import pearson
+from tablecraft.operators.aggregates import select_complete, total, whole_total
 from tablecraft.operators.ordering import SUMMARY_QUANTILES, exact_quantiles, sort_rows, with_ranks
 from tablecraft.scratch import checkpoint
 
@@ -12,13 +13,21 @@ AMOUNTS = ["quantity_ordered", "revenue"]
 # 2 ** 13 registers per sketch give a standard error of about 1.1%.
 SKETCH_PRECISION = 13
 
+# Mean prices that agree within this share differ only by the rounding of their sums.
+_SAME_PRICE = 1e-9
+
+
+def amount_totals() -> list[Column]:
+    """The aggregates for the ``AMOUNTS``."""
+    return [whole_total("quantity_ordered"), total("revenue")]
+
 
 def totals_by(lines: DataFrame, key: str) -> DataFrame:
     """Per key, in its order: units, revenue and ``n``, the number of lines with an order id."""
     return (
         select_complete(lines, [key], ["order_id", *AMOUNTS])
         .groupBy(key)
-        .agg(F.count("order_id").alias("n"), *map(total, AMOUNTS))
+        .agg(F.count("order_id").alias("n"), *amount_totals())
         .orderBy(key)
     )
 
@@ -26,7 +35,7 @@ def totals_by(lines: DataFrame, key: str) -> DataFrame:
 def amounts_by(lines: DataFrame, key: str) -> DataFrame:
     """Per key, in its order: units and revenue."""
     keyed = select_complete(lines, [key], AMOUNTS)
-    return keyed.groupBy(key).agg(*map(total, AMOUNTS)).orderBy(key)
+    return keyed.groupBy(key).agg(*amount_totals()).orderBy(key)
 
 
 def lines_by_hour(lines: DataFrame) -> DataFrame:
@@ -46,14 +55,23 @@ def price_vs_quantity(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.isnotnull("product"))
         .groupBy("product")
-        .agg(total("quantity_ordered"), F.avg("price_each").alias("mean_price"))
+        .agg(whole_total("quantity_ordered"), F.avg("price_each").alias("mean_price"))
         .orderBy("product")
     )
 
 
+def price_quantity_correlation(lines: DataFrame) -> DataFrame:
+    """Pearson's r between mean price and units sold, in which every priced product weighs the same."""
+    spread = F.max("mean_price") - F.min("mean_price")
+    prices_vary = spread > _SAME_PRICE * F.max(F.abs("mean_price"))
+    corr = F.when(prices_vary, pearson("mean_price", "quantity_ordered"))
+    products = price_vs_quantity(lines).where(F.isnotnull("mean_price"))
+    return products.agg(F.count("*").alias("n_products"), corr.alias("corr"))
+
+
 def product_ranking(lines: DataFrame) -> DataFrame:
     """Products ranked by units and by revenue, which is compared in whole cents."""
-    products = lines.where(F.isnotnull("product")).groupBy("product").agg(*map(total, AMOUNTS))
+    products = lines.where(F.isnotnull("product")).groupBy("product").agg(*amount_totals())
     measures = {"quantity_rank": F.col("quantity_ordered"), "revenue_rank": F.round("revenue", 2)}
     return sort_rows(with_ranks(products, measures), "quantity_rank")
 

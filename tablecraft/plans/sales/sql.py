@@ -1,7 +1,7 @@
 """The sales results in plain DuckDB SQL, written for clarity and not for scale."""
 
 from tablecraft.plans.sales.cleaning import ORDER_FIELDS, ORDER_HEADERS
-from tablecraft.plans.sql_parts import NULL_TOKENS, PLAIN_DECIMAL, union_all, whole_number
+from tablecraft.plans.sql_parts import NULL_TOKENS, PLAIN_DECIMAL, pearson, union_all, whole_number
 
 _N_MISSING = " + ".join(f"CAST({field} IS NULL AS INTEGER)" for field in ORDER_FIELDS)
 _IS_HEADER = "coalesce(order_date LIKE 'Or%', false)"
@@ -9,7 +9,7 @@ _AMOUNTS = """
     CAST(coalesce(sum(quantity_ordered), 0) AS BIGINT) AS quantity_ordered,
     coalesce(sum(revenue), 0) AS revenue
 """
-_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
+_FIELD = '(?:"(?:[^"]|"")*"|[^",][^,]*|)'
 
 
 def _cleaned(raw: str) -> str:
@@ -57,6 +57,7 @@ def _top_ten(lines: str, size: int) -> str:
 _CSV_RECORDS = f"""
 WITH parsed AS (
     SELECT line_pos, source_file, is_first, text,
+        regexp_full_match(text, '{_FIELD}(?:,{_FIELD})*') AS well_quoted,
         list_transform(
             regexp_extract_all(',' || text, ',({_FIELD})', 1),
             lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
@@ -67,13 +68,17 @@ WITH parsed AS (
         FROM order_csv_lines
     )
 ),
-headers AS (SELECT source_file, fields AS names FROM parsed WHERE is_first),
+headers AS (SELECT source_file, if(well_quoted, fields, NULL) AS names FROM parsed WHERE is_first),
+judged AS (
+    SELECT *, CASE WHEN names IS NULL THEN 'broken_header'
+        WHEN NOT well_quoted THEN 'broken_quoting'
+        WHEN len(fields) > len(names) THEN 'too_many_fields' END AS reason
+    FROM parsed JOIN headers USING (source_file) WHERE NOT is_first AND text <> ''
+),
 records AS (
     SELECT line_pos, source_file, names,
         list_transform(fields, lambda field: if(field IN {NULL_TOKENS}, NULL, field)) AS fields
-    FROM parsed JOIN headers USING (source_file)
-    WHERE NOT is_first AND text <> '' AND len(fields) <= len(names)
-        AND regexp_full_match(text, '{_FIELD}(?:,{_FIELD})*')
+    FROM judged WHERE reason IS NULL
 )
 """
 
@@ -83,6 +88,11 @@ _ALIGNED_FIELDS = ", ".join(
 
 MERGED_FILES = f"{_CSV_RECORDS} SELECT line_pos, source_file, {_ALIGNED_FIELDS} FROM records"
 
+QUARANTINED_LINES = f"""
+{_CSV_RECORDS}
+SELECT line_pos, source_file, text AS line, reason FROM judged WHERE reason IS NOT NULL
+"""
+
 CSV_COLUMN_TYPES = f"""
 {_CSV_RECORDS},
 declared AS (
@@ -106,6 +116,20 @@ CLEAN_LINES = _cleaned("order_lines")
 
 _LINES = f"({CLEAN_LINES})"
 
+UNPARSED_VALUES = union_all(
+    f"""
+    SELECT line_pos, source_file, '{field}' AS column_name, raw.{field} AS raw_value
+    FROM order_lines AS raw JOIN {_LINES} AS typed USING (line_pos)
+    WHERE raw.{field} IS NOT NULL AND typed.{result} IS NULL
+    """
+    for field, result in [
+        ("quantity_ordered", "quantity_ordered"),
+        ("price_each", "price_each"),
+        ("order_date", "order_date"),
+        ("purchase_address", "city"),
+    ]
+)
+
 LOAD_LEDGER = f"""
 WITH received AS (
     SELECT *, {_N_MISSING} = 6 AS is_blank, {_IS_HEADER} AS is_header FROM order_lines
@@ -248,3 +272,10 @@ REPORTS_IN_LONG_FORM = f"""
 WITH merged AS ({MERGED_FILES}), lines AS ({_cleaned("merged")})
 {union_all(_LONG_FORM_PARTS)}
 """
+
+PRICE_QUANTITY_CORRELATION = f"""
+SELECT count(*) AS n_products,
+    CASE WHEN max(mean_price) - min(mean_price) > 1e-9 * max(abs(mean_price))
+        THEN {pearson("mean_price", "quantity_ordered")} END AS corr
+FROM ({PRICE_VS_QUANTITY}) WHERE mean_price IS NOT NULL
+"""

@@ -4,8 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tablecraft.functions.csv_fields import NULL_TOKENS
+from tablecraft.files import Location
+from tablecraft.functions.csv_fields import NULL_TOKENS, raw_fields
+from tablecraft.functions.dates import parse_date
 from tablecraft.functions.numbers import narrowest_type
 
 # RFC 4180: inner quotes are doubled, and backslashes and outer spaces are ordinary text.
@@ -21,6 +24,9 @@ _DIALECT = {
 # A file whose records span lines is read by a single task, so no file may grow without bound.
 _ROWS_PER_FILE = 1_000_000
 
+# The whole text of a record that has more or fewer fields than the header.
+_UNEVEN = "_uneven_record"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
@@ -30,26 +36,44 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read a CSV file or a folder of them as text columns, with null tokens as null.
 
-    A file whose header differs from the others fails the job; ``csv_lines`` merges such files.
-    Pass ``multiline=False`` if no field holds a line break: large files are then split.
+    A file whose header differs from the others fails the job, and so does a record with more fields
+    than the header; ``csv_lines`` merges such files and sets such lines aside. Pass
+    ``multiline=False`` if no field holds a line break: large files are then split.
     """
-    text = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    refuse_hidden_files(spark, path)
+    reader = spark.read.options(
+        **_DIALECT, multiLine=multiline, enforceSchema=False, columnNameOfCorruptRecord=_UNEVEN
+    )
+    header = reader.csv(path).schema
+    records = reader.schema(StructType([*header, StructField(_UNEVEN, StringType())])).csv(path)
+    # Spark counts the fields only if all columns are used, which the message sees to.
+    as_read = F.concat_ws(" | ", *map(_named, header.names))
+    message = F.concat(F.lit("too many fields in "), _UNEVEN, F.lit(" to read it as "), as_read)
+    is_overlong = F.array_size(raw_fields(_UNEVEN)) > len(header)
+    text = records.where(F.when(is_overlong, F.raise_error(message)).otherwise(True)).drop(_UNEVEN)
     values = [F.when(~column.isin(*NULL_TOKENS), column) for column in map(_named, text.columns)]
     return text.select(values).toDF(*text.columns)
 
 
-def infer_types(text: DataFrame, dates: Sequence[str] = ()) -> DataFrame:
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Raise if a folder has CSV files that Spark would pass over because of their names."""
+    if hidden := Location(spark, folder).find("[_.]*.[cC][sS][vV]{,.gz,.bz2}"):
+        raise ValueError(f"Spark skips files whose names start with _ or a dot; rename {hidden}")
+
+
+def infer_types(
+    text: DataFrame, dates: Sequence[str] = (), date_format: str | None = None
+) -> DataFrame:
     """Type the text columns of a file without a declared schema, after a look at all values.
 
     A column becomes a bigint or a double if all its values are; those in ``dates`` become dates.
     """
     kinds = text.agg(*(narrowest_type(_named(name)) for name in text.columns)).first()
-    return text.select(
-        [
-            _named(name).try_cast("date" if name in dates else kind).alias(name)
-            for name, kind in zip(text.columns, kinds, strict=True)
-        ]
-    )
+    typed = [
+        parse_date(_named(name), date_format) if name in dates else _named(name).try_cast(kind)
+        for name, kind in zip(text.columns, kinds, strict=True)
+    ]
+    return text.select(typed).toDF(*text.columns)
 
 
 def _named(header: str) -> Column:

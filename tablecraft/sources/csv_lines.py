@@ -19,9 +19,11 @@ from tablecraft.operators.aggregates import select_complete
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.ordering import with_positions
 from tablecraft.scratch import checkpoint
+from tablecraft.sources.csv_files import refuse_hidden_files
 
-BROKEN_QUOTING = "broken quoting"
-TOO_MANY_FIELDS = "too many fields"
+BROKEN_HEADER = "broken_header"
+BROKEN_QUOTING = "broken_quoting"
+TOO_MANY_FIELDS = "too_many_fields"
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -32,6 +34,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in splits. Lines are numbered within their split, and only the splits'
     sizes are shuffled to find where each begins.
     """
+    refuse_hidden_files(spark, folder)
     # Row ids follow the scan's order, so they are stored before anything is derived from them.
     lines = checkpoint(
         spark.read.text(folder, recursiveFileLookup=True).select(
@@ -64,30 +67,43 @@ class CsvFiles:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":
-        """Find each file's header; only one line per file and task is shuffled for that."""
+        """Find each file's header; only one line per file and task is shuffled for that.
+
+        A header with broken quoting has no ``names``, since there is no telling where they end.
+        """
         first = lines.groupBy("source_file").agg(F.min(F.struct("line_pos", "line")).alias("first"))
         text = F.regexp_replace("first.line", f"^{_BYTE_ORDER_MARK}", "")
+        fields = raw_fields(text)
         headers = first.select(
             "source_file",
             F.col("first.line_pos").alias("header_pos"),
-            F.transform(raw_fields(text), unquote).alias("names"),
+            F.when(covers_line(fields, text), F.transform(fields, unquote)).alias("names"),
         )
         return cls(checkpoint(headers), lines)
 
     def align(self, columns: Mapping[str, str]) -> DataFrame:
-        """Every non-empty line below a header, with a column for each header name in ``columns``.
+        """Every sound line below a header, with a column for each header name in ``columns``.
 
-        A name counts at its first occurrence; absent columns and missing trailing fields are
-        null. ``problem`` says why a line must be set aside, and only then is ``line`` kept.
+        A name counts at its first occurrence; absent columns and missing trailing fields are null.
         """
         places = [F.array_position("names", header).cast("int") - 1 for header in columns]
         records = self._records(F.array(*places).alias("places"))
+        sound = select_complete(
+            records.withColumn("places", F.when(F.isnull("problem"), F.col("places"))),
+            ["places"],
+            ["line_pos", "source_file", "fields"],
+        )
         values = [
             field_value(F.get("fields", F.col("places")[index])).alias(name)
             for index, name in enumerate(columns.values())
         ]
-        bad_line = F.when(F.isnotnull("problem"), F.col("line"))
-        return records.select("line_pos", "source_file", *values, "problem", bad_line.alias("line"))
+        return sound.select("line_pos", "source_file", *values)
+
+    def set_aside(self) -> DataFrame:
+        """The non-empty lines below a header that ``align`` leaves out, whole, with the ``reason``."""
+        line = ["line_pos", "source_file", "line"]
+        records = select_complete(self._records(), ["problem"], line)
+        return records.select(*line, F.col("problem").alias("reason"))
 
     def column_types(self) -> DataFrame:
         """Per file and header field: the narrowest type of its values, and how many are missing."""
@@ -118,10 +134,12 @@ class CsvFiles:
     def _records(self, *layout: Column) -> DataFrame:
         """The lines below the headers as raw ``fields``, with ``problem`` and file layout."""
         layouts = self.headers.select(
-            "source_file", "header_pos", F.size("names").alias("width"), *layout
+            "source_file", "header_pos", F.array_size("names").alias("width"), *layout
         )
-        problem = F.when(~covers_line("fields", "line"), BROKEN_QUOTING).when(
-            F.size("fields") > F.col("width"), TOO_MANY_FIELDS
+        problem = (
+            F.when(F.isnull("width"), BROKEN_HEADER)
+            .when(~covers_line("fields", "line"), BROKEN_QUOTING)
+            .when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
         )
         return (
             lookup(self.lines, broadcast_if_small(layouts), ["source_file"], "inner")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
+    DateType,
     IntegralType,
     NumericType,
     StringType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tablecraft.functions.dates import parse_date
 from tablecraft.functions.numbers import parse_whole
 from tablecraft.sources.csv_files import read_csv
 
@@ -43,17 +45,20 @@ def require_columns(df: DataFrame, schema: StructType) -> None:
         raise MissingColumnError(f"missing columns {missing}; found {df.columns}")
 
 
-def conform(df: DataFrame, schema: StructType, optional: Sequence[str] = ()) -> DataFrame:
+def conform(
+    df: DataFrame, schema: StructType, optional: Sequence[str] = (), date_format: str | None = None
+) -> DataFrame:
     """The declared columns with their declared types, followed by any others.
 
     Only an ``optional`` column may be missing. A value that does not fit its type becomes null.
+    Dates that are stored as text are read in ``date_format``, by default in ISO form.
     """
     df = df.toDF(*map(snake_case, df.columns))
     df = df.withColumns({name: F.lit(None) for name in optional if name not in df.columns})
     stored = {field.name: field.dataType for field in df.schema}
     require_columns(df, schema)
     converted = {
-        field.name: _convert(field.name, stored[field.name], field.dataType)
+        field.name: _convert(field.name, stored[field.name], field.dataType, date_format)
         for field in schema
         if stored[field.name] != field.dataType
     }
@@ -61,7 +66,9 @@ def conform(df: DataFrame, schema: StructType, optional: Sequence[str] = ()) ->
     return df.withColumns(converted).select(*schema.names, *others)
 
 
-def _convert(name: str, stored: DataType, declared: DataType) -> Column:
+def _convert(name: str, stored: DataType, declared: DataType, date_format: str | None) -> Column:
+    if isinstance(stored, StringType) and isinstance(declared, DateType):
+        return parse_date(name, date_format)
     if isinstance(stored, StringType) and isinstance(declared, IntegralType):
         return parse_whole(name).try_cast(declared)
     if isinstance(stored, NumericType) and isinstance(declared, StringType):
@@ -83,7 +90,13 @@ class Source:
     optional: tuple[str, ...] = ()
     multiline: bool = False
 
-    def read(self, spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        location: str,
+        source_format: str = "parquet",
+        date_format: str | None = None,
+    ) -> DataFrame:
         """Read Parquet or CSV files at a path, or the catalog table of that name."""
         if source_format == "parquet":
             stored = spark.read.parquet(location)
@@ -93,7 +106,7 @@ class Source:
             stored = spark.table(location)
         else:
             raise ValueError(f"unknown format {source_format!r}; expected one of {FORMATS}")
-        return conform(stored, self.schema, self.optional)
+        return conform(stored, self.schema, self.optional, date_format)
 
     def path_in(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""

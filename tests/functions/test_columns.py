@@ -119,6 +119,7 @@ def test_csv_fields_are_unquoted_and_null_tokens_are_null(check):
 
 
 def test_broken_quoting_is_noticed(check):
-    sound, broken = ["", ",", '"a","b"', '""""'], ['"open', 'a"b', '"a"b', ' "a"', 'a,"b""']
+    sound = ["", ",", '"a","b"', '""""', '27" Monitor,b', ' "a"']
+    broken = ['"open', '"a"b', '"a" ', 'a,"b""']
     cases = [(line, line in sound) for line in sound + broken]
     check(csv_fields.covers_line(csv_fields.raw_fields("value"), "value"), cases)

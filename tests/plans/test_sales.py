@@ -27,6 +27,9 @@ from tests.support import (
 DEFINITIONS = {
     queries.report_run: sql.REPORTS_IN_LONG_FORM,
     queries.merged_files: sql.MERGED_FILES,
+    queries.quarantined_lines: sql.QUARANTINED_LINES,
+    queries.unparsed_values: sql.UNPARSED_VALUES,
+    queries.price_quantity_correlation: sql.PRICE_QUANTITY_CORRELATION,
     queries.csv_column_types: sql.CSV_COLUMN_TYPES,
     queries.incomplete_rows: sql.INCOMPLETE_ROWS,
     queries.clean_lines: sql.CLEAN_LINES,
@@ -105,13 +108,28 @@ def test_a_folder_of_files_becomes_reports_and_a_rerun_doubles_nothing(spark, sh
             ("pair", "Phone", "Cable, long", None, 1, None, None),
         ],
     )
-    assert rows_of(output.read("quarantine")) == [(5, "2019-01.csv", "broken quoting", '2,"Lam')]
+    assert rows_of(output.read("quarantine")) == [(5, "2019-01.csv", '2,"Lam', "broken_quoting")]
     assert rows_of(output.read("baskets")) == [("1", "Phone,Cable, long", 2)]
     assert [
         output.read(name).count() for name in ("lines", "incomplete_rows", "price_list")
     ] == [2, 2, 2]
 
 
+def test_every_line_is_merged_set_aside_empty_or_a_header(spark, awkward_dir):
+    skipped = run_sql(
+        "SELECT line_pos FROM order_csv_lines "
+        "QUALIFY line = '' OR line_pos = min(line_pos) OVER (PARTITION BY source_file)",
+        awkward_dir,
+    )
+    merged, set_aside = (
+        rows_of(query(spark, awkward_dir).select("line_pos"))
+        for query in (queries.merged_files, queries.quarantined_lines)
+    )
+    assert merged and set_aside
+    everything = run_sql("SELECT line_pos FROM order_csv_lines", awkward_dir)
+    assert_same_rows(merged + set_aside + skipped, everything)
+
+
 def test_an_output_inside_the_source_is_refused(spark, shop_files):
     with pytest.raises(ValueError, match="inside the source"):
         job.merge_files(spark, shop_files, f"{shop_files}/merged")

@@ -86,12 +86,47 @@ def test_columns_align_by_name_and_bad_lines_are_set_aside(spark):
     files = CsvFiles.from_lines(
         spark.createDataFrame(rows, "line_pos bigint, source_file string, line string")
     )
-    aligned = files.align({"A": "a", "B": "b"})
     assert_same_rows(
-        aligned.where("problem IS NULL").select("line_pos", "a", "b"),
+        files.align({"A": "a", "B": "b"}).select("line_pos", "a", "b"),
         [(1, "2", "1"), (3, None, "only"), (6, "A", "B"), (8, None, None)],
     )
     assert_same_rows(
-        aligned.select("problem", "line").dropna(),
-        [(BROKEN_QUOTING, '"open,x'), (TOO_MANY_FIELDS, "1,2,3,4")],
+        files.set_aside(), [(4, "f", '"open,x', BROKEN_QUOTING), (5, "f", "1,2,3,4", TOO_MANY_FIELDS)]
     )
+
+
+def test_a_stray_quote_in_a_header_is_text_and_a_broken_header_is_the_reason(spark):
+    texts = [("f", 'A,Size ("),B'), ("f", '1,27",2'), ("g", 'A,"B'), ("g", "3"), ("g", "")]
+    rows = [(number, *text) for number, text in enumerate(texts)]
+    files = CsvFiles.from_lines(
+        spark.createDataFrame(rows, "line_pos bigint, source_file string, line string")
+    )
+    assert rows_of(files.align({"A": "a", "B": "b"})) == [(1, "f", "1", "2")]
+    assert rows_of(files.set_aside()) == [(3, "g", "3", "broken_header")]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_short_record_is_padded_and_an_overlong_one_is_reported(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text('date,births,deaths\n1841-01-01,"1,2,3"\n')
+    found = read_csv(spark, str(tmp_path), multiline=multiline)
+    assert rows_of(found) == [("1841-01-01", "1,2,3", None)]
+    (tmp_path / "b.csv").write_text("date,births,deaths\n1841-01-01,1,254,37\n")
+    with pytest.raises(Exception, match="too many fields in 1841-01-01,1,254,37"):
+        read_csv(spark, str(tmp_path), multiline=multiline).select("births").collect()
+
+
+@pytest.mark.parametrize("read", [read_csv, read_lines])
+def test_a_data_file_that_spark_would_skip_is_reported(spark, tmp_path, read):
+    (tmp_path / "more").mkdir()
+    for name in ("a.csv", "_SUCCESS", "more/_b.csv"):
+        (tmp_path / name).write_text("A\n1\n")
+    with pytest.raises(ValueError, match=r"rename \['[^']*more/_b.csv'\]"):
+        read(spark, str(tmp_path))
+
+
+def test_csv_dates_are_read_in_the_given_format(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("date,births,deaths,clinic\n1/2/1841,5,1,c\n30/2/1841,5,1,c\n")
+    months = CLINIC_MONTHS.read(spark, str(tmp_path), "csv", date_format="d/M/yyyy")
+    inferred = infer_types(read_csv(spark, str(tmp_path)), ["date"], "d/M/yyyy")
+    for table in (months, inferred):
+        assert rows_of(table.select("date")) == [(dt.date(1841, 2, 1),), (None,)]
