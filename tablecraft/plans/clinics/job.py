@@ -1,4 +1,4 @@
-"""Entry point: the whole before-and-after study."""
+"""Entry points: the whole before-and-after study, and the comparison of two clinics."""
 
 import datetime as dt
 from functools import partial
@@ -19,9 +19,10 @@ def run_study(
     cutoff: dt.date = rates.RULE_START,
     replicates: int = effect.REPLICATES,
     seed: int = effect.SEED,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Store the yearly and monthly proportions and the rule's ``effect``, which is returned."""
-    months = CLINIC_MONTHS.read(spark, monthly, source_format)
+    months = CLINIC_MONTHS.read(spark, monthly, source_format, date_format)
     years = CLINIC_YEARS.read(spark, yearly, source_format)
     usable = rates.usable_months(months, cutoff)
     with OutputFolder(spark, output).commit() as run:
@@ -33,3 +34,17 @@ def run_study(
             }
         )
     return stored["effect"]
+
+
+def compare_clinics(
+    spark: SparkSession,
+    yearly: str,
+    output: str,
+    source_format: str = "parquet",
+    first: str = rates.FIRST_CLINIC,
+    second: str = rates.SECOND_CLINIC,
+) -> DataFrame:
+    """Store two clinics' yearly deaths per birth as ``side_by_side``."""
+    years = CLINIC_YEARS.read(spark, yearly, source_format)
+    with OutputFolder(spark, output).commit() as run:
+        return run.write("side_by_side", rates.side_by_side(years, first, second))

@@ -22,6 +22,11 @@ def yearly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.with_proportion(CLINIC_YEARS.load(spark, data_dir))
 
 
+def side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first two clinics' deaths per birth, year by year."""
+    return rates.side_by_side(CLINIC_YEARS.load(spark, data_dir))
+
+
 def monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per birth for each clinic and month."""
     return rates.with_proportion(CLINIC_MONTHS.load(spark, data_dir))

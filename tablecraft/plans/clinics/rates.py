@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import side_of_cutoff
@@ -14,10 +14,32 @@ from tablecraft.operators.joins import lookup
 # The first day of the hygiene rule.
 RULE_START = dt.date(1847, 6, 1)
 
+# The clinics that are compared unless told otherwise.
+FIRST_CLINIC, SECOND_CLINIC = "clinic 1", "clinic 2"
 
-def with_proportion(register: DataFrame) -> DataFrame:
-    """Add ``proportion_deaths``, which is null without both counts or without births."""
-    return register.withColumn("proportion_deaths", ratio("deaths", "births"))
+
+def with_proportion(register: DataFrame, clinic: str | None = None) -> DataFrame:
+    """Add ``proportion_deaths``, null without both counts or births; for one ``clinic`` or all."""
+    rows = register if clinic is None else register.where(F.col("clinic") == clinic)
+    return rows.withColumn("proportion_deaths", ratio("deaths", "births"))
+
+
+def side_by_side(
+    years: DataFrame, first: str = FIRST_CLINIC, second: str = SECOND_CLINIC
+) -> DataFrame:
+    """Per year, in order: two clinics' deaths per birth, and the ``gap`` of first over second."""
+
+    def proportion(clinic: str) -> Column:
+        sums = (F.sum(F.when(F.col("clinic") == clinic, F.col(n))) for n in ("deaths", "births"))
+        return ratio(*sums)
+
+    return (
+        years.where(all_present("year", "births", "deaths") & F.col("clinic").isin(first, second))
+        .groupBy("year")
+        .agg(proportion(first).alias("proportion_1"), proportion(second).alias("proportion_2"))
+        .withColumn("gap", F.col("proportion_1") - F.col("proportion_2"))
+        .orderBy("year")
+    )
 
 
 def before_and_after(months: DataFrame, cutoff: dt.date = RULE_START) -> DataFrame:

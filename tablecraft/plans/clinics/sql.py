@@ -62,3 +62,15 @@ SELECT clinic, count(*) AS n_years, count(*) FILTER (gap > 0) AS n_years_above,
     avg(gap) AS mean_gap, bool_and(gap > 0) AS always_above
 FROM gaps GROUP BY clinic
 """
+
+SIDE_BY_SIDE = """
+WITH rates AS (
+    SELECT year, clinic, CAST(sum(deaths) AS DOUBLE) / nullif(sum(births), 0) AS proportion
+    FROM clinic_yearly
+    WHERE clinic IN ('clinic 1', 'clinic 2') AND year + births + deaths IS NOT NULL
+    GROUP BY year, clinic
+)
+SELECT year, max(proportion) FILTER (clinic = 'clinic 1') AS proportion_1,
+    max(proportion) FILTER (clinic = 'clinic 2') AS proportion_2, proportion_1 - proportion_2 AS gap
+FROM rates GROUP BY year
+"""

@@ -108,16 +108,17 @@ def cleaning_checks(sales: DataFrame) -> DataFrame:
 
 def remaining_defects(repaired: DataFrame) -> dict[str, int]:
     """The counts of the defects that repaired rows must not have; empty if all is well."""
-    gaps = F.count_if(F.isnull("property_address"))
-    fillable = (
-        repaired.where(F.isnotnull("parcel_id"))
-        .groupBy("parcel_id")
-        .agg(F.when(F.count("property_address") > 0, gaps).alias("fillable_address"))
-        .agg(total("fillable_address"))
+    sales = repaired.groupBy(SALE_KEY).agg(
+        _null_addresses(), _short_flags(), (F.count("*") - 1).alias("surplus_copies")
     )
-    tables = [fillable, repaired.agg(_short_flags()), _copy_counts(repaired).drop("rows")]
-    figures = stack(counts.unpivot([], None, "defect", "n") for counts in tables)
-    return {defect: n for defect, n in figures.collect() if n}
+    has_donor = F.isnotnull("parcel_id") & (F.count("property_address") > 0)
+    parcels = sales.groupBy("parcel_id").agg(
+        F.when(has_donor, F.sum("null_address")).alias("fillable_address"),
+        total("short_flag"),
+        total("surplus_copies"),
+    )
+    figures = parcels.agg(*map(total, parcels.columns[1:])).first()
+    return {defect: n for defect, n in figures.asDict().items() if n}
 
 
 def _null_addresses() -> Column:

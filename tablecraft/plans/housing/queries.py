@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.operators.cleaning import with_copy_number
-from tablecraft.plans.housing import audit, cleaning, job, market, matching
+from tablecraft.plans.housing import audit, cleaning, job, market, matching, resales
 from tablecraft.scratch import scratch_path
 from tablecraft.sources.inputs import HOUSING_SALES
 
@@ -126,3 +126,8 @@ def city_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimated_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distribution of raw prices per year."""
     return market.estimated_price_quantiles(raw_sales(spark, data_dir))
+
+
+def resale_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A yearly price index that compares each parcel with itself."""
+    return resales.price_index(cleaning.clean(raw_sales(spark, data_dir)))

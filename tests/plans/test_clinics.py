@@ -11,6 +11,7 @@ from tablecraft.sources.outputs import OutputFolder
 from tests.support import assert_matches_sql, assert_same_rows, cases, rows_of, run_sql
 
 DEFINITIONS = {
+    queries.side_by_side: sql.SIDE_BY_SIDE,
     queries.yearly_rates: sql.YEARLY_RATES,
     queries.monthly_rates: sql.MONTHLY_RATES,
     queries.before_and_after: sql.BEFORE_AND_AFTER,

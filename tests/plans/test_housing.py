@@ -97,3 +97,29 @@ def test_estimated_quantiles_are_within_half_a_percent_of_their_rank(spark, data
         for name, probability in SUMMARY_QUANTILES.items():
             assert (own < row[name]).sum() <= (probability + 0.005) * len(own) + 1
             assert (own <= row[name]).sum() >= (probability - 0.005) * len(own) - 1
+
+
+def test_the_preview_is_ordered(spark, awkward_dir):
+    ids = [row.unique_id for row in queries.preview(spark, awkward_dir).collect()]
+    assert len(ids) > 1 and ids == sorted(ids)
+
+
+def test_the_resale_index_is_the_least_squares_fit_of_all_resales(spark, sample_dir):
+    resales = run_sql(
+        f"""
+        SELECT year(lag(sale_date_converted) OVER sales) AS earlier,
+            year(sale_date_converted) AS later, ln(sale_price / lag(sale_price) OVER sales)
+        FROM ({sql.CLEAN_SALES})
+        WHERE parcel_id IS NOT NULL AND sale_date_converted IS NOT NULL
+            AND isfinite(sale_price) AND sale_price > 0
+        WINDOW sales AS (PARTITION BY parcel_id ORDER BY sale_date_converted, unique_id)
+        QUALIFY earlier < later
+        """,
+        sample_dir,
+    )
+    earlier, later, growth = map(np.array, zip(*resales, strict=True))
+    years = np.union1d(earlier, later)
+    design = (later[:, None] == years).astype(int) - (earlier[:, None] == years)
+    index = 100 * np.exp([0, *np.linalg.lstsq(design[:, 1:], growth)[0]])
+    expected = zip(years.tolist(), abs(design).sum(axis=0).tolist(), index.tolist(), strict=True)
+    assert_same_rows(queries.resale_index(spark, sample_dir), expected)
