@@ -13,6 +13,7 @@ from tablecraft.plans.clinics import job as clinics_job
 from tablecraft.plans.clinics import queries as clinics_queries
 from tablecraft.plans.epidemic import job as epidemic_job
 from tablecraft.plans.epidemic import queries as epidemic_queries
+from tablecraft.plans.epidemic import views as epidemic_views
 from tablecraft.plans.films import job as films_job
 from tablecraft.plans.films import queries as films_queries
 from tablecraft.plans.housing import job as housing_job
@@ -33,9 +34,12 @@ from tablecraft.streaming.sales import HourlyRevenue, PairCounts
 JOBS = {
     "epidemic-reports": epidemic_job.run_reports,
     "epidemic-revise": epidemic_job.apply_revisions,
+    "epidemic-repair": epidemic_job.repair_panel,
+    "epidemic-views": epidemic_views.publish,
     "housing-clean": housing_job.run_cleaning,
     "sales-merge": sales_job.merge_files,
     "sales-clean": sales_job.run_cleaning,
+    "sales-unparsed": sales_job.list_unparsed,
     "sales-append": sales_job.append_files,
     "sales-reports": sales_job.run_reports,
     "sales-offers": sales_job.run_recommendations,
@@ -44,6 +48,7 @@ JOBS = {
     "films-study": films_job.run_study,
     "films-model": films_job.run_gross_model,
     "clinics-study": clinics_job.run_study,
+    "clinics-compare": clinics_job.compare_clinics,
 }
 
 LIVE_TABLES = {

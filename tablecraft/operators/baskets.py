@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import ColumnOrName
 from tablecraft.functions.numbers import whole_quotient
 from tablecraft.operators import halving
-from tablecraft.operators.joins import broadcast_if_small, lookup
+from tablecraft.operators.joins import broadcast_if_small, lookup, salted_join
 from tablecraft.operators.ordering import top_rows
 from tablecraft.operators.reshaping import stack
 from tablecraft.scratch import checkpoint
@@ -30,6 +30,9 @@ _TRIAL_ITEMS = 16
 
 _POSITIONS_PER_TEXT_CHUNK = 1 << 16
 
+# Each line of a long basket repeats its whole listing, so a task takes only this many at a time.
+_LINES_PER_LISTING_COPY = 32
+
 
 def item_columns(size: int) -> list[str]:
     """The names of the columns that hold a combination of that size."""
@@ -124,7 +127,9 @@ class Baskets:
         )
         if self.long is None:
             return short
-        long = lookup(self.long.drop("length"), self._long_listings(separator), ["basket"])
+        lines = self.long.select("basket", "position", "item")
+        listings = checkpoint(self._long_listings(separator))
+        long = salted_join(lines, listings, ["basket"], _LINES_PER_LISTING_COPY)
         return stack([short, long.select(short.columns)])
 
     def combination_total(self, size: int) -> float:

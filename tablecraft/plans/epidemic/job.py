@@ -1,4 +1,4 @@
-"""Entry points: publish all epidemic reports, and apply revisions to the stored panel."""
+"""Entry points: publish all epidemic reports, and revise or repair the stored panel."""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,14 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.nulls import all_present
 from tablecraft.operators.reshaping import stack
-from tablecraft.plans.epidemic import mortality, panels, vaccination
+from tablecraft.plans.epidemic import mortality, pairing, panels, repair, vaccination, views
 from tablecraft.plans.epidemic.revisions import RevisedPanel
 from tablecraft.scratch import checkpoint, scratch_table
 from tablecraft.sources.csv_files import write_csv
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
 from tablecraft.sources.outputs import OutputFolder, run_together
-from tablecraft.sources.relations import replace_catalog_view, replace_view
+from tablecraft.sources.relations import parquet_relation, replace_view
 
 PANEL_REPORTS = {
     "epi_panel": mortality.sorted_panel,
@@ -56,9 +57,13 @@ def publish_view(name: str, deaths: DataFrame, vaccinations: DataFrame) -> DataF
     return replace_view(name, VIEWS[name](deaths, vaccinations))
 
 
-def publish_views(deaths: DataFrame, vaccinations: DataFrame) -> dict[str, DataFrame]:
+def publish_views(
+    deaths: DataFrame, vaccinations: DataFrame, location_text: str = vaccination.LOCATION_TEXT
+) -> dict[str, DataFrame]:
     """Create or replace all views; a session that serves dashboards calls this when it starts."""
-    return {name: publish_view(name, deaths, vaccinations) for name in VIEWS}
+    matching = partial(vaccination.matching_coverage, text=location_text)
+    definitions = VIEWS | {"epi_view_matching_locations": matching}
+    return {name: replace_view(name, view(deaths, vaccinations)) for name, view in definitions.items()}
 
 
 def run_reports(
@@ -68,11 +73,13 @@ def run_reports(
     output: str,
     source_format: str = "parquet",
     database: str | None = None,
+    location_text: str = vaccination.LOCATION_TEXT,
 ) -> DataFrame:
     """Store every epidemic report, export the dashboard extracts and define the views.
 
-    The views belong to the session. With ``database``, their rows are also stored and published
-    as lasting views in it. Returns the run's manifest: ``report``, ``n_rows`` and ``extract_no``.
+    The views belong to the session. With ``database``, they are also published there as lasting
+    views over the inputs, or for CSV inputs over a stored copy. ``location_text`` is what the
+    matching locations contain. Returns the manifest: ``report``, ``n_rows`` and ``extract_no``.
     """
     cases = panels.typed(DEATHS.read(spark, deaths, source_format))
     doses = panels.typed(VACCINATIONS.read(spark, vaccinations, source_format))
@@ -96,13 +103,17 @@ def run_reports(
         finished = run_together(spark, {"ranking": rank_doses, **exports})
         reports["epi_vaccination_ranking"] = finished["ranking"]
 
-        reports |= publish_views(cases, doses)
-        lasting = [] if database is None else list(VIEWS)
-        reports |= run.write_all({name: partial(spark.table, name) for name in lasting})
+        reports |= publish_views(cases, doses, location_text)
         manifest = run.write("manifest", _manifest(reports))
-
-    for name in lasting:
-        replace_catalog_view(spark, f"{database}.{name}", run.location(name))
+        tables = [deaths, vaccinations]
+        if database is not None and source_format == "csv":
+            copies = run.write_all({"deaths": lambda: cases, "vaccinations": lambda: doses})
+            tables = list(map(run.location, copies))
+
+    if database is not None:
+        if source_format != "table":
+            tables = [parquet_relation(spark, path) for path in tables]
+        views.publish(spark, *tables, database, location_text)
     return manifest
 
 
@@ -115,7 +126,7 @@ def _report_builders(cases: DataFrame, doses: DataFrame) -> dict[str, Callable[[
 
     return {
         "epi_vaccinations_per_person": doses_per_person,
-        "epi_joined_panel": partial(panels.joined, cases, doses),
+        "epi_joined_panel": partial(pairing.joined, cases, doses),
         **{name: partial(report, last_day) for name, report in LATEST_DAY_REPORTS.items()},
         **{name: partial(report, cases) for name, report in PANEL_REPORTS.items()},
         "epi_location_vaccinations": partial(vaccination.location_history, doses),
@@ -143,3 +154,18 @@ def apply_revisions(
         panel.create(DEATHS.read(spark, deaths, source_format))
     panel.revise(REVISIONS.read(spark, revisions, source_format))
     return panel.read()
+
+
+def repair_panel(
+    spark: SparkSession, deaths: str, output: str, source_format: str = "parquet"
+) -> DataFrame:
+    """Store a ``panel`` with one row per location and day, and the unusable rows in ``quarantine``."""
+    raw = DEATHS.read(spark, deaths, source_format)
+    with OutputFolder(spark, output).commit() as run:
+        stored = run.write_all(
+            {
+                "panel": partial(repair.repaired, panels.typed(raw)),
+                "quarantine": partial(raw.where, ~all_present(*panels.PANEL_KEY)),
+            }
+        )
+    return stored["panel"]

@@ -34,11 +34,3 @@ def is_populated_country() -> Column:
 def on_latest_day(panel: DataFrame) -> DataFrame:
     """The rows of the panel's last date; a location that stopped reporting earlier has none."""
     return panel.where(F.col("date") == latest(panel, "date"))
-
-
-def joined(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Both panels side by side, for the days with a population that occur in both."""
-    repeated = [name for name in deaths.columns if name not in PANEL_KEY]
-    # The panels are equally large, however well one of them compresses, so neither is broadcast.
-    doses = vaccinations.drop(*repeated).hint("merge")
-    return deaths.where(F.isnotnull("population")).join(doses, PANEL_KEY)

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.ordering import sort_rows
-from tablecraft.plans.epidemic import checks, job, mortality, panels, vaccination
+from tablecraft.operators.panels import latest
+from tablecraft.operators.reshaping import stack
+from tablecraft.plans.epidemic import checks, job, mortality, pairing, panels, vaccination, views
 from tablecraft.scratch import scratch_path
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
+from tablecraft.sources.relations import replace_base_table
 
 
 def _deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,33 @@ def revised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.apply_revisions(spark, *inputs, scratch_path(spark, "panel"))
 
 
+def repaired_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the deaths panel without repeats, gaps and early stops, and read it back."""
+    return job.repair_panel(spark, DEATHS.path_in(data_dir), scratch_path(spark, "repair"))
+
+
+def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lasting views before the last day is loaded, and read them before and after."""
+    is_late = (F.col("date") >= latest(DEATHS.load(spark, data_dir), "date")).eqNullSafe(True)
+    tables = {
+        f"default.stored_{source.name}": source.load(spark, data_dir).select(source.schema.names)
+        for source in (DEATHS, VACCINATIONS)
+    }
+    for name, rows in tables.items():
+        replace_base_table(name, rows.where(~is_late), scratch_path(spark, "panel"))
+    views.publish(spark, *tables)
+    dashboard = spark.newSession()
+
+    def as_seen(stage: str) -> DataFrame:
+        seen = views.describe(dashboard).select(F.lit(stage).alias("stage"), "*")
+        return spark.createDataFrame(seen.toArrow())
+
+    published = as_seen("published")
+    for name, rows in tables.items():
+        rows.where(is_late).write.insertInto(name)
+    return stack([published, as_seen("extended")])
+
+
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed deaths panel, by location and date."""
     return mortality.sorted_panel(_deaths(spark, data_dir))
@@ -120,7 +150,7 @@ def location_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joined_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths and vaccinations side by side."""
-    return panels.joined(*_both(spark, data_dir))
+    return pairing.joined(*_both(spark, data_dir))
 
 
 def running_doses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +185,7 @@ def age_mortality_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matching_coverage_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and read the view of coverage in the locations that match the pattern."""
+    """Publish and read the view of coverage in the locations whose name contains a text."""
     return job.publish_view("epi_view_matching_locations", *_both(spark, data_dir))
 
 

@@ -1,13 +1,13 @@
 """The stored deaths panel, kept up to date by corrected and late reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.cleaning import keep_last
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.plans.epidemic.panels import PANEL_KEY, typed
 from tablecraft.scratch import checkpoint
-from tablecraft.sources.incremental import IncrementalTable
+from tablecraft.sources.incremental import MAX_DELTAS, MergedTable
 from tablecraft.sources.inputs import DEATHS
 
 
@@ -16,13 +16,16 @@ def as_panel_rows(raw_revisions: DataFrame) -> DataFrame:
     return typed(raw_revisions).select(*DEATHS.schema.names, "revision_id")
 
 
-class RevisedPanel(IncrementalTable):
+class RevisedPanel(MergedTable):
     """The typed panel plus ``revision_id``, which is null on rows that were never revised.
 
     Applying revisions writes only them. The highest revision of a location and date replaces all
     other rows of that key when the panel is read, so order, batching and repeats do not matter.
     """
 
+    def __init__(self, spark: SparkSession, path: str, max_deltas: int = MAX_DELTAS) -> None:
+        super().__init__(spark, path, ["date", "location"], max_deltas)
+
     def create(self, raw_deaths: DataFrame) -> None:
         """Start afresh from a raw panel."""
         self.replace(

@@ -1,6 +1,5 @@
 """The epidemic results in plain DuckDB SQL, written for clarity and not for scale."""
 
-from tablecraft.plans.epidemic.mortality import CONTINENTS, INCOME_BANDS
 from tablecraft.plans.sql_parts import pearson, union_all, whole_number, without_nan
 
 _TYPED_REPORT = f"""
@@ -132,12 +131,12 @@ FROM ({PANEL}) WHERE NOT {_COUNTRY} GROUP BY ALL
 
 CONTINENT_TOTALS = f"""
 SELECT * FROM ({_SUMMARY_TOTALS}) AS totals (location, total_infections, total_deaths)
-WHERE location IN {CONTINENTS}
+WHERE location IN ('Africa', 'Asia', 'Europe', 'North America', 'Oceania', 'South America')
 """
 
 INCOME_TOTALS = f"""
 SELECT * FROM ({_SUMMARY_TOTALS}) AS totals (income_level, infections, deaths)
-WHERE income_level IN {INCOME_BANDS}
+WHERE income_level IN ('High income', 'Upper middle income', 'Lower middle income', 'Low income')
 """
 
 LOCATION_VACCINATIONS = f"SELECT * FROM ({VACCINATIONS}) WHERE location = 'United States'"
@@ -270,3 +269,48 @@ REPORT_ROW_COUNTS = union_all(
         ("epi_view_countries", COUNTRY_COVERAGE_VIEW, "NULL"),
     ]
 )
+
+_CARRIED = ("continent", "population", "total_cases", "total_deaths")
+_DAILY_MAXIMA = ", ".join(f"max({name}) AS {name}" for name in _CARRIED)
+_CARRIED_OVER = ", ".join(f"last({name} IGNORE NULLS) OVER history AS {name}" for name in _CARRIED)
+
+REPAIRED_PANEL = f"""
+WITH reports AS ({PANEL}),
+calendar AS (
+    SELECT location, CAST(unnest(
+        generate_series(min(date), (SELECT max(date) FROM reports), INTERVAL 1 DAY)
+    ) AS DATE) AS date
+    FROM reports WHERE location IS NOT NULL GROUP BY location
+),
+days AS (
+    SELECT location, date, {_DAILY_MAXIMA}, count(reports.date) AS n_reports
+    FROM calendar LEFT JOIN reports USING (location, date) GROUP BY location, date
+),
+filled AS (
+    SELECT location, date, {_CARRIED_OVER}, n_reports
+    FROM days WINDOW history AS (PARTITION BY location ORDER BY date)
+)
+SELECT location, date, continent, population,
+    total_cases - lag(total_cases) OVER history AS new_cases, total_cases,
+    total_deaths - lag(total_deaths) OVER history AS new_deaths, total_deaths, n_reports
+FROM filled WINDOW history AS (PARTITION BY location ORDER BY date)
+"""
+
+_BEFORE_LAST_DAY = "date IS NULL OR date < (SELECT max(date) FROM main.epi_deaths)"
+
+LIVE_VIEW_SUMMARIES = union_all(
+    f"""
+    WITH epi_deaths AS (SELECT * FROM main.epi_deaths WHERE {stored}),
+        epi_vaccinations AS (SELECT * FROM main.epi_vaccinations WHERE {stored})
+    SELECT '{stage}' AS stage, '{name}' AS view_name, count(*) AS n_rows,
+        count({measure}) AS n_values, CAST(sum({measure}) AS DECIMAL(38, 0)) AS measure_sum
+    FROM ({view})
+    """
+    for stage, stored in [("published", _BEFORE_LAST_DAY), ("extended", "true")]
+    for name, view, measure in [
+        ("epi_view_vaccinated", VACCINATED_VIEW, "total_vaccinations"),
+        ("epi_view_age_mortality", AGE_MORTALITY_VIEW, "total_deaths"),
+        ("epi_view_matching_locations", MATCHING_COVERAGE_VIEW, "total_deaths"),
+        ("epi_view_countries", COUNTRY_COVERAGE_VIEW, "total_deaths"),
+    ]
+)

@@ -7,21 +7,16 @@ from pyspark.sql.types import DecimalType
 from tablecraft.functions.numbers import percentage, ratio
 from tablecraft.functions.statistics import intercept, pearson, slope
 from tablecraft.operators.ordering import ranking
-from tablecraft.operators.panels import latest, with_running_total
+from tablecraft.operators.panels import latest
 from tablecraft.plans.epidemic.mortality import HOME_LOCATION, SHARE_DEAD, fatality, share_dead
-from tablecraft.plans.epidemic.panels import (
-    DOSE_COUNTS,
-    PANEL_KEY,
-    is_country,
-    joined,
-    on_latest_day,
-)
+from tablecraft.plans.epidemic.pairing import joined
+from tablecraft.plans.epidemic.panels import DOSE_COUNTS, PANEL_KEY, is_country, on_latest_day
 from tablecraft.sources.inputs import TEXT, TIMESTAMP
 from tablecraft.sources.relations import replace_temp_table
 from tablecraft.sources.tables import declare
 
-# The location names that the matching view shows unless told otherwise.
-LOCATION_PATTERN = "%States%"
+# What the names of the locations in the matching view contain, unless told otherwise.
+LOCATION_TEXT = "States"
 
 AGE_MEASURES = ("median_age", "aged_65_older", "aged_70_older")
 
@@ -42,15 +37,9 @@ def location_history(vaccinations: DataFrame, location: str = HOME_LOCATION) ->
 
 def running_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Each country's daily doses and their running total; days missing from a panel never count."""
-    pairs = joined(deaths.where(is_country()), vaccinations)
-    return with_running_total(
-        pairs.select("continent", *PANEL_KEY, "population", "new_vaccinations"),
-        series="location",
-        date="date",
-        value="new_vaccinations",
-        total="total_vaccinations",
-        sized_by=deaths.select("location").union(vaccinations.select("location")).dropna(),
-    )
+    reports = deaths.where(is_country()).select("continent", *PANEL_KEY, "population")
+    pairs = joined(reports, vaccinations.select(*PANEL_KEY, "new_vaccinations"), with_totals=True)
+    return pairs.select(*reports.columns, "new_vaccinations", "total_vaccinations")
 
 
 def doses_per_person(running: DataFrame) -> DataFrame:
@@ -102,10 +91,14 @@ def country_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
 
 def matching_coverage(
-    deaths: DataFrame, vaccinations: DataFrame, pattern: str = LOCATION_PATTERN
+    deaths: DataFrame, vaccinations: DataFrame, text: str = LOCATION_TEXT, as_pattern: bool = False
 ) -> DataFrame:
-    """The same for the locations, countries or not, whose name matches a ``LIKE`` pattern."""
-    return _coverage(joined(deaths.where(F.col("location").like(pattern)), vaccinations))
+    """The same for the locations, countries or not, whose name contains a text.
+
+    With ``as_pattern``, the text is a ``LIKE`` pattern that the whole name must match.
+    """
+    matches = F.col("location").like(text) if as_pattern else F.col("location").contains(text)
+    return _coverage(joined(deaths.where(matches), vaccinations.where(matches)))
 
 
 def _coverage(pairs: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Stored tables that take a batch of changes without rewriting what they already hold.
 
-Each batch becomes one delta commit, and readers merge the commits. Every so often the merged rows
-are written out in full, which keeps reads cheap. A batch number that is already stored is ignored,
-so a batch that is replayed after a stop counts once.
+Each batch becomes one delta commit, and readers merge the commits. A batch number that is already
+stored is ignored, so a batch that is replayed after a stop counts once. The rows are stored sorted
+by the key that later batches look them up by, so that Parquet's statistics skip all other pages.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.files import Location, write_table
 from tablecraft.operators.cleaning import keep_last
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.reshaping import stack
@@ -22,13 +25,22 @@ MAX_DELTAS = 16
 _DELETED = "_deleted"
 _ROWS = "rows"
 
+# A lookup reads whole pages, so they are kept small.
+_LAYOUT = {"parquet.page.row.count.limit": "512"}
+
+# Up to this many keys are named to the reader one by one; of more, it is told only their range.
+_NAMED_KEYS = 128
+
 
 class IncrementalTable:
-    """A table of all rows ever appended; subclasses say how later rows supersede earlier ones."""
+    """A table of all rows ever appended, none of which is ever written again.
+
+    ``order`` starts with the column that ``matching`` will restrict.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, max_deltas: int = MAX_DELTAS) -> None:
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ()) -> None:
         self._folder = OutputFolder(spark, path)
-        self._max_deltas = max_deltas
+        self._order = order
         self._reader = spark.read
 
     def merge(self, changes: DataFrame) -> DataFrame:
@@ -56,10 +68,7 @@ class IncrementalTable:
         """Store a batch, unless its number shows that it is stored already."""
         if batch_no is not None and self.has_batch(batch_no):
             return
-        commits = self._folder.current()
-        if sum(not commit.full for commit in commits) >= self._max_deltas:
-            with self._folder.commit(number=commits[-1].number) as compacted:
-                compacted.write(_ROWS, self.merge(self.changes()))
+        self._compact()
         with self._folder.commit(full=False, number=batch_no) as commit:
             self._write(commit, rows)
 
@@ -76,29 +85,57 @@ class IncrementalTable:
         if matching is None:
             return rows
         (key,), wanted = matching.columns, checkpoint(matching.distinct())
-        # Keys that grow with time let the reader skip the older files by their statistics.
-        extremes = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-        lowest, highest = (F.lit(text).cast(rows.schema[key].dataType) for text in extremes)
-        in_range = rows.where(F.col(key).between(lowest, highest) | F.isnull(key))
+        in_range = rows.where(_may_match(wanted, key))
         return lookup(in_range, broadcast_if_small(wanted), [key], "left_semi")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; ``matching`` may restrict them by a column that no change alters."""
         return self.merge(self.changes(matching)).drop(BATCH_NO, _DELETED)
 
+    def _compact(self) -> None:
+        """Nothing supersedes a row here, so there is nothing to gain."""
+
     def _write(self, commit: Commit, rows: DataFrame) -> None:
-        stored = commit.write(_ROWS, rows.withColumn(BATCH_NO, F.lit(commit.number).cast("bigint")))
+        if BATCH_NO not in rows.columns:
+            rows = rows.withColumn(BATCH_NO, F.lit(commit.number).cast("bigint"))
+        if self._order:
+            # Rebalancing puts a key in one file, unless the key is hot and must be split.
+            rows = rows.hint("rebalance", self._order[0]).sortWithinPartitions(*self._order)
+        stored = write_table(rows, commit.location(_ROWS), **_LAYOUT)
         # Knowing the schema spares every later read a job to find it out.
         self._reader = self._reader.schema(stored.schema)
 
 
-class KeyedTable(IncrementalTable):
+class MergedTable(IncrementalTable):
+    """A table whose subclass says how later rows supersede earlier ones.
+
+    The merged rows are written out in full once ``max_deltas`` deltas have piled up and together
+    outweigh the last full copy. All rewriting thus stays in proportion to what was appended.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, order: Sequence[str] = (), max_deltas: int = MAX_DELTAS
+    ) -> None:
+        super().__init__(spark, path, order)
+        self._max_deltas = max_deltas
+
+    def _compact(self) -> None:
+        commits = self._folder.current()
+        if sum(not commit.full for commit in commits) < self._max_deltas:
+            return
+        sizes = {commit: Location(commit.spark, commit.path).size() for commit in commits}
+        if sum(-size if commit.full else size for commit, size in sizes.items()) > 0:
+            with self._folder.commit(number=commits[-1].number) as compacted:
+                self._write(compacted, self.merge(self.changes()))
+
+
+class KeyedTable(MergedTable):
     """One row per key: the one from the newest batch."""
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = MAX_DELTAS
     ) -> None:
-        super().__init__(spark, path, max_deltas)
+        super().__init__(spark, path, keys, max_deltas)
         self._keys = keys
 
     def merge(self, changes: DataFrame) -> DataFrame:
@@ -115,9 +152,22 @@ class KeyedTable(IncrementalTable):
         super().append(changes, batch_no)
 
 
-class CounterTable(IncrementalTable):
+class CounterTable(MergedTable):
     """One row per key, whose ``n`` is the sum over all batches."""
 
     def merge(self, changes: DataFrame) -> DataFrame:
         keys = changes.drop("n", BATCH_NO).columns
         return changes.groupBy(keys).agg(F.sum("n").alias("n"), F.max(BATCH_NO).alias(BATCH_NO))
+
+
+def _may_match(wanted: DataFrame, key: str) -> Column:
+    """A filter that Parquet can apply to its pages, and that all the wanted keys pass."""
+
+    def literal(text: str | None) -> Column:
+        return F.lit(text).cast(wanted.schema[key].dataType)
+
+    some = wanted.select(F.col(key).cast("string")).head(_NAMED_KEYS + 1)
+    if len(some) <= _NAMED_KEYS:
+        return reduce(or_, (F.col(key).eqNullSafe(literal(text)) for (text,) in some), F.lit(False))
+    extremes = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return F.col(key).between(*map(literal, extremes)) | F.isnull(key)

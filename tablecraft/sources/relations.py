@@ -1,5 +1,7 @@
 """Named views and temporary tables, for dashboards and ad-hoc SQL."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,10 +16,23 @@ def replace_view(name: str, definition: DataFrame) -> DataFrame:
     return definition.sparkSession.table(name)
 
 
-def replace_catalog_view(spark: SparkSession, name: str, path: str) -> None:
-    """Point a lasting view at a stored table, so that other sessions find it by a stable name."""
-    quoted = Location(spark, path).uri.replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{quoted}`")
+def text_literal(text: str) -> str:
+    """The SQL for exactly this text, which may hold quotes, backslashes and ``${variables}``."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
+def parquet_relation(spark: SparkSession, path: str) -> str:
+    """The name by which SQL in any session reads the Parquet files at a path."""
+    return "parquet.`" + Location(spark, path).uri.replace("`", "``") + "`"
+
+
+def replace_base_table(name: str, rows: DataFrame, path: str) -> None:
+    """Store rows at a new path and point the catalog table at them; its earlier files stay."""
+    spark = rows.sparkSession
+    rows.write.parquet(path)
+    location = text_literal(Location(spark, path).uri)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {location}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
 
 def replace_temp_table(name: str, schema: StructType, rows: DataFrame) -> DataFrame:

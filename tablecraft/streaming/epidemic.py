@@ -8,7 +8,8 @@ from tablecraft.operators.cleaning import keep_last
 from tablecraft.operators.joins import broadcast_if_small, lookup
 from tablecraft.operators.reshaping import stack
 from tablecraft.plans.epidemic import mortality
-from tablecraft.plans.epidemic.panels import PANEL_KEY, is_populated_country, joined, typed
+from tablecraft.plans.epidemic.pairing import joined
+from tablecraft.plans.epidemic.panels import PANEL_KEY, is_populated_country, typed
 from tablecraft.plans.epidemic.revisions import RevisedPanel, as_panel_rows
 from tablecraft.scratch import checkpoint
 from tablecraft.sources.incremental import BATCH_NO, IncrementalTable, KeyedTable
@@ -81,7 +82,7 @@ class RunningVaccinations(LiveTable):
     sources = (DEATHS, VACCINATIONS)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(path, IncrementalTable(spark, f"{path}/rows"))
+        super().__init__(path, IncrementalTable(spark, f"{path}/rows", PANEL_KEY))
         self._totals = KeyedTable(spark, f"{path}/totals", PANEL_KEY)
 
     def changes(self, deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
@@ -93,12 +94,13 @@ class RunningVaccinations(LiveTable):
     def refresh(self, batch_no: int) -> None:
         earliest = self._received.newest().groupBy("location").agg(F.min("date").alias("since"))
         stale = broadcast_if_small(checkpoint(earliest))
+        locations = stale.select("location")
         is_stale = F.col("date") >= F.col("since")
 
         # Each report of a day pairs with each of its dose rows, so the doses count once per report.
         n_reports = F.count("population")
         days = (
-            lookup(self._received.read(), stale, ["location"], "inner")
+            lookup(self._received.read(matching=locations), stale, ["location"], "inner")
             .where(is_stale)
             .groupBy(PANEL_KEY)
             .agg(
@@ -108,7 +110,8 @@ class RunningVaccinations(LiveTable):
             .where("paired")
         )
         if self._totals.exists():
-            standing = lookup(self._totals.changes(), stale, ["location"], "inner").where(~is_stale)
+            known = self._totals.changes(matching=locations)
+            standing = lookup(known, stale, ["location"], "inner").where(~is_stale)
             last_total = F.max_by("total_vaccinations", F.struct("date", BATCH_NO))
             # Having no date, the total carried over sorts before all days.
             days = stack([days, standing.groupBy("location").agg(last_total.alias("doses"))])

@@ -25,7 +25,7 @@ class CleanSales(LiveTable):
     sources = (HOUSING_SALES,)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(path, IncrementalTable(spark, f"{path}/received"))
+        super().__init__(path, IncrementalTable(spark, f"{path}/received", ["parcel_id"]))
         self._clean = KeyedTable(spark, f"{path}/clean", ["unique_id"])
 
     def changes(self, sales: DataFrame) -> DataFrame:

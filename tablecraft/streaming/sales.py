@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import start_of_hour
 from tablecraft.functions.nulls import all_present
-from tablecraft.operators.aggregates import select_complete, total
+from tablecraft.operators.aggregates import select_complete
 from tablecraft.operators.baskets import Baskets
 from tablecraft.plans.sales.cleaning import parse_lines
-from tablecraft.plans.sales.reports import AMOUNTS
+from tablecraft.plans.sales.reports import AMOUNTS, amount_totals
 from tablecraft.scratch import checkpoint
 from tablecraft.sources.incremental import BATCH_NO, CounterTable, IncrementalTable, KeyedTable
 from tablecraft.sources.inputs import ORDER_LINES
@@ -31,7 +31,7 @@ class HourlyRevenue(LiveTable):
         return (
             select_complete(lines, _CITY_HOUR, AMOUNTS)
             .groupBy(_CITY_HOUR)
-            .agg(F.count("*").alias("n_lines"), *map(total, AMOUNTS))
+            .agg(F.count("*").alias("n_lines"), *amount_totals())
         )
 
 
@@ -45,7 +45,7 @@ class PairCounts(LiveTable):
     sources = (ORDER_LINES,)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(path, IncrementalTable(spark, f"{path}/lines"))
+        super().__init__(path, IncrementalTable(spark, f"{path}/lines", ["order_id"]))
         self._counts = CounterTable(spark, f"{path}/counts")
 
     def changes(self, order_lines: DataFrame) -> DataFrame:

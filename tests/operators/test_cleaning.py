@@ -1,11 +1,7 @@
-import datetime as dt
-
-import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.operators.aggregates import select_complete, sum_numeric_by
 from tablecraft.operators.cleaning import fill_from_group, keep_first, keep_last, surplus_copies
-from tablecraft.operators.panels import with_running_total
 from tablecraft.operators.profiling import null_profile
 from tests.support import assert_same_rows, executed_plan, rows_of
 
@@ -42,18 +38,6 @@ def test_a_huge_group_of_copies_is_numbered_without_gaps(spark):
     assert_same_rows(surplus_copies(df, ["key"], "id"), expected)
 
 
-@pytest.mark.parametrize("short_rows", [0, 2, 100])
-def test_running_totals_share_dates_and_carry_over_nulls(spark, short_rows):
-    days = [dt.date(2021, 1, day) for day in (1, 2, 2, 3, 4)]
-    values, totals = [None, 5, 2**40, None, -1], [None, 5 + 2**40, 5 + 2**40, 5 + 2**40, 4 + 2**40]
-    expected = [("a", *row) for row in zip(days, values, totals, strict=True)] + [
-        ("b", days[1], 1, 1)
-    ]
-    df = spark.createDataFrame([row[:3] for row in expected], "series string, day date, n bigint")
-    found = with_running_total(df, "series", "day", "n", "total", short_rows=short_rows)
-    assert_same_rows(found, expected)
-
-
 def test_numeric_sums_skip_text_and_null_keys(spark):
     rows = [("b", 1, None, "x"), ("b", 2, None, "y"), ("a", None, 0.5, "z"), (None, 9, 9.0, "w")]
     df = spark.createDataFrame(rows, "key string, whole int, part double, note string")

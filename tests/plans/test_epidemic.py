@@ -3,12 +3,14 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tablecraft.plans.epidemic import job, mortality, panels, queries, sql, vaccination
+from tablecraft.plans.epidemic import job, mortality, panels, queries, sql, vaccination, views
 from tablecraft.plans.epidemic.revisions import RevisedPanel
 from tablecraft.sources.csv_files import read_csv
 from tablecraft.sources.inputs import DEATHS, REVISIONS, VACCINATIONS
 from tablecraft.sources.outputs import OutputFolder
+from tablecraft.sources.relations import parquet_relation, replace_base_table, text_literal
 from tests.support import (
     assert_matches_sql,
     assert_ordered,
@@ -19,6 +21,8 @@ from tests.support import (
 )
 
 DEFINITIONS = {
+    queries.repaired_panel: sql.REPAIRED_PANEL,
+    queries.live_views: sql.LIVE_VIEW_SUMMARIES,
     queries.revised_panel: sql.REVISED_PANEL,
     queries.panel: sql.PANEL,
     queries.latest_day: sql.LATEST_DAY,
@@ -58,6 +62,10 @@ ORDERS = {
     queries.population_impact: ["location"],
     queries.infected_daily: ["percent_of_population_infected DESC"],
     queries.mortality_ranking: ["rank"],
+    queries.fatality_ranking: ["rank"],
+    queries.infected_ranking: ["rank"],
+    queries.death_count_ranking: ["rank"],
+    queries.dose_ranking: ["rank"],
     queries.continent_totals: ["total_deaths DESC"],
     queries.age_mortality_view: ["population_dead_from_covid_percentage DESC"],
 }
@@ -73,6 +81,46 @@ def test_reports_are_ordered(spark, awkward_dir, query, order):
     assert_ordered(query(spark, awkward_dir), order)
 
 
+def test_income_bands_are_ordered(spark, sample_dir):
+    assert_ordered(queries.income_totals(spark, sample_dir), ["deaths DESC"])
+
+
+def test_lasting_views_have_the_rows_and_types_of_the_session_views(spark, awkward_dir):
+    tables = [parquet_relation(spark, source.path_in(awkward_dir)) for source in (DEATHS, VACCINATIONS)]
+    views.publish(spark, *tables)
+    statements = {
+        "epi_view_vaccinated": sql.VACCINATED_VIEW,
+        "epi_view_age_mortality": sql.AGE_MORTALITY_VIEW,
+        "epi_view_matching_locations": sql.MATCHING_COVERAGE_VIEW,
+        "epi_view_countries": sql.COUNTRY_COVERAGE_VIEW,
+    }
+    for name, statement in statements.items():
+        assert_matches_sql(spark.newSession().table(f"default.{name}"), statement, awkward_dir)
+
+
+def test_views_follow_a_day_that_is_added_to_a_long_history(spark, tmp_path):
+    name = "it's \\ ${spark.app.name} 100%"
+    assert spark.sql(f"SELECT {text_literal(name)}").first()[0] == name
+    values = {"location": F.lit(name), "date": F.date_from_unix_date("id")}
+
+    def days(source, start, end):
+        columns = (values.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in source.schema)
+        return spark.range(start, end).select(*columns)
+
+    tables = {"long_deaths": DEATHS, "long_doses": VACCINATIONS}
+    for table, source in tables.items():
+        replace_base_table(table, days(source, 0, 10_001), f"{tmp_path}/{table}")
+    job.publish_view("epi_view_vaccinated", *(panels.typed(spark.table(table)) for table in tables))
+    views.publish(spark, *tables, location_text=name[2:])
+    for table, source in tables.items():
+        days(source, 10_001, 10_002).write.insertInto(table)
+
+    dashboard = spark.newSession()
+    for view in (spark.table("epi_view_vaccinated"), dashboard.table("epi_view_vaccinated")):
+        assert view.agg(F.max_by("total_vaccinations", "date")).first()[0] == 10_002
+    assert dashboard.table("epi_view_matching_locations").count() == 10_002
+
+
 def test_each_ranking_takes_the_latest_day_of_its_own_table(spark):
     first, second, third = (dt.date(2021, 1, day) for day in (1, 2, 3))
     reports = [("Stays", day, "Asia", 2.5, 1.0, 100.0, "1", "7") for day in (first, second)]

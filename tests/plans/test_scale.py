@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tablecraft.operators.baskets import Baskets
 from tablecraft.plans.epidemic import queries as epidemic
 from tablecraft.plans.epidemic import vaccination
 from tablecraft.plans.films import queries as films
@@ -30,6 +31,12 @@ PUSHED_FILTERS = {
     epidemic.age_mortality_view: ("EqualTo(date,ScalarSubquery", 2),
 }
 
+# Without broadcasts, and with tasks merged by their input, however much they go on to make.
+MERGING_SMALL_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
 
 @pytest.fixture
 def plan_of(spark, sample_dir):
@@ -63,15 +70,34 @@ def test_a_location_and_day_with_a_third_of_the_reports_is_split(spark):
     doses = checkpoint(
         deaths.select("location", "date", F.lit(2).alias("new_vaccinations")).distinct()
     )
-    factor = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
-    with settings(spark, {**AS_IF_HUGE, **factor}):
+    with settings(spark, AS_IF_HUGE):
         running = vaccination.running_doses(deaths, doses)
-        assert "skew=true" in executed_plan(running)
         hot_rows = checkpoint(running).where("total_vaccinations = 40000")
     assert hot_rows.count() == 20_000
     assert largest_partition_share(hot_rows) < 0.5
 
 
+def test_the_pairs_of_a_day_that_repeats_in_both_panels_are_spread(spark):
+    place = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    days = spark.range(6000).select(place.alias("location"), F.lit("2021-01-01").cast("date").alias("date"))
+    days = checkpoint(days)
+    deaths = days.withColumns({"continent": F.lit("Asia"), "population": F.lit(1.0)})
+    with settings(spark, MERGING_SMALL_TASKS):
+        running = vaccination.running_doses(deaths, days.withColumn("new_vaccinations", F.lit(2)))
+        made = running.groupBy(F.spark_partition_id(), "total_vaccinations").count().collect()
+    hot = [n for _, total, n in made if total == 8_000_000]
+    assert (sum(hot), sum(n for _, total, n in made if total == 2)) == (4_000_000, 4000)
+    assert max(hot) < sum(hot) / 3
+
+
+def test_the_lines_of_a_long_order_get_their_listing_in_many_tasks(spark):
+    lines = spark.range(4000).select(F.lit("long").alias("order"), "id", F.lit("item").alias("item"))
+    with settings(spark, MERGING_SMALL_TASKS):
+        listed = Baskets.from_lines(checkpoint(lines), "order", "id", "item").lines_with_listing()
+        assert largest_partition_share(listed) < 1 / 3
+        assert listed.where(F.col("listing") == ",".join(["item"] * 4000)).count() == 4000
+
+
 def test_a_parcel_with_a_third_of_the_gaps_is_split(spark):
     text = F.md5(F.col("id").cast("string"))
     rows = spark.range(60_000, numPartitions=8).select(

@@ -96,3 +96,11 @@ def test_containment_sees_through_dots_and_links(spark, tmp_path):
     ]
     assert all(data.contains(Location(spark, path)) for path in inside)
     assert not data.contains(Location(spark, f"{tmp_path}/data2"))
+
+
+def test_a_table_is_rewritten_only_once_its_deltas_outweigh_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_deltas=1)
+    for size in (100_000, 1, 1, 1):
+        table.append(spark.range(size))
+    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert table.read().count() == 100_000

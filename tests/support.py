@@ -20,6 +20,7 @@ _SPARK_TYPES = {
     "BOOLEAN": "boolean",
     "DATE": "date",
     "DECIMAL(18,0)": "decimal(18,0)",
+    "DECIMAL(38,0)": "decimal(38,0)",
     "DOUBLE": "double",
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
@@ -122,6 +123,21 @@ def largest_partition_share(df: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many input rows all stages of an action read."""
+    context = spark.sparkContext._jsc.sc()
+
+    def last_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().last()
+
+    first = last_stage() + 1
+    action()
+    stages = map(context.statusStore().lastStageAttempt, range(first, last_stage()))
+    return sum(stage.inputRecords() for stage in stages)
+
+
 @contextmanager
 def stopping_before_commit(folder_name: str, after: int = 0) -> Iterator[None]:
     """Expect the block to crash just before a commit in that folder would have taken effect."""
