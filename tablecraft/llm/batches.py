@@ -68,7 +68,9 @@ def byte_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def from_byte_buffer(data: np.ndarray | pa.Buffer, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+def from_byte_buffer(
+    data: np.ndarray | pa.Buffer, offsets: np.ndarray, kind: pa.DataType
+) -> pa.Array:
     """The inverse of ``byte_buffer``, without a copy; ``kind`` is large string or large binary."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)

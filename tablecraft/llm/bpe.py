@@ -55,7 +55,9 @@ class BytePairCodec:
         definition = read_tokenizer(path)
         parts = json.loads(definition)
         model, self._decoder = parts["model"], parts["decoder"] or {}
-        extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+        extras = [
+            model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")
+        ]
         extras += [token["single_word"] for token in parts["added_tokens"]]
         extras += [token["normalized"] and parts["normalizer"] for token in parts["added_tokens"]]
         if model["type"] != "BPE" or "ByteLevel" not in str(parts["pre_tokenizer"]) or any(extras):
@@ -78,7 +80,9 @@ class BytePairCodec:
         """
         if self._decoder.get("type") != "ByteLevel":
             raise ValueError("only a tokenizer with a byte-level decoder can restore its text")
-        return in_slices(ids, lambda: Decoder(self._definition.value), "string", _DECODE_SLICE_BYTES)
+        return in_slices(
+            ids, lambda: Decoder(self._definition.value), "string", _DECODE_SLICE_BYTES
+        )
 
 
 class PreTokenizer:
@@ -126,7 +130,9 @@ class PreTokenizer:
         def trim(words: pa.Array) -> pa.Array:
             return pc.ascii_ltrim_whitespace(words)
 
-        samples = [lead + word for lead in ("", " ") for word in (*LATIN_LETTERS, LATIN_LETTERS * 9)]
+        samples = [
+            lead + word for lead in ("", " ") for word in (*LATIN_LETTERS, LATIN_LETTERS * 9)
+        ]
         expected = list(map(self._cut, samples))
         for rule in (lambda words: words, lower, trim, lambda words: lower(trim(words))):
             if [[word.encode()] for word in rule(pa.array(samples)).to_pylist()] == expected:
@@ -230,7 +236,9 @@ class PairIndex:
         order = ranks.argsort(kind="stable")
         at, ranks = at[found][order], ranks[order]
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
-        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None], strict=True):
+        for rank, start, end in zip(
+            ranks[starts].tolist(), starts, [*starts[1:], None], strict=True
+        ):
             if rank not in self._positions:
                 self._positions[rank] = []
                 heapq.heappush(self._active, rank)

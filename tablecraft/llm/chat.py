@@ -31,7 +31,9 @@ _TURN_BYTES = 64
 _SLICE_BYTES = 2 << 20
 _ESCAPE = "\\"
 _FORMATTED = "struct<text: string, loss_spans: array<struct<start: long, end: long>>>"
-_SUMMARY = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_SUMMARY = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,9 @@ class ChatTemplate:
         spans = pa.StructArray.from_arrays([ends - chars[:, -2], ends], ["start", "end"])
         trained = pc.is_in(turns.field("role"), pa.array(self.trained_roles, pa.string()))
         loss_spans = nest(spans.filter(trained), offsets_of(np.array(trained))[first_turns])
-        return pa.StructArray.from_arrays([text.cast(pa.string()), loss_spans], ["text", "loss_spans"])
+        return pa.StructArray.from_arrays(
+            [text.cast(pa.string()), loss_spans], ["text", "loss_spans"]
+        )
 
 
 def format_conversations(
@@ -142,11 +146,12 @@ def format_conversations(
         parts = gathered(whole, divided=False).union(gathered(divided, divided=True))
 
     formatted = in_slices("turns", lambda: template.assemble, _FORMATTED, _SLICE_BYTES)
-    return parts.withColumn("formatted", formatted).select("conv_id", "part", "divided", "formatted.*")
+    parts = parts.withColumn("formatted", formatted)
+    return parts.select("conv_id", "part", "divided", "formatted.*")
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Parse formatted conversations again, and digest what they hold, to check it against the input.
+    """Parse formatted conversations and digest what they hold, for a check against the input.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss spans. A digest can only be taken in

@@ -7,7 +7,8 @@ The method is that of Weninger, Hsu and Han, "CETR: content extraction via tag r
    an element that declares itself as page furniture, by its tag, role or class.
 3. The ratios are smoothed with a Gaussian and parted into a high and a low cluster by a threshold.
 4. The high lines mark the content regions. A region reaches to the edges of the element that holds
-   such a line, which brings back an article's title and its shortest paragraphs.
+   such a line, which brings back an article's title and its shortest paragraphs. A short line
+   between two regions stays if smoothing has lifted it into the high cluster.
 """
 
 import re
@@ -80,11 +81,16 @@ def extract(html: str, smoothing: float = SMOOTHING) -> str:
     if not ratios.any():
         return ""
     smoothed = gaussian_smooth(ratios, smoothing)
+    is_high = smoothed >= cluster_threshold(smoothed)
     # Smoothing lifts the neighbours of prose too; only a line with its own share marks a region.
-    is_high = (smoothed >= cluster_threshold(smoothed)) & (ratios >= smoothed / 2)
-    is_high[ratios.argmax()] = True
-    marked = {line.place.region for line, high in zip(lines, is_high, strict=True) if high}
-    return "\n".join(line.text for line in lines if line.belongs_to(marked))
+    marks = np.union1d(np.flatnonzero(is_high & (ratios >= smoothed / 2)), ratios.argmax())
+    regions = {lines[number].place.region for number in marks}
+    is_high[: marks[0]] = is_high[marks[-1] :] = False
+    return "\n".join(
+        line.text
+        for line, lifted in zip(lines, is_high, strict=True)
+        if (lifted or line.place.region in regions) and line.is_readable()
+    )
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -122,10 +128,10 @@ class _Line:
     tags: int
     place: _Place
 
-    def belongs_to(self, regions: set[int]) -> bool:
+    def is_readable(self) -> bool:
         """In a content region, all is content but furniture and lines made mostly of links."""
-        readable = 4 * self.prose_chars >= len(self.text) or self.place.block == "h1"
-        return self.place.region in regions and readable and not self.place.furniture
+        has_prose = 4 * self.prose_chars >= len(self.text) or self.place.block == "h1"
+        return has_prose and not self.place.furniture
 
 
 def _tag_ratios(lines: list[_Line]) -> np.ndarray:
@@ -155,7 +161,7 @@ class _LineReader(HTMLParser):
         return self._lines
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class may raise on one that it does not know."""
+        """Skip ``<![...>`` as browsers do; the base class may raise on an unknown one."""
         return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -16,11 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablecraft.llm.batches import from_byte_buffer, in_slices, nest
-from tablecraft.llm.vectors import ENTRIES, as_matrix, best_entries, possible_answers, ranked, usable
+from tablecraft.llm.vectors import (
+    ENTRIES,
+    as_matrix,
+    best_entries,
+    possible_answers,
+    ranked,
+    usable,
+)
 from tablecraft.operators.joins import shuffle_width
 from tablecraft.operators.ordering import with_positions
 from tablecraft.scratch import checkpoint
@@ -66,7 +73,7 @@ class CurveSearch:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> Neighbours:
-        """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of k near rows per query, or of all.
+        """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of up to k rows per query.
 
         A query never finds the row of its own id, and ties go to the lower id. Rows with a null id,
         or a vector that is null, zero or has a null or non-finite component, take no part; of rows
@@ -76,7 +83,9 @@ class CurveSearch:
         if k < 1 or not 0 < self.recall <= 1:
             raise ValueError("k must be at least 1, and the recall a share above 0")
         non_zero = F.exists(vector_column, lambda x: x != 0)
-        queries, rows = (usable(df.where(non_zero), id_column, vector_column) for df in (queries, candidates))
+        queries, rows = (
+            usable(df.where(non_zero), id_column, vector_column) for df in (queries, candidates)
+        )
         queries, rows = checkpoint(queries), checkpoint(possible_answers(rows, k))
         if queries.isEmpty() or rows.isEmpty():
             nothing = queries.sparkSession.createDataFrame([], ENTRIES.format("double"))
@@ -92,7 +101,7 @@ class CurveSearch:
         pages = row_places.withColumn("page", F.floor(F.col("position") / self.page_rows))
         visited = pages.join(visits.select(_TILE).distinct().toDF(*_TILE), ["curve", "page"])
 
-        def in_tiles(places: DataFrame, vectors: DataFrame):
+        def in_tiles(places: DataFrame, vectors: DataFrame) -> GroupedData:
             tiles = places.select(*_TILE, "id", "position").join(vectors, "id")
             return tiles.repartition(shuffle_width(rows.sparkSession), *_TILE).groupBy(_TILE)
 
@@ -122,7 +131,7 @@ class CurveSearch:
         ends = (F.greatest(F.col("position") - window, F.lit(0)), F.col("position") + window - 1)
         pages = F.sequence(*(F.floor(end / self.page_rows) for end in ends))
         turn = F.floor(F.col("queries_before") / self.page_rows)
-        return checkpoint(query_places.withColumn("turn", turn).withColumn("page", F.explode(pages)))
+        return checkpoint(query_places.withColumns({"turn": turn, "page": F.explode(pages)}))
 
 
 @dataclass(frozen=True)
@@ -140,13 +149,14 @@ class _Curves:
         """Each point's key on every curve; only the direction of a query matters."""
         vectors, is_row = as_matrix(points.field("vector"), self.width), points.field("is_row")
         scales = np.where(is_row, self.longest, np.linalg.norm(vectors, axis=1))
-        scores = (_on_sphere(vectors / scales[:, None]) @ self.directions - self.centres) / self.spreads
+        projected = _on_sphere(vectors / scales[:, None]) @ self.directions
         # This is close to the normal distribution function, so the rows spread evenly over 0 to 1.
-        evened = (1 + np.tanh(0.85 * scores)) / 2
+        evened = (1 + np.tanh(0.85 * (projected - self.centres) / self.spreads)) / 2
         cells = (255.999 * (evened + self.shifts) / (1 + _MAX_SHIFT)).astype(np.uint8)
         n_curves, n_points, n_axes = cells.shape
         keys = hilbert_keys(cells.swapaxes(0, 1).reshape(-1, n_axes))
-        binary = from_byte_buffer(keys.ravel(), np.arange(len(keys) + 1) * n_axes, pa.large_binary())
+        offsets = np.arange(len(keys) + 1) * n_axes
+        binary = from_byte_buffer(keys.ravel(), offsets, pa.large_binary())
         return nest(binary.cast(pa.binary()), np.arange(n_points + 1) * n_curves)
 
 
@@ -178,9 +188,11 @@ def _sample(vectors: DataFrame, count: int) -> pa.Table:
 
 
 def _places(queries: DataFrame, rows: DataFrame, curves: _Curves) -> tuple[DataFrame, DataFrame]:
-    """For the queries and for the rows, the ``position`` on each curve: how many rows come before."""
+    """The queries' and the rows' ``position`` on each curve: how many rows come before."""
     points = queries.withColumn("is_row", F.lit(0)).union(rows.withColumn("is_row", F.lit(1)))
-    keys = in_slices(F.struct("vector", "is_row"), lambda: curves.keys, "array<binary>", _KEY_SLICE_BYTES)
+    keys = in_slices(
+        F.struct("vector", "is_row"), lambda: curves.keys, "array<binary>", _KEY_SLICE_BYTES
+    )
     keyed = points.select("id", "is_row", F.posexplode_outer(keys).alias("curve", "key"))
     places = checkpoint(
         with_positions(keyed, ["key", "is_row", "id"], ["curve"], weight="is_row").select(
@@ -211,7 +223,7 @@ def _brute_force(sample: pa.Table, rows: DataFrame, k: int, width: int) -> DataF
 
 def _needed_windows(truth: DataFrame, query_places: DataFrame, row_places: DataFrame) -> list[int]:
     """For each true neighbour in the sample, the narrowest window that finds it, ascending."""
-    row_places = row_places.select("curve", F.col("id").alias("vec_id"), F.col("position").alias("row"))
+    row_places = row_places.select("curve", "id", "position").toDF("curve", "vec_id", "row")
     located = row_places.join(F.broadcast(truth.withColumnRenamed("query_id", "id")), "vec_id")
     gap = F.col("row") - F.col("position")
     narrowest = (
@@ -226,9 +238,11 @@ def _search_page(queries: pa.Table, page: pa.Table, k: int, width: int, window:
     """Each query's best k among the rows of a page that lie in its window."""
     queries, page = queries.sort_by("position"), page.sort_by("position")
     asked, held = as_matrix(queries["vector"], width), as_matrix(page["vector"], width)
-    query_ids, row_ids, centres = queries["id"].to_numpy(), page["id"].to_numpy(), queries["position"].to_numpy()
-    starts, ends = np.searchsorted(page["position"].to_numpy(), [centres - window, centres + window])
-    rounding = 1e-15 * width * np.linalg.norm(asked, axis=1) * np.linalg.norm(held, axis=1).max(initial=0)
+    query_ids, row_ids = queries["id"].to_numpy(), page["id"].to_numpy()
+    centres, positions = queries["position"].to_numpy(), page["position"].to_numpy()
+    starts, ends = np.searchsorted(positions, [centres - window, centres + window])
+    longest = np.linalg.norm(held, axis=1).max(initial=0)
+    rounding = 1e-15 * width * longest * np.linalg.norm(asked, axis=1)
 
     found = [best_entries(query_ids[:0], row_ids[:0], np.empty(0), k)]
     for first in range(0, len(queries), _QUERIES_AT_ONCE):

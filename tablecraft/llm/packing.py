@@ -55,7 +55,9 @@ def cut_documents(
     return docs.select(id_column, F.inline_outer(in_slices(text_column, make_kernel, _PIECES)))
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES
+) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, so that sequences have no gaps.
 
     Only ``length`` is read, and it must lie between 1 and ``capacity``. Other columns pass
@@ -80,7 +82,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int =
         short.select(pool.alias("pool"), F.col(number).alias("number"), length.cast("long"))
         .repartition(shuffle_width(pieces.sparkSession), "pool")
         .groupBy("pool")
-        .applyInArrow(lambda rows: _place(rows, capacity), "number long, sequence_id long, offset long")
+        .applyInArrow(
+            lambda rows: _place(rows, capacity), "number long, sequence_id long, offset long"
+        )
         .withColumnRenamed("number", number)
     )
     placed = short.join(with_join_hint(placements, n_short * _PLACEMENT_BYTES), number)
@@ -188,8 +192,9 @@ class SwapSearch:
 
     def _offer(self, number: int) -> None:
         if self._fills[number] < self._capacity:
+            offer = self._fills[number], number, self._versions[number]
             for key in self._bundles(number):
-                heapq.heappush(self._donors[key], (self._fills[number], number, self._versions[number]))
+                heapq.heappush(self._donors[key], offer)
                 self._lightest[key] = self._donors[key][0][0]
 
     def _withdraw(self, number: int) -> None:
@@ -222,4 +227,6 @@ def _place(pool: pa.Table, capacity: int) -> pa.Table:
     numbers = np.empty(len(lengths), np.int64)
     numbers[np.argsort(lengths, kind="stable")] = pool["number"].to_numpy()
     firsts, starts = np.repeat(offsets_of(sizes)[:-1], sizes), offsets_of(lengths)[:-1]
-    return pa.table({"number": numbers, "sequence_id": numbers[firsts], "offset": starts - starts[firsts]})
+    return pa.table(
+        {"number": numbers, "sequence_id": numbers[firsts], "offset": starts - starts[firsts]}
+    )

@@ -91,4 +91,5 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit outside the held-out fifth; the clean labels serve only to estimate the class prior."""
     known = labels.where(~is_held_out() & F.isnotnull("doc_id") & F.col("toxic").isin(0, 1))
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    return ToxicityTrainer().fit(docs.where(~is_held_out()), known.where(F.col("toxic") == 1), prior)
+    confirmed = known.where(F.col("toxic") == 1)
+    return ToxicityTrainer().fit(docs.where(~is_held_out()), confirmed, prior)

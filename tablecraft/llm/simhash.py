@@ -131,7 +131,8 @@ class SimHash:
         lowest = F.min("first").alias("first")
         firsts = linked.join(classes, "fingerprint").groupBy("component").agg(lowest)
         reached = lookup(linked, firsts, ["component"]).select("fingerprint", "first")
-        return lookup(rows, classes.union(reached).groupBy("fingerprint").agg(lowest), ["fingerprint"])
+        resolved = classes.union(reached).groupBy("fingerprint").agg(lowest)
+        return lookup(rows, resolved, ["fingerprint"])
 
     def _probes(self, fingerprints: DataFrame) -> DataFrame:
         """Each fingerprint with the buckets that it must look in; no ``flips`` marks its own."""

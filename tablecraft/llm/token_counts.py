@@ -130,7 +130,9 @@ class BatchCounter:
     def count(self, texts: pa.Array) -> pa.StructArray:
         """Encode whole texts and build their trees."""
         pairs = zip(texts.fill_null("").to_pylist(), self._leaves(texts), strict=True)
-        return _to_arrow([_Document(text, SegmentTree.over(leaves), len(text)) for text, leaves in pairs])
+        return _to_arrow(
+            [_Document(text, SegmentTree.over(leaves), len(text)) for text, leaves in pairs]
+        )
 
     def edit(self, rows: pa.StructArray) -> pa.StructArray:
         """Apply the first edit of all documents, then the second, so that regions share a call."""
@@ -143,7 +145,8 @@ class BatchCounter:
         while pending := [(document, edits) for document, edits in pending if edits]:
             touched = [(document, *document.rewrite(edits.pop())) for document, edits in pending]
             regions = pa.array([region for *_, region in touched], pa.large_string())
-            for (document, first, end, _), leaves in zip(touched, self._leaves(regions), strict=True):
+            recounted = self._leaves(regions)
+            for (document, first, end, _), leaves in zip(touched, recounted, strict=True):
                 document.tree.replace(first, end, leaves)
         return _to_arrow(documents)
 
@@ -157,7 +160,8 @@ class BatchCounter:
         first_words = np.repeat(offsets_of(n_words)[:-1], n_leaves) + within * self._leaf_words
 
         data, word_offsets = byte_buffer(words.flatten())
-        runs = from_byte_buffer(data, np.append(word_offsets[first_words], len(data)), pa.large_string())
+        offsets = np.append(word_offsets[first_words], len(data))
+        runs = from_byte_buffer(data, offsets, pa.large_string())
         sizes = np.column_stack([pc.utf8_length(runs), self._encode(runs).value_lengths()])
         return (sizes[start:end] for start, end in zip(bounds[:-1], bounds[1:], strict=True))
 

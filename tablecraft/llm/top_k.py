@@ -19,11 +19,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ColumnOrName
-from tablecraft.llm.vectors import ENTRIES, as_matrix, best_entries, possible_answers, ranked, usable
+from tablecraft.llm.vectors import (
+    ENTRIES,
+    as_matrix,
+    best_entries,
+    possible_answers,
+    ranked,
+    usable,
+)
 from tablecraft.operators.joins import shuffle_width
 from tablecraft.scratch import checkpoint
 
@@ -68,16 +75,19 @@ def exact_top_k(
     queries = checkpoint(usable(queries, id_column, vector_column))
     rows = checkpoint(possible_answers(usable(candidates, id_column, vector_column), k))
     extent = [F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))]
-    (n_queries, query_width), (n_rows, row_width) = (df.agg(*extent).first() for df in (queries, rows))
+    (n_queries, query_width), (n_rows, row_width) = (
+        df.agg(*extent).first() for df in (queries, rows)
+    )
     width = max(query_width, row_width)
 
     n_blocks = {"query_block": max(math.ceil(n_queries * width / block_cells), 1)}
     to_use_all_cores = math.ceil(spark.sparkContext.defaultParallelism / n_blocks["query_block"])
     n_blocks["row_block"] = max(math.ceil(n_rows * width / block_cells), to_use_all_cores)
 
-    def in_tiles(df: DataFrame, own: str, other: str):
+    def in_tiles(df: DataFrame, own: str, other: str) -> GroupedData:
         blocks = df.withColumn(own, F.pmod(F.hash("id"), F.lit(n_blocks[own])))
-        tiles = blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
+        all_others = F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))
+        tiles = blocks.withColumn(other, F.explode(all_others))
         return tiles.repartition(shuffle_width(spark), *n_blocks).groupBy(*n_blocks)
 
     def run(phase: _Phase, asking: DataFrame) -> DataFrame:
@@ -120,7 +130,7 @@ def _sufficient_entries(partials: np.ndarray, queries: pa.Table) -> tuple[np.nda
 def _scan(
     rows: pa.Table, queries: pa.Table, phase: _Phase, k: int, width: int, n_slices: int
 ) -> pa.Table:
-    """Make one tile's score lists, and return each query's best k of the rows that a phase picks."""
+    """Make one tile's score lists, and return each query's best k of what a phase picks."""
     found = [best_entries(*np.empty((3, 0), np.int64), k)]
     if not len(rows) or not len(queries):
         return found[0]
@@ -133,7 +143,9 @@ def _scan(
     query_ids, row_ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     step = max(BLOCK_CELLS // (n_slices * len(rows)), 1)
     for start in range(0, len(queries), step):
-        partials = np.stack([q[start : start + step] @ x.T for q, x in zip(asked, held, strict=True)])
+        partials = np.stack(
+            [q[start : start + step] @ x.T for q, x in zip(asked, held, strict=True)]
+        )
         query, row = phase(partials, queries.slice(start, step))
         scores = partials[:, query, row].sum(axis=0).clip(_LONG.min, _LONG.max).astype(np.int64)
         found.append(best_entries(query_ids[start + query], row_ids[row], scores, k))

@@ -41,7 +41,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: ColumnOrName) -> Column:
-        """From 0 to 1, over the whole text. Null, empty and termless texts share the lowest score."""
+        """From 0 to 1, over the whole text; null, empty and termless texts score lowest."""
         return in_slices(text, lambda: self._scores, "double")
 
     def drop_toxic(
@@ -152,7 +152,8 @@ class ToxicityTrainer:
         weights = np.append(np.zeros(n_terms), np.log(prior / max(1 - prior, 1e-6)))
         mean, square = np.zeros((2, n_terms + 1))
         for step in range(1, self.steps + 1):
-            scores = _sigmoid(weights[-1] + np.bincount(rows, weights[terms] * values, len(positive)))
+            evidence = np.bincount(rows, weights[terms] * values, len(positive))
+            scores = _sigmoid(weights[-1] + evidence)
             # A true risk is never negative. Where its estimate is, the model has overfitted the
             # toxic examples, and the step raises that estimate instead.
             shares = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
@@ -191,7 +192,8 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
     sources, numbers = sources[numbers >= 0], numbers[numbers >= 0]
 
     per_token = np.bincount(sources, minlength=len(coded.dictionary))
-    found, offsets = unnest(nest(numbers[sources.argsort()], offsets_of(per_token)).take(coded.indices))
+    terms_of_token = nest(numbers[sources.argsort()], offsets_of(per_token))
+    found, offsets = unnest(terms_of_token.take(coded.indices))
     n_words = tokens.value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(texts)), np.diff(offsets[offsets_of(n_words)]))
     cells, counts = np.unique(rows << 32 | found, return_counts=True)

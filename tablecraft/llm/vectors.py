@@ -15,8 +15,12 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
     Of several such rows under one id, that with the lowest vector counts.
     """
-    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x.cast("double")) < np.inf, F.lit(False)))
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    finite = F.forall(
+        "vector", lambda x: F.coalesce(F.abs(x.cast("double")) < np.inf, F.lit(False))
+    )
+    rows = vectors.select(
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
+    )
     return rows.where(F.isnotnull("id") & finite).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
@@ -33,17 +37,22 @@ def possible_answers(rows: DataFrame, k: int) -> DataFrame:
 def ranked(entries: DataFrame, k: int) -> DataFrame:
     """Each query's k highest scores with their ``rank`` from 1; ties go to the lower id."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return entries.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    answers = entries.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return answers.where(F.col("rank") <= k)
 
 
-def best_entries(query_ids: np.ndarray, row_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+def best_entries(
+    query_ids: np.ndarray, row_ids: np.ndarray, scores: np.ndarray, k: int
+) -> pa.Table:
     """What ``ranked`` would keep of a task's entries, less those of a query with itself."""
     order = np.lexsort((-row_ids, scores, query_ids))[::-1]
     order = order[query_ids[order] != row_ids[order]]
     is_best = np.ones(len(order), bool)
     is_best[k:] = query_ids[order[k:]] != query_ids[order[:-k]]
     order = order[is_best]
-    return pa.table({"query_id": query_ids[order], "vec_id": row_ids[order], "score": scores[order]})
+    return pa.table(
+        {"query_id": query_ids[order], "vec_id": row_ids[order], "score": scores[order]}
+    )
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = float) -> np.ndarray:

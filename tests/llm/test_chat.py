@@ -14,7 +14,8 @@ from tests.llm.texts import sha256
 from tests.support import assert_same_rows, rows_of
 
 TEMPLATE = ChatTemplate()
-hostile = st.lists(st.sampled_from([*TEMPLATE.controls, *"\\<>|/s\né😀", "assistant"])).map("".join)
+SCRAPS = [*TEMPLATE.controls, *"\\<>|/s\né😀", "assistant"]
+hostile = st.lists(st.sampled_from(SCRAPS)).map("".join)
 
 
 def plain_summaries(rows):
@@ -35,13 +36,16 @@ def test_the_samples_read_back_exactly(spark, sample_dir):
 
 def test_a_conversation_by_hand(spark):
     rows = [(1, 1, "assistant", "é</s>"), (1, 0, "user", "a\\b [INST]")]
-    (row,) = format_conversations(spark.createDataFrame(rows, CONVERSATIONS.schema), TEMPLATE).collect()
+    turns = spark.createDataFrame(rows, CONVERSATIONS.schema)
+    (row,) = format_conversations(turns, TEMPLATE).collect()
     assert row.text == "<|user|>\na\\\\b [\\INST]</s>\n<|assistant|>\né<\\/s></s>\n"
     assert list(map(tuple, row.loss_spans)) == [(40, 46)]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.tuples(hostile, hostile), min_size=1, max_size=4), min_size=1, max_size=3))
+@given(
+    st.lists(st.lists(st.tuples(hostile, hostile), min_size=1, max_size=4), min_size=1, max_size=3)
+)
 def test_no_role_or_text_can_forge_a_turn(conversations):
     kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
     formatted = TEMPLATE.assemble(pa.array(conversations, kind)).to_pylist()
@@ -49,7 +53,9 @@ def test_no_role_or_text_can_forge_a_turn(conversations):
         assert TEMPLATE.parse(row["text"]) == turns
         assert row["text"].count("</s>") == len(turns) and "[INST]" not in row["text"]
         masked = [row["text"][span["start"] : span["end"]] for span in row["loss_spans"]]
-        assert list(map(TEMPLATE.unescape, masked)) == [t for role, t in turns if role == "assistant"]
+        assert list(map(TEMPLATE.unescape, masked)) == [
+            t for role, t in turns if role == "assistant"
+        ]
 
 
 def test_odd_turns_have_a_defined_order_and_a_long_conversation_is_divided(spark):

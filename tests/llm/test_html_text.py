@@ -17,6 +17,7 @@ LONG = " ".join(["The river rose all night, and the town moved its books upstair
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(8))
 STORY = f"<h1>Flood</h1><p>{LONG}</p><p>Then: rain.</p><ul><li>one<li>two</ul><p>{LONG}<p>End."
 STORY_TEXT = f"Flood\n{LONG}\nThen: rain.\none\ntwo\n{LONG}\nEnd."
+SCRAPS = [*"< > </ <! <![ <? -- & &# ; / = ' p div td li a script x".split(), " "]
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
@@ -32,7 +33,8 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
 def test_ratios_alone_find_the_story_where_nothing_is_labelled():
     page = (
         f"<div><div><b>The</b> <i>Daily</i> Site</div><ul>{LINKS}</ul></div>"
-        f"<div><div>{STORY}</div><div><h3>More</h3><ul>{LINKS}</ul><p>Buy our mug today.</p></div></div>"
+        f"<div><div>{STORY}</div>"
+        f"<div><h3>More</h3><ul>{LINKS}</ul><p>Buy our mug today.</p></div></div>"
         '<div>All rights reserved. <a href="/t">Terms</a></div>'
     )
     assert extract(page) == STORY_TEXT
@@ -57,14 +59,19 @@ def test_furniture_is_left_out_inside_and_outside_the_story(furniture, wrapper):
     assert extract(page) == STORY_TEXT
 
 
+def test_smoothing_keeps_a_short_block_between_long_ones_but_not_far_from_them():
+    blocks = [LONG, "Then: rain.", LONG, f"<ul>{LINKS}</ul>", "Then: buy."]
+    assert extract("".join(f"<div>{block}</div>" for block in blocks)) == "\n".join(blocks[:3])
+
+
 def test_a_short_article_beats_long_text_around_it():
-    page = f"<div>{LONG}</div><article><header><h1>Hi</h1></header><p>Short.</article><div>{LONG}</div>"
-    assert extract(page) == "Hi\nShort."
+    article = "<article><header><h1>Hi</h1></header><p>Short.</article>"
+    assert extract(f"<div>{LONG}</div>{article}<div>{LONG}</div>") == "Hi\nShort."
 
 
 def test_references_are_decoded_and_white_space_is_evened():
-    page = "<p>\n Caf&eacute; &amp;&#32;<b>t</b>ea&nbsp;\t&lt;3, see <a href=x>this</a>.<br>Next line"
-    assert extract(page) == "Café & tea <3, see this.\nNext line"
+    page = "<p>\n Caf&eacute; &amp;&#32;<b>t</b>ea&nbsp;\t&lt;3, see <a href=x>this</a>.<br>Next"
+    assert extract(page) == "Café & tea <3, see this.\nNext"
 
 
 def test_smoothing_and_clustering_by_hand():
@@ -74,7 +81,7 @@ def test_smoothing_and_clustering_by_hand():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; / = ' p div td li a script x".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(extract("".join(parts)), str)
 

@@ -71,11 +71,15 @@ def test_pools_share_no_sequence_and_a_hot_length_spreads_over_them(spark):
 
 
 def test_odd_rows_come_back_from_their_sequences(spark, word_vocabulary):
-    rows = [(1, None), (2, ""), (3, "same"), (3, "same"), (None, "a b c"), (4, "very long " * 20_000)]
+    rows = [
+        (1, None), (2, ""), (3, "same"), (3, "same"), (None, "a b c"), (4, "very long " * 20_000)
+    ]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("length", F.lit(0))
     codec = BytePairCodec(spark, word_vocabulary.path)
     packed = pack(cut_documents(docs, codec, capacity=4), capacity=4)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()
+    }
 
     found, expected = defaultdict(list), defaultdict(list)
     for row in packed.orderBy("start").collect():

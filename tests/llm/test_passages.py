@@ -36,7 +36,9 @@ def test_many_small_blocks_give_the_same_result_from_one_shuffle_of_the_texts(sp
     ]
     table = spark.createDataFrame(docs, "doc_id long, text string")
     result = remove_repeated_passages(table, window_words=4, block_bytes=1000)
-    found = {row.doc_id: (row.passages.n_words, row.text.encode().split()) for row in result.collect()}
+    found = {
+        row.doc_id: (row.passages.n_words, row.text.encode().split()) for row in result.collect()
+    }
     assert found == plain_kept_words(docs, 4)
     assert executed_plan(result).split("Initial Plan")[0].count("ReusedExchange") == 2
 
@@ -67,7 +69,9 @@ def test_odd_rows_have_defined_results(spark):
         "all": ("", [(0, 3)]),
         "end of long": ("tail", [(1, 4)]),
     }
-    found = [(row.block, row.text, list(map(tuple, row.passages.removed))) for row in result.collect()]
+    found = [
+        (row.block, row.text, list(map(tuple, row.passages.removed))) for row in result.collect()
+    ]
     assert_same_rows(found, [(case, *changed.get(case, (text, []))) for _, text, case in rows[1:]])
 
 

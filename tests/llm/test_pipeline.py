@@ -49,7 +49,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, texts, w
         assert {row.doc_id: row.text for row in result.collect()} == expected
         docs = result
     assert docs.count() == len(expected)
-    assert all(row.n_chars == len(row.text or "") and row.passages == "own" for row in docs.collect())
+    assert all(
+        row.n_chars == len(row.text or "") and row.passages == "own" for row in docs.collect()
+    )
 
     found = {doc_id: [] for doc_id in expected}
     for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).orderBy("piece").collect():

@@ -107,7 +107,8 @@ def test_odd_rows_have_defined_groups_and_one_survivor_each(spark):
 def test_a_very_long_text_counts_to_its_end(spark):
     text = "a b c " * 30_000 + "z " * 100_000
     docs = spark.createDataFrame([(text,)], "text string")
-    assert docs.select(SimHash().fingerprint("text")).first()[0] % 2**64 == plain_fingerprint("z z z")
+    (found,) = docs.select(SimHash().fingerprint("text")).first()
+    assert found % 2**64 == plain_fingerprint("z z z")
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -16,7 +16,10 @@ edit_lists = st.lists(st.tuples(st.integers(0, 90), st.integers(0, 20), tricky_t
 
 
 @settings(max_examples=200, deadline=None)
-@given(cases=st.lists(st.tuples(tricky_texts, edit_lists), min_size=1, max_size=3), leaf=st.integers(1, 3))
+@given(
+    cases=st.lists(st.tuples(tricky_texts, edit_lists), min_size=1, max_size=3),
+    leaf=st.integers(1, 3),
+)
 def test_any_edits_give_the_count_of_the_edited_text(vocabulary, cases, leaf):
     counter = BatchCounter(vocabulary.encoder, leaf)
     counted = counter.count(pa.array([text for text, _ in cases]))
@@ -42,7 +45,9 @@ def test_the_tree_finds_leaves_and_keeps_its_sums():
 def test_a_stored_count_takes_later_edits_at_a_small_cost(spark, byte_vocabulary):
     counter = TokenCounter(BytePairCodec(spark, byte_vocabulary.path))
     text = " ".join(f"wörd{number}" for number in range(100_000))
-    docs = spark.createDataFrame([(text, [(500_000, 3, "new words")])], f"text string, edits {EDITS}")
+    docs = spark.createDataFrame(
+        [(text, [(500_000, 3, "new words")])], f"text string, edits {EDITS}"
+    )
     stored = scratch_table(docs.select(counter.count("text").alias("counted"), "edits"), "counts")
     found = stored.select(counter.edit("counted", "edits")).first()[0]
     assert found.text == text[:500_000] + "new words" + text[500_003:]
@@ -64,7 +69,9 @@ def test_odd_texts_and_edits_have_defined_results(spark, byte_vocabulary):
     result = docs.withColumn("after", counter.edit(counter.count("text"), "edits"))
     assert result.count() == len(cases)
     for row in result.collect():
-        assert (row.after.text, row.after.n_tokens) == (row.counted, len(byte_vocabulary.ids(row.counted)))
+        assert (row.after.text, row.after.n_tokens) == (
+            row.counted, len(byte_vocabulary.ids(row.counted))
+        )
 
     nothing = F.lit(None).cast(result.schema["after"].dataType)
     assert docs.select(counter.edit(nothing, "edits")).first()[0].text == "from nothing"

@@ -20,14 +20,15 @@ def filler(draw, count):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    """Every tenth of the first 1,500 is toxic, and so are 750 near copies of one text after them."""
+    """Every tenth of the first 1,500 is toxic, and so are 750 near copies after them."""
     draw = random.Random(7)
     texts = [filler(draw, 60) for _ in range(1500)]
     for number in range(0, 1500, 10):
         texts[number] += "".join(f" Grobnik{draw.choice(['s', 'ed', 'ish'])}!" for _ in range(3))
     texts += [f"{texts[0]} {filler(draw, 1)}" for _ in range(750)]
     labels = [(number, int("Grobnik" in text)) for number, text in enumerate(texts)]
-    return spark.createDataFrame(list(enumerate(texts)), DOCS), spark.createDataFrame(labels, LABELS.schema)
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    return docs, spark.createDataFrame(labels, LABELS.schema)
 
 
 def test_held_out_samples_are_classified_well(spark, sample_dir):
@@ -42,8 +43,11 @@ def test_a_bounded_sample_learns_the_stem_despite_a_much_copied_text(spark, corp
     trainer = ToxicityTrainer(max_positives=400, max_unlabelled=1200, max_terms=8)
     model = trainer.fit(docs, labels.where("toxic = 1"), prior=0.4)
     harmless_part = docs.first().text.split(" Grobnik")[0]
-    texts = [(1, "you GROBNIKKERS, grobnikly so"), (2, harmless_part), (3, "w1 " * 200_000 + "grobniks")]
-    assert [row.doc_id for row in model.drop_toxic(spark.createDataFrame(texts, DOCS)).collect()] == [2, 3]
+    texts = [
+        (1, "you GROBNIKKERS, grobnikly so"), (2, harmless_part), (3, "w1 " * 200_000 + "grobniks")
+    ]
+    kept = model.drop_toxic(spark.createDataFrame(texts, DOCS))
+    assert [row.doc_id for row in kept.collect()] == [2, 3]
 
 
 def test_held_out_labels_and_odd_rows_change_nothing(spark, corpus):
@@ -59,7 +63,9 @@ def test_held_out_labels_and_odd_rows_change_nothing(spark, corpus):
 def test_every_text_gets_a_score_from_all_of_its_words(spark):
     texts = [None, "", " \n", "?!", "bad", "bad", "so " * 50_000 + "bad " * 2000]
     docs = spark.createDataFrame([(text, "clash") for text in texts], "text string, score string")
-    scores = [score for (score,) in docs.select(ToxicityModel({"bad ": 4.0}, -3).score("text")).collect()]
+    scores = [
+        score for (score,) in docs.select(ToxicityModel({"bad ": 4.0}, -3).score("text")).collect()
+    ]
     assert scores[:4] == pytest.approx([0.0474] * 4, abs=1e-4)
     assert 0.5 < scores[4] == scores[5] < scores[6] < 1
 

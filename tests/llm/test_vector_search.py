@@ -29,7 +29,9 @@ ODD_ROWS = [
 
 
 def table_of(spark, vectors, element):
-    return spark.createDataFrame(list(enumerate(vectors)), f"vec_id long, embedding array<{element}>")
+    return spark.createDataFrame(
+        list(enumerate(vectors)), f"vec_id long, embedding array<{element}>"
+    )
 
 
 def odd_table(spark):
@@ -88,16 +90,21 @@ def test_the_hilbert_curve_visits_every_cell_by_unit_steps(axes, side):
 def test_the_neighbours_of_the_samples_have_exact_scores_and_high_recall(spark, sample_dir):
     stored = EMBEDDINGS.load(spark, sample_dir).orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in stored])
-    found, truth = rows_of(queries.nearest_neighbours(spark, sample_dir)), brute_force(vectors, 20, 20)
+    found = rows_of(queries.nearest_neighbours(spark, sample_dir))
+    truth = brute_force(vectors, 20, 20)
     assert sorted(row[:2] for row in found) == [row[:2] for row in truth]
     assert sorted(found) == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert all(score == pytest.approx(vectors[a] @ vectors[b], abs=1e-14) for a, _, b, score in found)
+    assert all(
+        score == pytest.approx(vectors[a] @ vectors[b], abs=1e-14) for a, _, b, score in found
+    )
     assert recall_of(found, truth) >= 0.9
 
 
 def test_clustered_vectors_need_narrow_windows_even_with_a_third_of_them_equal(spark):
     random = np.random.default_rng(6)
-    vectors = random.normal(size=(100, 24)).repeat(60, axis=0) + 0.3 * random.normal(size=(6000, 24))
+    vectors = random.normal(size=(100, 24)).repeat(60, axis=0) + 0.3 * random.normal(
+        size=(6000, 24)
+    )
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) * random.uniform(1, 1.1, (6000, 1))
     vectors[::3] = vectors[0]
     table = table_of(spark, vectors.tolist(), "double")
