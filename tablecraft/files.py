@@ -54,7 +54,9 @@ class Location:
         found, depth = [], "/"
         while len(self._system.globStatus(self._path.suffix(f"{depth}*")) or []):
             matches = self._system.globStatus(self._path.suffix(depth + pattern))
-            found += [each.getPath().toString() for each in matches if each.isFile() and each.getLen()]
+            found += [
+                each.getPath().toString() for each in matches if each.isFile() and each.getLen()
+            ]
             depth += "*/"
         return found
 

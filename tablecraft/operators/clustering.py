@@ -15,6 +15,7 @@ from tablecraft.scratch import checkpoint
 
 STARTS = 32
 
+_ASSIGNMENT = "start long, cluster long, square double"
 _MAX_PASSES = 300
 _TOLERANCE = 1e-9
 
@@ -64,7 +65,7 @@ def _nearest(vector: str, centres: np.ndarray) -> Column:
 
 
 def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each point once per ``start``, with its nearest ``cluster`` there and the ``square`` distance."""
+    """Each point once per ``start``, with its nearest ``cluster`` and the ``square`` distance."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,8 +76,7 @@ def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
                 names = [*batch.column_names, "start", "cluster", "square"]
                 yield pa.record_batch([*batch.columns, *added], names)
 
-    schema = "vector array<double>, weight long, ticket long, start long, cluster long, square double"
-    return points.withColumn("vector", F.col("vector").cast("array<double>")).mapInArrow(assign, schema)
+    return points.mapInArrow(assign, f"{points.schema.toDDL()}, {_ASSIGNMENT}")
 
 
 def _draw_centres(points: DataFrame, centres: np.ndarray, number: int) -> np.ndarray:
@@ -96,11 +96,9 @@ def _draw_centres(points: DataFrame, centres: np.ndarray, number: int) -> np.nda
 
 def _move_centres(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mean of every cluster of every start, and each start's cost before this move."""
-    weight, axes = F.col("weight"), range(centres.shape[2])
-    totals = _assigned(points, centres).groupBy("start", "cluster").agg(
-        F.sum(weight * F.col("square")),
-        F.expr(f"array({', '.join(f'sum(weight * vector[{axis}]) / sum(weight)' for axis in axes)})"),
-    )
+    axes = (f"sum(weight * vector[{axis}]) / sum(weight)" for axis in range(centres.shape[2]))
+    clusters = _assigned(points, centres).groupBy("start", "cluster")
+    totals = clusters.agg(F.expr("sum(weight * square)"), F.array(*map(F.expr, axes)))
     means, costs = np.full_like(centres, np.nan), np.zeros(len(centres))
     for start, cluster, cost, mean in sorted(totals.collect()):
         means[start, cluster] = mean

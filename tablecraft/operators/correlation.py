@@ -58,7 +58,8 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """A task's ``_MOMENTS`` of every two columns that share a row."""
     totals: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
-        columns = batch["row"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T.copy()
+        cells = batch["row"].flatten().to_numpy(zero_copy_only=False)
+        columns = cells.reshape(len(batch), -1).T.copy()
         present = ~np.isnan(columns)
         for pair in zip(*np.triu_indices(len(columns)), strict=True):
             both = columns[list(pair)].compress(present[pair[0]] & present[pair[1]], axis=1)
@@ -77,8 +78,9 @@ def _add_rows(moments: np.ndarray | None, values: np.ndarray) -> np.ndarray:
     if moments is not None:
         (earlier,), old_means, old_products, old_lows, old_highs = np.split(moments, [1, 3, 6, 8])
         dx, dy = shift = old_means - means
-        products += old_products + np.array([dx * dx, dy * dy, dx * dy]) * earlier * n / (earlier + n)
-        means, n = means + shift * earlier / (earlier + n), earlier + n
+        old_share = earlier / (earlier + n)
+        products += old_products + np.array([dx * dx, dy * dy, dx * dy]) * n * old_share
+        means, n = means + shift * old_share, earlier + n
         lows, highs = np.minimum(lows, old_lows), np.maximum(highs, old_highs)
     return np.concatenate([[n], means, products, lows, highs])
 

@@ -36,7 +36,7 @@ _FIELD_BYTES = 16
 
 @dataclass(frozen=True)
 class TasteModel:
-    """Per ``item_no``, its purchases in a column for each group; and the groups' total ``sizes``."""
+    """Per ``item_no``, its purchases in a column for each group; and the groups' ``sizes``."""
 
     purchases: DataFrame
     sizes: dict[str, float]
@@ -55,7 +55,8 @@ class TasteModel:
         table = self.purchases.select("item_no", *logs)
         table = with_join_hint(table, self.n_items * len(table.columns) * _FIELD_BYTES)
         odds = [(F.sum(g) + math.log(size)).alias(g) for g, size in self.sizes.items()]
-        return bought.join(table, "item_no").groupBy("buyer").agg(F.count("*").alias("n_bought"), *odds)
+        histories = bought.join(table, "item_no").groupBy("buyer")
+        return histories.agg(F.count("*").alias("n_bought"), *odds)
 
     def rankings(self) -> DataFrame:
         """Per ``group`` and ``item_no``: its probability as ``score``, and its ``place`` from 0."""
@@ -94,7 +95,8 @@ class Purchases:
         self, seed: int, groups: int = TASTE_GROUPS, passes: int = TRAINING_PASSES
     ) -> TasteModel:
         """Learn the groups, starting from randomly tilted copies of the overall taste."""
-        names, prior = [f"group_{number}" for number in range(groups)], _PRIOR_PURCHASES * F.col("share")
+        names = [f"group_{number}" for number in range(groups)]
+        prior = _PRIOR_PURCHASES * F.col("share")
 
         def tilted(group: str) -> Column:
             uniform = (F.pmod(F.xxhash64(F.lit(f"{seed} {group}"), "item"), 2**30) + 0.5) / 2**30
@@ -113,30 +115,36 @@ class Purchases:
                 .groupBy("item_no")
                 .agg(*(F.sum(g).alias(g) for g in names))
             )
-            model = TasteModel.of(tallies.join(self.catalogue, "item_no").select("item_no", *smoothed))
+            model = TasteModel.of(
+                tallies.join(self.catalogue, "item_no").select("item_no", *smoothed)
+            )
         return model
 
     def offers(self, model: TasteModel, count: int) -> DataFrame:
-        """``buyer``, ``rank``, ``item`` and ``score`` of the best ``count`` items new to each buyer."""
+        """``buyer``, ``rank``, ``item`` and ``score`` of each buyer's best ``count`` new items."""
         odds = F.array(*model.sizes)
         group = (F.array_position(odds, F.array_max(odds)) - 1).cast("int").alias("group")
         buyers = checkpoint(model.evidence(self.bought).select("buyer", group, "n_bought"))
         rankings = broadcast_if_small(checkpoint(model.rankings()))
 
         # Among the first n_bought + count places, at least count are new to the buyer.
-        last_block = whole_quotient(F.least(F.col("n_bought") + count, F.lit(model.n_items)) - 1, _PLACES_PER_BLOCK)
-        needed = buyers.select("buyer", "group", F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
+        last_place = F.least(F.col("n_bought") + count, F.lit(model.n_items)) - 1
+        last_block = whole_quotient(last_place, _PLACES_PER_BLOCK)
+        block = F.explode(F.sequence(F.lit(0), last_block)).alias("block")
+        needed = buyers.select("buyer", "group", block)
         taken = (
             lookup(self.bought, buyers, ["buyer"], "inner")
             .join(rankings, ["group", "item_no"])
             .withColumn("block", whole_quotient("place", _PLACES_PER_BLOCK))
             .where(F.col("block") <= last_block)
         )
-        blocks = stack([needed, taken]).groupBy(needed.columns).agg(F.collect_list("place").alias("taken"))
+        places = F.collect_list("place").alias("taken")
+        blocks = stack([needed, taken]).groupBy(needed.columns).agg(places)
 
         first = F.col("block") * _PLACES_PER_BLOCK
         depth = F.least(F.size("taken") + count, F.lit(_PLACES_PER_BLOCK), model.n_items - first)
-        earlier = Window.partitionBy("buyer").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy("buyer").orderBy("block")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return (
             blocks.withColumn("free", F.array_except(F.sequence(first, first + depth - 1), "taken"))
             .withColumn("offered", F.zeroifnull(F.sum(F.size("free")).over(earlier)))

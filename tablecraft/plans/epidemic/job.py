@@ -63,7 +63,9 @@ def publish_views(
     """Create or replace all views; a session that serves dashboards calls this when it starts."""
     matching = partial(vaccination.matching_coverage, text=location_text)
     definitions = VIEWS | {"epi_view_matching_locations": matching}
-    return {name: replace_view(name, view(deaths, vaccinations)) for name, view in definitions.items()}
+    return {
+        name: replace_view(name, view(deaths, vaccinations)) for name, view in definitions.items()
+    }
 
 
 def run_reports(
@@ -159,7 +161,7 @@ def apply_revisions(
 def repair_panel(
     spark: SparkSession, deaths: str, output: str, source_format: str = "parquet"
 ) -> DataFrame:
-    """Store a ``panel`` with one row per location and day, and the unusable rows in ``quarantine``."""
+    """Store a ``panel`` of one row per location and day, and unusable rows in ``quarantine``."""
     raw = DEATHS.read(spark, deaths, source_format)
     with OutputFolder(spark, output).commit() as run:
         stored = run.write_all(

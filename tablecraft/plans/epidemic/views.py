@@ -42,7 +42,9 @@ def publish(
     """
     reports, doses = _typed(deaths, DEATHS), _typed(vaccinations, VACCINATIONS)
 
-    def pairs(columns: str, report_filter: str, day_filter: str = "true", totals: bool = False) -> str:
+    def pairs(
+        columns: str, report_filter: str, day_filter: str = "true", totals: bool = False
+    ) -> str:
         sides = (
             f"(SELECT * FROM {reports} WHERE {report_filter} AND {day_filter})",
             f"(SELECT * FROM {doses} WHERE {day_filter})",
@@ -93,7 +95,8 @@ def _typed(table: str, source: Source) -> str:
         if field.name in DEATH_COUNTS + DOSE_COUNTS:
             whole = f"try_cast(substring_index({raw}, '.', 1) AS BIGINT)"
             from_text = f"if({raw} RLIKE {text_literal(PLAIN_DECIMAL)}, {whole}, NULL)"
-            return f"if(typeof({field.name}) = 'string', {from_text}, try_cast({field.name} AS BIGINT))"
+            from_number = f"try_cast({field.name} AS BIGINT)"
+            return f"if(typeof({field.name}) = 'string', {from_text}, {from_number})"
         return f"nanvl({raw}, NULL)" if field.dataType == DoubleType() else raw
 
     columns = ", ".join(f"{value(field)} AS {field.name}" for field in source.schema)

@@ -13,14 +13,15 @@ from tablecraft.functions.numbers import finite
 
 
 def resales(clean_sales: DataFrame) -> DataFrame:
-    """Per two years ``earlier`` and ``later``: ``n`` resales, and their summed log price ``growth``.
+    """Per two years ``earlier`` and ``later``: ``n`` resales and their summed log ``growth``.
 
     A resale is two consecutive sales of a parcel in different years: the last of one year and the
     first of a later one. A parcel is thus cut down to one row per year before it is sorted.
     """
     sale = F.struct("sale_date_converted", "unique_id", F.log("sale_price").alias("level"))
     years = (
-        clean_sales.where(all_present("parcel_id", "sale_date_converted") & (finite("sale_price") > 0))
+        clean_sales.where(all_present("parcel_id", "sale_date_converted"))
+        .where(finite("sale_price") > 0)
         .groupBy("parcel_id", F.year("sale_date_converted").alias("later"))
         .agg(F.min(sale)["level"].alias("opening"), F.max(sale)["level"].alias("closing"))
     )

@@ -83,7 +83,10 @@ def unparsed_values(raw: DataFrame, date_format: str = SHORT_FORMAT) -> DataFram
     """One row per text that ``clean`` cannot read, an address without a city included."""
     results = {name: name for name in _TYPED_FIELDS} | {"purchase_address": "city"}
     lines = clean(raw.withColumn("_raw", F.struct(*results)), date_format)
-    unread = [F.when(F.isnull(result), F.col("_raw")[name]).alias(name) for name, result in results.items()]
+    unread = [
+        F.when(F.isnull(result), F.col("_raw")[name]).alias(name)
+        for name, result in results.items()
+    ]
     line = ["line_pos", "source_file"]
     values = lines.select(*line, *unread).unpivot(line, list(results), "column_name", "raw_value")
     return values.where(F.isnotnull("raw_value"))

@@ -61,7 +61,7 @@ def price_vs_quantity(lines: DataFrame) -> DataFrame:
 
 
 def price_quantity_correlation(lines: DataFrame) -> DataFrame:
-    """Pearson's r between mean price and units sold, in which every priced product weighs the same."""
+    """Pearson's r between mean price and units sold; every priced product weighs the same."""
     spread = F.max("mean_price") - F.min("mean_price")
     prices_vary = spread > _SAME_PRICE * F.max(F.abs("mean_price"))
     corr = F.when(prices_vary, pearson("mean_price", "quantity_ordered"))

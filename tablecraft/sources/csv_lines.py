@@ -100,7 +100,7 @@ class CsvFiles:
         return sound.select("line_pos", "source_file", *values)
 
     def set_aside(self) -> DataFrame:
-        """The non-empty lines below a header that ``align`` leaves out, whole, with the ``reason``."""
+        """The non-empty lines below a header that ``align`` leaves out, with the ``reason``."""
         line = ["line_pos", "source_file", "line"]
         records = select_complete(self._records(), ["problem"], line)
         return records.select(*line, F.col("problem").alias("reason"))

@@ -114,7 +114,11 @@ class MergedTable(IncrementalTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, order: Sequence[str] = (), max_deltas: int = MAX_DELTAS
+        self,
+        spark: SparkSession,
+        path: str,
+        order: Sequence[str] = (),
+        max_deltas: int = MAX_DELTAS,
     ) -> None:
         super().__init__(spark, path, order)
         self._max_deltas = max_deltas

@@ -86,7 +86,9 @@ def test_income_bands_are_ordered(spark, sample_dir):
 
 
 def test_lasting_views_have_the_rows_and_types_of_the_session_views(spark, awkward_dir):
-    tables = [parquet_relation(spark, source.path_in(awkward_dir)) for source in (DEATHS, VACCINATIONS)]
+    tables = [
+        parquet_relation(spark, source.path_in(awkward_dir)) for source in (DEATHS, VACCINATIONS)
+    ]
     views.publish(spark, *tables)
     statements = {
         "epi_view_vaccinated": sql.VACCINATED_VIEW,
@@ -104,7 +106,9 @@ def test_views_follow_a_day_that_is_added_to_a_long_history(spark, tmp_path):
     values = {"location": F.lit(name), "date": F.date_from_unix_date("id")}
 
     def days(source, start, end):
-        columns = (values.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in source.schema)
+        columns = (
+            values.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in source.schema
+        )
         return spark.range(start, end).select(*columns)
 
     tables = {"long_deaths": DEATHS, "long_doses": VACCINATIONS}

@@ -134,7 +134,13 @@ def test_predictions_are_finite_as_soon_as_one_film_trains(spark, awkward_dir, n
 
 @pytest.mark.parametrize(
     ("query", "column"),
-    cases({queries.study_run: "corr", queries.encoded_correlation: "corr", queries.totals_by_company: "company"}),
+    cases(
+        {
+            queries.study_run: "corr",
+            queries.encoded_correlation: "corr",
+            queries.totals_by_company: "company",
+        }
+    ),
 )
 def test_reports_are_in_ascending_order_with_nulls_last(spark, awkward_dir, query, column):
     values = [row[column] for row in query(spark, awkward_dir).collect()]

@@ -64,7 +64,9 @@ EXPECTED = {
 def typed_panels(spark, reports, doses):
     return (
         panels.typed(spark.createDataFrame(reports, DEATHS.schema)),
-        panels.typed(spark.createDataFrame([(*row, *[None] * 6) for row in doses], VACCINATIONS.schema)),
+        panels.typed(
+            spark.createDataFrame([(*row, *[None] * 6) for row in doses], VACCINATIONS.schema)
+        ),
     )
 
 
@@ -90,7 +92,9 @@ def test_locations_match_by_containment_or_by_a_pattern(both):
 def test_running_totals_share_dates_and_carry_over_nulls(spark):
     reports = [("a", day, "Asia", 1.0, *[None] * 4) for day in (D1, D2, D3, D4)]
     reports += [("b", D2, "Asia", 1.0, *[None] * 4)] * 2
-    doses = [("a", D1, None), ("a", D2, "5"), ("a", D2, str(2**40)), ("a", D3, None), ("a", D4, "-1")]
+    doses = [
+        ("a", D1, None), ("a", D2, "5"), ("a", D2, str(2**40)), ("a", D3, None), ("a", D4, "-1")
+    ]
     doses += [("b", D1, "9"), ("b", D2, "1")]
     found = vaccination.running_doses(*typed_panels(spark, reports, doses))
     assert_same_rows(
@@ -128,7 +132,9 @@ def test_price_and_units_correlate_by_product_not_by_line(spark):
     def correlation(*fields):
         return reports.price_quantity_correlation(cleaning.clean(order_lines(spark, *fields)))
 
-    lines = [("a", "1", "0.5"), ("a", "2", "1.5"), ("b", "1", "2"), ("c", "2", "3"), ("d", "9", "?")]
+    lines = [
+        ("a", "1", "0.5"), ("a", "2", "1.5"), ("b", "1", "2"), ("c", "2", "3"), ("d", "9", "?")
+    ]
     assert_same_rows(correlation(*lines), [(3, -0.5)])
     assert_same_rows(correlation(*[("a", "1", "0.1")] * 3, ("b", "1", "0.1")), [(2, None)])
 
@@ -143,7 +149,9 @@ def test_a_date_format_applies_to_the_cleaning_and_to_the_unparsed_values(spark)
     raw = order_lines(
         spark, ("a", " 1", "", "10.3.2019 2:30", "no city"), ("b", "two", None, "03/07/19 18:05")
     )
-    always = [(0, "price_each", ""), (0, "purchase_address", "no city"), (1, "quantity_ordered", "two")]
+    always = [
+        (0, "price_each", ""), (0, "purchase_address", "no city"), (1, "quantity_ordered", "two")
+    ]
     by_default = cleaning.unparsed_values(raw).drop("source_file")
     assert_same_rows(by_default, [*always, (0, "order_date", "10.3.2019 2:30")])
     dotted = cleaning.unparsed_values(raw, "d.M.yyyy H:mm").drop("source_file")
@@ -156,7 +164,9 @@ def test_two_clinics_side_by_side(spark):
     rows = [(1841, 10, 1, "a"), (1841, 30, 9, "a"), (1841, 8, 1, "b"), (1841, None, 7, "b")]
     rows += [(1840, 0, 0, "a"), (1840, 4, 2, "b"), (1842, 5, 5, "A")]
     years = spark.createDataFrame(rows, CLINIC_YEARS.schema)
-    assert rows_of(rates.side_by_side(years, "a", "b")) == [(1840, None, 0.5, None), (1841, 0.25, 0.125, 0.125)]
+    assert rows_of(rates.side_by_side(years, "a", "b")) == [
+        (1840, None, 0.5, None), (1841, 0.25, 0.125, 0.125)
+    ]
     assert rows_of(rates.with_proportion(years, clinic="A")) == [(1842, 5, 5, "A", 1.0)]
 
 
@@ -168,10 +178,17 @@ def test_the_resale_index_balances_its_resales_and_leaves_unlinked_years_open(sp
         "d": [(2009, 5)],
         None: [(2008, 1), (2011, 9)],
     }
-    rows = [(p, dt.date(year, 6, 1), float(price)) for p, own in histories.items() for year, price in own]
-    sales = spark.createDataFrame(rows, "parcel_id string, sale_date_converted date, sale_price double")
+    rows = [
+        (p, dt.date(year, 6, 1), float(price))
+        for p, own in histories.items() for year, price in own
+    ]
+    sales = spark.createDataFrame(
+        rows, "parcel_id string, sale_date_converted date, sale_price double"
+    )
     sales = sales.withColumn("unique_id", F.monotonically_increasing_id())
     # The resales double, double and grow 32-fold over both years; each takes a third of the misfit.
-    expected = [(2011, 2, 100.0), (2012, 2, 400.0), (2013, 2, 1600.0), (2015, 1, None), (2016, 1, None)]
+    expected = [
+        (2011, 2, 100.0), (2012, 2, 400.0), (2013, 2, 1600.0), (2015, 1, None), (2016, 1, None)
+    ]
     assert_same_rows(resales.price_index(sales), expected)
     assert resales.price_index(sales.limit(0)).collect() == []

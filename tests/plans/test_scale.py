@@ -79,7 +79,9 @@ def test_a_location_and_day_with_a_third_of_the_reports_is_split(spark):
 
 def test_the_pairs_of_a_day_that_repeats_in_both_panels_are_spread(spark):
     place = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    days = spark.range(6000).select(place.alias("location"), F.lit("2021-01-01").cast("date").alias("date"))
+    days = spark.range(6000).select(
+        place.alias("location"), F.lit("2021-01-01").cast("date").alias("date")
+    )
     days = checkpoint(days)
     deaths = days.withColumns({"continent": F.lit("Asia"), "population": F.lit(1.0)})
     with settings(spark, MERGING_SMALL_TASKS):
@@ -91,7 +93,9 @@ def test_the_pairs_of_a_day_that_repeats_in_both_panels_are_spread(spark):
 
 
 def test_the_lines_of_a_long_order_get_their_listing_in_many_tasks(spark):
-    lines = spark.range(4000).select(F.lit("long").alias("order"), "id", F.lit("item").alias("item"))
+    lines = spark.range(4000).select(
+        F.lit("long").alias("order"), "id", F.lit("item").alias("item")
+    )
     with settings(spark, MERGING_SMALL_TASKS):
         listed = Baskets.from_lines(checkpoint(lines), "order", "id", "item").lines_with_listing()
         assert largest_partition_share(listed) < 1 / 3

@@ -91,7 +91,9 @@ def test_columns_align_by_name_and_bad_lines_are_set_aside(spark):
         [(1, "2", "1"), (3, None, "only"), (6, "A", "B"), (8, None, None)],
     )
     assert_same_rows(
-        files.set_aside(), [(4, "f", '"open,x', BROKEN_QUOTING), (5, "f", "1,2,3,4", TOO_MANY_FIELDS)]
+        files.set_aside(), [
+            (4, "f", '"open,x', BROKEN_QUOTING), (5, "f", "1,2,3,4", TOO_MANY_FIELDS)
+        ]
     )
 
 
