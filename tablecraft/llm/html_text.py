@@ -56,6 +56,9 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read a number of thousands of digits, and no character has such a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+
 # Where a page says which part is its article, prose counts this much per step away from that part.
 _OUTSIDE_WEIGHT = 0.001
 _ELSEWHERE, _IN_MAIN, _IN_ARTICLE = range(3)
@@ -155,7 +158,7 @@ class _LineReader(HTMLParser):
 
     def read(self, html: str) -> list[_Line]:
         """The lines of a page."""
-        self.feed(html)
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
         self.close()
         self._end_line()
         return self._lines

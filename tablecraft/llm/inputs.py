@@ -1,16 +1,29 @@
 """The tables that the corpus queries read."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from tablecraft.sources.tables import Source, declare
+from tablecraft.sources.tables import Source, declare, require_columns
 
-DOCUMENTS = Source("documents", declare(doc_id=LongType(), text=StringType()))
-LABELS = Source("labels", declare(doc_id=LongType(), toxic=IntegerType()))
-PAGES = Source("pages", declare(page_id=LongType(), url=StringType(), html=StringType()))
-CONVERSATIONS = Source(
+
+class CorpusTable(Source):
+    """An input whose column names stay as stored, so that ``_text`` never turns into ``text``."""
+
+    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read the table from a data folder, with its declared columns in their declared types."""
+        table = spark.read.parquet(self.path_in(data_dir))
+        require_columns(table, self.schema)
+        return table.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in self.schema})
+
+
+DOCUMENTS = CorpusTable("documents", declare(doc_id=LongType(), text=StringType()))
+LABELS = CorpusTable("labels", declare(doc_id=LongType(), toxic=IntegerType()))
+PAGES = CorpusTable("pages", declare(page_id=LongType(), url=StringType(), html=StringType()))
+CONVERSATIONS = CorpusTable(
     "conversations",
     declare(conv_id=LongType(), turn=LongType(), role=StringType(), text=StringType()),
 )
 
 # Its column ``embedding`` is left as stored: an array of floats or of doubles.
-EMBEDDINGS = Source("embeddings", declare(vec_id=LongType()))
+EMBEDDINGS = CorpusTable("embeddings", declare(vec_id=LongType()))

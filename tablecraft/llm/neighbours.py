@@ -224,6 +224,7 @@ def _brute_force(sample: pa.Table, rows: DataFrame, k: int, width: int) -> DataF
 def _needed_windows(truth: DataFrame, query_places: DataFrame, row_places: DataFrame) -> list[int]:
     """For each true neighbour in the sample, the narrowest window that finds it, ascending."""
     row_places = row_places.select("curve", "id", "position").toDF("curve", "vec_id", "row")
+    # Both broadcasts have at most k rows per sampled query and curve.
     located = row_places.join(F.broadcast(truth.withColumnRenamed("query_id", "id")), "vec_id")
     gap = F.col("row") - F.col("position")
     narrowest = (

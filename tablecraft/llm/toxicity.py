@@ -110,6 +110,7 @@ class ToxicityTrainer:
         ids = rows.select("id")
         confirmed = drawn(toxic_ids.join(ids, "id", "left_semi"), self.max_positives, True)
         chosen = confirmed.union(drawn(ids, self.max_unlabelled, False))
+        # The two limits bound this broadcast.
         sampled = rows.join(F.broadcast(chosen), "id")
         return sampled.groupBy("id", "positive").agg(F.min("text").alias("text"))
 

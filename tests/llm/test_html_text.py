@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablecraft.llm import queries
+from tablecraft.llm.__main__ import main
 from tablecraft.llm.html_text import cluster_threshold, extract, gaussian_smooth, main_text
 from tablecraft.llm.inputs import PAGES
 from tests.support import assert_same_rows, rows_of
@@ -20,14 +20,15 @@ STORY_TEXT = f"Flood\n{LONG}\nThen: rain.\none\ntwo\n{LONG}\nEnd."
 SCRAPS = [*"< > </ <! <![ <? -- & &# ; / = ' p div td li a script x".split(), " "]
 
 
-def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
+def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir, tmp_path):
     expected = []
     for page_id, url, page in rows_of(PAGES.load(spark, sample_dir)):
         article = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
-    assert_same_rows(queries.page_texts(spark, sample_dir), expected)
+    main(["page_texts", sample_dir, f"{tmp_path}/texts"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/texts"), expected)
 
 
 def test_ratios_alone_find_the_story_where_nothing_is_labelled():
@@ -74,6 +75,10 @@ def test_references_are_decoded_and_white_space_is_evened():
     assert extract(page) == "Café & tea <3, see this.\nNext"
 
 
+def test_a_reference_beyond_all_characters_becomes_the_replacement_character():
+    assert extract(f"a&#{'9' * 5000};b&#99999999;") == "a\ufffdb\ufffd"
+
+
 def test_smoothing_and_clustering_by_hand():
     smoothed = gaussian_smooth(np.array([0, 0, 0, 10.0, 0, 0, 0]), 1.0)
     assert smoothed.round(1).tolist() == [0, 0.5, 2.4, 4, 2.4, 0.5, 0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm import passages, queries, sql
 from tablecraft.llm.passages import remove_repeated_passages
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, settings
 
 
 def plain_kept_words(docs, width):
@@ -36,9 +36,9 @@ def test_many_small_blocks_give_the_same_result_from_one_shuffle_of_the_texts(sp
     ]
     table = spark.createDataFrame(docs, "doc_id long, text string")
     result = remove_repeated_passages(table, window_words=4, block_bytes=1000)
-    found = {
-        row.doc_id: (row.passages.n_words, row.text.encode().split()) for row in result.collect()
-    }
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        rows = result.collect()
+    found = {row.doc_id: (row.passages.n_words, row.text.encode().split()) for row in rows}
     assert found == plain_kept_words(docs, 4)
     assert executed_plan(result).split("Initial Plan")[0].count("ReusedExchange") == 2
 

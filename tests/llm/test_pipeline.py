@@ -16,7 +16,7 @@ SCHEMA = "doc_id long, text string, lang string, n_chars long"
 def write_tables(spark, folder, texts, labels):
     rows = [(doc_id, text, None, text and len(text) or 0) for doc_id, text in texts]
     docs = spark.createDataFrame(rows, SCHEMA)
-    clashing = ["score", "fingerprint", "passages", "_passages_0", "_key_0", "n_words", "length"]
+    clashing = ["score", "fingerprint", "passages", "_passages_0", "_key_0", "n_words", "_text"]
     docs.withColumns(dict.fromkeys(clashing, F.lit("own"))).write.parquet(DOCUMENTS.path_in(folder))
     spark.createDataFrame(labels, LABELS.schema).write.parquet(LABELS.path_in(folder))
 
@@ -31,8 +31,8 @@ def texts():
     made = {number: f"{prose(40)}\n{prose(40)}" for number in range(400)}
     made |= {number: made[number] + " grobnik" * 3 for number in range(0, 400, 10)}
     made |= {400: prose(20_000), 401: made[1], 403: None, 404: "", None: prose(30)}
-    passage = " ".join(made[2].split()[10:70])
-    return made | {402: made[400] + " more", 405: f"before {passage} after", 406: passage}
+    passage, other = (" ".join(made[number].split()[10:70]) for number in (2, 400))
+    return made | {402: made[400] + " more", 405: f"before {passage} after", 406: other}
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, texts, word_vocabulary):
