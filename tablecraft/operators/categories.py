@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.aggregates import text_columns
-from tablecraft.operators.joins import row_bytes, with_join_hint
+from tablecraft.operators.joins import fits_broadcast, row_bytes
 from tablecraft.operators.ordering import with_positions
-from tablecraft.scratch import scratch_table
+from tablecraft.scratch import checkpoint, scratch_table
 
 NULL_CODE = -1
 _LARGEST_INT = 2**31 - 1
@@ -25,9 +25,9 @@ def category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def encode_categories(df: DataFrame) -> DataFrame:
     """Replace every text column by its codes in code point order, and null by -1.
 
-    Each column's dictionary is measured. The small ones are broadcast and come first, so the rows
-    are as narrow as they can be before the large ones are joined by shuffle. Codes are ints
-    unless a column has too many values for that. ``df`` is read twice.
+    Each column's dictionary is measured. The small ones are broadcast, and all the large ones
+    share one shuffle join. Codes are ints unless a column has too many values for that. ``df`` is
+    read twice.
     """
     columns = text_columns(df)
     if not columns:
@@ -37,16 +37,30 @@ def encode_categories(df: DataFrame) -> DataFrame:
     measured = dictionary.groupBy("column_name").agg(F.sum(entry_bytes), F.max("code"))
     sizes = dict.fromkeys(columns, (0, 0)) | {row[0]: row[1:] for row in measured.collect()}
 
+    small = [column for column in columns if fits_broadcast(df.sparkSession, sizes[column][0])]
     encoded = df
-    for column in sorted(columns, key=sizes.get):
-        size, last_code = sizes[column]
+    for column in small:
         codes = dictionary.where(F.col("column_name") == column).select(
-            F.col("value").alias(column),
-            F.col("code").cast("int" if last_code <= _LARGEST_INT else "bigint").alias("_code"),
+            F.col("value").alias(column), F.col("code").alias("_code")
         )
-        encoded = (
-            encoded.join(with_join_hint(codes, size), column, "left")
-            .withColumn(column, F.coalesce("_code", F.lit(NULL_CODE)))
-            .select(df.columns)
-        )
-    return encoded
+        joined = encoded.join(F.broadcast(codes), column, "left")
+        encoded = joined.drop(column).withColumnRenamed("_code", column)
+    if large := [column for column in columns if column not in small]:
+        encoded = _encode_together(encoded, large, dictionary)
+
+    def code(column: str) -> Column:
+        kind = "int" if sizes[column][1] <= _LARGEST_INT else "bigint"
+        return F.coalesce(column, F.lit(NULL_CODE)).cast(kind).alias(column)
+
+    return encoded.select([code(column) if column in sizes else column for column in df.columns])
+
+
+def _encode_together(df: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
+    """Encode any number of columns by one unpivot, one dictionary join and one regrouping."""
+    # The row numbers are stored, so that both readers see the same ones.
+    rows = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
+    cells = rows.unpivot("_row", list(columns), "column_name", "value").dropna()
+    entries = dictionary.where(F.col("column_name").isin(*columns)).hint("merge")
+    by_column = (F.max(F.when(F.col("column_name") == c, F.col("code"))).alias(c) for c in columns)
+    codes = cells.join(entries, ["column_name", "value"]).groupBy("_row").agg(*by_column)
+    return rows.drop(*columns).join(codes.hint("merge"), "_row", "left")

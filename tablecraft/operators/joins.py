@@ -38,12 +38,16 @@ def row_bytes(df: DataFrame) -> Column:
     return sum(contents, start=F.lit(_FIELD_BYTES * len(df.columns)))
 
 
-def with_join_hint(df: DataFrame, measured_bytes: int) -> DataFrame:
-    """Broadcast within the session's ``autoBroadcastJoinThreshold``, and shuffle beyond it."""
-    limit = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """True within the session's ``autoBroadcastJoinThreshold``."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
-    fits = measured_bytes <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-    return F.broadcast(df) if fits else df.hint("merge")
+    return measured_bytes <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def with_join_hint(df: DataFrame, measured_bytes: int) -> DataFrame:
+    """Broadcast a side that fits, and shuffle one that does not."""
+    return F.broadcast(df) if fits_broadcast(df.sparkSession, measured_bytes) else df.hint("merge")
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

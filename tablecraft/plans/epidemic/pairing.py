@@ -22,17 +22,17 @@ _TILED_DAYS = 1024
 # Rows are dealt to tiles by their place in the scan, because they may be identical. The doses in
 # the ordering of the grids only let both uses of the days share one shuffle.
 _PAIRS = """
-WITH reports AS (
+WITH keyed_reports AS (
     SELECT * FROM {deaths}
     WHERE population IS NOT NULL AND location IS NOT NULL AND date IS NOT NULL
-), doses AS (
+), keyed_doses AS (
     SELECT * FROM {vaccinations} WHERE location IS NOT NULL AND date IS NOT NULL
 ), days AS (
     SELECT location, date, count(report) AS n_reports, count(*) - count(report) AS n_doses,
         sum(doses) AS doses
     FROM (
-        SELECT location, date, 1 AS report, CAST(NULL AS BIGINT) AS doses FROM reports
-        UNION ALL SELECT location, date, NULL, {doses} FROM doses
+        SELECT location, date, 1 AS report, CAST(NULL AS BIGINT) AS doses FROM keyed_reports
+        UNION ALL SELECT location, date, NULL, {doses} FROM keyed_doses
     )
     GROUP BY location, date
     HAVING n_reports > 0 AND n_doses > 0
@@ -50,14 +50,14 @@ WITH reports AS (
     SELECT * EXCEPT (_grid), explode(sequence(0, zeroifnull(_grid.last_column))) AS _column
     FROM (
         SELECT *, pmod(xxhash64(monotonically_increasing_id()), zeroifnull(_grid.last_row) + 1) _row
-        FROM (SELECT *, {grid} AS _grid FROM reports)
+        FROM (SELECT *, {grid} AS _grid FROM keyed_reports)
     )
 ), tiled_doses AS (
     SELECT * EXCEPT (_grid), explode(sequence(0, zeroifnull(_grid.last_row))) AS _row
     FROM (
         SELECT *,
             pmod(xxhash64(monotonically_increasing_id()), zeroifnull(_grid.last_column) + 1) _column
-        FROM (SELECT *, {grid} AS _grid FROM doses)
+        FROM (SELECT *, {grid} AS _grid FROM keyed_doses)
     )
 ), tiled_totals AS (
     SELECT location, date, _row, _column, total_vaccinations

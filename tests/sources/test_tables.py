@@ -1,5 +1,7 @@
 """Declared schemas and CSV files. The file contents are made up, and some are spoilt on purpose."""
 
+"""Declared tables and CSV files. The broken lines here are made up for the tests."""
+
 import datetime as dt
 import itertools
 
