@@ -4,7 +4,8 @@ The method is that of Weninger, Hsu and Han, "CETR: content extraction via tag r
 
 1. Parser events are folded into lines, one per block, so the page's own line breaks do not matter.
 2. A line's ratio is its characters of prose per tag. Link text is no prose, and neither is text in
-   an element that declares itself as page furniture, by its tag, role or class.
+   an element that declares itself as page furniture, by its tag, role or class, unless that
+   element turns out to wrap the page's title and its story.
 3. The ratios are smoothed with a Gaussian and parted into a high and a low cluster by a threshold.
 4. The high lines mark the content regions. A region reaches to the edges of the element that holds
    such a line, which brings back an article's title and its shortest paragraphs. A short line
@@ -13,7 +14,7 @@ The method is that of Weninger, Hsu and Han, "CETR: content extraction via tag r
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,12 +27,13 @@ from tablecraft.llm.batches import in_slices
 # The width of the Gaussian, in lines.
 SMOOTHING = 1.0
 
-# Tag names of HTML: those that start a new line, have no end tag, or are never read as text.
+# Tag names of HTML: those that start a new line, are headings, have no end tag, or are never read.
 _BLOCKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol "
     "p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -113,13 +115,16 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 @dataclass(frozen=True, slots=True)
 class _Place:
-    """What the open elements say about the text at some point of a page."""
+    """What the open elements say about the text at some point of a page.
+
+    ``region`` and ``furniture`` number the innermost such element, and are 0 outside all of them.
+    """
 
     tag: str = ""
     block: str = ""
     region: int = 0
     standing: int = _ELSEWHERE
-    furniture: bool = False
+    furniture: int = 0
     unseen: bool = False
     link: bool = False
 
@@ -155,13 +160,22 @@ class _LineReader(HTMLParser):
         self._pieces: list[str] = []
         self._line_place = self._open[0]
         self._tags = self._link_chars = self._regions = 0
+        # Per piece of furniture, its tag and the piece around it; and the pieces with a title.
+        self._furniture = [("", 0)]
+        self._titled: set[int] = set()
 
     def read(self, html: str) -> list[_Line]:
         """The lines of a page."""
         self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
         self.close()
         self._end_line()
-        return self._lines
+        wrappers = self._wrappers()
+        return [
+            replace(line, place=replace(line.place, furniture=0))
+            if line.place.furniture in wrappers
+            else line
+            for line in self._lines
+        ]
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class may raise on an unknown one."""
@@ -201,17 +215,45 @@ class _LineReader(HTMLParser):
         is_main = "main" in (tag, attrs.get("role"))
         standing = max(standing, _IN_MAIN * is_main)
 
-        declared = _is_furniture(tag, attrs)
+        # In program code, names such as "comment" only choose a colour.
+        in_code = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
+        declared = not in_code and _is_furniture(tag, attrs)
         hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
         # Furniture within a line, such as a share button, is left out of that line.
         unseen = outer.unseen or tag in _UNSEEN or hidden or (declared and tag not in _BLOCKS)
+        furniture = outer.furniture
+        if tag == "h1" and not unseen:
+            self._note_title(furniture)
         # An article's title is content even in a header, and so is a main part in any wrapper.
-        exempt = is_main or (tag == "h1" and standing == _IN_ARTICLE)
-        furniture = (outer.furniture or declared) and not exempt
+        if is_main or (tag == "h1" and standing == _IN_ARTICLE):
+            furniture = 0
+        elif declared:
+            furniture = len(self._furniture)
+            self._furniture.append((tag, outer.furniture))
+
         block = tag if tag in _BLOCKS else outer.block
-        link = outer.link or (tag == "a" and "href" in attrs)
+        own_anchor = block in _HEADINGS and (attrs.get("href") or "").startswith("#")
+        link = outer.link or (tag == "a" and "href" in attrs and not own_anchor)
         return _Place(tag, block, region, standing, furniture, unseen, link)
 
+    def _note_title(self, furniture: int) -> None:
+        while furniture and furniture not in self._titled:
+            self._titled.add(furniture)
+            _, furniture = self._furniture[furniture]
+
+    def _wrappers(self) -> set[int]:
+        """What only looks like furniture: a form around the whole page, or a ``sidebar-layout``.
+
+        It holds a title, and has more prose of its own than there is outside all furniture.
+        """
+        prose = Counter()
+        for line in self._lines:
+            if line.place.block not in _HEADINGS:
+                prose[line.place.furniture] += line.prose_chars
+        certain = _FURNITURE_TAGS - {"form"}
+        doubtful = (number for number in self._titled if self._furniture[number][0] not in certain)
+        return {number for number in doubtful if prose[number] > prose[0]}
+
     def _leave(self, tag: str) -> None:
         """Close the innermost such element, and whatever was left open inside it."""
         closed = None
@@ -227,10 +269,14 @@ class _LineReader(HTMLParser):
 
 
 def _is_furniture(tag: str, attrs: dict[str, str | None]) -> bool:
-    """Names such as ``has-sidebar``, and any on the page's root, describe the layout around."""
+    """Names such as ``has-sidebar``, and any on the page's root, describe the layout around.
+
+    The id of a heading only repeats its words.
+    """
     if not attrs or tag in ("html", "body"):
         return tag in _FURNITURE_TAGS
-    names = " ".join(attrs.get(key) or "" for key in ("role", "class", "id")).split()
+    keys = ("role", "class") if tag in _HEADINGS else ("role", "class", "id")
+    names = " ".join(attrs.get(key) or "" for key in keys).split()
     spelt = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
     return tag in _FURNITURE_TAGS or any(
         not _FURNITURE_WORDS.isdisjoint(words) and {"has", "no", "with"}.isdisjoint(words)

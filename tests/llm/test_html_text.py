@@ -60,6 +60,40 @@ def test_furniture_is_left_out_inside_and_outside_the_story(furniture, wrapper):
     assert extract(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<form method="post" action="/story">',
+        '<div class="content-sidebar-wrap">',
+        '<form><div id="page" class="sticky-header"><div>',
+        '<article class="post tag-social comments-open">',
+        '<div class="sidebar-right"><article>',
+    ],
+    ids=range(5),
+)
+def test_a_wrapper_that_looks_like_furniture_keeps_its_story(wrapper):
+    comments = f'<div class="comments">{f"<p>{LONG}</p>" * 9}</div>'
+    page = f"<div>Skip to the text</div><ul>{LINKS}</ul>{wrapper}{STORY}{comments}"
+    assert extract(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize("tag", ["header", 'div class="masthead"'])
+def test_a_title_alone_makes_no_wrapper_of_furniture(tag):
+    masthead = f"<{tag}><h1>The Daily Site</h1><p>News since 1901.</p></{tag.split()[0]}>"
+    assert extract(f"{masthead}<div>{STORY}</div>") == STORY_TEXT
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    assert extract(f'<form><p>{LONG}</p></form><div class="cookies">{LONG}</div>') == ""
+
+
+def test_anchors_of_headings_and_colours_of_code_are_no_furniture():
+    heading = '<h2 id="social-cost"><a href="#social-cost">Social cost</a></h2>'
+    code = '<pre><code>x = 1 <span class="comment"># metres</span></code></pre>'
+    page = f"<article>{STORY}{heading}{code}</article>"
+    assert extract(page) == f"{STORY_TEXT}\nSocial cost\nx = 1 # metres"
+
+
 def test_smoothing_keeps_a_short_block_between_long_ones_but_not_far_from_them():
     blocks = [LONG, "Then: rain.", LONG, f"<ul>{LINKS}</ul>", "Then: buy."]
     assert extract("".join(f"<div>{block}</div>" for block in blocks)) == "\n".join(blocks[:3])
