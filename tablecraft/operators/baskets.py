@@ -22,8 +22,8 @@ from tablecraft.scratch import checkpoint
 
 SHORT_BASKET_LINES = 256
 
-# Up to this many combinations per line, counting all is cheaper than ruling items out first.
-_CHEAP_COMBINATIONS_PER_LINE = 2
+# Up to this many combinations per gathered line, counting all is cheaper than ruling items out.
+_CHEAP_COMBINATIONS_PER_LINE = 4
 
 # The most promising items, whose combinations set the count that the others must be able to reach.
 _TRIAL_ITEMS = 16
@@ -56,13 +56,40 @@ def _in_order(position: str, value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, value)))
 
 
+def _gather(lines: DataFrame, max_lines: int) -> DataFrame:
+    """Per basket, the arrays ``items`` and ``positions`` of its first ``max_lines`` lines.
+
+    Spark applies a limit of up to 1,000 before the shuffle too, so a huge basket is no hot key.
+    """
+    # A window sorts once and is faster here than an aggregate whose arrays must then be sorted.
+    in_order = Window.partitionBy("basket").orderBy("position")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    arrays = {f"{name}s": F.collect_list(name).over(whole) for name in ("item", "position")}
+    return (
+        lines.withColumn("number", F.row_number().over(in_order))
+        .where(F.col("number") <= max_lines)
+        .withColumns(arrays)
+        .where(F.col("number") == 1)
+        .select("basket", *arrays)
+    )
+
+
+def _as_lines() -> Column:
+    """The inverse of ``_gather``: a generator of ``position`` and ``item``."""
+    return F.inline(F.arrays_zip("positions", "items")).alias("position", "item")
+
+
 @dataclass(frozen=True)
 class Baskets:
-    """Lines as ``basket``, ``position`` and ``item``, divided by the length of their basket."""
+    """Lines as ``basket``, ``position`` and ``item``, divided by the length of their basket.
+
+    ``gathered`` holds the short baskets of two or more lines once more, as stored arrays.
+    """
 
     short: DataFrame
+    gathered: DataFrame
     long: DataFrame | None
-    short_baskets_by_length: Mapping[int, int]
+    gathered_by_length: Mapping[int, int]
     n_long_baskets: int
 
     @classmethod
@@ -74,36 +101,33 @@ class Baskets:
         item: ColumnOrName,
         short_lines: int = SHORT_BASKET_LINES,
     ) -> "Baskets":
-        """Group lines without nulls; ``position`` is an integer that is unique within a basket."""
+        """Group lines without nulls; ``position`` is an integer that is unique within a basket.
+
+        One pass gathers the short baskets, and knows a long one by its one line too many. The
+        input is read again only if there are long ones, to fetch all of their lines.
+        """
         lines = df.select(basket, position, item).toDF("basket", "position", "item")
-        extents = lines.groupBy("basket").agg(
+        length = F.size("items")
+        heads = checkpoint(_gather(lines, short_lines + 1).where(length > 1))
+        by_length = dict(heads.groupBy(length).count().collect())
+        n_long = by_length.pop(short_lines + 1, 0)
+        if n_long == 0:
+            return cls(lines, heads, None, by_length, n_long)
+
+        overflowing = broadcast_if_small(heads.where(length > short_lines).select("basket"))
+        extents = lookup(lines, overflowing, ["basket"], "left_semi").groupBy("basket").agg(
             F.count("*").alias("length"),
             F.min("position").alias("origin"),
             F.length(F.bin(F.max("position") - F.min("position"))).alias("depth"),
         )
-        by_length = dict(
-            extents.groupBy(F.least("length", F.lit(short_lines + 1))).count().collect()
-        )
-        n_long = by_length.pop(short_lines + 1, 0)
-        if n_long == 0:
-            return cls(lines, None, by_length, n_long)
-        long = broadcast_if_small(checkpoint(extents.where(F.col("length") > short_lines)))
-        short = lookup(lines, long, ["basket"], "left_anti")
-        return cls(short, lookup(lines, long, ["basket"], "inner"), by_length, n_long)
+        extents = broadcast_if_small(checkpoint(extents))
+        short, long = (lookup(lines, extents, ["basket"], how) for how in ("left_anti", "inner"))
+        return cls(short, heads.where(length <= short_lines), long, by_length, n_long)
 
     def short_arrays(self, min_lines: int) -> DataFrame:
         """One row per short basket of at least that length, with ``items`` and ``positions``."""
-        # A window sorts once and is faster here than an aggregate whose arrays must then be sorted.
-        in_order = Window.partitionBy("basket").orderBy("position")
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        gathered = self.short.select(
-            "basket",
-            F.collect_list("item").over(whole).alias("items"),
-            F.collect_list("position").over(whole).alias("positions"),
-            F.lag("position").over(in_order).alias("previous"),
-        )
-        first_lines = gathered.where(F.isnull("previous")).drop("previous")
-        return first_lines.where(F.size("items") >= min_lines)
+        arrays = self.gathered if min_lines > 1 else self._regathered(self.short)
+        return arrays.where(F.size("items") >= min_lines)
 
     def listings(self, separator: str = ",") -> DataFrame:
         """``basket``, its items joined as ``listing``, and ``length``, from two lines up."""
@@ -119,11 +143,7 @@ class Baskets:
         short = (
             self.short_arrays(2)
             .withColumn("listing", F.array_join("items", separator))
-            .select(
-                "basket",
-                F.inline(F.arrays_zip("positions", "items")).alias("position", "item"),
-                "listing",
-            )
+            .select("basket", _as_lines(), "listing")
         )
         if self.long is None:
             return short
@@ -184,15 +204,19 @@ class Baskets:
         return top_rows(contenders.combination_counts(size), order, count)
 
     def _short_combinations(self, size: int) -> int:
-        return sum(
-            math.comb(length, size) * n for length, n in self.short_baskets_by_length.items()
-        )
+        return sum(math.comb(length, size) * n for length, n in self.gathered_by_length.items())
+
+    def _regathered(self, short_lines: DataFrame) -> DataFrame:
+        return _gather(short_lines, max(self.gathered_by_length, default=1))
 
     def _only(self, items: DataFrame) -> "Baskets":
         """The same baskets without other items, which leaves the counts among these unchanged."""
         kept = broadcast_if_small(items.select("item"))
-        long = None if self.long is None else lookup(self.long, kept, ["item"], "left_semi")
-        return replace(self, short=lookup(self.short, kept, ["item"], "left_semi"), long=long)
+        short, several, long = (
+            None if lines is None else lookup(lines, kept, ["item"], "left_semi")
+            for lines in (self.short, self.gathered.select("basket", _as_lines()), self.long)
+        )
+        return replace(self, short=short, gathered=self._regathered(several), long=long)
 
     def _occurrences(self, size: int, min_lines: int) -> DataFrame:
         """Partial counts ``n`` of combinations by ``basket``, with a short basket's ``repeats``."""

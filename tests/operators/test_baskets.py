@@ -83,6 +83,28 @@ def test_frequent_combinations_miss_none(baskets, contents):
     assert_same_rows(baskets.frequent_combinations(2, 25), expected)
 
 
+def test_baskets_around_the_longest_short_one_lose_no_line(spark):
+    rows = [(length, line, str(line)) for length in range(1, 7) for line in range(length)]
+    lines = spark.createDataFrame(rows, "basket int, position bigint, item string")
+    baskets = Baskets.from_lines(lines, "basket", "position", "item", short_lines=3)
+    assert (baskets.gathered_by_length, baskets.n_long_baskets) == ({2: 1, 3: 1}, 3)
+    assert_same_rows(baskets.listings(""), [(n, "012345"[:n], n) for n in range(2, 7)])
+
+
+def test_short_baskets_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = spark.range(600).mapInArrow(counted, "id long").withColumn("basket", F.col("id") % 20)
+    baskets = Baskets.from_lines(lines, "basket", "id", F.col("id") % 2)
+    assert rows_of(baskets.top_combinations(3, 1)) == [(0, 0, 0, 10 * math.comb(30, 3), 1)]
+    assert read.value == 600
+
+
 def test_a_basket_with_trillions_of_triples_is_counted(spark):
     lines = spark.range(30_000).select(
         F.lit(1).alias("basket"), "id", (F.col("id") >= 20_000).alias("late")

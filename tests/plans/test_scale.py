@@ -39,9 +39,18 @@ MERGING_SMALL_TASKS = {
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir):
+def plan_of(spark, sample_dir, monkeypatch):
+    """A query's last plan, followed by those of the steps that it stored on the way."""
+    frame = type(spark.range(0))
+    store, stored = frame.checkpoint, []
+
+    def recording(df):
+        stored.append(df)
+        return store(df)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
     with settings(spark, {**AS_IF_HUGE, "spark.sql.maxMetadataStringLength": "1000"}):
-        yield lambda query: executed_plan(query(spark, sample_dir))
+        yield lambda query: "\n".join(map(executed_plan, [query(spark, sample_dir), *stored]))
 
 
 @pytest.mark.parametrize(("query", "columns"), cases(COLUMNS_READ))
@@ -59,6 +68,10 @@ def test_filters_reach_the_scans_of_all_their_tables(plan_of, query, expected):
     assert len({re.search(r"(\w+)\.parquet", scan)[1] for scan in scans}) == n_tables
 
 
+def test_a_huge_order_is_held_back_before_the_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(sales.top_pairs))
+
+
 def test_a_location_and_day_with_a_third_of_the_reports_is_split(spark):
     place = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.md5(F.col("id").cast("string")))
     deaths = spark.range(60_000, numPartitions=8).select(
