@@ -1,6 +1,7 @@
 """Integer codes for text columns, with dictionaries that may be as large as the table."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ def category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def encode_categories(df: DataFrame) -> DataFrame:
     """Replace every text column by its codes in code point order, and null by -1.
 
-    Each column's dictionary is measured. The small ones are broadcast, and all the large ones
-    share one shuffle join. Codes are ints unless a column has too many values for that. ``df`` is
-    read twice.
+    Each column's dictionary is measured. As many as fit share one broadcast, smallest first, and
+    the others share one shuffle join. Codes are ints unless a column has too many values for that.
+    ``df`` is read twice.
     """
     columns = text_columns(df)
     if not columns:
@@ -37,14 +38,10 @@ def encode_categories(df: DataFrame) -> DataFrame:
     measured = dictionary.groupBy("column_name").agg(F.sum(entry_bytes), F.max("code"))
     sizes = dict.fromkeys(columns, (0, 0)) | {row[0]: row[1:] for row in measured.collect()}
 
-    small = [column for column in columns if fits_broadcast(df.sparkSession, sizes[column][0])]
-    encoded = df
-    for column in small:
-        codes = dictionary.where(F.col("column_name") == column).select(
-            F.col("value").alias(column), F.col("code").alias("_code")
-        )
-        joined = encoded.join(F.broadcast(codes), column, "left")
-        encoded = joined.drop(column).withColumnRenamed("_code", column)
+    by_size = sorted(columns, key=sizes.get)
+    totals = accumulate(sizes[column][0] for column in by_size)
+    small = by_size[: sum(fits_broadcast(df.sparkSession, total) for total in totals)]
+    encoded = _encode_by_broadcast(df, small, dictionary) if small else df
     if large := [column for column in columns if column not in small]:
         encoded = _encode_together(encoded, large, dictionary)
 
@@ -55,6 +52,21 @@ def encode_categories(df: DataFrame) -> DataFrame:
     return encoded.select([code(column) if column in sizes else column for column in df.columns])
 
 
+def _encode_by_broadcast(df: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
+    """Look all columns up in one broadcast table, whose keys begin with the column's number."""
+
+    def key(number: Column, value: str) -> Column:
+        return F.concat(number.cast("string"), F.lit(":"), value)
+
+    place = F.array_position(F.lit(list(columns)), F.col("column_name"))
+    entries = dictionary.where(F.col("column_name").isin(*columns))
+    codes = F.broadcast(entries.select(key(place, "value"), "code").toDF("_key", "_code"))
+    for number, column in enumerate(columns, start=1):
+        joined = df.join(codes, key(F.lit(number), column) == F.col("_key"), "left")
+        df = joined.drop(column, "_key").withColumnRenamed("_code", column)
+    return df
+
+
 def _encode_together(df: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
     """Encode any number of columns by one unpivot, one dictionary join and one regrouping."""
     # The row numbers are stored, so that both readers see the same ones.

@@ -62,6 +62,13 @@ def test_codes_follow_code_points_with_any_broadcast_limit(spark, limit, broadca
     assert_same_rows(encoded, [(code, min(code, 0), code) for *_, code in rows] * 2)
 
 
+def test_columns_with_the_same_values_share_a_broadcast_but_not_their_codes(spark):
+    df = spark.createDataFrame([("b", "b", "1:b"), ("c", "a", None)], ["x", "y", "z"])
+    encoded = encode_categories(df)
+    assert executed_plan(encoded).count("ReusedExchange") == 2
+    assert_same_rows(encoded, [(0, 1, 0), (1, 0, -1)])
+
+
 def test_a_matrix_unstacks_into_all_its_cells(spark):
     matrix = spark.createDataFrame([("a", 1.0, None), ("b", 0.5, 1.0)], ["feature", "a", "b"])
     expected = [("a", "a", 1.0), ("a", "b", None), ("b", "a", 0.5), ("b", "b", 1.0)]
