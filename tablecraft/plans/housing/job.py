@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.plans.housing import audit, cleaning
-from tablecraft.scratch import checkpoint
+from tablecraft.scratch import scratch_table
 from tablecraft.sources.inputs import HOUSING_SALES
 from tablecraft.sources.outputs import OutputFolder, run_together
 
@@ -16,7 +16,8 @@ def run_cleaning(
     spark: SparkSession, sales: str, output: str, source_format: str = "parquet"
 ) -> DataFrame:
     """Clean the property sales and store them as ``sales``, unless a repairable defect remains."""
-    repaired = checkpoint(cleaning.repair(HOUSING_SALES.read(spark, sales, source_format)))
+    raw = HOUSING_SALES.read(spark, sales, source_format)
+    repaired = scratch_table(cleaning.repair(raw), "repaired")
     with OutputFolder(spark, output).commit() as run:
         results = run_together(
             spark,
