@@ -3,19 +3,15 @@
 The method is that of Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010):
 
 1. Parser events are folded into lines, one per block, so the page's own line breaks do not matter.
-2. A line's ratio is its characters of prose per tag. Link text is no prose, and neither is text in
-   an element that declares itself as page furniture, by its tag, role or class, unless that
-   element turns out to wrap the page's title and its story.
+2. A line's ratio is its characters of prose per tag. Links and page furniture are no prose.
 3. The ratios are smoothed with a Gaussian and parted into a high and a low cluster by a threshold.
-4. The high lines mark the content regions. A region reaches to the edges of the element that holds
-   such a line, which brings back an article's title and its shortest paragraphs. A short line
-   between two regions stays if smoothing has lifted it into the high cluster.
+4. The high lines mark the content regions. The story starts as the heaviest of them, and grows to
+   both sides as far as high lines outweigh low ones. That brings back a title and short paragraphs,
+   and leaves out a wordy notice or sidebar even where no name gives it away.
 """
 
-import re
 from collections import Counter
-from dataclasses import dataclass, replace
-from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -23,47 +19,19 @@ from pyspark.sql import Column
 
 from tablecraft.functions.columns import ColumnOrName
 from tablecraft.llm.batches import in_slices
+from tablecraft.llm.html_lines import ELSEWHERE, Line, Region, read_page
 
 # The width of the Gaussian, in lines.
 SMOOTHING = 1.0
 
-# Tag names of HTML: those that start a new line, are headings, have no end tag, or are never read.
-_BLOCKS = frozenset(
-    "address article aside blockquote body br caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol "
-    "p pre section summary table tbody td tfoot th thead tr ul".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
-
-# Blocks that lay a page out, and so bound a region. Lists and tables belong to the text around.
-_CONTAINERS = frozenset("article aside body center div footer form header main nav section".split())
-
-# Blocks whose end tag may be left out before a sibling, with the tags of such siblings.
-_ENDED_BY = {"p": _BLOCKS - {"br"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
-_ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
-
-# How page furniture declares itself: by tag, or by a word in its role, class or id.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar social sponsor sponsored subscribe".split()
-)
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# Python refuses to read a number of thousands of digits, and no character has such a number.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
-
 # Where a page says which part is its article, prose counts this much per step away from that part.
 _OUTSIDE_WEIGHT = 0.001
-_ELSEWHERE, _IN_MAIN, _IN_ARTICLE = range(3)
+
+# A region with prose within so many lines below a title weighs so many times as much.
+_TITLE_REACH, _TITLE_WEIGHT = 3, 4
+
+# How the markup ties a region to the heaviest one.
+_FOREIGN, _LOOSE, _FIRM = range(3)
 
 
 def main_text(html: ColumnOrName, smoothing: float = SMOOTHING) -> Column:
@@ -81,21 +49,16 @@ def main_text(html: ColumnOrName, smoothing: float = SMOOTHING) -> Column:
 
 def extract(html: str, smoothing: float = SMOOTHING) -> str:
     """The main text of one page."""
-    lines = _LineReader().read(html)
+    lines, regions = read_page(html)
     ratios = _tag_ratios(lines)
     if not ratios.any():
         return ""
     smoothed = gaussian_smooth(ratios, smoothing)
     is_high = smoothed >= cluster_threshold(smoothed)
     # Smoothing lifts the neighbours of prose too; only a line with its own share marks a region.
-    marks = np.union1d(np.flatnonzero(is_high & (ratios >= smoothed / 2)), ratios.argmax())
-    regions = {lines[number].place.region for number in marks}
-    is_high[: marks[0]] = is_high[marks[-1] :] = False
-    return "\n".join(
-        line.text
-        for line, lifted in zip(lines, is_high, strict=True)
-        if (lifted or line.place.region in regions) and line.is_readable()
-    )
+    is_mark = is_high & (ratios >= smoothed / 2)
+    is_mark[ratios.argmax()] = True
+    return "\n".join(_Story(lines, regions, ratios, is_high, is_mark).blocks())
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -113,172 +76,174 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(excess**2 / (n_low * n_low[::-1]))]
 
 
-@dataclass(frozen=True, slots=True)
-class _Place:
-    """What the open elements say about the text at some point of a page.
-
-    ``region`` and ``furniture`` number the innermost such element, and are 0 outside all of them.
-    """
-
-    tag: str = ""
-    block: str = ""
-    region: int = 0
-    standing: int = _ELSEWHERE
-    furniture: int = 0
-    unseen: bool = False
-    link: bool = False
-
-
-@dataclass(frozen=True, slots=True)
-class _Line:
-    text: str
-    prose_chars: int
-    tags: int
-    place: _Place
-
-    def is_readable(self) -> bool:
-        """In a content region, all is content but furniture and lines made mostly of links."""
-        has_prose = 4 * self.prose_chars >= len(self.text) or self.place.block == "h1"
-        return has_prose and not self.place.furniture
-
-
-def _tag_ratios(lines: list[_Line]) -> np.ndarray:
+def _tag_ratios(lines: list[Line]) -> np.ndarray:
     """Prose per tag, as a square root, so that one huge block cannot be a cluster by itself."""
     prose = np.array([line.prose_chars * (not line.place.furniture) for line in lines], float)
     standing = np.array([line.place.standing for line in lines], int)
-    steps_away = np.maximum(standing[prose > 0].max(initial=_ELSEWHERE) - standing, 0)
+    steps_away = np.maximum(standing[prose > 0].max(initial=ELSEWHERE) - standing, 0)
     return np.sqrt(prose * _OUTSIDE_WEIGHT**steps_away / [max(line.tags, 1) for line in lines])
 
 
-class _LineReader(HTMLParser):
-    """Folds parser events into lines. It keeps the open elements only, never a tree."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self._lines: list[_Line] = []
-        self._open, self._open_tags = [_Place()], Counter()
-        self._pieces: list[str] = []
-        self._line_place = self._open[0]
-        self._tags = self._link_chars = self._regions = 0
-        # Per piece of furniture, its tag and the piece around it; and the pieces with a title.
-        self._furniture = [("", 0)]
-        self._titled: set[int] = set()
-
-    def read(self, html: str) -> list[_Line]:
-        """The lines of a page."""
-        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
-        self.close()
-        self._end_line()
-        wrappers = self._wrappers()
+class _Story:
+    """Grows the heaviest content region, the anchor, over the lines that are no furniture."""
+
+    def __init__(
+        self,
+        lines: list[Line],
+        regions: list[Region],
+        ratios: np.ndarray,
+        is_high: np.ndarray,
+        is_mark: np.ndarray,
+    ) -> None:
+        self._regions = regions
+        self._frame = self._around(lines[0].place.region) & self._around(lines[-1].place.region)
+        shown = [number for number, line in enumerate(lines) if not line.place.furniture]
+        self._lines = [lines[number] for number in shown]
+        self._is_high, self._is_mark = is_high[shown], is_mark[shown]
+        self._homes = np.array([line.place.region for line in self._lines])
+        self._is_links = np.array([line.is_links for line in self._lines])
+        self._is_heading = np.array([line.is_heading for line in self._lines])
+        self._is_prose = ~self._is_links & ~self._is_heading
+        self._n_lines = np.bincount(self._homes, minlength=len(regions))
+        self._anchor = self._heaviest_region(ratios[shown] ** 2)
+
+    def blocks(self) -> list[str]:
+        """The story's own lines, and the high lines among them that are no box of links."""
+        in_anchor = self._homes == self._anchor
+        # A region that frames the whole page has no edges to go by.
+        is_core = in_anchor & (self._is_mark | (self._anchor not in self._frame))
+        core = np.flatnonzero(is_core if is_core.any() else in_anchor)
+        title = self._title_above(core[self._is_prose[core].argmax()])
+        ties = self._ties(title)[self._homes]
+        is_own = ties != _FOREIGN
+        core = np.union1d(core, np.flatnonzero(self._is_mark & (ties == _FIRM)))
+        inside = self._extent(core, is_own, title)
+
+        has_link = np.array([line.prose_chars < len(line.text) for line in self._lines])
+        n_marks = self._per_region(self._is_mark)
+        n_links = self._per_region(np.where(is_own, self._is_links, has_link))
+        n_prose = np.where(is_own, self._per_region(self._is_prose), n_marks)
+        kinds = np.array([region.kind for region in self._regions])
+        is_alike = is_own & (kinds[self._homes] == kinds[self._anchor])
+        is_box = (n_links >= np.maximum(n_prose, 1)) & ~is_alike
+        is_lifted = self._is_high & np.logical_or.accumulate(self._is_mark & inside)
+        kept = inside & (is_own | is_lifted | (n_marks > 0)) & ~is_box & ~self._is_links
+        if title is not None:
+            kept[title] = True
+        return [self._lines[number].text for number in np.flatnonzero(kept)]
+
+    def _heaviest_region(self, weights: np.ndarray) -> int:
+        """Of those that are marked or follow a title; alike one-line siblings count as one."""
+        below_title = np.zeros(len(weights), bool)
+        for number, line in enumerate(self._lines):
+            if line.place.block == "h1":
+                below_title[number + 1 : number + 1 + _TITLE_REACH] = True
+        is_titled = self._per_region(below_title & self._is_prose) > 0
+        weights = weights * np.where(is_titled, _TITLE_WEIGHT, self._is_mark)
+
+        totals, members = Counter(), {}
+        for home, weight in zip(self._homes.tolist(), weights.tolist(), strict=True):
+            if weight:
+                family = self._regions[home] if self._n_lines[home] == 1 else home
+                totals[family] += weight
+                members[family] = max(members.get(family, ()), (weight, home))
+        return members[max(totals, key=totals.get)][1]
+
+    def _title_above(self, first: int) -> int | None:
+        """An ``h1`` in an element around the anchor, or else the top heading below any menu."""
+        above = range(first, -1, -1)
+        nearest = next((n for n in above if self._lines[n].place.block == "h1"), None)
+        if nearest is not None and (self._homes[nearest] == self._anchor or self._shared(nearest)):
+            return nearest
+        reached = takewhile(lambda number: not self._is_links[number], above)
+        headings = (number for number in reached if self._is_heading[number])
+        return min(headings, key=lambda number: self._lines[number].place.block, default=None)
+
+    def _ties(self, title: int | None) -> np.ndarray:
+        """Per region, how the markup ties it to the anchor; tied lines are the story's own.
+
+        The rest of its article or outline is tied firmly, and regions built alike or siblings under
+        a common title loosely. Sections and table cells take after the region around them.
+        """
+        is_section = self._sections()
+        root = self._anchor
+        while (model := self._regions[root]).in_article or (
+            (is_section[root] or (model.tag == "td" and self._n_lines[root] == 1))
+            and model.parent not in self._frame
+        ):
+            root = model.parent
+        is_part = model.tag != "article"
+        # Bare elements look alike by chance, unless each wraps a single line.
+        is_single = (self._n_lines == 1) & (self._n_lines[root] == 1)
+        may_recur = is_part & (is_single | model.has_class | (model.tag == "section"))
+        shared = self._shared(title) if title is not None else set()
+        is_wrapped = is_part and bool(shared) and root not in shared
+
+        ties = [_FOREIGN] * len(self._regions)
+        for number, region in enumerate(self._regions):
+            in_outline = is_section[number] or region.tag == "section"
+            both_sections = is_section[number] and is_section[root]
+            if number == root:
+                ties[number] = _LOOSE if root in self._frame else _FIRM
+            elif ties[region.parent] and (in_outline or region.in_article or region.tag == "td"):
+                ties[number] = ties[region.parent]
+            elif (may_recur[number] and region.kind == model.kind) or (
+                (is_wrapped or both_sections) and model.parent in (number, region.parent)
+            ):
+                ties[number] = _FIRM if both_sections else _LOOSE
+        return np.array(ties)
+
+    def _sections(self) -> list[bool]:
+        """Per region, whether it opens with a subheading of the region around it."""
+        blocks = [line.place.block for line in self._lines]
+        levels = [*np.where(self._is_heading & ~self._is_links, blocks, ""), ""]
+        openings = np.full(len(self._regions), len(self._lines))
+        np.minimum.at(openings, self._homes, np.arange(len(self._lines)))
+        parents = [region.parent for region in self._regions]
+        for number in reversed(range(len(parents))):
+            openings[parents[number]] = min(openings[parents[number]], openings[number])
         return [
-            replace(line, place=replace(line.place, furniture=0))
-            if line.place.furniture in wrappers
-            else line
-            for line in self._lines
+            outer < own and "" < levels[outer] <= levels[own] != "h1" and region.tag != "article"
+            for region, outer, own in zip(self._regions, openings[parents], openings, strict=True)
         ]
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class may raise on an unknown one."""
-        return self.parse_bogus_comment(i, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-            while tag in _ENDED_BY.get(self._open[-1].block, ()):
-                self._leave(self._open[-1].block)
-        self._tags += 1
-        if tag not in _VOID:
-            self._open.append(self._enter(tag, dict(attrs)))
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        if tag in _BLOCKS:
-            self._end_line()
-        if self._open_tags[tag]:
-            self._leave(tag)
-
-    def handle_data(self, data: str) -> None:
-        place = self._open[-1]
-        if not place.unseen:
-            self._pieces.append(data)
-            self._line_place = place
-            self._link_chars += place.link and len(data) + 1
-
-    def _enter(self, tag: str, attrs: dict[str, str | None]) -> _Place:
-        outer = self._open[-1]
-        region, standing = outer.region, outer.standing
-        if tag in _CONTAINERS and standing != _IN_ARTICLE:
-            region = self._regions = self._regions + 1
-        if tag == "article" or attrs.get("itemprop") == "articleBody":
-            standing = _IN_ARTICLE
-        is_main = "main" in (tag, attrs.get("role"))
-        standing = max(standing, _IN_MAIN * is_main)
-
-        # In program code, names such as "comment" only choose a colour.
-        in_code = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
-        declared = not in_code and _is_furniture(tag, attrs)
-        hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-        # Furniture within a line, such as a share button, is left out of that line.
-        unseen = outer.unseen or tag in _UNSEEN or hidden or (declared and tag not in _BLOCKS)
-        furniture = outer.furniture
-        if tag == "h1" and not unseen:
-            self._note_title(furniture)
-        # An article's title is content even in a header, and so is a main part in any wrapper.
-        if is_main or (tag == "h1" and standing == _IN_ARTICLE):
-            furniture = 0
-        elif declared:
-            furniture = len(self._furniture)
-            self._furniture.append((tag, outer.furniture))
-
-        block = tag if tag in _BLOCKS else outer.block
-        own_anchor = block in _HEADINGS and (attrs.get("href") or "").startswith("#")
-        link = outer.link or (tag == "a" and "href" in attrs and not own_anchor)
-        return _Place(tag, block, region, standing, furniture, unseen, link)
-
-    def _note_title(self, furniture: int) -> None:
-        while furniture and furniture not in self._titled:
-            self._titled.add(furniture)
-            _, furniture = self._furniture[furniture]
-
-    def _wrappers(self) -> set[int]:
-        """What only looks like furniture: a form around the whole page, or a ``sidebar-layout``.
-
-        It holds a title, and has more prose of its own than there is outside all furniture.
+    def _extent(self, core: np.ndarray, is_own: np.ndarray, title: int | None) -> np.ndarray:
+        """Per line, whether it is in the run of whole elements around the core that gains most.
+
+        An own or marked line gains one, and any other costs one. So does each foreign region, which
+        keeps out a lone paragraph, and a series of them in boxes of their own.
         """
-        prose = Counter()
-        for line in self._lines:
-            if line.place.block not in _HEADINGS:
-                prose[line.place.furniture] += line.prose_chars
-        certain = _FURNITURE_TAGS - {"form"}
-        doubtful = (number for number in self._titled if self._furniture[number][0] not in certain)
-        return {number for number in doubtful if prose[number] > prose[0]}
-
-    def _leave(self, tag: str) -> None:
-        """Close the innermost such element, and whatever was left open inside it."""
-        closed = None
-        while closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            prose_chars = max(len(text) - self._link_chars, 0)
-            self._lines.append(_Line(text, prose_chars, self._tags, self._line_place))
-        self._pieces, self._tags, self._link_chars = [], 0, 0
-
-
-def _is_furniture(tag: str, attrs: dict[str, str | None]) -> bool:
-    """Names such as ``has-sidebar``, and any on the page's root, describe the layout around.
-
-    The id of a heading only repeats its words.
-    """
-    if not attrs or tag in ("html", "body"):
-        return tag in _FURNITURE_TAGS
-    keys = ("role", "class") if tag in _HEADINGS else ("role", "class", "id")
-    names = " ".join(attrs.get(key) or "" for key in keys).split()
-    spelt = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
-    return tag in _FURNITURE_TAGS or any(
-        not _FURNITURE_WORDS.isdisjoint(words) and {"has", "no", "with"}.isdisjoint(words)
-        for words in spelt
-    )
+        below_title = np.arange(len(is_own)) >= (title or 0)
+        gains = np.where((is_own | (self._is_mark & below_title)) & ~self._is_links, 1, -1)
+        gains[core[-1] :] *= ~self._is_heading[core[-1] :]
+        entries = np.unique(self._homes, return_index=True)[1]
+        gains[entries] -= ~is_own[entries]
+
+        # A branch is an outermost region beside or in the anchor, and is never cut in two.
+        trunk, branches = self._around(self._anchor), []
+        for number, region in enumerate(self._regions):
+            branches.append(0 if number in trunk else branches[region.parent] or number)
+        branch = np.array(branches)[self._homes]
+        is_edge = np.concatenate([[True], (branch[1:] != branch[:-1]) | (branch[1:] == 0), [True]])
+        totals = np.where(is_edge, np.append(0, gains.cumsum()), np.nan)
+
+        start = core[0] - np.nanargmin(totals[core[0] :: -1])
+        end = core[-1] + 1 + np.nanargmax(totals[core[-1] + 1 :])
+        inside = np.zeros(len(gains), bool)
+        inside[start if title is None else min(start, title) : end] = True
+        return inside
+
+    def _per_region(self, flags: np.ndarray) -> np.ndarray:
+        """Per line, how many lines of its region are flagged."""
+        return np.bincount(self._homes, flags)[self._homes]
+
+    def _shared(self, number: int) -> set[int]:
+        """The regions that hold both a line and the anchor, but not the whole page."""
+        return self._around(self._homes[number]) & self._around(self._anchor) - self._frame
+
+    def _around(self, region: int) -> set[int]:
+        """A region and all that hold it."""
+        found = {region}
+        while region:
+            found.add(region := self._regions[region].parent)
+        return found
