@@ -1,4 +1,6 @@
 """Operators that prepare text for training language models.
 
+Every operator gives an empty result, with its usual columns, for an empty table.
+
 Nothing else in the library depends on this package. It needs ``xxhash`` and ``tokenizers``.
 """

@@ -80,10 +80,22 @@ def _tag_ratios(lines: list[Line]) -> np.ndarray:
     """Prose per tag, as a square root, so that one huge block cannot be a cluster by itself."""
     prose = np.array([line.prose_chars * (not line.place.furniture) for line in lines], float)
     standing = np.array([line.place.standing for line in lines], int)
-    steps_away = np.maximum(standing[prose > 0].max(initial=ELSEWHERE) - standing, 0)
+    # Comments and teasers are often articles too, and must not outrank the text below the title.
+    telling = opening if (opening := _opens_story(lines)).any() else prose > 0
+    steps_away = np.maximum(standing[telling].max(initial=ELSEWHERE) - standing, 0)
     return np.sqrt(prose * _OUTSIDE_WEIGHT**steps_away / [max(line.tags, 1) for line in lines])
 
 
+def _opens_story(lines: list[Line]) -> np.ndarray:
+    """Per line, whether it is prose among the first few after an ``h1``, furniture aside."""
+    found, reach = np.zeros(len(lines), bool), 0
+    for number, line in enumerate(lines):
+        if not line.place.furniture:
+            found[number] = reach > 0 and not line.is_links and not line.is_heading
+            reach = _TITLE_REACH if line.place.block == "h1" else reach - 1
+    return found
+
+
 class _Story:
     """Grows the heaviest content region, the anchor, over the lines that are no furniture."""
 
@@ -134,11 +146,7 @@ class _Story:
 
     def _heaviest_region(self, weights: np.ndarray) -> int:
         """Of those that are marked or follow a title; alike one-line siblings count as one."""
-        below_title = np.zeros(len(weights), bool)
-        for number, line in enumerate(self._lines):
-            if line.place.block == "h1":
-                below_title[number + 1 : number + 1 + _TITLE_REACH] = True
-        is_titled = self._per_region(below_title & self._is_prose) > 0
+        is_titled = self._per_region(_opens_story(self._lines)) > 0
         weights = weights * np.where(is_titled, _TITLE_WEIGHT, self._is_mark)
 
         totals, members = Counter(), {}

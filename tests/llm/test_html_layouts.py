@@ -76,6 +76,12 @@ def test_long_comments_within_the_element_of_a_short_story_are_left_out(tag, com
     assert extract(page) == f"{TITLE}\n{BODY[3]}"
 
 
+def test_articles_beside_a_titled_story_do_not_replace_it():
+    others = paragraphs(REMARKS, "<article><b>ann</b><p>", "</p></article>")
+    page = f"{MENU}<div>{STORIES['plain']}</div><div>{others}</div>"
+    assert extract(page) == "\n".join([TITLE, *BODY])
+
+
 def test_posts_with_no_story_above_them_are_the_text():
     text = extract(f"{MENU}<div>{HEAD}{COMMENTS['dated']}</div>")
     assert all(remark in text for remark in REMARKS)
