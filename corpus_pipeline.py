@@ -4,6 +4,10 @@
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``, and ``TOKENIZER_DIR`` names the
 folder of the tokenizer file. Every stage reads all that the one before it kept.
+
+All stages read whole texts of any length, and give an empty table for an empty one. Only ``doc_id``
+and ``text`` decide anything; the first three stages pass all other columns on, whatever their names
+and nulls.
 """
 
 import argparse
@@ -24,17 +28,29 @@ from tablecraft.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier, trained on them and the confirmed toxic ids, lets pass."""
+    """The documents that a classifier, trained on them and the confirmed toxic ids, lets pass.
+
+    Each row is judged by its text alone, even if its id is null or repeated. A null or empty text
+    gets the lowest score, a score of exactly 0.5 goes, and without a toxic example all rows stay.
+    """
     return train_on_labels(docs, LABELS.load(spark, sf_dir)).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id from each group of near duplicates."""
+    """The document with the lowest id from each group of near duplicates.
+
+    A null id comes last, the hash of the text breaks a tie, and a repeated row stays once. Null and
+    blank texts are one group.
+    """
     return SimHash(shingle_words=3, max_distance=3).drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without the passages that earlier ones have; one that loses all words goes."""
+    """The documents without the passages that earlier ones have; one that loses all words goes.
+
+    ``n_chars`` follows a text that was cut. Null and empty texts stay as they are, as does a row
+    with a null id. Rows under one id take nothing from each other, and a repeated row stays once.
+    """
     name = unused_name(docs, "passages")
     report, cut = F.col(name), remove_repeated_passages(docs, report_column=name)
     changed = report["n_removed"] > 0
@@ -45,7 +61,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a training sequence."""
+    """Every piece of every document, with its token ids and its place in a training sequence.
+
+    A null or empty text is one piece of the end mark alone. Every row is packed, even if its id is
+    null or repeated, and pieces of equal length are placed in the order in which they are stored.
+    """
     return pack(cut_documents(docs, BytePairCodec(spark, tokenizer_path(WORD_TOKENIZER))))
 
 
