@@ -4,13 +4,22 @@ Items that the same buyers take end up likely in the same group, and a buyer is
 favourites of the group that their history points to. The model is a table with one row per item,
 so every purchase trains. Each pass is linear in the purchases, since no pairs of items are formed,
 and only one total per group leaves the executors.
+
+Short histories are gathered once and dealt into shards of bounded size. In a pass, a shard gets the
+model's row of each of its items and returns one tally for each, so the figures per group travel per
+item and shard, not per purchase. Long histories stay single rows, which joins spread over tasks.
 """
 
 import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablecraft.functions.numbers import whole_quotient
 from tablecraft.operators.joins import broadcast_if_small, lookup, with_join_hint
@@ -28,7 +37,13 @@ _PRIOR_PURCHASES = 200.0
 # so the offers do not depend on how the purchases are partitioned.
 _STEP = 2.0**-12
 
-# A buyer's purchases are gathered per this many places of a ranking, never all at once.
+# A history of up to this many items is short, and is kept as one array. Spark applies a limit per
+# key before the shuffle only if it is under 1,000.
+_SHORT_HISTORY = 960
+
+_PURCHASES_PER_SHARD = 500_000
+
+# A long history is gathered per this many places of a ranking, never all at once.
 _PLACES_PER_BLOCK = 1024
 
 _FIELD_BYTES = 16
@@ -49,13 +64,17 @@ class TasteModel:
         n_items, *sizes = stored.agg(F.count("*"), *map(F.sum, groups)).first()
         return cls(stored, {g: size or 1.0 for g, size in zip(groups, sizes, strict=True)}, n_items)
 
-    def evidence(self, bought: DataFrame) -> DataFrame:
-        """Per ``buyer``: ``n_bought``, and for each group the log odds that they belong to it."""
+    def with_logs(self, items: DataFrame) -> DataFrame:
+        """Add the log probability of each row's ``item_no``, in a column for each group."""
         logs = [_in_steps(F.log(F.col(g) / size)).alias(g) for g, size in self.sizes.items()]
         table = self.purchases.select("item_no", *logs)
         table = with_join_hint(table, self.n_items * len(table.columns) * _FIELD_BYTES)
+        return items.join(table, "item_no")
+
+    def evidence(self, bought: DataFrame) -> DataFrame:
+        """Per ``buyer``: ``n_bought``, and for each group the log odds that they belong to it."""
         odds = [(F.sum(g) + math.log(size)).alias(g) for g, size in self.sizes.items()]
-        histories = bought.join(table, "item_no").groupBy("buyer")
+        histories = self.with_logs(bought).groupBy("buyer")
         return histories.agg(F.count("*").alias("n_bought"), *odds)
 
     def rankings(self) -> DataFrame:
@@ -68,10 +87,16 @@ class TasteModel:
 
 @dataclass(frozen=True)
 class Purchases:
-    """Who ``bought`` what, with the items of the ``catalogue`` numbered by falling popularity."""
+    """Who bought what, with the items of the ``catalogue`` numbered by falling popularity.
+
+    A history is either one row of ``short`` (``shard``, ``buyer``, ``items``) or a row per item of
+    ``long`` (``buyer``, ``item_no``). ``shard_items`` lists each ``item_no`` of a ``shard`` once.
+    """
 
     catalogue: DataFrame
-    bought: DataFrame
+    short: DataFrame
+    long: DataFrame
+    shard_items: DataFrame
 
     @classmethod
     def of(cls, pairs: DataFrame) -> "Purchases":
@@ -85,7 +110,25 @@ class Purchases:
             )
         )
         catalogue = broadcast_if_small(catalogue)
-        return cls(catalogue, checkpoint(pairs.join(catalogue, "item").select("buyer", "item_no")))
+        bought = pairs.join(catalogue, "item").select("buyer", "item_no")
+
+        # One item too many shows that a history is long; such a history is then read again in full.
+        number = F.row_number().over(Window.partitionBy("buyer").orderBy("item_no"))
+        gathered = checkpoint(
+            bought.withColumn("number", number)
+            .where(F.col("number") <= _SHORT_HISTORY + 1)
+            .groupBy("buyer")
+            .agg(F.collect_list("item_no").alias("items"))
+        )
+        is_short = F.size("items") <= _SHORT_HISTORY
+        collectors = broadcast_if_small(checkpoint(gathered.where(~is_short).select("buyer")))
+        long = pairs.join(collectors, "buyer").join(catalogue, "item").select(bought.columns)
+
+        short = gathered.where(is_short)
+        n_shards = (short.agg(F.sum(F.size("items"))).first()[0] or 0) // _PURCHASES_PER_SHARD + 1
+        short = short.select(F.pmod(F.xxhash64("buyer"), n_shards).alias("shard"), "*")
+        shard_items = short.select("shard", F.explode("items").alias("item_no")).distinct()
+        return cls(catalogue, short, checkpoint(long), checkpoint(shard_items))
 
     def most_popular(self) -> TasteModel:
         """The baseline with a single group: everyone is offered the items with the most buyers."""
@@ -106,12 +149,15 @@ class Purchases:
         all_odds = sum(map(F.col, names))
         memberships = [_in_steps(F.col(g) / all_odds).alias(g) for g in names]
         smoothed = [_in_steps(F.col(g) + prior).alias(g) for g in names]
+        tally_schema = ", ".join(["item_no bigint", *(f"{g} double" for g in names)])
 
         model = TasteModel.of(self.catalogue.select("item_no", *map(tilted, names)))
         for _ in range(passes if model.n_items else 0):
-            buyers = model.evidence(self.bought).withColumns(odds).select("buyer", *memberships)
+            of_short = self._per_shard(_tally_items, ["items"], model, tally_schema)
+            buyers = model.evidence(self.long).withColumns(odds).select("buyer", *memberships)
+            of_long = lookup(self.long, buyers, ["buyer"], "inner").drop("buyer")
             tallies = (
-                lookup(self.bought, buyers, ["buyer"], "inner")
+                stack([of_short, of_long])
                 .groupBy("item_no")
                 .agg(*(F.sum(g).alias(g) for g in names))
             )
@@ -122,10 +168,34 @@ class Purchases:
 
     def offers(self, model: TasteModel, count: int) -> DataFrame:
         """``buyer``, ``rank``, ``item`` and ``score`` of each buyer's best ``count`` new items."""
+        rankings = checkpoint(model.rankings())
+        to_short = self._offers_to_short(model, rankings, count)
+        to_long = self._offers_to_long(model, broadcast_if_small(rankings), count)
+        return stack([to_short, to_long])
+
+    def _offers_to_short(self, model: TasteModel, rankings: DataFrame, count: int) -> DataFrame:
+        buyers = self.short.withColumn("group", F.lit(0))
+        if len(model.sizes) > 1:
+            grouped = self._per_shard(_with_group, ["buyer", "items"], model, buyers.schema)
+            buyers = checkpoint(grouped)
+
+        # No short history can push an offer below these places, however large the catalogue is.
+        leaders = rankings.where(F.col("place") < _SHORT_HISTORY + count)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "item_no")))["item_no"]
+        favourites = leaders.groupBy("group").agg(in_order.alias("favourites"))
+        new = F.array_except(F.slice("favourites", 1, F.size("items") + count), "items")
+        best = F.posexplode(F.slice(new, 1, count)).alias("number", "item_no")
+        return (
+            buyers.join(F.broadcast(favourites), "group")
+            .select("buyer", "group", best)
+            .join(F.broadcast(leaders.join(self.catalogue, "item_no")), ["group", "item_no"])
+            .select("buyer", (F.col("number") + 1).alias("rank"), "item", "score")
+        )
+
+    def _offers_to_long(self, model: TasteModel, rankings: DataFrame, count: int) -> DataFrame:
         odds = F.array(*model.sizes)
         group = (F.array_position(odds, F.array_max(odds)) - 1).cast("int").alias("group")
-        buyers = checkpoint(model.evidence(self.bought).select("buyer", group, "n_bought"))
-        rankings = broadcast_if_small(checkpoint(model.rankings()))
+        buyers = checkpoint(model.evidence(self.long).select("buyer", group, "n_bought"))
 
         # Among the first n_bought + count places, at least count are new to the buyer.
         last_place = F.least(F.col("n_bought") + count, F.lit(model.n_items)) - 1
@@ -133,7 +203,7 @@ class Purchases:
         block = F.explode(F.sequence(F.lit(0), last_block)).alias("block")
         needed = buyers.select("buyer", "group", block)
         taken = (
-            lookup(self.bought, buyers, ["buyer"], "inner")
+            lookup(self.long, buyers, ["buyer"], "inner")
             .join(rankings, ["group", "item_no"])
             .withColumn("block", whole_quotient("place", _PLACES_PER_BLOCK))
             .where(F.col("block") <= last_block)
@@ -156,6 +226,43 @@ class Purchases:
             .select("buyer", F.col("rank").cast("int"), "item", "score")
         )
 
+    def _per_shard(
+        self, work: Callable, columns: list[str], model: TasteModel, schema: StructType | str
+    ) -> DataFrame:
+        """Run ``work`` on each shard's histories, its items' log probabilities and the sizes."""
+        sizes = model.sizes
+        shards = self.short.select("shard", *columns).groupBy("shard")
+        needed = model.with_logs(self.shard_items).select("shard", "item_no", *sizes)
+        return shards.cogroup(needed.groupBy("shard")).applyInArrow(
+            lambda histories, logs: work(histories, logs, sizes), schema
+        )
+
+
+def _log_odds(
+    histories: pa.Table, logs: pa.Table, sizes: Mapping[str, float]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log odds by group and history; and each purchase's row in ``histories`` and in ``logs``."""
+    lists = histories["items"].combine_chunks()
+    buyers = pc.list_parent_indices(lists).to_numpy()
+    items = pc.index_in(lists.flatten(), logs["item_no"].combine_chunks()).to_numpy()
+    odds = [np.bincount(buyers, logs[g].to_numpy()[items]) + math.log(sizes[g]) for g in sizes]
+    return np.array(odds), buyers, items
+
+
+def _tally_items(histories: pa.Table, logs: pa.Table, sizes: Mapping[str, float]) -> pa.Table:
+    """Per ``item_no`` and group, the summed memberships of the item's buyers."""
+    log_odds, buyers, items = _log_odds(histories, logs, sizes)
+    odds = np.exp(log_odds - log_odds.max(axis=0))
+    memberships = np.ceil(odds / sum(odds) / _STEP) * _STEP
+    tallies = [np.bincount(items, of_group[buyers]) for of_group in memberships]
+    return pa.table([logs["item_no"], *tallies], names=["item_no", *sizes])
+
+
+def _with_group(histories: pa.Table, logs: pa.Table, sizes: Mapping[str, float]) -> pa.Table:
+    """Add each history's likeliest ``group``, the first if several are equally likely."""
+    log_odds, _, _ = _log_odds(histories, logs, sizes)
+    return histories.append_column("group", pa.array(log_odds.argmax(axis=0), pa.int32()))
+
 
 def _in_steps(number: Column) -> Column:
     return F.ceil(number / _STEP) * _STEP

@@ -44,12 +44,13 @@ def recommend(
     purchases, later = Purchases.of(history.where(is_training)), history.where(~is_training)
 
     methods = {
-        "model": checkpoint(purchases.offers(purchases.fit(seed), count)),
+        "model": purchases.offers(purchases.fit(seed), count),
         "baseline": purchases.offers(purchases.most_popular(), count),
     }
+    # Joined on the buyer alone, a buyer's offers stay together in the shuffle and compress well.
     hits = stack(
-        offers.join(later, ["buyer", "item"]).agg(
-            F.lit(name).alias("method"), F.count("*").alias("hits")
+        offers.join(later.select("buyer", F.col("item").alias("bought")), "buyer").agg(
+            F.lit(name).alias("method"), F.count_if(F.col("item") == F.col("bought")).alias("hits")
         )
         for name, offers in methods.items()
     )

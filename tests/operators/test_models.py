@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablecraft.operators import recommendation
 from tablecraft.operators.clustering import with_clusters
 from tablecraft.operators.recommendation import Purchases
-from tests.support import rows_of
+from tests.support import AS_IF_HUGE, BROADCAST_LIMIT, bytes_shuffled_by, rows_of, settings
 
 
 def clustered(spark, vectors, **options):
@@ -126,3 +127,35 @@ def test_every_purchase_trains_however_many_items_there_are(spark):
     offers = purchases.offers(model, 10).where("buyer = -1").collect()
     assert sorted(row.item for row in offers if row.score > 0) == list(range(0, n_items, 4000))
     assert sorted(row["rank"] for row in offers) == list(range(1, 9))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_training_pass_shuffles_few_bytes_per_purchase(spark, broadcast_limit):
+    draws = spark.range(100_000).select(
+        F.md5((F.col("id") % 20_000).cast("string")).alias("buyer"),
+        F.pmod(F.xxhash64("id"), 300).alias("item"),
+    )
+    pairs = draws.distinct()
+    with settings(spark, {BROADCAST_LIMIT: broadcast_limit}):
+        purchases = Purchases.of(pairs)
+        shuffled = bytes_shuffled_by(spark, lambda: purchases.fit(seed=1, passes=1))
+    assert 0 < shuffled / pairs.count() < 12
+
+
+def test_offers_do_not_depend_on_how_the_histories_are_stored(spark, pairs, monkeypatch):
+    def trained_offers(short_history, purchases_per_shard):
+        monkeypatch.setattr(recommendation, "_SHORT_HISTORY", short_history)
+        monkeypatch.setattr(recommendation, "_PURCHASES_PER_SHARD", purchases_per_shard)
+        purchases = Purchases.of(pairs)
+        return by_buyer(purchases.offers(purchases.fit(seed=1, passes=2), 10))
+
+    all_long = trained_offers(0, 10_000)
+    assert trained_offers(500, 10_000) == all_long
+    with settings(spark, AS_IF_HUGE):
+        assert trained_offers(6, 100) == all_long
+
+
+def test_no_purchases_give_no_offers(pairs):
+    purchases = Purchases.of(pairs.limit(0))
+    for model in (purchases.fit(seed=1), purchases.most_popular()):
+        assert rows_of(purchases.offers(model, 10)) == []

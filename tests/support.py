@@ -125,6 +125,15 @@ def largest_partition_share(df: DataFrame) -> float:
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many input rows all stages of an action read."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes all stages of an action wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> Iterator:
     context = spark.sparkContext._jsc.sc()
 
     def last_stage() -> int:
@@ -134,8 +143,7 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
 
     first = last_stage() + 1
     action()
-    stages = map(context.statusStore().lastStageAttempt, range(first, last_stage()))
-    return sum(stage.inputRecords() for stage in stages)
+    return map(context.statusStore().lastStageAttempt, range(first, last_stage()))
 
 
 @contextmanager
