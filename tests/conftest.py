@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             # A zone with daylight saving exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Tests read the figures of stages, which Spark otherwise forgets in a long session.
+            "spark.ui.retainedStages": "1000000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
