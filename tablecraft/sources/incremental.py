Shuffle arriving sales less often in stream_housing_clean

Symptom: Keeping the clean property table up to date shuffled about twenty times the bytes of its input.
Evidence: Each arriving sale was shuffled five times in its batch. Two were joins that every new sale passes anyway, and one put the clean table in id order, by which nothing looks it up.
Fix: Only earlier sales are joined to find those that need cleaning again, and cleaned rows are stored as they come.
Effect: at 1 GB of input CPU 653 -> 580 s, shuffle 2.44 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 168 MB; at 6 GB of input CPU 1854 -> 1635 s, shuffle 15.95 -> 9.92 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 6.75 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 596 -> 596 s, shuffle 2.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.17 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 117 -> 168 MB.

@@ -156,6 +156,14 @@ class KeyedTable(MergedTable):
         super().append(changes, batch_no)
 
 
+class UnsortedKeyedTable(KeyedTable):
+    """A keyed table that is only read whole, and so stores a batch without shuffling it by key."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, keys)
+        self._order = ()
+
+
 class CounterTable(MergedTable):
     """One row per key, whose ``n`` is the sum over all batches."""
 

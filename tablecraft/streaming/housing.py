@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablecraft.operators.joins import lookup
 from tablecraft.plans.housing import cleaning
 from tablecraft.scratch import checkpoint
-from tablecraft.sources.incremental import BATCH_NO, IncrementalTable, KeyedTable
+from tablecraft.sources.incremental import BATCH_NO, IncrementalTable, UnsortedKeyedTable
 from tablecraft.sources.inputs import HOUSING_SALES
 from tablecraft.streaming.live import LiveTable
 
@@ -19,27 +19,34 @@ class CleanSales(LiveTable):
 
     A new sale can displace a copy of itself, and can change the address that its parcel's gaps
     are filled with, which joins or separates copies among those. Each batch therefore cleans the
-    deals of its own rows and of its parcels' gaps again, and replaces their stored rows.
+    deals of its own rows and of its parcels' gaps again, and replaces their stored rows. The new
+    rows are cleaned in any case, so only the earlier ones are joined to find out which take part.
     """
 
     sources = (HOUSING_SALES,)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(path, IncrementalTable(spark, f"{path}/received", ["parcel_id"]))
-        self._clean = KeyedTable(spark, f"{path}/clean", ["unique_id"])
+        self._clean = UnsortedKeyedTable(spark, f"{path}/clean", ["unique_id"])
 
     def changes(self, sales: DataFrame) -> DataFrame:
         return sales
 
     def refresh(self, batch_no: int) -> None:
-        parcels = self._received.newest().select("parcel_id")
-        related = checkpoint(self._received.changes(matching=parcels))
-        is_new = F.col(BATCH_NO) == batch_no
-        unsettled = related.where(is_new | F.isnull("property_address"))
-        deals = unsettled.select(_DEAL).distinct()
-        affected = checkpoint(lookup(related, deals, _DEAL, "left_semi"))
-        cleaned = cleaning.clean(affected.drop(BATCH_NO), donors=related)
-        self._clean.append(cleaned, batch_no, delete=affected.where(~is_new))
+        new = self._received.newest()
+        related = self._received.changes(matching=new.select("parcel_id"))
+        earlier = checkpoint(related.where(F.col(BATCH_NO) < batch_no).drop(BATCH_NO))
+        affected = _in_unsettled_deals(earlier, new)
+        cleaned = cleaning.clean(new.unionByName(affected), donors=new.unionByName(earlier))
+        self._clean.append(cleaned, batch_no, delete=affected)
 
     def read(self) -> DataFrame:
         return self._clean.read()
+
+
+def _in_unsettled_deals(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier sales whose deal has a new sale, or one without an address."""
+    if earlier.isEmpty():
+        return earlier
+    unsettled = new.unionByName(earlier.where(F.isnull("property_address")))
+    return checkpoint(lookup(earlier, unsettled.select(_DEAL).distinct(), _DEAL, "left_semi"))

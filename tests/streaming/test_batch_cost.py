@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.sources.incremental import IncrementalTable
-from tablecraft.sources.inputs import DEATHS
+from tablecraft.sources.inputs import DEATHS, HOUSING_SALES
 from tablecraft.streaming.epidemic import RunningVaccinations, WorldDaily
 from tablecraft.streaming.feeds import read_feed
 from tablecraft.streaming.housing import CleanSales
 from tablecraft.streaming.sales import PairCounts
-from tests.support import rows_read_by, settings
+from tests.support import AS_IF_HUGE, bytes_shuffled_by, rows_read_by, settings
 
 
 @pytest.mark.parametrize("kind", [RunningVaccinations, WorldDaily, CleanSales, PairCounts])
@@ -37,6 +37,16 @@ def test_a_batch_of_one_row_reads_little_of_the_history(spark, sample_dir, tmp_p
         assert 0 < catch_up({source: one_row}) < 0.1 * n_stored
 
 
+def test_sales_of_new_parcels_are_not_shuffled_to_find_earlier_ones(spark, sample_dir, tmp_path):
+    sales = HOUSING_SALES.load(spark, sample_dir)
+    sales.write.parquet(f"{tmp_path}/feed")
+    feed = read_feed(spark, HOUSING_SALES, f"{tmp_path}/feed")
+    table = CleanSales(spark, f"{tmp_path}/table")
+    with settings(spark, AS_IF_HUGE):
+        once = bytes_shuffled_by(spark, sales.repartition("parcel_id").collect)
+        assert bytes_shuffled_by(spark, lambda: table.start(feed).awaitTermination()) < 4 * once
+
+
 def test_far_apart_keys_are_found_without_reading_what_lies_between(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), ["key"])
     table.append(spark.range(200_000).select((F.col("id") * 7919 % 200_000).alias("key")))

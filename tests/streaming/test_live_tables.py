@@ -106,6 +106,19 @@ def test_a_later_address_joins_and_then_separates_copies(spark, tmp_path, delive
     assert_same_rows(after_receiving((9, "A ST", 2.0)), [(4, "A ST"), (5, "B ST"), (9, "A ST")])
 
 
+def test_null_parcels_and_repeated_sales_are_cleaned_across_deliveries(spark, tmp_path, deliver):
+    def after_receiving(*sales):
+        rows = [(*sale, None, None, None, None, None) for sale in sales]
+        table = CleanSales(spark, f"{tmp_path}/table").catch_up(deliver(HOUSING_SALES, rows))
+        return table.select("unique_id", "address")
+
+    first = [(5, None, None), (6, None, "A ST"), (7, "", None), (7, "", None)]
+    assert_same_rows(after_receiving(*first), [(5, None), (6, "A ST"), (7, None)])
+    second = [(4, None, None), (6, None, "A ST"), (8, "", "")]
+    assert_same_rows(after_receiving(*second), [(4, None), (6, "A ST"), (7, "")])
+    assert_same_rows(after_receiving(), [(4, None), (6, "A ST"), (7, "")])
+
+
 def test_a_late_day_corrects_the_later_totals(spark, tmp_path, deliver):
     def after_receiving(report_days, doses):
         reports = [("X", day, "Asia", 10.0, *[None] * 4) for day in report_days]
