@@ -4,6 +4,9 @@ A location and date with m reports and n dose rows makes m * n pairs from very f
 adaptive execution cannot see. Such a day is cut into a grid of tiles: each report goes to one row
 of the grid and each dose row to one column, so any two meet in exactly one tile.
 
+The days of a location's week share a grid. Counting rows per day to find the few heavy ones would
+shuffle as many rows as the join itself, while counts per week shrink within each task.
+
 All of it is one lazy statement, in SQL so that lasting views can hold it too. Nothing is measured
 or stored beforehand, and a view therefore follows its tables.
 """
@@ -13,14 +16,16 @@ from pyspark.sql import DataFrame
 from tablecraft.operators.joins import shuffle_width
 from tablecraft.plans.epidemic.panels import PANEL_KEY
 
+# A tile takes about this many rows of either side for each day that its week's rows span.
 TILE_ROWS = 256
 
-# The grids of this many days go to every task. Any other day stays one tile, and has less than
-# this share of all pairs.
-_TILED_DAYS = 1024
+# The grids of this many weeks go to every task: those with the most reports times dose rows. The
+# days of any other week stay one tile each.
+_TILED_WEEKS = 1024
+
+_WEEK = "trunc(date, 'week') AS week"
 
-# Rows are dealt to tiles by their place in the scan, because they may be identical. The doses in
-# the ordering of the grids only let both uses of the days share one shuffle.
+# Rows are dealt to tiles by their place in the scan, because they may be identical.
 _PAIRS = """
 WITH keyed_reports AS (
     SELECT * FROM {deaths}
@@ -36,15 +41,24 @@ WITH keyed_reports AS (
     )
     GROUP BY location, date
     HAVING n_reports > 0 AND n_doses > 0
+), weeks AS (
+    SELECT location, week, count(report) AS n_reports, count(*) - count(report) AS n_doses,
+        {tile_rows} * (datediff(max(date), min(date)) + 1) AS tile_rows
+    FROM (
+        SELECT location, date, {week}, 1 AS report FROM keyed_reports
+        UNION ALL SELECT location, date, {week}, NULL FROM keyed_doses
+    )
+    GROUP BY location, week
+    HAVING n_reports > 0 AND n_doses > 0
 ), grids AS (
-    SELECT map_from_entries(collect_list(struct(struct(location, date), grid)))
+    SELECT map_from_entries(collect_list(struct(struct(location, week), grid)))
     FROM (
-        SELECT location, date, named_struct(
-            'last_row', least(div(n_reports - 1, {tile_rows}), {most_tiles}),
-            'last_column', least(div(n_doses - 1, {tile_rows}), {most_tiles})
+        SELECT location, week, named_struct(
+            'last_row', least(div(n_reports - 1, tile_rows), {most_tiles}),
+            'last_column', least(div(n_doses - 1, tile_rows), {most_tiles})
         ) AS grid
-        FROM days WHERE greatest(n_reports, n_doses) > {tile_rows}
-        ORDER BY double(n_reports) * n_doses DESC, location, date, doses LIMIT {tiled_days}
+        FROM weeks WHERE greatest(n_reports, n_doses) > tile_rows
+        ORDER BY double(n_reports) * n_doses DESC, location, week LIMIT {tiled_weeks}
     )
 ), tiled_reports AS (
     SELECT * EXCEPT (_grid), explode(sequence(0, zeroifnull(_grid.last_column))) AS _column
@@ -84,8 +98,9 @@ def pairs_sql(deaths: str, vaccinations: str, width: int, with_totals: bool = Fa
         doses="new_vaccinations" if with_totals else "NULL",
         tile_rows=TILE_ROWS,
         most_tiles=8 * width,
-        tiled_days=_TILED_DAYS,
-        grid="try_element_at((SELECT * FROM grids), struct(location, date))",
+        week=_WEEK,
+        tiled_weeks=_TILED_WEEKS,
+        grid=f"try_element_at((SELECT * FROM grids), struct(location, {_WEEK}))",
         merged=", ".join(names[1:]),
         joins=" ".join([first, *(f"JOIN {other} USING ({tile})" for other in others)]),
     )

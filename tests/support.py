@@ -133,6 +133,13 @@ def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
 
 
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows all stages of an action wrote to shuffles, and how many they read from them."""
+    stages = list(_stages_of(spark, action))
+    written = sum(stage.shuffleWriteRecords() for stage in stages)
+    return written, sum(stage.shuffleReadRecords() for stage in stages)
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> Iterator:
     context = spark.sparkContext._jsc.sc()
 
