@@ -17,12 +17,19 @@ _LARGEST_INT = 2**31 - 1
 
 def category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name``, ``value`` and ``code``: each value's rank from 0 within its column."""
-    values = df.unpivot([], list(columns), "column_name", "value").dropna().distinct()
-    return with_positions(values, ["value"], by=["column_name"]).select(
-        "column_name", "value", F.col("rows_before").alias("code")
+    # Ranking reads its input twice, first for the range bounds, so the values are stored.
+    values = scratch_table(_cells(df, columns).distinct(), "values")
+    name = F.get(F.lit(list(columns)), "column_no").alias("column_name")
+    return with_positions(values, ["value"], by=["column_no"]).select(
+        name, "value", F.col("rows_before").alias("code")
     )
 
 
+def _cells(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """Each non-null ``value`` with its ``column_no``, which is less to shuffle than a name."""
+    return df.select(*kept, F.posexplode(F.array(*columns)).alias("column_no", "value")).dropna()
+
+
 def encode_categories(df: DataFrame) -> DataFrame:
     """Replace every text column by its codes in code point order, and null by -1.
 
@@ -71,8 +78,14 @@ def _encode_together(df: DataFrame, columns: Sequence[str], dictionary: DataFram
     """Encode any number of columns by one unpivot, one dictionary join and one regrouping."""
     # The row numbers are stored, so that both readers see the same ones.
     rows = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
-    cells = rows.unpivot("_row", list(columns), "column_name", "value").dropna()
-    entries = dictionary.where(F.col("column_name").isin(*columns)).hint("merge")
-    by_column = (F.max(F.when(F.col("column_name") == c, F.col("code"))).alias(c) for c in columns)
-    codes = cells.join(entries, ["column_name", "value"]).groupBy("_row").agg(*by_column)
+    column_no = (F.array_position(F.lit(list(columns)), F.col("column_name")) - 1).cast("int")
+    entries = dictionary.where(F.col("column_name").isin(*columns)).select(
+        column_no.alias("column_no"), "value", "code"
+    )
+    coded = _cells(rows, columns, "_row").join(entries.hint("merge"), ["column_no", "value"])
+    by_column = (
+        F.max(F.when(F.col("column_no") == number, F.col("code"))).alias(column)
+        for number, column in enumerate(columns)
+    )
+    codes = coded.groupBy("_row").agg(*by_column)
     return rows.drop(*columns).join(codes.hint("merge"), "_row", "left")
